@@ -1,9 +1,11 @@
 """Every runnable job by name, and the SQL that states what a job returns."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
 from pkgutil import iter_modules
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -27,18 +29,26 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def specifications() -> dict[str, str]:
-    """Per job that has one, a DuckDB query over the input tables that gives the same rows.
+class Specification(NamedTuple):
+    """A DuckDB query over the input tables, and the result columns that SQL can't state."""
 
-    The queries are the plainest statement of each result with default parameters, and the tests
-    hold the jobs to them. They lie in `sql/` beside the jobs and share the terms of `terms.sql`.
+    sql: str
+    leaves_out: list[str]
+
+
+def specifications() -> dict[str, Specification]:
+    """The plainest statement of each job's result with default parameters, where there is one.
+
+    The tests hold the jobs to these. They lie in `sql/` beside the jobs and share `terms.sql`.
     """
     terms = resources.files("tidelog.plans").joinpath("sql/terms.sql").read_text()
-    folders = [resources.files(package) / "sql" for package in _PACKAGES]
-    return {
-        file.name.removesuffix(".sql"): f"{terms}\nSELECT * FROM (\n{file.read_text()})"
-        for folder in folders
-        if folder.is_dir()
-        for file in folder.iterdir()
-        if file.name != "terms.sql"
-    }
+    found = {}
+    for package in ("tidelog.plans", "tidelog.streaming"):
+        for file in resources.files(package).joinpath("sql").iterdir():
+            text = file.read_text()
+            omitted = re.match(r"-- Leaves out: (.+)", text)
+            found[file.name.removesuffix(".sql")] = Specification(
+                f"{terms}SELECT * FROM (\n{text})", omitted[1].split(", ") if omitted else []
+            )
+    del found["terms"]
+    return found

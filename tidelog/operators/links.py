@@ -57,13 +57,22 @@ def _nearest(distances: DataFrame) -> DataFrame:
     return distances.groupBy(DOCUMENT).agg(F.min("hops").alias("hops"))
 
 
-def _improved(frontier: DataFrame, steps: DataFrame, reached: DataFrame) -> DataFrame:
-    """The ids that one step from the frontier reaches in fewer hops than anything before."""
-    arrivals = steps.join(frontier, DOCUMENT).select(
+def _step(origins: DataFrame, steps: DataFrame) -> DataFrame:
+    return steps.join(origins, DOCUMENT).select(
         *TENANT, F.col("target").alias("id"), (F.col("hops") + F.col("length")).alias("hops")
     )
-    distances = stack([arrivals, reached.withColumnRenamed("hops", "before")]).groupBy(DOCUMENT)
-    compared = distances.agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
+
+
+def _improved(frontier: DataFrame, steps: DataFrame, reached: DataFrame) -> DataFrame:
+    """The ids that one or two steps from the frontier reach in fewer hops than anything before.
+
+    Taking two halves how often everything reached so far has to be compared.
+    """
+    near = _nearest(_step(frontier, steps))
+    distances = stack([near, _step(near, steps), reached.withColumnRenamed("hops", "before")])
+    compared = distances.groupBy(DOCUMENT).agg(
+        F.min("hops").alias("hops"), F.min("before").alias("before")
+    )
     return compared.where("before IS NULL OR hops < before").drop("before")
 
 

@@ -72,10 +72,11 @@ def hot_tenants(log: DataFrame, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", tenant, F.lit(counters)).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty log, which has no sketch to estimate from.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    estimates = merged.where("total_rows > 0").select(
+    estimates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_rows"
     )
     names = F.from_json("item", "array<string>")

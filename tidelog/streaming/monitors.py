@@ -83,4 +83,4 @@ def stream_unfulfilled_offers(
 
     sources = {"sync_requests": "request_id", "pushed_docs": "pos"}
     run_stream(gateway, "offers", delivery, sources, events_of, changes_for)
-    return gateway.store.read("unfulfilled_offers")
+    return gateway.store.read("unfulfilled_offers").select(*_OFFER, *REPLICA, "offered_at")
