@@ -150,7 +150,7 @@ def test_a_document_turns_back_into_its_record(spark):
     restored = documents.from_documents(documents.to_documents(records).select("doc"))
     assert values(restored, "id", "rev", "deleted", "body") == [
         (None, None, None, None),
-        ("a", "2-x", False, '{"last_update":"2025-03-04T00:00:00.000000Z","n":1.50}'),
+        ("a", "2-x", False, '{"last_update":"2025-03-04T00:00:00Z","n":1.50}'),
     ]
 
 

@@ -8,7 +8,7 @@ from tests.support import json_lines, values
 from tidelog.plans import feed, reads
 from tidelog.plans.requests import validate_requests
 
-DOCUMENT_X = {"_id": "x", "_rev": "2-c", "last_update": "2025-03-04T00:00:00.000000Z", "n": None}
+DOCUMENT_X = {"_id": "x", "_rev": "2-c", "last_update": "2025-03-04T00:00:00Z", "n": None}
 
 
 @pytest.fixture

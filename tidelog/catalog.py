@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 _PACKAGES = ("tidelog.plans", "tidelog.streaming", "tidelog.models")
 
@@ -36,19 +36,23 @@ class Specification(NamedTuple):
     leaves_out: list[str]
 
 
+def with_terms(sql: str) -> str:
+    """A DuckDB query, preceded by the shared definitions of `terms.sql`."""
+    terms = resources.files("tidelog.plans").joinpath("sql/terms.sql").read_text()
+    return f"{terms}SELECT * FROM (\n{sql})"
+
+
 def specifications() -> dict[str, Specification]:
     """The plainest statement of each job's result with default parameters, where there is one.
 
-    The tests hold the jobs to these. They lie in `sql/` beside the jobs and share `terms.sql`.
+    They lie in `sql/` beside the jobs, and the tests hold the jobs to them.
     """
-    terms = resources.files("tidelog.plans").joinpath("sql/terms.sql").read_text()
     found = {}
     for package in ("tidelog.plans", "tidelog.streaming"):
         for file in resources.files(package).joinpath("sql").iterdir():
-            text = file.read_text()
-            omitted = re.match(r"-- Leaves out: (.+)", text)
-            found[file.name.removesuffix(".sql")] = Specification(
-                f"{terms}SELECT * FROM (\n{text})", omitted[1].split(", ") if omitted else []
-            )
+            sql = file.read_text()
+            omitted = re.match(r"-- Leaves out: (.+)", sql)
+            columns = omitted[1].split(", ") if omitted else []
+            found[file.name.removesuffix(".sql")] = Specification(with_terms(sql), columns)
     del found["terms"]
     return found

@@ -29,3 +29,9 @@ def or_zero(count: Column | str) -> Column:
 def is_true(flag: Column | str) -> Column:
     """A flag with null read as false."""
     return F.coalesce(flag, F.lit(False))
+
+
+def whole_number(text: Column) -> Column:
+    """The value of a text of 1 to 18 ASCII digits, which always fits a bigint; else null."""
+    only_digits = F.ltrim(text, F.lit("0123456789")) == ""
+    return F.when(only_digits & F.octet_length(text).between(1, 18), text.try_cast("long"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tidelog.functions.expressions import bind
 from tidelog.functions.ids import without_prefix
 
+_OBJECT = "map<string, variant>"
+
 _NUMBER_TAG = "\x7f#\x7f"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -29,25 +31,31 @@ TIME_FORMATS = {
 }
 
 
-def parse(text: Column | str) -> Column:
-    """The value of a JSON text as a variant, null unless the whole text is standard JSON."""
-    tagged = F.regexp_replace(
-        F.concat(text, F.lit(",")), _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"'
-    )
-    # The 0 is the only untagged number, so it comes second only after exactly one value.
-    pair = F.try_parse_json(F.concat(F.lit("["), tagged, F.lit("0]")))
-    return bind(
-        pair,
-        lambda parsed: F.when(
-            F.schema_of_variant(F.try_variant_get(parsed, "$[1]", "variant")) == "BIGINT",
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
+def parse(text: Column | str, exact_numbers: bool = True) -> Column:
+    """The value of a JSON text as a variant, null unless the whole text is standard JSON.
+
+    Parsing is twice as fast without `exact_numbers`, for callers that don't pass numbers on.
+    """
+    return _parse_as("variant", text, exact_numbers)
 
 
-def parse_object(text: Column | str) -> Column:
+def parse_object(text: Column | str, exact_numbers: bool = True) -> Column:
     """The top-level members of a JSON text as a map, null unless it is a JSON object."""
-    return as_object(parse(text))
+    return _parse_as(_OBJECT, text, exact_numbers)
+
+
+def _parse_as(kind: str, text: Column | str, exact_numbers: bool) -> Column:
+    first = F.concat(F.lit("["), text, F.lit(","))
+    if exact_numbers:
+        first = F.regexp_replace(first, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    # No text holds its own hash, so the hash comes second only after exactly one value.
+    end = F.xxhash64(text)
+    return bind(
+        F.try_parse_json(F.concat(first, end, F.lit("]"))),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "long") == end, F.try_variant_get(pair, "$[0]", kind)
+        ),
+    )
 
 
 def to_text(value: Column | str, keep_nulls: bool = True) -> Column:
@@ -59,25 +67,37 @@ def to_text(value: Column | str, keep_nulls: bool = True) -> Column:
     return F.regexp_replace(text, f'"{_NUMBER_TAG}({_NUMBER})"', "$1")
 
 
-def from_value(value: Column | str) -> Column:
-    """A string, boolean or timestamp as a parsed JSON value; null becomes JSON null."""
-    return F.variant_get(F.parse_json(F.to_json(F.array(value), TIME_FORMATS)), "$[0]", "variant")
+def to_text_with(fields: Column, name: str, json_text: Column | str) -> Column:
+    """`to_text` of a struct, with one more member whose value is JSON text already."""
+    return F.concat(F.regexp_replace(to_text(fields), r"\}\z", f',"{name}":'), json_text, F.lit("}"))
 
 
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
     scalar = F.when(value.cast("string").startswith(_NUMBER_TAG), "number").otherwise("string")
     return bind(
-        F.schema_of_variant(value),
-        lambda schema: F.when(schema == "STRING", scalar)
-        .when(schema == "VOID", "null")
-        .otherwise(F.lower(F.substring_index(schema, "<", 1))),
+        F.substring_index(F.schema_of_variant(value), "<", 1),
+        lambda kind: F.when(kind == "STRING", scalar)
+        .when(kind == "VOID", "null")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "ARRAY", "array")
+        .when(kind == "OBJECT", "object")
+        .when(kind.isNotNull(), "number"),
     )
 
 
+def exact_member(text: Column | str, members: Column, name: str) -> Column:
+    """A member of an object that was parsed without `exact_numbers`, with its value intact.
+
+    Only a number with an exponent or over 38 digits has suffered, and needs `text` parsed again.
+    """
+    rounded = F.schema_of_variant(members[name]) == "DOUBLE"
+    return F.when(rounded, parse_object(text)[name]).otherwise(members[name])
+
+
 def as_object(value: Column) -> Column:
     """A JSON object as a map from member names to values."""
-    return value.try_cast("map<string, variant>")
+    return value.try_cast(_OBJECT)
 
 
 def as_array(value: Column, as_element: Callable[[Column], Column]) -> Column:
@@ -88,8 +108,13 @@ def as_array(value: Column, as_element: Callable[[Column], Column]) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string, unescaped."""
-    text = value.cast("string")
-    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_NUMBER_TAG), text)
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return bind(text, lambda read: F.when(~read.startswith(_NUMBER_TAG), read))
+
+
+def scalar_text(value: Column) -> Column:
+    """The text of a JSON string or number, for a caller that has asked for its `json_type`."""
+    return F.replace(value.cast("string"), F.lit(_NUMBER_TAG))
 
 
 def as_boolean(value: Column) -> Column:
@@ -98,7 +123,7 @@ def as_boolean(value: Column) -> Column:
 
 
 def as_number_literal(value: Column) -> Column:
-    """A JSON number as the text that it was written with."""
+    """A JSON number as the text that it was written with, if parsed with `exact_numbers`."""
     return without_prefix(value.cast("string"), _NUMBER_TAG)
 
 
@@ -108,15 +133,16 @@ def number_parts(literal: Column) -> Column:
     `digits` has no zero at either end, so equal values have equal parts, except for zero, whose
     digits are empty.
     """
-    mantissa = F.regexp_extract(literal, r"[\d.]+", 0)
-    exponent = F.regexp_substr(literal, F.lit(r"(?<=[eE]).+")).try_cast("decimal(30, 0)")
+    unsigned = F.ltrim(F.replace(literal, F.lit("E"), F.lit("e")), F.lit("-"))
+    mantissa = F.substring_index(unsigned, "e", 1)
+    exponent = F.when(unsigned.contains("e"), F.substring_index(unsigned, "e", -1)).otherwise("0")
     digits = F.replace(mantissa, F.lit("."))
-    leading_zeros = F.length(F.regexp_extract(digits, r"\A0*", 0))
+    leading_zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
     whole_digits = F.length(F.substring_index(mantissa, ".", 1))
     return F.struct(
         literal.startswith("-").alias("negative"),
         F.btrim(digits, F.lit("0")).alias("digits"),
-        (F.coalesce(exponent, F.lit(0)) + whole_digits - leading_zeros).alias("point"),
+        (exponent.try_cast("decimal(30, 0)") + (whole_digits - leading_zeros)).alias("point"),
     )
 
 
@@ -145,8 +171,12 @@ def without_members(members: Column | str, *names: str) -> Column:
     return F.map_filter(members, lambda name, _: ~name.isin(*names))
 
 
-def with_members(members: Column | str, **added: Column | str) -> Column:
-    """A parsed object with the given members set. Null counts as an object without members."""
-    pairs = [part for name, value in added.items() for part in (F.lit(name), from_value(value))]
-    new = F.create_map(*pairs)
-    return F.coalesce(F.map_concat(new, without_members(members, *added)), new)
+def with_members(members: Column | str, *dropped: str, **texts: Column) -> Column:
+    """A parsed object without the `dropped` members, and with the given ones set to text or null.
+
+    Null counts as an object without members.
+    """
+    json_null = F.parse_json(F.lit("null"))
+    values = [F.coalesce(text.cast("variant"), json_null) for text in texts.values()]
+    added = F.map_from_arrays(F.lit(list(texts)), F.array(*values))
+    return F.coalesce(F.map_concat(added, without_members(members, *dropped, *texts)), added)

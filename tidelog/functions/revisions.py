@@ -3,19 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidelog.functions.expressions import is_true, or_zero
+from tidelog.functions.expressions import is_true, or_zero, whole_number
 
-_GENERATION = r"\A([0-9]{1,18})(?:-|\z)"
+
+def stated_generation(rev: Column | str) -> Column:
+    """The number before the rev's first dash, null unless that text is 1 to 18 ASCII digits."""
+    return whole_number(F.substring_index(rev, "-", 1))
 
 
 def is_well_formed(rev: Column | str) -> Column:
-    """Whether the text before the first dash is 1 to 18 ASCII digits. Never null."""
-    return is_true(F.regexp_like(rev, F.lit(_GENERATION)))
+    """Whether the rev states a generation. Never null."""
+    return stated_generation(rev).isNotNull()
 
 
 def generation(rev: Column | str) -> Column:
-    """The rev's generation as a number, 0 if it is malformed or null."""
-    return or_zero(F.regexp_extract(rev, _GENERATION, 1).try_cast("long"))
+    """The rev's generation, 0 if it is malformed or null."""
+    return or_zero(stated_generation(rev))
 
 
 def suffix(rev: Column | str) -> Column:
@@ -35,8 +38,7 @@ def mint(new_generation: Column | str, *identity: Column | str) -> Column:
     A random suffix would change whenever Spark retries a task or a job is run again.
     """
     halves = [F.xxhash64(F.lit(salt), new_generation, *identity) for salt in (0, 1)]
-    digits = [F.lower(F.lpad(F.hex(half), 16, "0")) for half in halves]
-    return F.concat_ws("-", new_generation, F.concat(*digits))
+    return F.concat_ws("-", new_generation, F.md5(F.concat_ws(":", *halves)))
 
 
 def operation(rev: Column | str, deleted: Column | str) -> Column:

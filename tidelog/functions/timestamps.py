@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidelog.functions import json_values
-from tidelog.functions.expressions import bind
+from tidelog.functions.expressions import bind, or_zero
 
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MONTH = "|".join(_MONTHS)
@@ -17,9 +17,9 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"{_HOUR_MINUTE}:[0-5]\d"
 
 # The accepted spellings: 2025-03-04T09:05:00.5-05:00, Tue, 04 Mar 2025 09:05:00 GMT and Mar 4 2025.
-_ISO = rf"\A(\d{{4}}-\d\d-\d\d)(?:[T ]({_TIME}(?:\.\d+)?)(?:Z|([+-]{_HOUR_MINUTE}))?)?\z"
-_HTTP = rf"\A[A-Za-z]{{3}}, (\d\d) ({_MONTH}) (\d{{4}} {_TIME}) GMT\z"
-_MONTH_FIRST = rf"\A({_MONTH}) (\d\d?) (\d{{4}})(?: ({_TIME}))?\z"
+_ISO = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]{_TIME}(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?)?\z"
+_HTTP = rf"\A[A-Za-z]{{3}}, \d\d (?:{_MONTH}) \d{{4}} {_TIME} GMT\z"
+_MONTH_FIRST = rf"\A(?:{_MONTH}) \d\d? \d{{4}}(?: {_TIME})?\z"
 
 # The first and last microsecond of the years 1 to 9999, counted from the epoch.
 _FIRST_MICRO = -62_135_596_800_000_000
@@ -27,53 +27,65 @@ _LAST_MICRO = 253_402_300_799_999_999
 
 
 def read_instant(value: Column) -> Column:
-    """The instant that a parsed JSON value names, null if it can't be read.
+    """The instant that a parsed JSON value names, null if it can't be read."""
+    return spelled_instant(json_values.json_type(value), json_values.scalar_text(value))
+
+
+def spelled_instant(json_type: Column, text: Column) -> Column:
+    """The instant that a JSON value of this type and text names, null if it can't be read.
 
     A number is epoch seconds and a string a date in one of the accepted spellings. No zone means
     UTC, no time means midnight, and digits beyond microseconds are cut off.
     """
-    literal = json_values.as_number_literal(value)
-    micros = F.when(
-        literal.isNotNull(), bind(bind(literal, json_values.number_parts), _epoch_micros)
-    ).otherwise(bind(json_values.as_string(value), _text_micros))
-    return bind(
-        micros, lambda at: F.when(at.between(_FIRST_MICRO, _LAST_MICRO), F.timestamp_micros(at))
+    micros = F.when(json_type == "number", _epoch_micros(text)).when(
+        json_type == "string",
+        F.when(text.rlike(_ISO), _iso_micros(text))
+        .when(text.rlike(_HTTP), _named_month_micros(text, day=2, month=3, year=4))
+        .when(text.rlike(_MONTH_FIRST), _named_month_micros(text, month=1, day=2, year=3)),
     )
+    in_range = F.filter(F.array(micros), lambda at: at.between(_FIRST_MICRO, _LAST_MICRO))
+    return F.timestamp_micros(F.get(in_range, 0))
 
 
-def _epoch_micros(seconds: Column) -> Column:
+def _epoch_micros(literal: Column) -> Column:
     """Move the decimal point in the digits themselves; a double would lose microseconds."""
-    width = seconds.point + 6
-    magnitude = F.when((seconds.digits == "") | (width <= 0), 0).when(
-        width <= 18, F.rpad(seconds.digits, width.cast("int"), "0").cast("long")
-    )
-    return magnitude * F.when(seconds.negative, -1).otherwise(1)
 
+    def shifted(seconds: Column) -> Column:
+        width = seconds.point + 6
+        magnitude = F.when((seconds.digits == "") | (width <= 0), 0).when(
+            width <= 18, F.rpad(seconds.digits, width.cast("int"), "0").cast("long")
+        )
+        return magnitude * F.when(seconds.negative, -1).otherwise(1)
 
-def _text_micros(text: Column) -> Column:
-    month_first = F.regexp_replace(text, _HTTP, "$2 $1 $3")
-    return F.when(text.rlike(_ISO), _iso_micros(text)).otherwise(
-        bind(month_first, _month_first_micros)
-    )
+    return bind(json_values.number_parts(literal), shifted)
 
 
 def _iso_micros(text: Column) -> Column:
-    date, time, offset = (F.regexp_extract(text, _ISO, group) for group in (1, 2, 3))
-    offset_minutes = F.when(offset == "", 0).otherwise(
-        offset.cast("interval hour to minute").cast("long")
+    offset = F.substring(text, -6, 6)
+    has_offset = offset.like("+__:__") | offset.like("-__:__")
+    offset_minutes = F.when(has_offset, offset.try_cast("interval hour to minute").cast("long"))
+    local = (
+        F.when(has_offset, F.left(text, F.length(text) - 6))
+        .when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00")))
+        .otherwise(F.rtrim(text, F.lit("Z")))
     )
-    return _utc_micros(date, time) - offset_minutes * 60_000_000
+    return _utc_micros(local) - or_zero(offset_minutes) * 60_000_000
 
 
-def _month_first_micros(text: Column) -> Column:
-    month, day, year, time = (F.regexp_extract(text, _MONTH_FIRST, group) for group in (1, 2, 3, 4))
-    date = F.concat_ws("-", year, F.find_in_set(month, F.lit(",".join(_MONTHS))), day)
-    return F.when(text.rlike(_MONTH_FIRST), _utc_micros(date, time))
+def _named_month_micros(text: Column, day: int, month: int, year: int) -> Column:
+    """Read a date whose words stand at the given places, from 1; the time follows the year."""
+    timed = F.concat(text, F.lit(" 00:00:00"))
 
+    def word(place: int) -> Column:
+        return F.substring_index(F.substring_index(timed, " ", place), " ", -1)
 
-def _utc_micros(date: Column, time: Column) -> Column:
-    time_of_day = F.regexp_replace(time, r"\A\z", "00:00:00")
-    return F.unix_micros(F.concat(date, F.lit("T"), time_of_day, F.lit("Z")).try_cast("timestamp"))
+    month_number = F.find_in_set(word(month), F.lit(",".join(_MONTHS)))
+    date = F.concat_ws("-", word(year), month_number, word(day))
+    return _utc_micros(F.concat_ws(" ", date, word(year + 1)))
+
+
+def _utc_micros(wall_time: Column) -> Column:
+    return F.unix_micros(F.concat(wall_time, F.lit("Z")).try_cast("timestamp"))
 
 
 def to_micros(span: timedelta) -> int:
@@ -101,3 +113,8 @@ def utc_wall_time(instant: Column | str) -> Column:
     """What a UTC clock shows at an instant, as a timestamp without a zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def iso_text(wall_time: Column) -> Column:
+    """A timestamp without a zone as ISO 8601 text, with no trailing zeros in its fraction."""
+    return F.replace(wall_time.cast("string"), F.lit(" "), F.lit("T"))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tidelog.functions import json_values
 from tidelog.functions.expressions import is_true
-from tidelog.functions.timestamps import read_instant, utc_wall_time
+from tidelog.functions.timestamps import iso_text, read_instant, utc_wall_time
 
 
 def column_named(name: str) -> Column:
@@ -33,7 +33,7 @@ def _stable(value: Column, kind: T.DataType) -> Column:
         case T.TimestampType():
             return _stable(utc_wall_time(value), T.TimestampNTZType())
         case T.TimestampNTZType():
-            return F.translate(value.cast("string"), " ", "T")
+            return iso_text(value)
         case T.ArrayType():
             return F.transform(value, lambda element: _stable(element, kind.elementType))
         case T.StructType():

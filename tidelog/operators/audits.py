@@ -24,14 +24,13 @@ def audit_log(log: DataFrame, registry: DataFrame) -> DataFrame:
     before = previous_row("rev", "last_update", "deleted")
     rows = resolve_tenants(over_groups(log, [*DOCUMENT, "applied"], [order], before=before), registry)
     applied = F.col("applied")
-    comparable = applied & revisions.is_well_formed("rev") & revisions.is_well_formed("before.rev")
-    step = revisions.generation("rev") - revisions.generation("before.rev")
+    step = revisions.stated_generation("rev") - revisions.stated_generation("before.rev")
     findings = _findings(
         unregistered=~F.col("registered"),
         malformed_rev=~revisions.is_well_formed("rev"),
         no_time=F.isnull("last_update"),
-        generation_back=comparable & (step < 0),
-        generation_repeat=comparable & (step == 0),
+        generation_back=applied & (step < 0),
+        generation_repeat=applied & (step == 0),
         time_back=applied & (F.col("last_update") < F.col("before.last_update")),
         resurrected=applied & F.col("before.deleted") & ~F.col("deleted"),
     )

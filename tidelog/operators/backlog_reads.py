@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tidelog.functions import ids
 from tidelog.functions.expressions import is_true, or_zero
 from tidelog.operators import requests as request_log
-from tidelog.operators.backlog_writes import MOMENT
+from tidelog.operators.backlog_writes import ITEM, MOMENT
 from tidelog.operators.feed import entries_between, page_ranges
-from tidelog.operators.joins import lookup, stack
+from tidelog.operators.joins import lookup, narrow_to, stack
 from tidelog.operators.local_docs import latest_versions, version_key
 from tidelog.operators.log import (
     current_revisions,
@@ -25,14 +25,15 @@ from tidelog.operators.log import (
 )
 from tidelog.operators.ordering import as_of, over_groups, previous_row, running_sum
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
+from tidelog.sources.scratch import materialize
 
 _REQUEST = [*MOMENT, *TENANT, "route", "head"]
 
 
 def with_head_then(requests: DataFrame, entries: DataFrame, heads: DataFrame) -> DataFrame:
     """Add the `head` of each request's feed after the backlog's entries that came before it."""
-    history = entries.select(*TENANT, *MOMENT, "seq")
-    reached = as_of(requests.select(*TENANT, *MOMENT), history, TENANT, MOMENT)
+    history = entries.select(*TENANT, *ITEM, "seq")
+    reached = as_of(requests.select(*TENANT, *ITEM), history, TENANT, ITEM)
     timed = with_head(reached, heads).select("event_id", F.coalesce("seq", "head").alias("head"))
     return requests.join(timed, "event_id")
 
@@ -56,8 +57,9 @@ def feed_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> Dat
 
 def diff_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each rev of a `_revs_diff` request was 'known' or 'missing'."""
-    offers = request_log.offered_revs(_parsed(requests, "_revs_diff"))
-    logged = stack([log.select(*REVISION, F.lit(0).alias("seq")), entries.select(*REVISION, "seq")])
+    offers = materialize(request_log.offered_revs(_parsed(requests, "_revs_diff")))
+    before = narrow_to(log, offers, REVISION).select(*REVISION, F.lit(0).alias("seq"))
+    logged = stack([before, entries.select(*REVISION, "seq")])
     first_logged = logged.groupBy(REVISION).agg(F.min("seq").alias("known_from"))
     outcome = F.when(F.col("known_from") <= F.col("head"), "known").otherwise("missing")
     judged = lookup(offers, first_logged, REVISION)

@@ -7,7 +7,7 @@ documents of one pushed batch share a moment and differ in `item`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions import json_values, revisions
+from tidelog.functions import json_values
 from tidelog.functions.expressions import is_true, or_zero
 from tidelog.operators import capture, writes
 from tidelog.operators.joins import lookup, stack
@@ -15,15 +15,29 @@ from tidelog.operators.log import assign_seq, document_states, history_of
 from tidelog.operators.ordering import over_groups, running_max, running_sum
 from tidelog.operators.requests import pushed_documents, with_arguments
 from tidelog.operators.tenants import resolve_tenants
-from tidelog.schemas import DOCUMENT, REVISION, TENANT
+from tidelog.schemas import DOCUMENT, REVISION
 from tidelog.sources.scratch import materialize
 
 MOMENT = ["event_time", "source", "event_id"]
 ITEM = [*MOMENT, "item"]
 
 
-def as_events(rows: DataFrame, source: str, time: str, number: str, item: Column) -> DataFrame:
-    """Add the columns of `ITEM` to the rows of one source."""
+def as_poll_events(polled: DataFrame) -> DataFrame:
+    """Polled rows with the columns of `ITEM`."""
+    return _as_events(polled, "poll", "polled_at", "arrival_no", F.lit(0))
+
+
+def as_push_events(pushed: DataFrame) -> DataFrame:
+    """Pushed documents with the columns of `ITEM`."""
+    return _as_events(pushed, "push", "received_at", "batch_id", F.col("pos"))
+
+
+def as_request_events(requests: DataFrame) -> DataFrame:
+    """Requests with the columns of `ITEM`."""
+    return _as_events(requests, "request", "received_at", "request_id", F.lit(0))
+
+
+def _as_events(rows: DataFrame, source: str, time: str, number: str, item: Column) -> DataFrame:
     return rows.withColumns(
         {
             "event_time": F.col(time),
@@ -72,19 +86,21 @@ def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame)
     A poll shows a change if its time differs from the poll before. An unchanged record is no
     change even after a push, since the application hadn't been sent that push yet.
     """
-    history = materialize(history_of(log, stack([polls.select(DOCUMENT), edits.select(DOCUMENT)])))
-    states = document_states(history)
-    changes = capture.successive_changes(polls, states).select("arrival_no")
-    changed = polls.join(changes, "arrival_no", "left_semi").select(*DOCUMENT, *ITEM, "last_update")
-    new_revs = writes.first_arrivals(edits, history, ITEM)
+    events = stack([polls.select(DOCUMENT), edits.select(DOCUMENT)])
+    history = history_of(log, events)
+    states = materialize(document_states(history).drop("current_rev"))
+    changes = capture.successive_changes(polls, states)
+    changed = as_poll_events(changes).select(*DOCUMENT, *ITEM, "last_update")
+    new_revs = materialize(writes.first_arrivals(edits, history, ITEM))
     steps = stack([changed, writes.batch_leaders(new_revs, MOMENT)])
     steps = materialize(lookup(steps, states, DOCUMENT))
 
     is_capture, captures = F.col("source") == "poll", F.col("captures")
     bid = F.when(F.col("generation") >= or_zero("stored_generation"), F.col("generation") - captures)
     counted = over_groups(steps, DOCUMENT, MOMENT, captures=running_sum(is_capture.cast("int")))
-    timeline = over_groups(counted, DOCUMENT, MOMENT, steps, best_bid=running_max(bid, False))
-    level = F.greatest(revisions.generation("current_rev"), "best_bid")
+    best_bid = running_max(bid, inclusive=False)
+    timeline = over_groups(counted, DOCUMENT, MOMENT, drawn_from=steps, best_bid=best_bid)
+    level = F.greatest(or_zero("current_generation"), "best_bid")
 
     captured = capture.with_new_rev(timeline.where(is_capture), level + captures).withColumns(
         {"deleted": F.lit(False), "outcome": F.lit("captured")}
@@ -95,24 +111,30 @@ def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame)
     )
     entry = [*ITEM, *REVISION, "last_update", "deleted", "outcome"]
     entries = stack([captured.select(entry), pushed.select(entry)])
-    sampled = stack([polls.select(*TENANT, *ITEM), edits.select(*TENANT, *ITEM)])
     applied = F.col("outcome").isin("captured", "applied")
-    return assign_seq(entries.withColumn("applied", applied), ITEM, heads, sampled)
+    return assign_seq(entries.withColumn("applied", applied), ITEM, heads, drawn_from=events)
 
 
 def record_versions(entries: DataFrame, polls: DataFrame, edits: DataFrame) -> DataFrame:
     """The applied entries of `settle`, each with the `body` that its poll or edit brought."""
     members = json_values.without_members(json_values.parse_object("record"), "id", "last_update")
-    polled = polls.select(*ITEM, json_values.to_text(members).alias("body"))
-    return entries.where("applied").join(stack([polled, edits.select(*ITEM, "body")]), ITEM)
-
-
-def acknowledge(events: DataFrame, entries: DataFrame, otherwise: str) -> DataFrame:
-    """Give screened events their `outcome`, and if they made an entry its `seq` and `rev`."""
-    made = entries.select(*ITEM, "outcome", "seq", F.col("rev").alias("logged_rev"))
-    return events.join(made, ITEM, "left").withColumns(
-        {
-            "outcome": F.coalesce("reason", "outcome", F.lit(otherwise)),
-            "rev": F.col("rev" if "rev" in events.columns else "logged_rev"),
-        }
-    )
+    brought = stack([polls.select(*ITEM, "record"), edits.select(*ITEM, "body")])
+    versions = entries.where("applied").join(brought, ITEM)
+    return versions.withColumn("body", F.coalesce("body", json_values.to_text(members))).drop("record")
+
+
+def poll_receipts(polls: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each screened poll event with its `outcome`, and the `rev` and `seq` that it was given."""
+    counted = polls.where("reason IS NULL").groupBy(*DOCUMENT, "polled_at")
+    last_rows = counted.agg(F.max("event_id").alias("event_id"), F.lit("unchanged").alias("seen"))
+    judged = polls.join(last_rows.select("event_id", "seen"), "event_id", "left")
+    outcome = F.coalesce("reason", "outcome", "seen", F.lit("superseded")).alias("outcome")
+    made = entries.select(*ITEM, "outcome", "rev", "seq")
+    return judged.join(made, ITEM, "left").select(*ITEM, *REVISION, outcome, "seq")
+
+
+def write_receipts(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each screened document with its `outcome`, and its `seq` if it was logged."""
+    outcome = F.coalesce("reason", "outcome", F.lit("replay")).alias("outcome")
+    made = entries.select(*ITEM, "outcome", "seq")
+    return documents.join(made, ITEM, "left").select(*ITEM, *REVISION, "route", outcome, "seq")

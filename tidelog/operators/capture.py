@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import json_values, revisions
-from tidelog.functions.expressions import compute_once, is_true
-from tidelog.functions.timestamps import read_instant
+from tidelog.functions.expressions import compute_once, is_true, or_zero
+from tidelog.functions.timestamps import spelled_instant
 from tidelog.operators.joins import lookup, top_rows
 from tidelog.operators.log import assign_seq, document_states
 from tidelog.operators.ordering import over_groups, previous_row, row_number
@@ -19,17 +19,22 @@ def parse_polls(polled: DataFrame) -> DataFrame:
     `is_object` tells whether the record is a JSON object at all, and `kind` how its update time
     was given: as a 'number', as 'text', or 'none'.
     """
-    members = F.col("members")
-    time_type = json_values.json_type(members["last_update"])
-    parsed = compute_once(polled, members=json_values.parse_object("record"))
-    read = compute_once(
-        parsed,
+    members, time, time_type = F.col("members"), F.col("time"), F.col("time_type")
+    parsed = compute_once(polled, members=json_values.parse_object("record", exact_numbers=False))
+    spelled = compute_once(
+        compute_once(parsed, time=json_values.exact_member("record", members, "last_update")),
         id=json_values.as_string(members["id"]),
-        last_update=read_instant(members["last_update"]),
+        time_type=json_values.json_type(time),
+        time_text=json_values.scalar_text(time),
     )
     kind = F.when(time_type == "number", "number").when(time_type == "string", "text")
-    described = read.withColumns({"is_object": members.isNotNull(), "kind": kind.otherwise("none")})
-    return described.drop("members")
+    return compute_once(spelled, last_update=spelled_instant(time_type, F.col("time_text"))).select(
+        *polled.columns,
+        "id",
+        "last_update",
+        members.isNotNull().alias("is_object"),
+        kind.otherwise("none").alias("kind"),
+    )
 
 
 def usable_polls(polled: DataFrame) -> DataFrame:
@@ -94,7 +99,8 @@ def change_status(only_newer: bool = False) -> Column:
     changed = ~seen.eqNullSafe(logged)
     if only_newer:
         changed = changed & (logged.isNull() | is_true(seen > logged))
-    return F.when(F.isnull("current_rev"), "new").when(changed, "changed").otherwise("unchanged")
+    is_new = F.isnull("current_generation")
+    return F.when(is_new, "new").when(changed, "changed").otherwise("unchanged")
 
 
 def with_new_rev(rows: DataFrame, generation: Column) -> DataFrame:
@@ -121,7 +127,7 @@ def capture(
     seen = records.where("last_update IS NOT NULL").select(*DOCUMENT, "last_update")
     compared = compare_with_log(seen, log).withColumn("status", change_status(only_newer))
     changes = compared.where("status != 'unchanged'")
-    minted = with_new_rev(changes, revisions.generation("current_rev") + 1).select(
+    minted = with_new_rev(changes, or_zero("current_generation") + 1).select(
         *DOCUMENT,
         "status",
         F.col("current_rev").alias("previous_rev"),
@@ -154,7 +160,7 @@ def mint_revisions(polls: DataFrame, log: DataFrame) -> DataFrame:
     """A revision for each of the `successive_changes`, one generation after another."""
     changes = successive_changes(polls, document_states(log))
     numbered = over_groups(changes, DOCUMENT, ["polled_at"], polls, change_no=row_number())
-    minted = with_new_rev(numbered, revisions.generation("current_rev") + F.col("change_no"))
+    minted = with_new_rev(numbered, or_zero("current_generation") + F.col("change_no"))
     return minted.select(*DOCUMENT, "generation", "polled_at", "last_update", "rev")
 
 
@@ -164,7 +170,7 @@ def tombstones_for_vanished(log: DataFrame, records: DataFrame, heads: DataFrame
     vanished = live.join(records, DOCUMENT, "left_anti")
     minted = with_new_rev(
         vanished.withColumnRenamed("logged_update", "last_update"),
-        revisions.generation("current_rev") + 1,
+        or_zero("current_generation") + 1,
     ).select(
         *DOCUMENT,
         F.col("current_rev").alias("previous_rev"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tidelog.functions import ids, json_values
 from tidelog.functions.expressions import bind, compute_once, is_true
+from tidelog.functions.timestamps import iso_text, utc_wall_time
 from tidelog.functions.typed_json import read_typed, stable_json
 from tidelog.operators.joins import lookup, stack
 from tidelog.schemas import DOCUMENT, TENANT
@@ -21,14 +22,13 @@ _METADATA = ("_id", "_rev", "_deleted")
 
 def as_document(members: Column, document_id: Column, rev: Column, last_update: Column) -> Column:
     """A parsed body as a document. The given values replace any that the body claims itself."""
-    own = json_values.without_members(members, "id")
-    return json_values.with_members(own, _id=document_id, _rev=rev, last_update=last_update)
+    time = F.concat(iso_text(utc_wall_time(last_update)), F.lit("Z"))
+    return json_values.with_members(members, "id", _id=document_id, _rev=rev, last_update=time)
 
 
 def as_record(members: Column, document_id: Column) -> Column:
     """A parsed body as an application's record: with its `id` and without revision metadata."""
-    own = json_values.without_members(members, *_METADATA)
-    return json_values.with_members(own, id=document_id)
+    return json_values.with_members(members, *_METADATA, id=document_id)
 
 
 def split_document(members: Column) -> Column:
@@ -131,9 +131,8 @@ def field_diff(edits: DataFrame, records: DataFrame) -> DataFrame:
 
 def schema_profile(records: DataFrame) -> DataFrame:
     """Per collection, member name and JSON type: how many records and tenants have it."""
-    types = F.transform_values(
-        json_values.parse_object("body"), lambda _, value: json_values.json_type(value)
-    )
+    body = json_values.parse_object("body", exact_numbers=False)
+    types = F.transform_values(body, lambda _, value: json_values.json_type(value))
     # Each object also yields a row without a member, so one pass over the bodies counts them too.
     members = F.concat(F.map_entries(types), F.array(F.lit(None)))
     field = ["collection", "member_name", "json_type"]

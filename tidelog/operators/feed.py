@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.joins import lookup, stack
+from tidelog.operators.joins import fan_out, lookup, stack
 from tidelog.operators.log import order_column, with_head, with_positions
 from tidelog.operators.ordering import over_groups, running_max, running_min, running_sum
 from tidelog.schemas import DOCUMENT, REPLICA, TENANT
@@ -32,7 +32,7 @@ def entries_between(ranges: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("block", F.explode(blocks))
     )
     offered = entries.withColumn("block", F.shiftright("seq", _BLOCK_BITS))
-    matched = lookup(wanted, offered, [*TENANT, "block"], "inner")
+    matched = fan_out(wanted, offered, [*TENANT, "block"])
     return matched.where("since < seq AND seq <= until").drop("stretch", "block")
 
 
@@ -118,6 +118,7 @@ def replica_lag(cursors: DataFrame, log: DataFrame, heads: DataFrame) -> DataFra
         events,
         TENANT,
         ["place", "replica"],
+        drawn_from=stack([unread, cursors]),
         pending_entries=running_sum("entry"),
         pending_documents=running_sum("document"),
         oldest_pending=running_min("last_update"),

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 # The flag by which a keyed change says that its row is to be deleted.
 REMOVED = "_removed"
 
+# Bounds on what is broadcast: 16 MB of key hashes, and one number for each of the hottest keys.
+_MAX_BROADCAST_HASHES = 2_000_000
+_MAX_SALTED_KEYS = 10_000
+
+# A salted key gets one salt per so many rows, up to a number that any cluster is content with.
+_ROWS_PER_SALT = 1_000
+_MAX_SALTS = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join rows, any number of which may share a key, to a table.
@@ -23,6 +31,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     return joined.drop("_key_hash")
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which each row meets many rows of the table.
+
+    Spark judges skew by a join's input, but here the work lies in the output. So the rows of the
+    hottest keys are salted, and the table's rows of those keys are repeated once per salt.
+    """
+    key_hash = F.xxhash64(*keys).alias("_hot_key")
+    needed = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+    crowded = rows.groupBy(key_hash).agg(needed.alias("_salts")).where("_salts > 1")
+    hottest = F.broadcast(crowded.orderBy(F.desc("_salts"), "_hot_key").limit(_MAX_SALTED_KEYS))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", key_hash).join(hottest, "_hot_key", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Broadcasting either side would put all of a key's salts back into one task.
+    return lookup(spread, repeated.hint("merge"), [*keys, "_salt"], "inner").drop("_salt")
+
+
+def narrow_to(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A part of a large table that has at least all its rows whose key occurs in `rows`.
+
+    If `rows` count few enough, their keys' hashes are broadcast and the table is filtered as it is
+    read. Otherwise the table is returned whole, since filtering would cost a shuffle of its own.
+    """
+    if rows.count() > _MAX_BROADCAST_HASHES:
+        return table
+    wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def top_rows(rows: DataFrame, keys: list[str], rank: Column | str, *totals: Column) -> DataFrame:
     """The row with the greatest `rank` in each group, with further aggregates of the group.
 

@@ -24,7 +24,7 @@ def links_of(records: DataFrame, members: Sequence[str]) -> DataFrame:
     `member_no` is that member's place among the names.
     """
     targets = bind(
-        json_values.parse_object("body"),
+        json_values.parse_object("body", exact_numbers=False),
         lambda body: F.array(*[json_values.as_string(body[name]) for name in members]),
     )
     links = records.select(*DOCUMENT, F.posexplode(targets).alias("member_no", "target"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import revisions
 from tidelog.functions.expressions import or_zero
-from tidelog.operators.joins import lookup
+from tidelog.operators.joins import lookup, narrow_to
 from tidelog.operators.ordering import next_row, over_groups, row_number
 from tidelog.schemas import DOCUMENT, LOG_ENTRY, REVISION, TENANT
 
@@ -63,11 +63,8 @@ def log_entries(rows: DataFrame, **fixed: object) -> DataFrame:
 
 
 def history_of(log: DataFrame, rows: DataFrame) -> DataFrame:
-    """The log rows of the documents that occur in `rows`.
-
-    A small batch is broadcast, so that the log is filtered as it is read and never shuffled whole.
-    """
-    return lookup(log, rows.select(DOCUMENT).distinct(), DOCUMENT, "left_semi")
+    """A part of the log with all rows of the documents in `rows`; for a small batch, little else."""
+    return narrow_to(log, rows, DOCUMENT)
 
 
 def unlogged(rows: DataFrame, log: DataFrame) -> DataFrame:
@@ -75,9 +72,13 @@ def unlogged(rows: DataFrame, log: DataFrame) -> DataFrame:
     return lookup(rows, log.select(REVISION), REVISION, "left_anti")
 
 
-def latest_applied(log: DataFrame, *columns: str) -> Column:
-    """Aggregate: a struct of the order column and `columns` from a group's last applied row."""
-    return F.max(F.when(F.col("applied"), F.struct(order_column(log), *columns)))
+def last_applied(log: DataFrame, value: Column | str) -> Column:
+    """Aggregate: a value of the group's last applied row, null if it has none.
+
+    One aggregate per value lets Catalyst drop the unused ones. Without a text among the rest it
+    can then aggregate by hashing instead of sorting.
+    """
+    return F.max_by(value, F.when(F.col("applied"), F.col(order_column(log))))
 
 
 def current_revisions(log: DataFrame) -> DataFrame:
@@ -85,36 +86,33 @@ def current_revisions(log: DataFrame) -> DataFrame:
 
     Log order decides, not generations or times. A document without an applied row has no row.
     """
-    current = latest_applied(log, "rev", "deleted", "last_update").alias("current")
-    documents = log.groupBy(DOCUMENT).agg(current, F.count("*").alias("revisions"))
-    return documents.where(F.isnotnull("current")).select(*DOCUMENT, "current.*", "revisions")
+    columns = [order_column(log), "rev", "deleted", "last_update"]
+    documents = log.groupBy(DOCUMENT).agg(
+        *[last_applied(log, name).alias(name) for name in columns], F.count("*").alias("revisions")
+    )
+    return documents.where("deleted IS NOT NULL")
 
 
 def document_states(log: DataFrame) -> DataFrame:
     """What the log knows of each of its documents, named for joining to other rows.
 
-    `current_rev`, `current_deleted` and `logged_update` are null without a current revision.
-    `stored_generation` and `last_logged`, the greatest order value, cover unapplied rows too.
+    The `current_` columns and `logged_update` are those of the current revision, null without
+    one. `stored_generation` and `last_logged`, the greatest order value, cover unapplied rows too.
     """
-    documents = log.groupBy(DOCUMENT).agg(
-        latest_applied(log, "rev", "deleted", "last_update").alias("current"),
-        F.max(revisions.generation("rev")).alias("stored_generation"),
+    generation = revisions.generation("rev")
+    return log.groupBy(DOCUMENT).agg(
+        last_applied(log, "rev").alias("current_rev"),
+        last_applied(log, generation).alias("current_generation"),
+        last_applied(log, "deleted").alias("current_deleted"),
+        last_applied(log, "last_update").alias("logged_update"),
+        F.max(generation).alias("stored_generation"),
         F.max(order_column(log)).alias("last_logged"),
     )
-    return documents.select(
-        *DOCUMENT,
-        F.col("current.rev").alias("current_rev"),
-        F.col("current.deleted").alias("current_deleted"),
-        F.col("current.last_update").alias("logged_update"),
-        "stored_generation",
-        "last_logged",
-    )
 
 
 def document_counts(log: DataFrame) -> DataFrame:
     """Each tenant's number of live documents, `doc_count`, and deleted ones, `doc_del_count`."""
-    documents = log.where("applied").groupBy(DOCUMENT)
-    current = documents.agg(F.max_by("deleted", order_column(log)).alias("deleted"))
+    current = log.groupBy(DOCUMENT).agg(last_applied(log, "deleted").alias("deleted"))
     return current.groupBy(TENANT).agg(
         F.count_if(~F.col("deleted")).alias("doc_count"),
         F.count_if("deleted").alias("doc_del_count"),
@@ -126,7 +124,7 @@ def revision_intervals(log: DataFrame) -> DataFrame:
     versions = over_groups(
         with_positions(log).where("applied"),
         DOCUMENT,
-        [order_column(log)],
+        ["seq"],
         drawn_from=log,
         version_no=row_number(),
         next=next_row("seq", "rev", "last_update"),
@@ -148,12 +146,9 @@ def revision_intervals(log: DataFrame) -> DataFrame:
 def snapshot(log: DataFrame, positions: DataFrame) -> DataFrame:
     """The live documents as of each tenant's `snapshot_seq`."""
     entries = lookup(with_positions(log), positions, TENANT, "inner").where("seq <= snapshot_seq")
-    documents = entries.groupBy(*DOCUMENT, "snapshot_seq").agg(
-        latest_applied(entries, "rev", "deleted", "last_update").alias("held")
-    )
-    return documents.where("NOT held.deleted").select(
-        *DOCUMENT, "held.rev", "held.seq", "held.last_update", "snapshot_seq"
-    )
+    columns = ["rev", "seq", "last_update", "snapshot_seq", "deleted"]
+    held = entries.groupBy(DOCUMENT).agg(*[last_applied(entries, c).alias(c) for c in columns])
+    return held.where("NOT deleted").drop("deleted")
 
 
 def mark_needed(log: DataFrame, floors: DataFrame) -> DataFrame:

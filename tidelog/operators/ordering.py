@@ -95,17 +95,19 @@ def over_groups(
     """Add one column per measure, calculated within each group of `keys` in ascending `order`.
 
     `order` should tell a group's rows apart, since ties are never cut. If `rows` are costly to
-    compute, pass as `drawn_from` a cheaper table that they are a subset of, to be sampled instead.
+    compute, pass as `drawn_from` a cheap table whose groups are at least as large. The rows are
+    then computed only once.
     """
-    sampled = (rows if drawn_from is None else drawn_from).select(*keys, *order)
     budget = _slice_budget(rows)
-    slice_rows = _slice_rows(sampled, keys, budget)
+    slice_rows = _slice_rows(rows if drawn_from is None else drawn_from, keys, budget)
     if slice_rows is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
 
+    if drawn_from is not None:
+        rows = materialize(rows)
     sort_key = F.struct(*order)
-    cuts = _cut_points(sampled, keys, sort_key, slice_rows, budget)
+    cuts = _cut_points(rows, keys, sort_key, slice_rows, budget)
     sliced = _assign_slices(rows, cuts, keys, sort_key, budget)
     carried = _carried_values(sliced.where("_is_cut"), keys, sort_key, measures)
     window = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -133,7 +135,7 @@ def _slice_rows(rows: DataFrame, keys: list[str], budget: int) -> float | None:
     """
     least = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     rate = min(1.0, _SAMPLES_PER_SLICE / least)
-    sizes = rows.sample(rate, seed=0).groupBy(keys).count().select("count")
+    sizes = rows.select(keys).sample(rate, seed=0).groupBy(keys).count().select("count")
     largest = sizes.where(F.col("count") > least * rate).orderBy(F.desc("count")).take(budget)
     if not largest:
         return None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog import defaults
 from tidelog.functions import json_values
-from tidelog.functions.expressions import bind, compute_once
+from tidelog.functions.expressions import bind, compute_once, whole_number
 from tidelog.operators.documents import split_document
 from tidelog.operators.joins import stack
 from tidelog.operators.tenants import resolve_tenants
@@ -20,7 +20,7 @@ RAW_ARGUMENTS = ["since", "page_limit", "payload"]
 
 def _count_argument(name: str, default: int) -> Column:
     text = F.coalesce(name, F.lit(""))
-    return F.when(text == "", default).when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
+    return F.when(text == "", default).otherwise(whole_number(text))
 
 
 def _if_complete(**fields: Column) -> Column:
@@ -44,11 +44,13 @@ def _strings(value: Column) -> Column:
 
 
 def _listed_ids() -> Column:
-    return _strings(json_values.parse(F.coalesce(F.nullif("payload", F.lit("")), F.lit("[]"))))
+    listed = F.when(F.col("payload") != "", F.col("payload")).otherwise("[]")
+    return _strings(json_values.parse(listed, exact_numbers=False))
 
 
 def _offered_revs() -> Column:
-    offers = F.transform_values(json_values.parse_object("payload"), lambda _, revs: _strings(revs))
+    members = json_values.parse_object("payload", exact_numbers=False)
+    offers = F.transform_values(members, lambda _, revs: _strings(revs))
     return bind(offers, lambda read: F.when(F.forall(F.map_values(read), F.isnotnull), read))
 
 
@@ -61,7 +63,8 @@ def _requested_pairs() -> Column:
             ),
         )
 
-    return json_values.as_array(json_values.parse_object("payload")["docs"], pair)
+    members = json_values.parse_object("payload", exact_numbers=False)
+    return json_values.as_array(members["docs"], pair)
 
 
 def _pushed_batch() -> Column:

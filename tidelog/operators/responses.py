@@ -62,7 +62,8 @@ def bulk_get_responses(groups: DataFrame) -> DataFrame:
 
 def local_doc_responses(found: DataFrame) -> DataFrame:
     """Per request, the local `doc` with its `_id` and `_rev` restored."""
-    document = json_values.with_members(json_values.parse_object("doc"), _id="id", _rev="rev")
+    members = json_values.parse_object("doc")
+    document = json_values.with_members(members, _id=F.col("id"), _rev=F.col("rev"))
     return found.select(*REQUEST, document.alias("doc"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators import backlog_reads, backlog_writes, capture, local_docs, writes
-from tidelog.operators.backlog_writes import ITEM, acknowledge, as_events
+from tidelog.operators.backlog_writes import ITEM
 from tidelog.operators.checkpoints import unrecorded
 from tidelog.operators.joins import stack, top_rows
 from tidelog.operators.log import log_entries
@@ -54,13 +54,13 @@ def process_gateway_backlog(
         lambda: backlog_reads.info_answers(timed, log, entries),
     )
     receipts = [
-        acknowledge(polls, entries, otherwise="unchanged"),
-        acknowledge(documents.where(~is_local), entries, otherwise="replay"),
-        local.withColumn("outcome", F.when(F.col("ok"), "stored").otherwise("invalid")),
+        backlog_writes.poll_receipts(polls, entries),
+        backlog_writes.write_receipts(documents.where(~is_local), entries),
+        local.drop("body").withColumn("outcome", F.when(F.col("ok"), "stored").otherwise("invalid")),
         timed.withColumns({"outcome": F.col("verdict"), "seq": F.col("head")}),
         requests.where("verdict != 'ok'").withColumn("outcome", F.col("verdict")),
     ]
-    answers = materialize(stack(_answer_columns(part) for part in receipts + answer_lines))
+    answers = stack(_answer_columns(part) for part in receipts + answer_lines)
 
     # A document whose last change was polled is already as the application wants it.
     written_back = top_rows(versions, DOCUMENT, "seq").where("source != 'poll'")
@@ -75,7 +75,7 @@ def process_gateway_backlog(
             "backlog_answers": Append(answers.select(_ANSWER)),
         }
     )
-    return answers.select(_ANSWER)
+    return gateway.store.read("backlog_answers")
 
 
 def _answer_columns(part: DataFrame) -> DataFrame:
@@ -84,23 +84,22 @@ def _answer_columns(part: DataFrame) -> DataFrame:
 
 def _waiting(gateway: Gateway, events: DataFrame) -> DataFrame:
     """The events that no earlier run has answered."""
-    answered = gateway.store.read_or_empty("backlog_answers", like=events)
-    return events.join(answered.select(ITEM), ITEM, "left_anti")
+    answers = gateway.store.read_or_empty("backlog_answers", like=events)
+    return events.join(answers.where("item = 0 OR source = 'push'").select(ITEM), ITEM, "left_anti")
 
 
 def _polls(gateway: Gateway) -> DataFrame:
-    events = as_events(gateway.table("polled_rows"), "poll", "polled_at", "arrival_no", F.lit(0))
+    events = backlog_writes.as_poll_events(gateway.table("polled_rows"))
     polls = capture.parse_polls(_waiting(gateway, events))
     return materialize(capture.screen_polls(polls, gateway.registry))
 
 
 def _requests(gateway: Gateway) -> DataFrame:
     judged = validate_requests(gateway.requests, gateway.registry)
-    events = as_events(judged, "request", "received_at", "request_id", F.lit(0))
-    return materialize(_waiting(gateway, events))
+    return materialize(_waiting(gateway, backlog_writes.as_request_events(judged)))
 
 
 def _documents(gateway: Gateway, servable: DataFrame) -> DataFrame:
-    events = as_events(gateway.table("pushed_docs"), "push", "received_at", "batch_id", F.col("pos"))
+    events = backlog_writes.as_push_events(gateway.table("pushed_docs"))
     pushed, replies = _waiting(gateway, events), gateway.table("save_replies")
     return materialize(backlog_writes.screen_writes(pushed, replies, servable, gateway.registry))

@@ -59,7 +59,8 @@ def capture_changes(
     usable = screened.where("reason IS NULL").select(*DOCUMENT, "last_update", "arrival_no")
     latest = top_rows(usable, DOCUMENT, "arrival_no")
     history = history_of(gateway.log, usable)
-    captured = materialize(capture.capture(latest, history, gateway.heads, drawn_from=usable))
+    captured = capture.capture(latest, history, gateway.heads, drawn_from=usable)
+    captured = materialize(captured.drop("previous_rev"))
     polled_tenants = screened.where("NOT reason <=> 'unknown_tenant'")
     gateway.commit(
         {

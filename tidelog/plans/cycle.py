@@ -34,12 +34,12 @@ def run_sync_cycle(
     gateway.check_inputs("app_dbs", "app_records", "revstore", "pushed_docs", "feed_checkpoints")
     records, log, heads = gateway.registered("app_records"), gateway.log, gateway.heads
 
-    captured = materialize(capture.capture(records, log, heads))
+    captured = materialize(captured_entries(capture.capture(records, log, heads)))
     known = stack([log, captured.select(REVISION)])
     edits = writes.edits_of(gateway.registered("pushed_docs"))
     pushed = materialize(writes.resolve_edits(edits, known, heads_after(heads, captured), ["pos"]))
 
-    entries = stack([captured_entries(captured), log_entries(pushed, last_update=clock)])
+    entries = stack([captured, log_entries(pushed, last_update=clock)])
     winners = writes.applied_edits(pushed, edits, ["pos"])
     screened = writes.screen_pushes(gateway.table("pushed_docs"), gateway.registry)
     gateway.commit(
@@ -60,5 +60,5 @@ def run_sync_cycle(
             F.count_if(F.col("applied") & F.col("deleted")).alias("removed"),
         ),
         gateway.records.groupBy(TENANT).agg(F.count("*").alias("records")),
-        heads_after(heads, entries).withColumnRenamed("head", "last_seq"),
+        gateway.heads.withColumnRenamed("head", "last_seq"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_values import parse
+from tidelog.functions.json_values import to_text_with
 from tidelog.operators import documents
 from tidelog.operators.log import current_revisions
 from tidelog.schemas import DOCUMENT, REVISION, TENANT
@@ -26,9 +26,10 @@ def to_documents(
     converted = materialize(converted.withColumn("body", F.when(F.isnull("doc"), F.col("body"))))
     exported = converted.where("rev IS NOT NULL AND doc IS NOT NULL")
     misfits = converted.where("doc IS NULL").select(*DOCUMENT, "last_update", "body")
+    lines = exported.select(to_text_with(F.struct(*TENANT), "doc", "doc"))
     in_parallel(
         spark,
-        lambda: output.json("documents", exported.select(*TENANT, parse("doc").alias("doc"))),
+        lambda: lines.write.text(output.path("documents")),
         lambda: output.table("quarantine", misfits),
     )
     return exported.select(*REVISION, "members", "doc")

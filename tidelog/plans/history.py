@@ -10,6 +10,7 @@ from tidelog.operators import activity, audits, checkpoints, log
 from tidelog.operators.requests import ENVELOPE
 from tidelog.schemas import POSITION, REVISION
 from tidelog.sources.gateway import Gateway
+from tidelog.sources.scratch import materialize
 
 
 def assign_seq(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def snapshot_at_time(
     Checkpoints decide how far each feed had got; the rows' own update times can't be trusted to.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    return log.snapshot(gateway.log, checkpoints.positions_at(gateway.checkpoints, time))
+    positions = materialize(checkpoints.positions_at(gateway.checkpoints, time))
+    return log.snapshot(gateway.log, positions)
 
 
 def change_volume(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:

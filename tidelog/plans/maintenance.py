@@ -1,15 +1,14 @@
 """Jobs that set up, move, back up and shrink a store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog import defaults
 from tidelog.functions import revisions
 from tidelog.operators import local_docs
 from tidelog.operators.audits import repeated_keys
 from tidelog.operators.joins import stack
-from tidelog.operators.log import mark_needed, order_column
-from tidelog.schemas import COMPACTED_HEADS, POSITION, REVISION, STORED_LOG, TABLES, TENANT
+from tidelog.operators.log import mark_needed, order_column, with_positions
+from tidelog.schemas import FEED_HEADS, POSITION, REVISION, STORED_LOG, TABLES, TENANT
 from tidelog.sources.dump import read_dump, write_dump
 from tidelog.sources.files import Location
 from tidelog.sources.gateway import Gateway, whole_log
@@ -58,12 +57,13 @@ def compact_revision_log(
     replica. The others move to `archived_revisions`, in the same commit. Returns the kept rows.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    marked = materialize(mark_needed(gateway.log, local_docs.slowest_cursors(gateway.local_docs)))
+    floors = materialize(local_docs.slowest_cursors(gateway.local_docs))
+    marked = materialize(mark_needed(gateway.log, floors))
     kept = marked.where("kept_as IS NOT NULL")
     gateway.commit(
         {
             "revstore": whole_log(kept.drop("kept_as")),
-            "compacted_heads": Replace(gateway.heads),
+            "feed_heads": Replace(gateway.heads),
             "archived_revisions": Append(marked.where("kept_as IS NULL").drop("kept_as")),
         }
     )
@@ -100,7 +100,7 @@ def dump_and_restore_store(
     """
     output = Output(spark, output_dir)
     tables = _state_of(Gateway(spark, input_dir, store_dir))
-    layouts = TABLES | {"compacted_heads": COMPACTED_HEADS}
+    layouts = TABLES | {"feed_heads": FEED_HEADS}
     if "seq" in tables["revstore"].columns:
         layouts["revstore"] = STORED_LOG
     write_dump(output.folder / "dump", {n: (rows, layouts[n]) for n, rows in tables.items()})
@@ -114,7 +114,7 @@ def restore_store(spark: SparkSession, input_dir: str, store_dir: str) -> DataFr
 
 
 def _state_of(gateway: Gateway, tenant: tuple[str, str] | None = None) -> dict[str, DataFrame]:
-    extra = ["compacted_heads"] if gateway.store.holds("compacted_heads") else []
+    extra = ["feed_heads"] if gateway.store.holds("feed_heads") else []
     return {name: gateway.table(name, tenant) for name in (*_GATEWAY_TABLES, *extra)}
 
 
@@ -122,8 +122,8 @@ def _new_store(folder: Location, tables: dict[str, DataFrame]) -> Store:
     store = Store(folder.spark, folder)
     if store.version:
         raise FileExistsError(f"{folder} is already a store")
-    changes = {name: Replace(rows) for name, rows in tables.items()}
-    store.commit(changes | {"revstore": whole_log(tables["revstore"])})
+    positioned = tables | {"revstore": with_positions(tables["revstore"])}
+    store.commit({name: Replace(rows) for name, rows in positioned.items()})
     return store
 
 

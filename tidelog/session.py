@@ -2,10 +2,14 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _REQUIRED_SETTINGS = {
     # Of a repeated JSON member name the last counts; by default Spark rejects the whole text.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -13,6 +17,9 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Keeps the state of streams on disk rather than on the executors' heaps.
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on. Jobs call this themselves."""
@@ -27,16 +34,19 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.app.name": "tidelog",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return configure(SparkSession.builder.config(map=preferred | (settings or {})).getOrCreate())
 
 
-def in_parallel[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     All of them have ended by the time this returns or raises.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in in_job_group]
     return [action.result() for action in running]

@@ -14,6 +14,7 @@ from tidelog.functions.json_values import TIME_FORMATS
 from tidelog.schemas import Layout
 from tidelog.session import in_parallel
 from tidelog.sources.files import Location
+from tidelog.sources.scratch import materialize
 from tidelog.sources.tables import InvalidInput
 
 _MANIFEST = "manifest.json"
@@ -45,7 +46,8 @@ def read_dump(folder: Location) -> dict[str, DataFrame]:
 
 
 def _read_table(spark: SparkSession, folder: Location, entry: dict) -> DataFrame:
-    rows = spark.read.schema(entry["ddl"]).options(mode="FAILFAST", **TIME_FORMATS).json(folder.path)
+    reader = spark.read.schema(entry["ddl"]).options(mode="FAILFAST", **TIME_FORMATS)
+    rows = materialize(reader.json(folder.path))
     distinct_keys = F.count_distinct(*entry["key"]).alias("keys")
     found = rows.agg(*_totals(rows), distinct_keys).first().asDict()
     expected = {"rows": entry["rows"], "checksum": entry["checksum"], "keys": entry["rows"]}

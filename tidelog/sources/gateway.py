@@ -1,14 +1,14 @@
 """The tables that a job sees: an input folder, overlaid by what earlier jobs stored."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidelog.operators.log import feed_heads, with_positions
+from tidelog.operators.log import feed_heads, heads_after, with_positions
 from tidelog.operators.tenants import only_registered, scope_tenant
-from tidelog.schemas import TENANT
 from tidelog.session import configure
-from tidelog.sources.scratch import shared_folder
-from tidelog.sources.store import Change, Replace, Store
+from tidelog.sources.scratch import materialize, shared_folder
+from tidelog.sources.store import Append, Change, Replace, Store
 from tidelog.sources.tables import InputTables
 
 _OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
@@ -66,12 +66,16 @@ class Gateway:
 
     @property
     def heads(self) -> DataFrame:
-        """Each tenant's last feed position, even if a compaction has dropped that entry."""
-        heads = feed_heads(self.log)
-        if not self.store.holds("compacted_heads"):
-            return heads
-        heads = heads.unionByName(self.store.read("compacted_heads"))
-        return heads.groupBy(TENANT).agg(F.max("head").alias("head"))
+        """Each tenant's last feed position.
+
+        A store keeps these in a table once its log has changed. That saves a pass over the log,
+        and a compaction may drop the very entry that stood at a head.
+        """
+        return self.store.read("feed_heads") if self.store.holds("feed_heads") else self._log_heads
+
+    @cached_property
+    def _log_heads(self) -> DataFrame:
+        return materialize(feed_heads(self.log))
 
     def check_inputs(self, *names: str) -> None:
         """Raise unless those of the tables that come from the input have their declared schema."""
@@ -79,18 +83,19 @@ class Gateway:
 
     def commit(self, changes: dict[str, Change], notes: dict[str, object] | None = None) -> None:
         """Change several tables at once, copying in those that still live in the input."""
-        imported = [
-            name
-            for name in changes
-            if not self._is_stored(name) and self.inputs.location(name).exists()
-        ]
-        origins = {f"origin/{name}": self.inputs.location(name).fingerprint() for name in imported}
-        copies = {n: self._copy_of(n) for n in imported if not isinstance(changes[n], Replace)}
-        self.store.commit(changes, origins | (notes or {}), starting_from=copies)
-
-    def _copy_of(self, name: str) -> Replace:
+        changes, notes = dict(changes), dict(notes or {})
+        if isinstance(entries := changes.get("revstore"), Append):
+            changes["feed_heads"] = Replace(heads_after(self.heads, entries.rows))
+        for name, change in changes.items():
+            if not self._is_stored(name) and (export := self.inputs.location(name)).exists():
+                notes[f"origin/{name}"] = export.fingerprint()
+                if not isinstance(change, Replace):
+                    changes[name] = change.applied_to(self._as_stored(name))
+        self.store.commit(changes, notes)
+
+    def _as_stored(self, name: str) -> DataFrame:
         rows = self.inputs.read(name)
-        return whole_log(rows) if name == "revstore" else Replace(rows)
+        return with_positions(rows) if name == "revstore" else rows
 
     def _is_stored(self, name: str) -> bool:
         if not self.store.holds(name):

@@ -9,6 +9,8 @@ Readers only follow version files, so a job that stops anywhere before that has
 and can simply be run again. Files are never changed or removed. A store has one writer at a time.
 """
 
+from __future__ import annotations
+
 import json
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -29,6 +31,9 @@ _DEFAULT_TENANT_BUCKETS = 8
 # A tail with this many folders is rewritten as one, so that reads don't slow down with age.
 MAX_TAIL_FOLDERS = 32
 
+# A large tenant is written by many tasks, in runs of 2^16 consecutive rows.
+_RUN_BITS = 16
+
 _BUCKET = "tenant_bucket"
 _VERSION = "_version"
 
@@ -37,7 +42,7 @@ _VERSION = "_version"
 class Replace:
     """Make these rows the whole table.
 
-    With `tenant_order` the files are bucketed by tenant and sorted by tenant and that column, so
+    With `tenant_order` the files are bucketed by tenant and sorted by tenant and that number, so
     that one tenant can be read without scanning the others.
     """
 
@@ -51,6 +56,9 @@ class Append:
 
     rows: DataFrame
 
+    def applied_to(self, table: DataFrame) -> Replace:
+        return Replace(table.unionByName(self.rows, allowMissingColumns=True))
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -59,8 +67,16 @@ class Upsert:
     rows: DataFrame
     key: list[str]
 
+    @property
+    def flagged_rows(self) -> DataFrame:
+        has_flag = REMOVED in self.rows.columns
+        return self.rows if has_flag else self.rows.withColumn(REMOVED, F.lit(False))
+
+    def applied_to(self, table: DataFrame) -> Replace:
+        return Replace(merge_changes(table, self.flagged_rows, self.key))
+
 
-type Change = Replace | Append | Upsert
+Change = Replace | Append | Upsert
 
 
 @dataclass(frozen=True)
@@ -101,18 +117,12 @@ class Store:
         """A table, or before its first commit no rows, with the columns of `like`."""
         return self.read(name) if self.holds(name) else like.limit(0)
 
-    def commit(
-        self,
-        changes: dict[str, Change],
-        notes: dict[str, object] | None = None,
-        starting_from: dict[str, Replace] | None = None,
-    ) -> None:
+    def commit(self, changes: dict[str, Change], notes: dict[str, object] | None = None) -> None:
         """Change several tables, all or none of them.
 
         `notes` are small JSON values saved with the version, such as a stream's progress.
-        `starting_from` gives tables to write whole before their change is applied.
         """
-        bases = (starting_from or {}) | {n: c for n, c in changes.items() if isinstance(c, Replace)}
+        bases = {n: c for n, c in changes.items() if isinstance(c, Replace)}
         tails = {n: c for n, c in changes.items() if not isinstance(c, Replace)}
         tables = self._tables | {n: _Table(c.rows.schema.jsonValue()) for n, c in bases.items()}
         for name in tails.keys() - tables.keys():
@@ -164,7 +174,9 @@ class Store:
             buckets = int(self.spark.conf.get(TENANT_BUCKETS_SETTING, str(_DEFAULT_TENANT_BUCKETS)))
             rows = (
                 rows.withColumn(_BUCKET, _bucket(buckets, *TENANT))
-                .hint("rebalance", _BUCKET)
+                .withColumn("_run", F.shiftright(change.tenant_order, _RUN_BITS))
+                .hint("rebalance", _BUCKET, "_run")
+                .drop("_run")
                 .sortWithinPartitions(_BUCKET, *TENANT, change.tenant_order)
             )
         return {"base": self._write(f"{name}/base", rows), "buckets": buckets}
@@ -175,8 +187,7 @@ class Store:
         if kept and key != table.key:
             raise ValueError(f"{name} has so far been changed by key {table.key}, not {key}")
         if key:
-            removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-            rows = rows.withColumns({REMOVED: removed, _VERSION: F.lit(self.version + 1)})
+            rows = change.flagged_rows.withColumn(_VERSION, F.lit(self.version + 1))
         if len(kept) >= MAX_TAIL_FOLDERS:
             rows, kept = self._read_tail(table).unionByName(rows, allowMissingColumns=True), []
             rows = top_rows(rows, key, _VERSION) if key else rows

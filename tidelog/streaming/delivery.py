@@ -86,4 +86,4 @@ class Replay:
         return stage
 
 
-type Delivery = Follow | Replay
+Delivery = Follow | Replay

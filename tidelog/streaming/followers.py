@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.expressions import or_zero
-from tidelog.operators.joins import REMOVED, add_totals, lookup
+from tidelog.operators.joins import REMOVED, add_totals, lookup, narrow_to
 from tidelog.operators.local_docs import slowest_cursors
-from tidelog.operators.log import assign_seq, feed_heads, latest_applied
+from tidelog.operators.log import assign_seq, feed_heads, last_applied
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
@@ -33,12 +33,12 @@ def stream_changes_feed(
 
     def changes_for(entries: DataFrame) -> dict[str, Change]:
         growth = feed_heads(entries)
-        heads = gateway.store.read_or_empty("feed_heads", like=growth)
+        heads = gateway.store.read_or_empty("streamed_heads", like=growth)
         numbered = lookup(assign_seq(entries, ["global_seq"], heads), floors, TENANT)
         unread = numbered.where(F.col("seq") > or_zero("floor"))
         return {
             "feed_entries": Append(unread.select(*POSITION, "id", "rev", "deleted")),
-            "feed_heads": Upsert(add_totals(heads, growth, TENANT), TENANT),
+            "streamed_heads": Upsert(add_totals(heads, growth, TENANT), TENANT),
         }
 
     run_stream(gateway, "feed", delivery, _LOG, entries_of, changes_for)
@@ -55,11 +55,11 @@ def stream_live_replica(
     gateway = Gateway(spark, input_dir, store_dir)
 
     def newest_rows(log: DataFrame) -> DataFrame:
-        newest = latest_applied(log, "rev", "deleted").alias("newest")
-        return log.where("applied").groupBy(DOCUMENT).agg(newest).select(*DOCUMENT, "newest.*")
+        newest = [last_applied(log, name).alias(name) for name in ("rev", "global_seq", "deleted")]
+        return log.where("applied").groupBy(DOCUMENT).agg(*newest)
 
     def changes_for(newest: DataFrame) -> dict[str, Change]:
-        records = gateway.records.join(newest, DOCUMENT, "left_semi").withColumn("held", F.lit(True))
+        records = narrow_to(gateway.records, newest, DOCUMENT).withColumn("held", F.lit(True))
         gone = (F.col("deleted") | F.isnull("held")).alias(REMOVED)
         copies = newest.join(records, DOCUMENT, "left").select(*REVISION, "global_seq", "body", gone)
         return {"live_documents": Upsert(copies, DOCUMENT)}
@@ -81,11 +81,10 @@ def stream_db_info(
         return log.select("global_seq", *DOCUMENT, "deleted", "applied")
 
     def changes_for(log: DataFrame) -> dict[str, Change]:
-        seen = log.groupBy(DOCUMENT).agg(
-            latest_applied(log, "deleted").alias("tip"), F.count("*").alias("rows")
-        )
+        tip = F.struct(*[last_applied(log, name).alias(name) for name in ("global_seq", "deleted")])
+        seen = log.groupBy(DOCUMENT).agg(tip.alias("tip"), F.count("*").alias("rows"))
         tips = gateway.store.read_or_empty("document_tips", like=seen.drop("rows"))
-        before = tips.join(seen, DOCUMENT, "left_semi").withColumnRenamed("tip", "old_tip")
+        before = narrow_to(tips, log, DOCUMENT).withColumnRenamed("tip", "old_tip")
         moved = materialize(
             seen.join(before, DOCUMENT, "left").withColumn("tip", F.greatest("tip", "old_tip"))
         )

@@ -32,9 +32,8 @@ def stream_capture(
         usable = screened.where("reason IS NULL").groupBy(DOCUMENT)
         newest = usable.agg(F.max("last_update").alias("last_update"))
         history = history_of(gateway.log, polls)
-        captured = materialize(
-            capture.capture(newest, history, gateway.heads, only_newer=True, drawn_from=polls)
-        )
+        captured = capture.capture(newest, history, gateway.heads, only_newer=True, drawn_from=polls)
+        captured = materialize(captured.drop("previous_rev"))
         return {
             "revstore": Append(captured_entries(captured)),
             "streamed_captures": Append(captured),

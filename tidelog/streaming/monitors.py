@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidelog import defaults
 from tidelog.operators.activity import HOURLY_ROUTE, hourly_traffic, mark_fulfilled
-from tidelog.operators.joins import REMOVED, add_totals, lookup, stack
-from tidelog.operators.log import history_of, unlogged
+from tidelog.operators.joins import REMOVED, add_totals, narrow_to, stack
+from tidelog.operators.log import unlogged
 from tidelog.operators.requests import ENVELOPE, offered_revs, with_arguments
 from tidelog.operators.writes import replicated
 from tidelog.schemas import REPLICA, REVISION
@@ -70,9 +70,9 @@ def stream_unfulfilled_offers(
         waiting = gateway.store.read_or_empty("unfulfilled_offers", like=offered)
         earlier = gateway.store.read_or_empty("pushed_revisions", like=arrived)
 
-        missing = unlogged(offered, history_of(gateway.log, offered))
-        relevant = lookup(earlier, offered.select(REVISION).distinct(), REVISION, "left_semi")
-        touched = lookup(waiting, arrived.select(REVISION).distinct(), REVISION, "left_semi")
+        missing = unlogged(offered, narrow_to(gateway.log, offered, REVISION))
+        relevant = narrow_to(earlier, offered, REVISION)
+        touched = narrow_to(waiting, arrived, REVISION)
         judged = mark_fulfilled(
             stack([missing, touched]).distinct(), stack([arrived, relevant]), deadline
         )
