@@ -88,7 +88,8 @@ class _Maker(Random):
         return self.revision() | {"last_update": self.time(), "applied": self.random() < 0.75}
 
     def checkpoint(self) -> dict:
-        return {"seq": self.choice([-1, 0, 1, 5, 7, 20, 40, 100, 999]), "checkpoint_ts": self.time()}
+        seq = self.choice([-1, 0, 1, 5, 7, 20, 40, 100, 999])
+        return {"seq": seq, "checkpoint_ts": self.time()}
 
     def local_doc(self) -> dict:
         last_seq = self.choice([3, 8, 8, 20, 20, 90, 10**18 - 1, 10**18, -1, 2.0, "4", None])
@@ -99,7 +100,8 @@ class _Maker(Random):
         }
 
     def record(self) -> dict:
-        return {"id": self.choice(IDS), "last_update": self.time(), "body": self.text_of(self.fields())}
+        row = {"id": self.choice(IDS), "last_update": self.time()}
+        return row | {"body": self.text_of(self.fields())}
 
     def team(self) -> dict:
         return self.record() | {

@@ -205,7 +205,10 @@ def crash_in(owner: type, method: str, call: int = 1, after: bool = False) -> It
             original(*arguments, **options)
         raise Stopped("stopped by the test")
 
-    with patch.object(owner, method, failing), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(owner, method, failing),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 

@@ -43,7 +43,7 @@ def moment(event):
 
 
 class OneByOne:
-    """One tenant's state, changed event by event. It takes minted suffixes from the job's answers."""
+    """One tenant's state, changed event by event. Minted suffixes are taken from the job."""
 
     def __init__(self, answers, suffixes):
         self.answers, self.suffixes = answers, suffixes
@@ -169,7 +169,8 @@ class OneByOne:
         for item, doc in enumerate(batch["docs"], 1):
             given = {name: doc.pop(f"_{name}", None) for name in ("id", "rev")}
             parts = {name: text if isinstance(text, str) else None for name, text in given.items()}
-            parts |= {"deleted": doc.pop("_deleted", None) is True, "body": json.dumps(doc)}
+            parts["deleted"] = doc.pop("_deleted", None) is True
+            parts["body"] = json.dumps(doc, ensure_ascii=False, separators=",:", sort_keys=True)
             documents.append(event | parts | {"item": item, "new_edits": batch.get("new_edits")})
         self.push(documents)
 
@@ -224,18 +225,20 @@ def with_parsed_bodies(rows):
 
 
 @pytest.mark.parametrize("folder, changed", [("sample_dir", {}), ("odd_dir", AS_IF_LARGE)])
-def test_answers_and_state_are_those_of_one_event_at_a_time(spark, request, store_dir, folder, changed):
+def test_answers_and_state_are_as_if_one_by_one(spark, request, store_dir, folder, changed):
     input_dir = request.getfixturevalue(folder)
     with settings(spark, changed):
         result = process_gateway_backlog(spark, input_dir, store_dir)
-    found = dicts(result.select("source", "event_id", "item", "outcome", "id", "rev", "seq", "body"))
+    line = ["source", "event_id", "item", "outcome", "id", "rev", "seq", "body"]
+    found = dicts(result.select(line))
     minted = [row for row in found if row["outcome"] in ("captured", "stored")]
     suffixes = {(r["source"], r["event_id"], r["item"]): r["rev"].partition("-")[2] for r in minted}
     answers, tenants = handle_one_by_one(input_dir, suffixes)
     assert_same_rows(with_parsed_bodies(found), with_parsed_bodies(answers))
 
     def assert_stored(table, columns, expected):
-        assert values(stored(spark, store_dir, table), "appid", "dbname", *columns) == sorted(expected)
+        rows = stored(spark, store_dir, table)
+        assert values(rows, "appid", "dbname", *columns) == sorted(expected)
 
     records = {(r["appid"], r["dbname"], r["id"]): r for r in read_table(input_dir, "app_records")}
     entries, checkpoints = [], []
@@ -252,7 +255,7 @@ def test_answers_and_state_are_those_of_one_event_at_a_time(spark, request, stor
 def test_answered_events_are_not_handled_again(spark, odd_dir, store_dir):
     def run():
         answers = process_gateway_backlog(spark, odd_dir, store_dir).count()
-        return answers, [stored(spark, store_dir, name).count() for name in ("revstore", "localdocs")]
+        return answers, [stored(spark, store_dir, t).count() for t in ("revstore", "localdocs")]
 
     assert run() == run()
     assert_gap_free(stored(spark, store_dir, "revstore"))

@@ -70,7 +70,8 @@ def test_minted_revs_are_new_and_do_not_depend_on_partitioning(spark, odd_dir, j
 
     logged = {row["rev"] for row in read_table(odd_dir, "revstore")}
     assert minted
-    assert all(rev.startswith(f"{generation}-") and rev not in logged for *_, rev, generation in minted)
+    for *_, rev, generation in minted:
+        assert rev.startswith(f"{generation}-") and rev not in logged
 
 
 def test_a_lookback_catches_a_row_committed_after_the_checkpoint(spark, tables):
@@ -128,7 +129,8 @@ def test_a_backfill_starts_a_store_and_never_replaces_a_log(spark, tables, tmp_p
     log = stored(spark, new, "revstore")
     assert values(log, "seq", "id") == [(1, "b"), (2, "a")]
     assert all(row["rev"].startswith("1-") for row in dicts(log))
-    assert values(stored(spark, new, "feed_checkpoints"), "dbname", "seq") == [("empty", 0), ("main", 2)]
+    checkpoints = stored(spark, new, "feed_checkpoints")
+    assert values(checkpoints, "dbname", "seq") == [("empty", 0), ("main", 2)]
 
     capture.capture_changes(spark, input_dir, used)
     with pytest.raises(FileExistsError):

@@ -90,7 +90,9 @@ def test_any_schema_makes_the_trip_to_json_and_back(spark):
 
 
 def test_a_body_fits_only_without_coercion_or_loss(spark):
-    fields = StructType.fromDDL("n int, price decimal(4, 2), tags array<string>, at struct<x: date>")
+    fields = StructType.fromDDL(
+        "n int, price decimal(4, 2), tags array<string>, at struct<x: date>"
+    )
     reasons = {
         '{"n":-2147483648,"price":1.500,"tags":[null],"at":{},"other":1}': None,
         '{"n":null}': None,
@@ -145,7 +147,8 @@ def test_documents_carry_metadata_and_pass_the_rest_through(spark, input_dir, ou
 
 def test_a_document_turns_back_into_its_record(spark):
     records = spark.createDataFrame(
-        [("a", "2-x", at(0), '{"n":1.50}'), ("b", "1-x", None, "[]")], "id, rev, last_update, body".split(", ")
+        [("a", "2-x", at(0), '{"n":1.50}'), ("b", "1-x", None, "[]")],
+        ["id", "rev", "last_update", "body"],
     )
     restored = documents.from_documents(documents.to_documents(records).select("doc"))
     assert values(restored, "id", "rev", "deleted", "body") == [
@@ -167,7 +170,8 @@ def test_field_diff_agrees_with_comparing_in_python(spark, input_dir):
     edits = [
         row
         for row in read_table(input_dir, "pushed_docs")
-        if row["new_edits"] is False and row["id"] is not None and precedence(row["rev"]).well_formed
+        if row["new_edits"] is False and row["id"] is not None
+        if precedence(row["rev"]).well_formed
     ]
     edits.sort(key=lambda row: (precedence(row["rev"]), -row["pos"]))
     bodies = {key_of(row): row["body"] for row in read_table(input_dir, "app_records")}

@@ -23,7 +23,8 @@ def test_active_documents_are_close_to_the_true_counts(spark, request, folder):
 
     assert len(found) == len(ids)
     for row in found:
-        days = [ids[row["appid"], row["dbname"], row["update_date"] - timedelta(n)] for n in range(7)]
+        week = [row["update_date"] - timedelta(days=back) for back in range(7)]
+        days = [ids[row["appid"], row["dbname"], day] for day in week]
         assert row["revisions"] == len(days[0])
         assert row["documents_day"] == pytest.approx(len(set(days[0])), rel=0.03)
         assert row["documents_week"] == pytest.approx(len(set().union(*days)), rel=0.03)
@@ -47,7 +48,8 @@ def test_delay_quantiles_count_each_unlogged_change_at_its_first_poll(spark, tab
 
 def test_hot_tenants_are_found_among_more_tenants_than_there_are_counters(spark, tmp_path):
     log = spark.range(400_000, numPartitions=80).selectExpr(
-        "string(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN int(400000 / id) ELSE id END) AS appid",
+        "string(CASE WHEN id % 3 = 0 THEN -1"
+        " WHEN id % 3 = 1 THEN int(400000 / id) ELSE id END) AS appid",
         "'a\"b' AS dbname",
     )
     log.write.parquet(f"{tmp_path}/revstore.parquet")
@@ -61,10 +63,11 @@ def test_hot_tenants_are_found_among_more_tenants_than_there_are_counters(spark,
         assert abs(row["estimated_rows"] - true_rows[row["appid"]]) <= 200
 
 
-def test_the_revision_filter_is_small_reusable_and_never_denies_a_rev(spark, sample_dir, output_dir):
+def test_the_filter_is_small_reusable_and_never_denies_a_rev(spark, sample_dir, output_dir):
     log = read_table(sample_dir, "revstore")
     logged = {tuple(row[name] for name in REVISION) for row in log}
-    answers = values(estimates.approx_revs_diff(spark, sample_dir, output_dir=output_dir), *REVISION, "maybe_logged")
+    screened = estimates.approx_revs_diff(spark, sample_dir, output_dir=output_dir)
+    answers = values(screened, *REVISION, "maybe_logged")
 
     known = [row[-1] for row in answers if row[:-1] in logged]
     missing = [row[-1] for row in answers if row[:-1] not in logged]

@@ -21,7 +21,8 @@ TRICKY_TEXTS = [
 
 json_trees = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3)
+    | st.dictionaries(st.text(max_size=3), inner, max_size=3),
     max_leaves=8,
 )
 
@@ -30,7 +31,8 @@ json_trees = st.recursive(
 def nearly_json(draw):
     text = json.dumps(draw(json_trees), ensure_ascii=False)
     cut = draw(st.integers(0, len(text)))
-    return text[:cut] + draw(st.text(' ,:"[]{}0.e-', max_size=2)) + text[cut + draw(st.booleans()) :]
+    damage = draw(st.text(' ,:"[]{}0.e-', max_size=2))
+    return text[:cut] + damage + text[cut + draw(st.booleans()) :]
 
 
 def assert_survive_unchanged(spark, texts):

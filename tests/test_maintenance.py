@@ -39,11 +39,11 @@ def test_compaction_changes_no_answer_and_archives_the_rest(spark, sample_dir, s
     assert kept + archived == spark.read.parquet(f"{sample_dir}/revstore.parquet").count()
 
     for job in (current_revisions, stored_generation, db_info, replica_lag):
-        after, before = (job(spark, sample_dir, store).drop("revisions") for store in (store_dir, None))
-        assert_same_rows(dicts(after), dicts(before))
+        after, before = job(spark, sample_dir, store_dir), job(spark, sample_dir)
+        assert_same_rows(dicts(after.drop("revisions")), dicts(before.drop("revisions")))
 
 
-def test_positions_are_not_reused_after_compaction_and_a_restore(spark, tables, store_dir, output_dir):
+def test_compaction_and_restore_free_no_positions(spark, tables, store_dir, output_dir):
     input_dir = tables(
         revstore=[{"id": "a", "rev": "2-a"}, {"id": "a", "rev": "1-a", "applied": False}],
         pushed_docs=[{"id": "b", "rev": "1-a"}],

@@ -29,7 +29,8 @@ def test_forecasts_beat_the_best_constant(spark, sample_dir, output_dir):
     [report] = json_lines(f"{output_dir}/report")
     assert report["absolute_error"] == pytest.approx(error)
     assert report["constant_forecast_error"] == constant_error
-    assert sum(PipelineModel.load(f"{output_dir}/model").stages[-1].coefficients) == pytest.approx(1, 0.1)
+    regression = PipelineModel.load(f"{output_dir}/model").stages[-1]
+    assert sum(regression.coefficients) == pytest.approx(1, rel=0.1)
 
 
 @pytest.mark.parametrize(
@@ -47,17 +48,24 @@ def test_probabilities_rank_well_and_are_calibrated(spark, sample_dir, output_di
 
 @pytest.mark.parametrize("job", PREDICTORS)
 def test_another_future_gives_the_same_predictions(spark, sample_dir, tables, job):
-    log, pushed, replies = (read_table(sample_dir, n) for n in ("revstore", "pushed_docs", "save_replies"))
+    log, pushed = read_table(sample_dir, "revstore"), read_table(sample_dir, "pushed_docs")
     past = [row for row in log if row["last_update"] and row["last_update"] < defaults.LOG_CUTOFF]
-    future = [row | {"last_update": defaults.LOG_CUTOFF, "global_seq": -n} for n, row in enumerate(past[::5])]
+    future = [
+        row | {"last_update": defaults.LOG_CUTOFF, "global_seq": -number}
+        for number, row in enumerate(past[::5])
+    ]
     answered = {row["batch_id"] for row in pushed if row["received_at"] < defaults.PUSH_CUTOFF}
-    other_dir = tables(
-        revstore=past + future,
-        pushed_docs=pushed,
-        save_replies=[row if row["batch_id"] in answered else row | {"status": 500} for row in replies],
-    )
-    first, second = (job(spark, folder).drop("actual", "changed", "failed") for folder in (sample_dir, other_dir))
-    assert values(second, *second.columns) == [pytest.approx(row) for row in values(first, *first.columns)]
+    replies = [
+        row if row["batch_id"] in answered else row | {"status": 500}
+        for row in read_table(sample_dir, "save_replies")
+    ]
+    other_dir = tables(revstore=past + future, pushed_docs=pushed, save_replies=replies)
+
+    def predictions(input_dir):
+        result = job(spark, input_dir).drop("actual", "changed", "failed")
+        return values(result, *result.columns)
+
+    assert predictions(other_dir) == [pytest.approx(row) for row in predictions(sample_dir)]
 
 
 @pytest.mark.parametrize("job", [*PREDICTORS, flag_abnormal_replicas])
@@ -78,9 +86,9 @@ def test_planted_misbehaviour_is_flagged_and_mere_activity_is_not(spark, tables)
 
     def behave(replica, reads, since, minutes_apart=90, bad_share=0.02, revs=10**9):
         for n in range(reads):
-            read = {"route": "_changes", "since": str(since(n)), "received_at": at(n * minutes_apart)}
+            read = {"since": str(since(n)), "received_at": at(n * minutes_apart)}
             rev = "junk" if random.random() < bad_share else f"{n % revs + 1}-a"
-            requests.append(read | {"replica": replica})
+            requests.append(read | {"route": "_changes", "replica": replica})
             pushed.append({"replica": replica, "id": "a", "rev": rev})
 
     def onward(n):
@@ -95,7 +103,8 @@ def test_planted_misbehaviour_is_flagged_and_mere_activity_is_not(spark, tables)
     behave("insistent", 40, onward, revs=2)
 
     input_dir = tables(sync_requests=requests, pushed_docs=pushed, save_replies=[{"status": 200}])
-    assert values(flag_abnormal_replicas(spark, input_dir).where("flagged"), "replica", "reasons") == [
+    flagged = flag_abnormal_replicas(spark, input_dir).where("flagged")
+    assert values(flagged, "replica", "reasons") == [
         ("forgetful", ["rereading"]),
         ("insistent", ["resending"]),
         ("spoiled", ["bad_pushes"]),

@@ -30,10 +30,13 @@ def test_edits_travel_from_one_replica_through_the_application_to_another(spark,
     assert values(forks, "id", "state") == [("matches/1", "fast_forward"), ("teams/2", "new")]
 
     sent = replication.replicate_push(spark, second_day, store_dir, clock=at(60))
-    assert values(sent, "id", "op", "applied") == [("matches/1", "update", True), ("teams/2", "create", True)]
+    assert values(sent, "id", "op", "applied") == [
+        ("matches/1", "update", True),
+        ("teams/2", "create", True),
+    ]
     assert values(run_sync_cycle(spark, second_day, store_dir), "captured", "records") == [(0, 3)]
     delivered = replication.replicate_pull(spark, second_day, store_dir)
-    assert values(delivered, "replica", "body") == [("tablet", edit["body"]) for edit in offline_edits]
+    assert values(delivered, "replica", "body") == [("tablet", e["body"]) for e in offline_edits]
     assert replication.replica_digests(spark, second_day, store_dir).where("NOT in_sync").isEmpty()
     lag = replication.replica_lag(spark, second_day, store_dir)
     assert values(lag, "pull_cursor", "pending_entries") == [(4, 0), (4, 0)]
@@ -66,7 +69,7 @@ def test_digests_depend_on_the_set_of_pairs_and_nothing_else(spark, tables):
         "swapped": [("n/a", "1-y"), ("n/b", "1-x")],
         "shifted": [("n/a1", "-x"), ("n/b", "1-y")],
     }
-    held = [{"replica": name, "id": i, "rev": rev} for name, pairs in sets.items() for i, rev in pairs]
+    held = [{"replica": name, "id": key, "rev": rev} for name in sets for key, rev in sets[name]]
     result = replication.replica_digests(spark, tables(replica_revs=held))
     digests = dict(values(result, "replica", "replica_digest"))
     assert digests["one"] == digests["reordered"] and len(set(digests.values())) == 3
@@ -74,7 +77,8 @@ def test_digests_depend_on_the_set_of_pairs_and_nothing_else(spark, tables):
 
 def test_a_long_chain_of_offline_edits_is_traced_to_its_base(spark, tables):
     chain = [{"id": "a", "rev": f"{n}-a", "parent_rev": f"{n - 1}-a"} for n in range(2, 1002)]
-    input_dir = tables(revstore=[{"id": "a", "rev": "1-a"}, {"id": "a", "rev": "2-b"}], replica_revs=chain)
+    log = [{"id": "a", "rev": "1-a"}, {"id": "a", "rev": "2-b"}]
+    input_dir = tables(revstore=log, replica_revs=chain)
     forks = replication.replica_fork_points(spark, input_dir)
     assert values(forks, "rev", "base_rev", "depth", "state") == [("1001-a", "1-a", 1000, "fork")]
 

@@ -24,7 +24,10 @@ def respond(spark, tables, output_dir):
                 {"id": "x", "rev": "2-c"},
             ],
             app_records=[{"id": "x", "body": '{"n":null,"_id":"fake"}'}],
-            localdocs=[{"id": "c", "rev": "9-z", "doc": "{}"}, {"id": "c", "rev": "10-a", "doc": '{"n":1}'}],
+            localdocs=[
+                {"id": "c", "rev": "9-z", "doc": "{}"},
+                {"id": "c", "rev": "10-a", "doc": '{"n":1}'},
+            ],
             sync_requests=[{"route": route} | request for request in requests],
         )
         job(spark, input_dir, output_dir=output_dir)
@@ -76,7 +79,8 @@ def test_a_key_lookup_answers_even_if_nothing_is_found(respond):
 def test_each_requested_rev_gets_either_its_document_or_an_error(respond, job):
     pairs = [{"id": "x", "rev": "1-a"}, {"id": "x", "rev": "2-c"}]
     error = {"id": "x", "rev": "1-a", "error": "not_found", "reason": "deleted"}
-    assert respond(job, "_bulk_get", payload({"docs": pairs}), payload({"docs": [{"id": "x"}]})) == (
+    requests = [payload({"docs": pairs}), payload({"docs": [{"id": "x"}]})]
+    assert respond(job, "_bulk_get", *requests) == (
         [{"id": "x", "docs": [{"ok": DOCUMENT_X}, {"error": error}]}],
         ["malformed"],
     )

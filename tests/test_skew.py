@@ -5,13 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, dicts, settings
-from tidelog.operators import ordering
+from tidelog.operators import joins, ordering
 from tidelog.operators.feed import entries_between
-from tidelog.operators.joins import lookup
+from tidelog.operators.joins import fan_out, lookup, narrow_to
 
 
 def skewed(spark, size):
-    """A third of the rows in one group, some in a second and in a null one, the rest in small ones."""
+    """A third of the rows in one group, some in a second and a null one, the rest scattered."""
     return spark.range(size, numPartitions=8).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 = 0 THEN 'warm'"
         "     WHEN id % 97 > 0 THEN string(id % 500) END AS key",
@@ -74,12 +74,32 @@ def test_a_lookup_in_a_grouped_table_splits_hot_keys(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_fan_out_spreads_the_output_of_a_hot_key(spark):
+    rows = skewed(spark, 90_000)
+    table = spark.range(40).selectExpr("IF(id < 30, 'hot', string(id)) AS key", "id AS entry")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = fan_out(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+        found = joined.select("id", "entry", "task").toPandas()
+
+    expected = rows.join(table, "key").select("id", "entry").toPandas()
+    assert sorted(found.id * 40 + found.entry) == sorted(expected.id * 40 + expected.entry)
+    assert found.task.value_counts().max() < len(found) / 3
+
+
+@pytest.mark.parametrize("limit, rows_left", [(3, 3), (2, 1000)])
+def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, monkeypatch, limit, rows_left):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_HASHES", limit)
+    assert narrow_to(spark.range(1000), spark.range(3), ["id"]).count() == rows_left
+
+
 def test_ranges_meet_exactly_their_entries_across_blocks_and_stretches(spark):
     tenant = ["'a' AS appid", "'b' AS dbname"]
     entries = spark.range(1, 2_200_001).selectExpr(*tenant, "id AS seq")
-    bounds = [(0, 127), (127, 128), (126, 257), (5, 5), (9, 3), (1_048_570, 1_048_580), (1, 2_200_000)]
+    bounds = [(0, 127), (127, 128), (126, 257), (5, 5), (9, 3)]
+    bounds += [(1_048_570, 1_048_580), (1, 2_200_000)]
     ranges = spark.createDataFrame(bounds, "since long, until long").selectExpr(*tenant, "*")
-    found = entries_between(ranges, entries).groupBy("since", "until").agg(F.count("*"), F.sum("seq"))
+    matched = entries_between(ranges, entries)
+    found = matched.groupBy("since", "until").agg(F.count("*"), F.sum("seq"))
     assert sorted(map(tuple, found.collect())) == sorted(
         (since, until, until - since, sum(range(since + 1, until + 1)))
         for since, until in bounds

@@ -20,7 +20,8 @@ def empty_dir(tmp_path_factory):
 def runs(request, spark):
     """An input folder and the selected jobs' results on it. Small jobs are run side by side."""
     folder = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     names = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name):

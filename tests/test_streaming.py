@@ -18,9 +18,10 @@ from tests.support import (
 )
 from tidelog.catalog import all_jobs, specifications
 from tidelog.plans.writes import ingest_writes_by_batch
+from tidelog.schemas import DOCUMENT
 from tidelog.sources.store import Store
 from tidelog.streaming.delivery import Follow, Replay
-from tidelog.streaming.followers import stream_changes_feed
+from tidelog.streaming.followers import stream_changes_feed, stream_db_info
 from tidelog.streaming.intake import stream_capture, stream_ingest_writes
 
 # Each job's streamed tables, and the order that they have to arrive in, if any.
@@ -76,6 +77,12 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, tables, store_dir):
     assert Store(spark, store_dir).version == 4
 
 
+def test_a_table_that_is_a_lone_file_can_be_followed(spark, sample_dir):
+    summary = stream_db_info(spark, sample_dir, delivery=Follow())
+    expected = query(sample_dir, specifications()["stream_db_info"].sql)
+    assert_same_rows(dicts(summary), expected.to_pylist())
+
+
 def test_each_newer_version_mints_and_a_late_older_one_does_not(spark, tables):
     polls = [{"record": f'{{"id":"a","last_update":"{at(minute)}"}}'} for minute in (5, 9, 7)]
     result = stream_capture(spark, tables(revstore=[{"id": "a", "rev": "4-a"}], polled_rows=polls))
@@ -90,5 +97,5 @@ def test_streamed_pushes_make_the_same_log_as_the_batch_job(spark, tables, tmp_p
     ingest_writes_by_batch(spark, input_dir, batch)
 
     assert_same_rows(*[dicts(stored(spark, store, "revstore")) for store in (streamed, batch)])
-    records = stored(spark, streamed, "app_records").join(last_edits, ["appid", "dbname", "id"], "semi")
+    records = stored(spark, streamed, "app_records").join(last_edits, DOCUMENT, "semi")
     assert values(records, "id", "body") == values(last_edits.where("NOT deleted"), "id", "body")

@@ -102,7 +102,8 @@ def test_each_route_has_its_own_folder(spark, tables, output_dir):
     pushed = [{"id": "_local/c"}, {"id": "_local/c", "new_edits": True}, {"new_edits": None}]
     writes.route_writes(spark, tables(pushed_docs=pushed), output_dir)
     for pos, route in enumerate(["replicated", "local", "unauthorized"], 1):
-        assert values(spark.read.parquet(f"{output_dir}/documents/route={route}"), "pos") == [(pos,)]
+        written = spark.read.parquet(f"{output_dir}/documents/route={route}")
+        assert values(written, "pos") == [(pos,)]
 
 
 def test_a_cycle_captures_first_so_an_outdated_push_loses(spark, tables, store_dir):
@@ -114,7 +115,8 @@ def test_a_cycle_captures_first_so_an_outdated_push_loses(spark, tables, store_d
     report = run_sync_cycle(spark, input_dir, store_dir, clock=at(60))
     assert values(report, "captured", "pushed", "stale", "saved", "last_seq") == [(1, 1, 1, 0, 3)]
     assert values(stored(spark, store_dir, "app_records"), "body") == [('{"by":"app"}',)]
-    assert values(stored(spark, store_dir, "feed_checkpoints"), "seq", "checkpoint_ts") == [(3, at(60))]
+    checkpoints = stored(spark, store_dir, "feed_checkpoints")
+    assert values(checkpoints, "seq", "checkpoint_ts") == [(3, at(60))]
 
 
 def test_a_cycle_checks_its_inputs_before_writing(spark, tables, tmp_path):

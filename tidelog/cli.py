@@ -29,7 +29,7 @@ def _add_delivery(command: ArgumentParser) -> None:
         type=Follow,
         const=Follow(),
         metavar="INTERVAL",
-        help="read the files that have arrived; with an interval such as '30 seconds', keep running",
+        help="read the files that have arrived; given an interval like '30 seconds', keep running",
     )
     choice.add_argument(
         "--replay",
@@ -51,7 +51,8 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         case Replay() | Follow():
             _add_delivery(command)
         case datetime() if parameter.name == "clock":
-            command.add_argument(flag, type=_instant, default=datetime.now(UTC), help="default: now")
+            now = datetime.now(UTC)
+            command.add_argument(flag, type=_instant, default=now, help="default: now")
         case datetime():
             command.add_argument(flag, type=_instant, **shown)
         case timedelta():
@@ -65,12 +66,15 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tidelog", description="Change capture and revision sync on Spark.")
+    parser = ArgumentParser(prog="tidelog", description="Change capture and revision sync.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, formatter_class=RawDescriptionHelpFormatter
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

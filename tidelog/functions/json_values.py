@@ -69,7 +69,8 @@ def to_text(value: Column | str, keep_nulls: bool = True) -> Column:
 
 def to_text_with(fields: Column, name: str, json_text: Column | str) -> Column:
     """`to_text` of a struct, with one more member whose value is JSON text already."""
-    return F.concat(F.regexp_replace(to_text(fields), r"\}\z", f',"{name}":'), json_text, F.lit("}"))
+    opening = F.regexp_replace(to_text(fields), r"\}\z", f',"{name}":')
+    return F.concat(opening, json_text, F.lit("}"))
 
 
 def json_type(value: Column) -> Column:

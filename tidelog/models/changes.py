@@ -27,14 +27,16 @@ def weekly_examples(log: DataFrame, key: list[str], cutoff: datetime) -> DataFra
 
     All cutoffs are worked out in one aggregation. A key without history at a cutoff has no row.
     """
-    days_ago = (F.unix_micros(F.lit(cutoff)) - F.unix_micros("last_update")) / to_micros(timedelta(1))
-    timed = log.where("last_update IS NOT NULL").withColumn("days_ago", days_ago)
-    timed = timed.withColumn("week", F.ceil(F.col("days_ago") / 7))
-    recency = F.struct("days_ago", F.bitwise_not(order_column(log)), "deleted")
+    age = F.unix_micros(F.lit(cutoff)) - F.unix_micros("last_update")
+    days_ago = age / to_micros(timedelta(days=1))
+    timed = log.where("last_update IS NOT NULL").withColumns(
+        {"days_ago": days_ago, "week": F.ceil(days_ago / 7)}
+    )
 
     def known(weeks_back: int) -> Column:
         week = F.col("week") - weeks_back
-        latest = F.min(F.when(week > 0, recency))
+        idle_days = F.min(F.when(week > 0, F.col("days_ago"))) - 7 * weeks_back
+        is_deleted = F.max_by("deleted", F.when(week > 0, F.col(order_column(log))))
         return F.struct(
             F.lit(weeks_back).alias("weeks_back"),
             F.count_if(week > 0).alias("history_rows"),
@@ -42,8 +44,8 @@ def weekly_examples(log: DataFrame, key: list[str], cutoff: datetime) -> DataFra
             F.count_if(week == 1).alias("last_week"),
             F.count_if(week == 2).alias("week_before"),
             (F.count_if(week.isin(3, 4)) / 2).alias("earlier_weeks"),
-            (latest.days_ago - 7 * weeks_back).alias("idle_days"),
-            latest.deleted.cast("int").alias("is_deleted"),
+            idle_days.alias("idle_days"),
+            is_deleted.cast("int").alias("is_deleted"),
         )
 
     cutoffs = F.array(*[known(weeks_back) for weeks_back in range(_TRAINING_WEEKS + 1)])
@@ -63,8 +65,9 @@ def forecast_tenant_changes(
     The model is a learned blend of the tenant's recent weeks. The report sets its error against
     that of predicting the median for everyone.
     """
-    examples = materialize(weekly_examples(Gateway(spark, input_dir, store_dir).log, TENANT, cutoff))
-    model = fit_count(examples.where("weeks_back > 0").withColumnRenamed("next_week", "label"), _RATES)
+    history = weekly_examples(Gateway(spark, input_dir, store_dir).log, TENANT, cutoff)
+    examples = materialize(history).withColumn("label", F.col("next_week"))
+    model = fit_count(examples.where("weeks_back > 0"), _RATES)
     forecasts = model.transform(examples.where("weeks_back = 0")).select(
         *TENANT,
         "history_rows",

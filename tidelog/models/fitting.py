@@ -72,5 +72,7 @@ def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
 def save(output: Output, model: PipelineModel, report: DataFrame) -> None:
     """Write a fitted `model`, which `PipelineModel.load` reads back, and its `report`."""
     in_parallel(
-        output.spark, lambda: model.save(output.path("model")), lambda: output.json("report", report)
+        output.spark,
+        lambda: model.save(output.path("model")),
+        lambda: output.json("report", report),
     )

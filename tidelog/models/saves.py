@@ -61,7 +61,7 @@ def predict_save_failure(
     """
     gateway = Gateway(spark, input_dir)
     features = _features()
-    batches = materialize(_batches(gateway.table("pushed_docs"), gateway.table("save_replies")))
+    batches = materialize(_batches(gateway.pushes, gateway.table("save_replies")))
     examples = batches.withColumns(features | {"label": F.col("failed")})
     is_past = F.col("pushed_at") < F.lit(cutoff)
     model = fit_probability(examples.where(is_past & F.isnotnull("failed")), list(features))

@@ -43,7 +43,7 @@ def change_volume(log: DataFrame) -> DataFrame:
 
 
 def sync_sessions(requests: DataFrame, gap: timedelta) -> DataFrame:
-    """Each replica's distinct requests, grouped into sessions that end at a pause longer than `gap`.
+    """Each replica's distinct requests, in sessions that end at a pause longer than `gap`.
 
     Requests within one period of that length can't be in different sessions, so they are summed
     up first and only the periods are chained together.
@@ -86,8 +86,8 @@ def mark_fulfilled(offers: DataFrame, arrivals: DataFrame, deadline: timedelta)
     With time cut into periods as long as the deadline, an offer is met either by the last arrival
     of its own period or by the first of the next. So offers and arrivals are never paired.
     """
-    received_at, period = F.col("received_at"), period_number("received_at", deadline)
-    roles = F.stack(F.lit(2), period, received_at, F.lit(None), period - 1, F.lit(None), received_at)
+    period, none = period_number("received_at", deadline), F.lit(None)
+    roles = F.stack(F.lit(2), period, "received_at", none, period - 1, none, "received_at")
     nearest = (
         arrivals.select(*REVISION, roles.alias("period", "within", "after"))
         .groupBy(*REVISION, "period")

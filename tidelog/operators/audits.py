@@ -12,43 +12,41 @@ from tidelog.operators.tenants import resolve_tenants
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 
 
-def _findings(**checks: Column) -> Column:
-    """Generator: one row, with the check's name as `finding`, per check that is true."""
-    found = F.array(*[F.when(holds, name) for name, holds in checks.items()])
-    return F.explode(F.array_compact(found)).alias("finding")
+def _findings(rows: DataFrame, **checks: Column) -> DataFrame:
+    """Each row once per check that is true of it, with the check's name as `finding`."""
+    found = F.explode(F.array(*[F.when(holds, name) for name, holds in checks.items()]))
+    return rows.withColumn("finding", found).where("finding IS NOT NULL")
 
 
 def audit_log(log: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per log row and `finding`, alone or against the document's previous applied row."""
-    order = order_column(log)
-    before = previous_row("rev", "last_update", "deleted")
-    rows = resolve_tenants(over_groups(log, [*DOCUMENT, "applied"], [order], before=before), registry)
-    applied = F.col("applied")
-    step = revisions.stated_generation("rev") - revisions.stated_generation("before.rev")
-    findings = _findings(
+    order, applied = order_column(log), F.col("applied")
+    rows = log.withColumn("generation", revisions.stated_generation("rev"))
+    before = previous_row("generation", "last_update", "deleted")
+    ordered = over_groups(rows, [*DOCUMENT, "applied"], [order], before=before)
+    return _findings(
+        resolve_tenants(ordered, registry),
         unregistered=~F.col("registered"),
-        malformed_rev=~revisions.is_well_formed("rev"),
+        malformed_rev=F.isnull("generation"),
         no_time=F.isnull("last_update"),
-        generation_back=applied & (step < 0),
-        generation_repeat=applied & (step == 0),
+        generation_back=applied & (F.col("generation") < F.col("before.generation")),
+        generation_repeat=applied & (F.col("generation") == F.col("before.generation")),
         time_back=applied & (F.col("last_update") < F.col("before.last_update")),
         resurrected=applied & F.col("before.deleted") & ~F.col("deleted"),
-    )
-    return rows.select(order, findings, *REVISION)
+    ).select(order, "finding", *REVISION)
 
 
 def audit_checkpoints(checkpoints: DataFrame, heads: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per checkpoint and `finding` that would make a capture rescan or miss changes."""
     latest = running_max("checkpoint_ts", inclusive=False)
     ordered = over_groups(checkpoints, TENANT, ["seq"], latest_before=latest)
-    findings = _findings(
+    return _findings(
+        resolve_tenants(with_head(ordered, heads), registry),
         unregistered=~F.col("registered"),
         no_time=F.isnull("checkpoint_ts"),
         out_of_range=~F.col("seq").between(0, F.col("head")),
         time_back=F.col("checkpoint_ts") < F.col("latest_before"),
-    )
-    rows = resolve_tenants(with_head(ordered, heads), registry)
-    return rows.select(*POSITION, findings, "checkpoint_ts", "head")
+    ).select(*POSITION, "finding", "checkpoint_ts", "head")
 
 
 def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:

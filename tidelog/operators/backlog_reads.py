@@ -43,14 +43,15 @@ def _parsed(requests: DataFrame, route: str) -> DataFrame:
 
 
 def _answers(rows: DataFrame, item: Column, outcome: Column, *columns: Column | str) -> DataFrame:
-    return rows.select(*_REQUEST, item.cast("long").alias("item"), outcome.alias("outcome"), *columns)
+    return rows.select(*_REQUEST, item.alias("item"), outcome.alias("outcome"), *columns)
 
 
 def feed_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
     """The 'changed' and 'deleted' entries on the page of each `_changes` request."""
     columns = [*POSITION, "id", "rev", "deleted"]
     feed = stack([with_positions(log).select(columns), entries.select(columns)])
-    pages = entries_between(page_ranges(request_log.feed_reads(_parsed(requests, "_changes"))), feed)
+    reads = request_log.feed_reads(_parsed(requests, "_changes"))
+    pages = entries_between(page_ranges(reads), feed)
     outcome = F.when(F.col("deleted"), "deleted").otherwise("changed")
     return _answers(pages, F.col("seq") - F.col("since"), outcome, "id", "rev", "seq")
 
@@ -79,8 +80,8 @@ def document_answers(
     history = versions.select(*DOCUMENT, F.col("seq").alias("head"), "seq")
     dated = as_of(items, history, DOCUMENT, ["head"]).withColumn("seq", or_zero("seq"))
 
-    before = current_revisions(log).select(REVISION).join(records, DOCUMENT).withColumn("seq", F.lit(0))
-    held = stack([before, versions.where("NOT deleted")]).select(
+    before = current_revisions(log).select(REVISION).join(records, DOCUMENT)
+    held = stack([before.withColumn("seq", F.lit(0)), versions.where("NOT deleted")]).select(
         *DOCUMENT, "seq", F.col("rev").alias("held_rev"), "body"
     )
     rev = F.coalesce("rev", "held_rev")
@@ -136,8 +137,8 @@ def _count_changes(log: DataFrame, entries: DataFrame) -> DataFrame:
     was_deleted = F.coalesce("before.deleted", "current_deleted")
 
     def gain(deleted: bool) -> Column:
-        now, before = (is_true(flag == deleted).cast("int") for flag in (F.col("deleted"), was_deleted))
-        return F.when(F.col("applied"), now - before)
+        now, before = F.col("deleted") == deleted, is_true(was_deleted == deleted)
+        return F.when(F.col("applied"), now.cast("int") - before.cast("int"))
 
     summed = over_groups(
         steps,

@@ -51,7 +51,7 @@ def _as_events(rows: DataFrame, source: str, time: str, number: str, item: Colum
 def screen_writes(
     pushed: DataFrame, replies: DataFrame, requests: DataFrame, registry: DataFrame
 ) -> DataFrame:
-    """The documents of push events and of servable `_bulk_docs` requests, with `route` and `reason`.
+    """The documents of pushes and of servable `_bulk_docs` requests, with `route` and `reason`.
 
     The reason to reject one is null if it may be stored. Requests have no reply on file and count
     as saved.
@@ -76,7 +76,7 @@ def screen_writes(
 
 
 def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame) -> DataFrame:
-    """The numbered log entries that usable polls and edits make, each with its `ITEM` and `outcome`.
+    """The numbered log entries that usable polls and edits make, with `ITEM` and `outcome`.
 
     The two depend on each other: a capture takes the generation after the current one, which a
     push may have set, and a push is stale if captures have overtaken it. But every capture adds
@@ -96,7 +96,7 @@ def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame)
     steps = materialize(lookup(steps, states, DOCUMENT))
 
     is_capture, captures = F.col("source") == "poll", F.col("captures")
-    bid = F.when(F.col("generation") >= or_zero("stored_generation"), F.col("generation") - captures)
+    bid = F.when(writes.is_recent_enough(), F.col("generation") - captures)
     counted = over_groups(steps, DOCUMENT, MOMENT, captures=running_sum(is_capture.cast("int")))
     best_bid = running_max(bid, inclusive=False)
     timeline = over_groups(counted, DOCUMENT, MOMENT, drawn_from=steps, best_bid=best_bid)
@@ -119,8 +119,8 @@ def record_versions(entries: DataFrame, polls: DataFrame, edits: DataFrame) -> D
     """The applied entries of `settle`, each with the `body` that its poll or edit brought."""
     members = json_values.without_members(json_values.parse_object("record"), "id", "last_update")
     brought = stack([polls.select(*ITEM, "record"), edits.select(*ITEM, "body")])
-    versions = entries.where("applied").join(brought, ITEM)
-    return versions.withColumn("body", F.coalesce("body", json_values.to_text(members))).drop("record")
+    body = F.coalesce("body", json_values.to_text(members))
+    return entries.where("applied").join(brought, ITEM).withColumn("body", body).drop("record")
 
 
 def poll_receipts(polls: DataFrame, entries: DataFrame) -> DataFrame:

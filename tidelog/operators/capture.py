@@ -150,7 +150,8 @@ def successive_changes(polls: DataFrame, states: DataFrame) -> DataFrame:
         [*DOCUMENT, "polled_at"],
         "arrival_no",
     )
-    ordered = over_groups(seen, DOCUMENT, ["polled_at"], polls, before=previous_row("last_update"))
+    before = previous_row("last_update")
+    ordered = over_groups(seen, DOCUMENT, ["polled_at"], drawn_from=polls, before=before)
     known_update = F.coalesce("before.last_update", "logged_update")
     compared = lookup(ordered, states, DOCUMENT)
     return compared.where(~known_update.eqNullSafe(F.col("last_update"))).drop("before")
@@ -159,8 +160,8 @@ def successive_changes(polls: DataFrame, states: DataFrame) -> DataFrame:
 def mint_revisions(polls: DataFrame, log: DataFrame) -> DataFrame:
     """A revision for each of the `successive_changes`, one generation after another."""
     changes = successive_changes(polls, document_states(log))
-    numbered = over_groups(changes, DOCUMENT, ["polled_at"], polls, change_no=row_number())
-    minted = with_new_rev(numbered, or_zero("current_generation") + F.col("change_no"))
+    numbered = over_groups(changes, DOCUMENT, ["polled_at"], drawn_from=polls, step=row_number())
+    minted = with_new_rev(numbered, or_zero("current_generation") + F.col("step"))
     return minted.select(*DOCUMENT, "generation", "polled_at", "last_update", "rev")
 
 

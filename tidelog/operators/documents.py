@@ -95,7 +95,7 @@ def union_table_changes(tables: dict[str, DataFrame], since: datetime) -> DataFr
 
 
 def fit_to_schema(rows: DataFrame, fields: StructType) -> DataFrame:
-    """Add `typed`, each JSON `body` as a struct of the fields, and the `reason` if it doesn't fit."""
+    """Add `typed`, each JSON `body` as a struct of the fields, and a misfit's `reason`."""
     members = F.col("members")
     typed = {field.name: read_typed(members[field.name], field.dataType) for field in fields}
     misfits = [

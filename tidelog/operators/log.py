@@ -63,7 +63,7 @@ def log_entries(rows: DataFrame, **fixed: object) -> DataFrame:
 
 
 def history_of(log: DataFrame, rows: DataFrame) -> DataFrame:
-    """A part of the log with all rows of the documents in `rows`; for a small batch, little else."""
+    """At least the log rows of the documents in `rows`, and for a small batch little else."""
     return narrow_to(log, rows, DOCUMENT)
 
 
@@ -158,12 +158,16 @@ def mark_needed(log: DataFrame, floors: DataFrame) -> DataFrame:
     replicas the 'unread' entries above their tenant's `floor`. No floor means nothing is unread.
     """
     order = order_column(log)
-    needed = log.groupBy(DOCUMENT).agg(
-        F.max(F.when(F.col("applied"), F.col(order))).alias("current_at"),
+    documents = log.groupBy(DOCUMENT).agg(
+        last_applied(log, "rev").alias("current_rev"),
+        last_applied(log, order).alias("current_at"),
         F.max(revisions.precedence("rev"))["rev"].alias("greatest_rev"),
     )
+    # Joined by rev, so that the rows of a much edited document don't meet in one task.
+    revs = F.array_distinct(F.array("current_rev", "greatest_rev"))
+    needed = documents.withColumn("rev", F.explode(revs))
     entries = with_positions(log)
-    return lookup(lookup(entries, needed, DOCUMENT), floors, TENANT).select(
+    return lookup(lookup(entries, needed, REVISION), floors, TENANT).select(
         *entries.columns,
         F.when(F.col(order) == F.col("current_at"), "current")
         .when(F.col("rev") == F.col("greatest_rev"), "greatest")

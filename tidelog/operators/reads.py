@@ -22,7 +22,7 @@ def fetch_by_keys(items: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def revs_diff(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """Per parsed `_revs_diff` request and id: how many revs it `offered` and which are `missing`."""
+    """Per parsed `_revs_diff` request and id: how many revs it `offered`, and those `missing`."""
     lists = offered_lists(requests).select(*REQUEST, "id", F.size("revs").alias("offered"))
     missing = unlogged(offered_revs(requests), log).select(
         *REQUEST, "id", F.struct("item_index", "rev").alias("miss")

@@ -114,10 +114,11 @@ def _filter_block(blocks: int) -> Column:
 
 
 def _filter_bits() -> dict[str, Column]:
-    """Per word, a rev's two bits. A shift uses only the lowest six bits of its distance."""
+    """Per word, a rev's two bits, each placed by six bits of a second hash."""
     source = F.xxhash64(F.lit("bits"), *REVISION)
 
     def bit(number: int) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(source, 6 * number) % 64)
+        place = F.shiftright(source, 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
     return {word: bit(2 * n).bitwiseOR(bit(2 * n + 1)) for n, word in enumerate(_FILTER_WORDS)}

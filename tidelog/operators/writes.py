@@ -86,7 +86,8 @@ def batch_winners(edits: DataFrame) -> DataFrame:
     """`greatest_edits` within each batch, with the number of distinct revs as `candidates`."""
     group = ["batch_id", *DOCUMENT]
     sent = edits.select(*group, "pos", "rev", "generation", "deleted", "body")
-    return top_rows(sent, group, _greatest_first_sent(), F.count_distinct("rev").alias("candidates"))
+    candidates = F.count_distinct("rev").alias("candidates")
+    return top_rows(sent, group, _greatest_first_sent(), candidates)
 
 
 def stored_generations(log: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def stored_generations(log: DataFrame) -> DataFrame:
     return log.groupBy(DOCUMENT).agg(F.max(revisions.generation("rev")).alias("stored_generation"))
 
 
-def _is_recent_enough() -> Column:
+def is_recent_enough() -> Column:
+    """Whether an edit's `generation` reaches the `stored_generation`; the edit wins a tie."""
     return F.col("generation") >= or_zero("stored_generation")
 
 
@@ -106,13 +108,14 @@ def gate_writes(edits: DataFrame, log: DataFrame) -> DataFrame:
     """
     pushed = edits.groupBy(DOCUMENT).agg(F.max(revisions.precedence("rev")).alias("pushed"))
     judged = pushed.join(document_states(log), DOCUMENT, "left").select("*", "pushed.*")
-    beats_current = F.isnull("current_rev") | (F.col("pushed") > revisions.precedence("current_rev"))
+    current = revisions.precedence("current_rev")
+    beats_current = F.isnull("current_rev") | (F.col("pushed") > current)
     return judged.select(
         *REVISION,
         "generation",
         or_zero("stored_generation").alias("stored_generation"),
-        _is_recent_enough().alias("accepted"),
-        (_is_recent_enough() & beats_current).alias("accepted_strict"),
+        is_recent_enough().alias("accepted"),
+        (is_recent_enough() & beats_current).alias("accepted_strict"),
     )
 
 
@@ -123,7 +126,7 @@ def accepted_edits(edits: DataFrame, log: DataFrame) -> DataFrame:
     """
     history = history_of(log, edits)
     winners = greatest_edits(unlogged(edits, history))
-    return winners.join(document_states(history), DOCUMENT, "left").where(_is_recent_enough())
+    return winners.join(document_states(history), DOCUMENT, "left").where(is_recent_enough())
 
 
 def first_arrivals(edits: DataFrame, log: DataFrame, arrival: list[str]) -> DataFrame:
@@ -157,11 +160,11 @@ def resolve_edits(
     history = history_of(log, edits)
     new_revs = first_arrivals(edits, history, arrival)
     leaders = batch_leaders(new_revs, ["batch_id"] if by_batch else [])
-    passes = _is_recent_enough()
+    passes = is_recent_enough()
     if by_batch:
         earlier = running_max("generation", inclusive=False)
-        leaders = over_groups(leaders, DOCUMENT, ["batch_id"], edits, earlier_generation=earlier)
-        passes &= F.col("generation") >= or_zero("earlier_generation")
+        leaders = over_groups(leaders, DOCUMENT, ["batch_id"], drawn_from=edits, earlier=earlier)
+        passes &= F.col("generation") >= or_zero("earlier")
     gated = lookup(leaders, stored_generations(history), DOCUMENT)
     judged = new_revs.join(gated.select(*REVISION, passes.alias("applied")), REVISION, "left")
     entries = judged.withColumns({"outcome": outcome_of("applied"), "applied": is_true("applied")})
@@ -195,6 +198,9 @@ def bundle_writes(winners: DataFrame, size: int, drawn_from: DataFrame | None =
     writes = classify_writes(winners).select(*TENANT, "pos", "id", "body", "op")
     numbered = over_groups(writes, TENANT, ["pos"], drawn_from, place=row_number())
     write = F.struct("pos", "id", "body")
-    return numbered.groupBy(*TENANT, F.expr(f"(place - 1) div {size:d}").alias("bundle_no")).agg(
-        *[F.sort_array(F.collect_list(F.when(F.col("op") == op, write))).alias(op) for op in OPERATIONS]
-    )
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("op") == op, write))).alias(op)
+        for op in OPERATIONS
+    ]
+    bundle_no = F.expr(f"(place - 1) div {size:d}").alias("bundle_no")
+    return numbered.groupBy(*TENANT, bundle_no).agg(*lists)

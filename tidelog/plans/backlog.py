@@ -1,5 +1,7 @@
 """Catching up on everything that arrived while the gateway was down."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,30 @@ from tidelog.schemas import DOCUMENT, TENANT
 from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
-from tidelog.sources.store import Append, Upsert
+from tidelog.sources.store import Append, Change, Upsert
 
 _ANSWER = [*ITEM, *TENANT, "route", "id", "rev", "outcome", "seq", "body"]
 
 
+class _Events(NamedTuple):
+    """What is waiting, screened. `documents` come from pushes and from `_bulk_docs` requests."""
+
+    polls: DataFrame
+    requests: DataFrame
+    documents: DataFrame
+
+
+class _Settled(NamedTuple):
+    """What the events come to: log `entries`, the record `versions` among them, `local` writes
+    with their new revs, and the `served` requests with the head at their moment.
+    """
+
+    entries: DataFrame
+    versions: DataFrame
+    local: DataFrame
+    served: DataFrame
+
+
 def process_gateway_backlog(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -29,77 +50,79 @@ def process_gateway_backlog(
     and checkpoints, and an event that the store has answered is not handled again.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    log, heads = gateway.log, gateway.heads
-    polls, requests = in_parallel(spark, lambda: _polls(gateway), lambda: _requests(gateway))
-    servable = requests.where("verdict = 'ok'")
-    documents = _documents(gateway, servable)
-
-    usable = polls.where("reason IS NULL")
-    edits = writes.edits_of(documents.where("reason IS NULL"))
-    entries = materialize(backlog_writes.settle(usable, edits, log, heads))
-    is_local = F.expr("reason IS NULL AND route = 'local'")
-    local = local_docs.version_local_writes(documents.where(is_local), identity=ITEM)
-    versions, timed = in_parallel(
-        spark,
-        lambda: materialize(backlog_writes.record_versions(entries, usable, edits)),
-        lambda: materialize(backlog_reads.with_head_then(servable, entries, heads)),
-    )
-
-    answer_lines = in_parallel(
-        spark,
-        lambda: backlog_reads.feed_answers(timed, log, entries),
-        lambda: backlog_reads.diff_answers(timed, log, entries),
-        lambda: backlog_reads.document_answers(timed, log, gateway.records, versions),
-        lambda: backlog_reads.local_answers(timed, gateway.local_docs, local.where("ok")),
-        lambda: backlog_reads.info_answers(timed, log, entries),
-    )
-    receipts = [
-        backlog_writes.poll_receipts(polls, entries),
-        backlog_writes.write_receipts(documents.where(~is_local), entries),
-        local.drop("body").withColumn("outcome", F.when(F.col("ok"), "stored").otherwise("invalid")),
-        timed.withColumns({"outcome": F.col("verdict"), "seq": F.col("head")}),
-        requests.where("verdict != 'ok'").withColumn("outcome", F.col("verdict")),
-    ]
-    answers = stack(_answer_columns(part) for part in receipts + answer_lines)
-
-    # A document whose last change was polled is already as the application wants it.
-    written_back = top_rows(versions, DOCUMENT, "seq").where("source != 'poll'")
-    reported = timed.where("route = '_changes'").groupBy(*TENANT, F.col("head").alias("seq"))
-    first_reported = reported.agg(F.min("event_time").alias("checkpoint_ts"))
-    gateway.commit(
-        {
-            "revstore": Append(log_entries(entries)),
-            "app_records": Upsert(writes.record_changes(written_back, F.col("last_update")), DOCUMENT),
-            "localdocs": Append(local_docs.stored_versions(local)),
-            "feed_checkpoints": Append(unrecorded(first_reported, gateway.checkpoints)),
-            "backlog_answers": Append(answers.select(_ANSWER)),
-        }
-    )
+    events = _waiting_events(gateway)
+    settled = _settle(gateway, events)
+    answers = _answers(gateway, events, settled)
+    gateway.commit(_state_changes(gateway, settled) | {"backlog_answers": Append(answers)})
     return gateway.store.read("backlog_answers")
 
 
-def _answer_columns(part: DataFrame) -> DataFrame:
-    return part.select([name for name in _ANSWER if name in part.columns])
-
+def _waiting_events(gateway: Gateway) -> _Events:
+    def unanswered(events: DataFrame) -> DataFrame:
+        answers = gateway.store.read_or_empty("backlog_answers", like=events)
+        receipts = answers.where("item = 0 OR source = 'push'").select(ITEM)
+        return events.join(receipts, ITEM, "left_anti")
 
-def _waiting(gateway: Gateway, events: DataFrame) -> DataFrame:
-    """The events that no earlier run has answered."""
-    answers = gateway.store.read_or_empty("backlog_answers", like=events)
-    return events.join(answers.where("item = 0 OR source = 'push'").select(ITEM), ITEM, "left_anti")
-
-
-def _polls(gateway: Gateway) -> DataFrame:
-    events = backlog_writes.as_poll_events(gateway.table("polled_rows"))
-    polls = capture.parse_polls(_waiting(gateway, events))
-    return materialize(capture.screen_polls(polls, gateway.registry))
+    registry, replies = gateway.registry, gateway.table("save_replies")
+    parsed = capture.parse_polls(unanswered(backlog_writes.as_poll_events(gateway.polls)))
+    judged = backlog_writes.as_request_events(validate_requests(gateway.requests, registry))
+    polls, requests = in_parallel(
+        gateway.spark,
+        lambda: materialize(capture.screen_polls(parsed, registry)),
+        lambda: materialize(unanswered(judged)),
+    )
+    pushes = unanswered(backlog_writes.as_push_events(gateway.pushes))
+    servable = requests.where("verdict = 'ok'")
+    documents = backlog_writes.screen_writes(pushes, replies, servable, registry)
+    return _Events(polls, requests, materialize(documents))
+
+
+def _settle(gateway: Gateway, events: _Events) -> _Settled:
+    polls, documents = (rows.where("reason IS NULL") for rows in (events.polls, events.documents))
+    servable, edits = events.requests.where("verdict = 'ok'"), writes.edits_of(documents)
+    entries = materialize(backlog_writes.settle(polls, edits, gateway.log, gateway.heads))
+    versions, served = in_parallel(
+        gateway.spark,
+        lambda: materialize(backlog_writes.record_versions(entries, polls, edits)),
+        lambda: materialize(backlog_reads.with_head_then(servable, entries, gateway.heads)),
+    )
+    local = local_docs.version_local_writes(documents.where("route = 'local'"), identity=ITEM)
+    return _Settled(entries, versions, local, served)
 
 
-def _requests(gateway: Gateway) -> DataFrame:
-    judged = validate_requests(gateway.requests, gateway.registry)
-    return materialize(_waiting(gateway, backlog_writes.as_request_events(judged)))
+def _answers(gateway: Gateway, events: _Events, settled: _Settled) -> DataFrame:
+    entries, versions, local, served = settled
+    not_local = events.documents.where("reason IS NOT NULL OR route != 'local'")
+    receipts = [
+        backlog_writes.poll_receipts(events.polls, entries),
+        backlog_writes.write_receipts(not_local, entries),
+        local.drop("body").withColumn("outcome", F.expr("IF(ok, 'stored', 'invalid')")),
+        served.withColumnsRenamed({"verdict": "outcome", "head": "seq"}),
+        events.requests.where("verdict != 'ok'").withColumnRenamed("verdict", "outcome"),
+    ]
+    lines = in_parallel(
+        gateway.spark,
+        lambda: backlog_reads.feed_answers(served, gateway.log, entries),
+        lambda: backlog_reads.diff_answers(served, gateway.log, entries),
+        lambda: backlog_reads.document_answers(served, gateway.log, gateway.records, versions),
+        lambda: backlog_reads.local_answers(served, gateway.local_docs, local.where("ok")),
+        lambda: backlog_reads.info_answers(served, gateway.log, entries),
+    )
+    parts = (part.select([c for c in _ANSWER if c in part.columns]) for part in receipts + lines)
+    return stack(parts).select(_ANSWER)
 
 
-def _documents(gateway: Gateway, servable: DataFrame) -> DataFrame:
-    events = backlog_writes.as_push_events(gateway.table("pushed_docs"))
-    pushed, replies = _waiting(gateway, events), gateway.table("save_replies")
-    return materialize(backlog_writes.screen_writes(pushed, replies, servable, gateway.registry))
+def _state_changes(gateway: Gateway, settled: _Settled) -> dict[str, Change]:
+    # A document whose last change was polled is already as the application wants it.
+    pushed_last = top_rows(settled.versions, DOCUMENT, "seq").where("source != 'poll'")
+    reported = (
+        settled.served.where("route = '_changes'")
+        .groupBy(*TENANT, F.col("head").alias("seq"))
+        .agg(F.min("event_time").alias("checkpoint_ts"))
+    )
+    return {
+        "revstore": Append(log_entries(settled.entries)),
+        "app_records": Upsert(writes.record_changes(pushed_last, F.col("last_update")), DOCUMENT),
+        "localdocs": Append(local_docs.stored_versions(settled.local)),
+        "feed_checkpoints": Append(unrecorded(reported, gateway.checkpoints)),
+    }

@@ -54,7 +54,7 @@ def capture_changes(
     Returns one row per new revision.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    polls = capture.parse_polls(gateway.table("polled_rows"))
+    polls = capture.parse_polls(gateway.polls)
     screened = materialize(capture.screen_polls(polls, gateway.registry))
     usable = screened.where("reason IS NULL").select(*DOCUMENT, "last_update", "arrival_no")
     latest = top_rows(usable, DOCUMENT, "arrival_no")
@@ -125,7 +125,9 @@ def backfill_revision_log(
     registered = only_registered(rows, gateway.registry)
     latest = top_rows(registered, DOCUMENT, F.struct("last_update", "rank")).drop("rank")
     minted = latest.withColumn("rev", revisions.mint(F.lit(1), *DOCUMENT, "last_update"))
-    entries = materialize(over_groups(minted, TENANT, ["last_update", "id"], rows, seq=row_number()))
+    entries = materialize(
+        over_groups(minted, TENANT, ["last_update", "id"], drawn_from=rows, seq=row_number())
+    )
 
     if not gateway.store.holds("revstore"):
         log = captured_entries(entries).select(F.lit(None).cast("long").alias("global_seq"), "*")
@@ -183,21 +185,21 @@ def union_table_changes(
 
 def normalize_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read each polled row's update time as a UTC instant, and flag those that can't be read."""
-    polls = capture.parse_polls(Gateway(spark, input_dir).table("polled_rows"))
+    polls = capture.parse_polls(Gateway(spark, input_dir).polls)
     readable = F.isnotnull("last_update").alias("readable")
     return polls.select("arrival_no", "kind", readable, "last_update")
 
 
 def dedup_source_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep each document's last polled row, and show where an older version arrived last."""
-    polls = capture.usable_polls(Gateway(spark, input_dir).table("polled_rows"))
+    polls = capture.usable_polls(Gateway(spark, input_dir).polls)
     return capture.dedup_source_rows(polls)
 
 
 def new_keys(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the polled documents that the log has never seen."""
     gateway = Gateway(spark, input_dir, store_dir)
-    return capture.new_keys(capture.parse_polls(gateway.table("polled_rows")), gateway.log)
+    return capture.new_keys(capture.parse_polls(gateway.polls), gateway.log)
 
 
 def detect_changes(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -219,7 +221,7 @@ def detect_changes(spark: SparkSession, input_dir: str, store_dir: str | None =
 def mint_revisions(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Version a backlog of polls one after another, so that each change has its own generation."""
     gateway = Gateway(spark, input_dir, store_dir)
-    polls = materialize(capture.usable_polls(gateway.table("polled_rows")).drop("record"))
+    polls = materialize(capture.usable_polls(gateway.polls).drop("record"))
     return capture.mint_revisions(polls, history_of(gateway.log, polls))
 
 

@@ -11,12 +11,12 @@ from tidelog.sources.gateway import Gateway
 
 
 def _edits(gateway: Gateway) -> DataFrame:
-    return writes.edits_of(gateway.table("pushed_docs"))
+    return writes.edits_of(gateway.pushes)
 
 
 def parse_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split each pushed rev into generation and suffix, flagging malformed ones."""
-    pushed = Gateway(spark, input_dir).table("pushed_docs")
+    pushed = Gateway(spark, input_dir).pushes
     return pushed.select(
         "pos",
         "rev",
@@ -44,7 +44,7 @@ def stored_generation(
 
 
 def gate_writes(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Decide for each pushed document whether it may overwrite what is stored, by both tie rules."""
+    """Decide whether each pushed document may overwrite what is stored, under both tie rules."""
     gateway = Gateway(spark, input_dir, store_dir)
     return writes.gate_writes(_edits(gateway), gateway.log)
 
@@ -78,7 +78,7 @@ def overwritten_app_edits(
 
 
 def push_field_diff(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Preview a write-back: the members that each document's greatest edit adds, removes or changes.
+    """Preview a write-back: what each document's greatest edit adds, removes or changes.
 
     Values are compared as JSON, so spacing, escapes and member order don't matter, and 1.0 is 1.
     """

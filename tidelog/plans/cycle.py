@@ -41,7 +41,7 @@ def run_sync_cycle(
 
     entries = stack([captured, log_entries(pushed, last_update=clock)])
     winners = writes.applied_edits(pushed, edits, ["pos"])
-    screened = writes.screen_pushes(gateway.table("pushed_docs"), gateway.registry)
+    screened = writes.screen_pushes(gateway.pushes, gateway.registry)
     gateway.commit(
         {
             "app_records": Upsert(writes.record_changes(winners, clock), DOCUMENT),

@@ -11,6 +11,7 @@ from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
+from tidelog.sources.tables import over_all_cores
 
 
 def to_documents(
@@ -45,4 +46,4 @@ def body_schema_profile(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Discover each collection's members and their JSON types, to see drift before mapping them."""
-    return documents.schema_profile(Gateway(spark, input_dir, store_dir).records)
+    return documents.schema_profile(over_all_cores(Gateway(spark, input_dir, store_dir).records))

@@ -28,13 +28,13 @@ def approx_capture_delay(
 ) -> DataFrame:
     """Estimate per application how many seconds a change waits until a poll first sees it."""
     gateway = Gateway(spark, input_dir, store_dir)
-    return sketches.capture_delays(usable_polls(gateway.table("polled_rows")), gateway.log)
+    return sketches.capture_delays(usable_polls(gateway.polls), gateway.log)
 
 
 def approx_hot_tenants(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, share: float = 0.002
 ) -> DataFrame:
-    """Find the databases with at least `share` of the log, in memory that doesn't grow with them."""
+    """Find the databases with at least `share` of the log, in a fixed amount of memory."""
     return sketches.hot_tenants(Gateway(spark, input_dir, store_dir).log, share)
 
 

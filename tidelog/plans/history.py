@@ -77,6 +77,10 @@ def audit_revision_log(
 def audit_checkpoints(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """List the checkpoints that are 'unregistered', 'out_of_range', have 'no_time' or 'time_back'."""
+    """List the checkpoints that would make a capture rescan or miss changes, once per `finding`.
+
+    Findings are 'unregistered', 'no_time', 'out_of_range' of the feed, and 'time_back' if a lower
+    position has a later time.
+    """
     gateway = Gateway(spark, input_dir, store_dir)
     return audits.audit_checkpoints(gateway.checkpoints, gateway.heads, gateway.registry)

@@ -36,7 +36,9 @@ def import_revision_store(
         repeated = repeated_keys(gateway.log, REVISION)
         if strict and (example := repeated.first()):
             raise InvalidInput(f"the log holds revisions more than once, such as {example}")
-        gateway.commit({"revstore": whole_log(gateway.log), "repeated_revisions": Replace(repeated)})
+        gateway.commit(
+            {"revstore": whole_log(gateway.log), "repeated_revisions": Replace(repeated)}
+        )
     return gateway.log.select(
         "global_seq",
         *POSITION,
@@ -70,7 +72,9 @@ def compact_revision_log(
     return kept.select(*POSITION, "id", "rev", *_ENTRY_STATE, "kept_as")
 
 
-def prune_local_docs(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def prune_local_docs(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Reduce the local documents to each id's latest version, which is all that lookups return."""
     gateway = Gateway(spark, input_dir, store_dir)
     pruned = materialize(local_docs.prune(gateway.local_docs))
@@ -110,7 +114,8 @@ def dump_and_restore_store(
 def restore_store(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
     """Load a text dump into a new store, after checking its keys, row counts and checksums."""
     tables = read_dump(Location(spark, input_dir))
-    return _contents(_new_store(Location(spark, store_dir), tables), order_column(tables["revstore"]))
+    store = _new_store(Location(spark, store_dir), tables)
+    return _contents(store, order_column(tables["revstore"]))
 
 
 def _state_of(gateway: Gateway, tenant: tuple[str, str] | None = None) -> dict[str, DataFrame]:

@@ -62,7 +62,8 @@ def bulk_get(
     def answer(requests: DataFrame) -> DataFrame:
         pairs = reads.distinct_pairs(requests)
         answers = materialize(reads.bulk_get(pairs, gateway.records, gateway.log))
-        output.json("responses", responses.bulk_get_responses(reads.group_by_document(answers)), False)
+        groups = reads.group_by_document(answers)
+        output.json("responses", responses.bulk_get_responses(groups), keep_nulls=False)
         return answers.select("request_id", "id", "rev", *TENANT, "ok", "error", "reason", "body")
 
     return serve(gateway, output, "_bulk_get", answer)
@@ -79,7 +80,7 @@ def nest_bulk_get(
         groups = materialize(reads.group_by_document(answers))
         output.json("responses", responses.bulk_get_responses(groups), keep_nulls=False)
         fields = ("rev", "body", "error", "reason")
-        docs = F.transform("docs", lambda doc: F.struct(*[doc[name].alias(name) for name in fields]))
+        docs = F.transform("docs", lambda doc: F.struct(*[doc[f].alias(f) for f in fields]))
         return groups.select("request_id", "id", *TENANT, docs.alias("docs"))
 
     return serve(gateway, output, "_bulk_get", answer)
@@ -100,7 +101,9 @@ def get_local_docs(
     return serve(gateway, output, "_local", answer)
 
 
-def split_local_keys(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def split_local_keys(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Tell local ids from replicated ones in key lookups, and resolve the local ones."""
     gateway = Gateway(spark, input_dir, store_dir)
     keys = explode_requests(gateway.requests, "_all_docs")

@@ -42,7 +42,7 @@ def bootstrap_replica(
     cursors = materialize(cursors.withColumnRenamed("head", "new_cursor"))
 
     logged = with_positions(gateway.log).where("applied").select(*REVISION, "seq", "deleted")
-    minted = captured.select(*REVISION, "seq", F.lit(False).alias("deleted"), "status", "previous_rev")
+    minted = captured.drop("generation", "last_update").withColumn("deleted", F.lit(False))
     current = top_rows(stack([logged, minted]), DOCUMENT, "seq")
     unseen = lookup(current, cursors, TENANT, "inner").where("seq > cursor")
     copied = materialize(replicas.with_bodies(unseen, records))

@@ -17,7 +17,7 @@ from tidelog.sources.scratch import materialize
 def serve(
     gateway: Gateway, output: Output, route: str, answer: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Return `answer` of a route's servable requests, and quarantine its others with their verdict."""
+    """Return the `answer` to a route's servable requests, and quarantine its other ones."""
     screened = materialize(requests.screen_requests(gateway.requests, gateway.registry, route))
     servable = F.col("verdict") == "ok"
     answers, _ = in_parallel(
@@ -49,12 +49,13 @@ def validate_requests(
 def resolve_tenants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attach each request's application endpoint from the registry, and flag unknown databases."""
     gateway = Gateway(spark, input_dir)
-    resolved = tenants.resolve_tenants(gateway.requests.select(REQUEST).distinct(), gateway.registry)
+    distinct = gateway.requests.select(REQUEST).distinct()
+    resolved = tenants.resolve_tenants(distinct, gateway.registry)
     return resolved.select(*REQUEST, F.col("registered").alias("found"), "endpoint")
 
 
 def explode_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flatten the id lists, revision maps and pairs of read requests to rows that keep their order."""
+    """Flatten the id lists, revision maps and pairs of read requests to numbered rows."""
     log = Gateway(spark, input_dir).requests
     items = requests.explode_requests(log, "_all_docs", "_bulk_get", "_revs_diff")
     return items.select("request_id", "id", "item_index", *TENANT, "route", "rev")

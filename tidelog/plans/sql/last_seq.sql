@@ -1 +1,2 @@
-SELECT appid, dbname, coalesce(head, 0) AS last_seq FROM app_dbs LEFT JOIN heads USING (appid, dbname)
+SELECT appid, dbname, coalesce(head, 0) AS last_seq
+FROM app_dbs LEFT JOIN heads USING (appid, dbname)

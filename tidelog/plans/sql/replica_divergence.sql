@@ -1,5 +1,6 @@
 SELECT d.*,
-       CASE WHEN replica_rev IS NULL THEN 'only_gateway' WHEN gateway_rev IS NULL THEN 'only_replica'
+       CASE WHEN replica_rev IS NULL THEN 'only_gateway'
+            WHEN gateway_rev IS NULL THEN 'only_replica'
             WHEN (appid, dbname, id, replica_rev) IN (SELECT (appid, dbname, id, rev) FROM revstore)
             THEN 'behind'
             WHEN (appid, dbname, replica, id, gateway_rev)

@@ -8,9 +8,11 @@ facts AS (
     SELECT appid, dbname, 'logged' AS fact FROM revstore
     UNION ALL SELECT appid, dbname, 'captured' FROM minted
     UNION ALL SELECT appid, dbname, 'pushed' FROM unlogged_edits
-    UNION ALL SELECT appid, dbname, 'stale' FROM winning_edits ANTI JOIN passed USING (appid, dbname, id)
+    UNION ALL SELECT appid, dbname, 'stale'
+              FROM winning_edits ANTI JOIN passed USING (appid, dbname, id)
     UNION ALL SELECT appid, dbname, if(deleted, 'removed', 'saved') FROM passed
-    UNION ALL SELECT appid, dbname, 'kept' FROM app_records ANTI JOIN passed USING (appid, dbname, id)
+    UNION ALL SELECT appid, dbname, 'kept'
+              FROM app_records ANTI JOIN passed USING (appid, dbname, id)
 )
 SELECT appid, dbname,
        count(*) FILTER (fact = 'captured') AS captured, count(*) FILTER (fact = 'pushed') AS pushed,

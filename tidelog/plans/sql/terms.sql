@@ -65,7 +65,8 @@ usable_polls AS (SELECT * FROM polls WHERE id IS NOT NULL AND last_update IS NOT
 
 pushes AS (
     SELECT * REPLACE (coalesce(deleted, false) AS deleted),
-           coalesce(regexp_full_match(split_part(rev, '-', 1), '[0-9]{1,18}'), false) AS well_formed,
+           coalesce(regexp_full_match(split_part(rev, '-', 1), '[0-9]{1,18}'), false)
+               AS well_formed,
            CASE WHEN well_formed THEN split_part(rev, '-', 1)::BIGINT ELSE 0 END AS generation,
            CASE WHEN deleted THEN 'delete' WHEN rev LIKE '1-%' THEN 'create' ELSE 'update' END AS op
     FROM pushed_docs
@@ -78,7 +79,8 @@ unlogged_edits AS (
 ),
 winning_edits AS (
     SELECT * FROM unlogged_edits
-    QUALIFY row_number() OVER (PARTITION BY appid, dbname, id ORDER BY generation DESC, rev DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY appid, dbname, id ORDER BY generation DESC, rev DESC) = 1
 ),
 accepted_edits AS (
     SELECT * FROM winning_edits LEFT JOIN stored_generations USING (appid, dbname, id)
@@ -87,8 +89,8 @@ accepted_edits AS (
 save_errors AS (
     SELECT pos,
            CASE WHEN status IS NULL OR status >= 400 THEN 'batch_failed'
-                WHEN len(list_filter(results, lambda r: r.id = p.id AND NOT r.ok)) > 0 THEN 'refused'
-           END AS error
+                WHEN len(list_filter(results, lambda r: r.id = p.id AND NOT r.ok)) > 0
+                THEN 'refused' END AS error
     FROM pushed_docs p LEFT JOIN save_replies USING (batch_id)
 ),
 

@@ -1,5 +1,6 @@
 SELECT appid, dbname, id, p.rev,
-       CASE WHEN stored_generation IS NULL THEN 'unknown_id' WHEN is_logged IS NULL THEN 'unknown_rev'
+       CASE WHEN stored_generation IS NULL THEN 'unknown_id'
+            WHEN is_logged IS NULL THEN 'unknown_rev'
             WHEN p.rev IS DISTINCT FROM c.rev THEN 'not_current' WHEN c.deleted THEN 'deleted'
             ELSE 'no_record' END AS cause,
        count(DISTINCT request_id) AS requests

@@ -43,7 +43,7 @@ def ingest_writes(
     replicated row with its `outcome`, whether it is acknowledged as `ok`, and its feed position.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    screened = writes.screen_pushes(gateway.table("pushed_docs"), gateway.registry)
+    screened = writes.screen_pushes(gateway.pushes, gateway.registry)
     edits = writes.edits_of(gateway.registered("pushed_docs"))
     entries = materialize(writes.resolve_edits(edits, gateway.log, gateway.heads, ["pos"]))
     winners = writes.applied_edits(entries, edits, ["pos"])
@@ -64,7 +64,7 @@ def ingest_writes(
 def ingest_writes_by_batch(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Log pushed batches in order, each seeing the earlier ones and heeding the application's reply.
+    """Log pushed batches in order, each after the earlier ones and by the application's reply.
 
     Edits whose batch 'failed' or whose id was 'refused' aren't logged; they are kept in the table
     `retry_edits`, and can succeed when sent again. Returns each edit's `outcome` and position.
@@ -175,7 +175,7 @@ def bundle_writes(
     Returns the ids in each bundle's create, update and delete lists.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    bundles = writes.bundle_writes(accepted_edits(gateway), size, gateway.table("pushed_docs"))
+    bundles = writes.bundle_writes(accepted_edits(gateway), size, gateway.pushes)
     addressed = materialize(resolve_tenants(bundles, gateway.registry))
     Output(spark, output_dir).json("bundles", responses.save_requests(addressed))
     id_lists = [F.col(op)["id"].alias(f"{op}_ids") for op in writes.OPERATIONS]
@@ -200,7 +200,7 @@ def put_local_docs(spark: SparkSession, input_dir: str, store_dir: str | None =
 
 def route_writes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Send each pushed document to a folder for its route: replicated, local or unauthorized."""
-    routed = writes.route_writes(Gateway(spark, input_dir).table("pushed_docs"))
+    routed = writes.route_writes(Gateway(spark, input_dir).pushes)
     operation = F.when(F.col("route") == "replicated", revisions.operation("rev", "deleted"))
     written = Output(spark, output_dir).table(
         "documents", routed.withColumn("op", operation), partition_by=["route"]
@@ -211,6 +211,6 @@ def route_writes(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def ack_writes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Acknowledge every replicated document from the application's reply to its batch."""
     gateway = Gateway(spark, input_dir)
-    pushed = writes.replicated(gateway.table("pushed_docs"))
+    pushed = writes.replicated(gateway.pushes)
     answered = writes.with_save_errors(pushed, gateway.table("save_replies"))
     return answered.select("pos", "batch_id", "id", "rev", F.isnull("error").alias("ok"), "error")

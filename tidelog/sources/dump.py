@@ -7,7 +7,7 @@ still be split among tasks.
 import json
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.json_values import TIME_FORMATS
@@ -56,5 +56,6 @@ def _read_table(spark: SparkSession, folder: Location, entry: dict) -> DataFrame
     return rows
 
 
-def _totals(rows: DataFrame) -> list:
-    return [F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*sorted(rows.columns))).alias("checksum")]
+def _totals(rows: DataFrame) -> list[Column]:
+    checksum = F.bit_xor(F.xxhash64(*sorted(rows.columns)))
+    return [F.count("*").alias("rows"), checksum.alias("checksum")]

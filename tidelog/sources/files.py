@@ -36,8 +36,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def matches(self) -> list[Location]:
+        """What matches this path, read as a glob pattern, in order of name."""
+        found = self._system.globStatus(self._handle) or ()
+        return sorted((Location(self.spark, match.getPath()) for match in found), key=str)
+
     def count_matches(self) -> int:
-        """How many files match this path, read as a glob pattern."""
+        """The number of `matches`, without fetching their names."""
         return len(self._system.globStatus(self._handle) or ())
 
     def fingerprint(self) -> str:

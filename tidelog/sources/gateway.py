@@ -9,7 +9,7 @@ from tidelog.operators.tenants import only_registered, scope_tenant
 from tidelog.session import configure
 from tidelog.sources.scratch import materialize, shared_folder
 from tidelog.sources.store import Append, Change, Replace, Store
-from tidelog.sources.tables import InputTables
+from tidelog.sources.tables import InputTables, over_all_cores
 
 _OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
 
@@ -60,6 +60,14 @@ class Gateway:
     def records(self) -> DataFrame:
         return self.table("app_records")
 
+    @property
+    def polls(self) -> DataFrame:
+        return over_all_cores(self.table("polled_rows"))
+
+    @property
+    def pushes(self) -> DataFrame:
+        return self.table("pushed_docs")
+
     @property
     def requests(self) -> DataFrame:
         return self.table("sync_requests")

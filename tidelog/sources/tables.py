@@ -17,6 +17,7 @@ class InputTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def format(self, name: str) -> str:
         """'json' if the table is there only as JSON lines, else 'parquet'."""
@@ -27,11 +28,15 @@ class InputTables:
         return self.folder / f"{name}.{self.format(name)}"
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema; an application's typed table brings its own."""
-        reader = self.spark.read.option("mode", "FAILFAST")
-        if name in TABLES:
-            reader = reader.schema(TABLES[name].ddl)
-        return reader.load(self.location(name).path, self.format(name))
+        """A table with its declared schema; an application's typed table brings its own.
+
+        Its files are listed once, so all steps of a job see the same rows even if more arrive.
+        """
+        if name not in self._opened:
+            schema = TABLES[name].ddl if name in TABLES else None
+            path, kind = self.location(name).path, self.format(name)
+            self._opened.setdefault(name, self.spark.read.load(path, kind, schema, mode="FAILFAST"))
+        return self._opened[name]
 
     def check(self, *names: str) -> None:
         """Raise unless the tables have all their declared columns, each with its declared type.
@@ -55,3 +60,13 @@ class InputTables:
             for column, kind in wanted.items()
             if found.get(column, "").removesuffix("_ntz") != kind
         ]
+
+
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """A freshly read table in at least one partition per core, for work that is costly per row.
+
+    Spark splits files by their compressed size, which leaves a modest table of JSON to a few
+    tasks. A large table has enough partitions as it is and isn't shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

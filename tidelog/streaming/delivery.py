@@ -1,4 +1,4 @@
-"""How an input table becomes a stream: by following its folder, or by replaying it in order."""
+"""How input tables become streams: by following their folders, or by replaying them in order."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 from tidelog.schemas import TABLES
 from tidelog.session import in_parallel
 from tidelog.sources.files import Location
-from tidelog.sources.tables import InputTables
+from tidelog.sources.tables import InputTables, over_all_cores
+
+
+@dataclass(frozen=True)
+class Sources:
+    """The tables that a job streams, each with the column that gives its order of arrival.
+
+    `folder` is the job's own, for whatever has to outlast a restart.
+    """
+
+    inputs: InputTables
+    order: dict[str, str]
+    folder: Location
 
 
 @dataclass(frozen=True)
@@ -28,13 +40,17 @@ class Follow:
     def trigger(self) -> dict:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
-    def stream(self, inputs: InputTables, folder: Location, table: str) -> DataFrame:
-        reader = inputs.spark.readStream.schema(TABLES[table].ddl).option("mode", "FAILFAST")
+    def stream(self, sources: Sources, table: str) -> DataFrame:
+        inputs = sources.inputs
+        kind = inputs.format(table)
+        # Spark takes a plain path only if it is a directory; a pattern also matches a lone file.
+        pattern = inputs.folder / f"{{{table}.{kind}}}"
+        reader = inputs.spark.readStream.option("mode", "FAILFAST")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.load(inputs.location(table).path, inputs.format(table))
+        return reader.load(pattern.path, kind, TABLES[table].ddl)
 
-    def arrivals(self, inputs: InputTables, folder: Location, order: dict[str, str]) -> Iterator[None]:
+    def arrivals(self, sources: Sources) -> Iterator[None]:
         """Files arrive by themselves, so the query is started once."""
         yield
 
@@ -44,7 +60,8 @@ class Replay:
     """Feed finished tables through a streaming job, in order, as `batches` micro-batches.
 
     Use it to catch up on a history whose files aren't in arrival order. Each table is cut at
-    quantiles of its order column, so rows with the same value stay together.
+    quantiles of its order column, so rows with the same value stay together. A store takes the
+    same table only once, but it takes a table whose files have changed as all new rows.
     """
 
     batches: int = 3
@@ -52,38 +69,44 @@ class Replay:
     def trigger(self) -> dict:
         return {"availableNow": True}
 
-    def stream(self, inputs: InputTables, folder: Location, table: str) -> DataFrame:
-        inbox = folder / f"inbox/{table}"
+    def stream(self, sources: Sources, table: str) -> DataFrame:
+        inbox = _inbox(sources, table)
         inbox.make_folder()
-        reader = inputs.spark.readStream.schema(TABLES[table].ddl)
+        reader = inbox.spark.readStream.schema(TABLES[table].ddl)
         return reader.parquet(inbox.path, recursiveFileLookup=True)
 
-    def arrivals(self, inputs: InputTables, folder: Location, order: dict[str, str]) -> Iterator[None]:
-        """Move one part of each table into its inbox at a time, pausing for the query to run.
+    def arrivals(self, sources: Sources) -> Iterator[None]:
+        """Move the next part of each table into its inbox, and pause for the query to run.
 
         Parts that an earlier run has moved are gone from the stage, so none arrives twice.
         """
-        stagings = [partial(self._stage, inputs, folder, *source) for source in order.items()]
-        stages = dict(zip(order, in_parallel(inputs.spark, *stagings), strict=True))
-        for number in range(self.batches):
-            for table, stage in stages.items():
-                part = stage / f"part={number}"
-                if part.exists():
-                    part.move_to((folder / f"inbox/{table}").fresh("part"))
+        stagings = [partial(self._staged_parts, sources, table) for table in sources.order]
+        waiting = in_parallel(sources.inputs.spark, *stagings)
+        for _ in range(max(1, *map(len, waiting))):
+            for table, parts in zip(sources.order, waiting, strict=True):
+                if parts:
+                    parts.pop(0).move_to(_inbox(sources, table).fresh("part"))
             yield
 
-    def _stage(self, inputs: InputTables, folder: Location, table: str, column: str) -> Location:
-        """Write a table as consecutive parts, unless that very table has been staged before."""
-        stage = folder / f"stage-{sha256(inputs.location(table).fingerprint().encode()).hexdigest()}"
+    def _staged_parts(self, sources: Sources, table: str) -> list[Location]:
+        """The table's consecutive parts that haven't been delivered, written on first use."""
+        version = sha256(sources.inputs.location(table).fingerprint().encode()).hexdigest()
+        stage = sources.folder / f"stage-{version}"
         if not stage.exists():
-            rows, place = inputs.read(table), F.col(column).cast("long")
+            rows, place = sources.inputs.read(table), F.col(sources.order[table]).cast("long")
             shares = [(number + 1) / self.batches for number in range(self.batches)]
-            bounds = rows.select(F.percentile_approx(place, shares, 100)).first()[0] or []
-            part = sum(((place > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
-            draft = folder.fresh("draft")
-            rows.withColumn("part", part).write.partitionBy("part").parquet(draft.path)
+            bounds = rows.select(F.percentile_approx(place, shares, 100 * self.batches)).first()[0]
+            earlier = F.size(F.filter(F.lit(bounds or [0]), lambda bound: bound < place))
+            part = F.format_string("%06d", F.least(earlier, F.lit(self.batches - 1)))
+            draft = sources.folder.fresh("draft")
+            parted = over_all_cores(rows).withColumn("part", part)
+            parted.write.partitionBy("part").parquet(draft.path)
             draft.move_to(stage)
-        return stage
+        return (stage / "part=*").matches()
+
+
+def _inbox(sources: Sources, table: str) -> Location:
+    return sources.folder / f"inbox/{table}"
 
 
 Delivery = Follow | Replay

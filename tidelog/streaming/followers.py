@@ -61,7 +61,8 @@ def stream_live_replica(
     def changes_for(newest: DataFrame) -> dict[str, Change]:
         records = narrow_to(gateway.records, newest, DOCUMENT).withColumn("held", F.lit(True))
         gone = (F.col("deleted") | F.isnull("held")).alias(REMOVED)
-        copies = newest.join(records, DOCUMENT, "left").select(*REVISION, "global_seq", "body", gone)
+        joined = newest.join(records, DOCUMENT, "left")
+        copies = joined.select(*REVISION, "global_seq", "body", gone)
         return {"live_documents": Upsert(copies, DOCUMENT)}
 
     run_stream(gateway, "live_replica", delivery, _LOG, newest_rows, changes_for)

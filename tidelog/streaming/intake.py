@@ -31,8 +31,8 @@ def stream_capture(
         screened = capture.screen_polls(polls, gateway.registry)
         usable = screened.where("reason IS NULL").groupBy(DOCUMENT)
         newest = usable.agg(F.max("last_update").alias("last_update"))
-        history = history_of(gateway.log, polls)
-        captured = capture.capture(newest, history, gateway.heads, only_newer=True, drawn_from=polls)
+        history, heads = history_of(gateway.log, polls), gateway.heads
+        captured = capture.capture(newest, history, heads, only_newer=True, drawn_from=polls)
         captured = materialize(captured.drop("previous_rev"))
         return {
             "revstore": Append(captured_entries(captured)),
@@ -40,8 +40,8 @@ def stream_capture(
             "rejected_polls": rejected_polls(screened),
         }
 
-    sources = {"polled_rows": "arrival_no"}
-    run_stream(gateway, "capture", delivery, sources, capture.parse_polls, changes_for)
+    order = {"polled_rows": "arrival_no"}
+    run_stream(gateway, "capture", delivery, order, capture.parse_polls, changes_for)
     documents = gateway.store.read("streamed_captures").groupBy(DOCUMENT)
     return documents.agg(
         F.min_by("status", "seq").alias("status"),
@@ -99,5 +99,6 @@ def stream_ingest_writes(
             "rejected_pushes": rejected_pushes(screened),
         }
 
-    run_stream(gateway, "ingest", delivery, {"pushed_docs": "batch_id"}, writes.replicated, changes_for)
+    order = {"pushed_docs": "batch_id"}
+    run_stream(gateway, "ingest", delivery, order, writes.replicated, changes_for)
     return gateway.store.read("streamed_edits")

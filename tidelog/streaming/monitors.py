@@ -39,8 +39,8 @@ def stream_request_rates(
         rates = gateway.store.read_or_empty("request_rates", like=growth)
         return {"request_rates": Upsert(add_totals(rates, growth, HOURLY_ROUTE), HOURLY_ROUTE)}
 
-    sources = {"sync_requests": "request_id"}
-    run_stream(gateway, "request_rates", delivery, sources, new_requests, changes_for)
+    order = {"sync_requests": "request_id"}
+    run_stream(gateway, "request_rates", delivery, order, new_requests, changes_for)
     return gateway.store.read("request_rates")
 
 
@@ -81,6 +81,6 @@ def stream_unfulfilled_offers(
             "pushed_revisions": Append(arrived),
         }
 
-    sources = {"sync_requests": "request_id", "pushed_docs": "pos"}
-    run_stream(gateway, "offers", delivery, sources, events_of, changes_for)
+    order = {"sync_requests": "request_id", "pushed_docs": "pos"}
+    run_stream(gateway, "offers", delivery, order, events_of, changes_for)
     return gateway.store.read("unfulfilled_offers").select(*_OFFER, *REPLICA, "offered_at")

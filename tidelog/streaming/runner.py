@@ -7,26 +7,26 @@ from pyspark.sql import DataFrame
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize, scratch_scope
 from tidelog.sources.store import Change
-from tidelog.streaming.delivery import Delivery
+from tidelog.streaming.delivery import Delivery, Sources
 
 
 def run_stream(
     gateway: Gateway,
     name: str,
     delivery: Delivery,
-    sources: dict[str, str],
+    order: dict[str, str],
     transform: Callable[..., DataFrame],
     changes_for: Callable[[DataFrame], dict[str, Change]],
 ) -> None:
     """Stream input tables through `transform` and commit `changes_for` each micro-batch.
 
-    `sources` maps each table to the column that gives its order of arrival; `transform` gets one
+    `order` maps each table to the column that gives its order of arrival; `transform` gets one
     stream per table and may be stateful, in which case a batch holds the updated rows.
 
     Spark hands over a batch again if it was stopped before noting it as done. The batch's number
     is therefore committed along with its changes, and a batch that the store has is skipped.
     """
-    folder = gateway.store.folder / f"_streams/{name}"
+    sources = Sources(gateway.inputs, order, gateway.store.folder / f"_streams/{name}")
     progress = f"last_batch/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
@@ -36,14 +36,14 @@ def run_stream(
             if number > gateway.store.notes.get(progress, -1):
                 gateway.commit(changes_for(rows), {progress: number})
 
-    stream = transform(*[delivery.stream(gateway.inputs, folder, table) for table in sources])
+    stream = transform(*[delivery.stream(sources, table) for table in order])
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (folder / "checkpoint").path)
+        .option("checkpointLocation", (sources.folder / "checkpoint").path)
         .trigger(**delivery.trigger())
         .foreachBatch(commit_batch)
     )
-    for _ in delivery.arrivals(gateway.inputs, folder, sources):
+    for _ in delivery.arrivals(sources):
         query = writer.start()
         try:
             query.awaitTermination()
