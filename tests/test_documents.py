@@ -22,7 +22,7 @@ from tests.support import (
 from tidelog.operators import documents
 from tidelog.plans.capture import union_table_changes
 from tidelog.plans.conflicts import push_field_diff
-from tidelog.plans.documents import rows_to_json, to_documents
+from tidelog.plans.documents import from_documents, rows_to_json, to_documents
 from tidelog.plans.requests import unpack_bulk_docs
 from tidelog.plans.writes import write_back_typed_table
 
@@ -70,7 +70,10 @@ def test_changed_rows_of_all_tables_become_records(spark, input_dir):
     }
     changes = dicts(union_table_changes(spark, input_dir))
     assert changes
-    assert all(c["record"] == stable_text(rows[c["table_name"], *key_of(c)]) for c in changes)
+    for change in changes:
+        row, record = rows[change["table_name"], *key_of(change)], exact_json(change["record"])
+        assert datetime.fromisoformat(record.pop("last_update")) == row["last_update"]
+        assert record == exact_json(stable_text(without(row, "last_update")))
 
 
 def test_any_schema_makes_the_trip_to_json_and_back(spark):
@@ -157,13 +160,15 @@ def test_a_document_turns_back_into_its_record(spark):
     ]
 
 
-def test_unpacked_bodies_keep_all_other_members(spark, input_dir):
+@pytest.mark.parametrize("job, column", [(unpack_bulk_docs, "body"), (from_documents, "record")])
+def test_unpacked_documents_keep_all_other_members(spark, input_dir, job, column):
     payloads = {row["request_id"]: row["payload"] for row in read_table(input_dir, "sync_requests")}
-    unpacked = dicts(unpack_bulk_docs(spark, input_dir))
+    unpacked = dicts(job(spark, input_dir))
     assert unpacked
     for row in unpacked:
         sent = exact_json(payloads[row["request_id"]])["docs"][row["doc_index"]]
-        assert exact_json(row["body"]) == without(sent, "_id", "_rev", "_deleted")
+        own_id = {"id": sent["_id"]} if column == "record" else {}
+        assert exact_json(row[column]) == without(sent, "_id", "_rev", "_deleted") | own_id
 
 
 def test_field_diff_agrees_with_comparing_in_python(spark, input_dir):

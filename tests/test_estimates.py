@@ -30,6 +30,18 @@ def test_active_documents_are_close_to_the_true_counts(spark, request, folder):
         assert row["documents_week"] == pytest.approx(len(set().union(*days)), rel=0.03)
 
 
+def test_repeats_change_no_estimate_even_beyond_the_exact_range(spark, tables):
+    log = [{"id": str(n), "rev": "1-a", "last_update": at(n % 2 * 1440)} for n in range(60_000)]
+
+    def estimate(rows):
+        found = estimates.approx_active_documents(spark, tables(revstore=rows))
+        return values(found, "update_date", "documents_day", "documents_week")
+
+    once = estimate(log)
+    assert estimate(log[::-3] + log) == once
+    assert once[1][1:] == pytest.approx((30_000, 60_000), rel=0.03)
+
+
 def test_delay_quantiles_count_each_unlogged_change_at_its_first_poll(spark, tables):
     delays = sorted(Random(0).choices(range(-50, 90_000), k=30_000))
     polls = [

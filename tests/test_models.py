@@ -1,12 +1,14 @@
 """Models do well on held-out data, and learn nothing from it."""
 
+import json
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import at, json_lines, read_table, values
+from tests.support import at, read_table, values
 from tidelog import defaults
 from tidelog.models.changes import forecast_tenant_changes, predict_document_change
 from tidelog.models.replicas import flag_abnormal_replicas
@@ -26,7 +28,7 @@ def test_forecasts_beat_the_best_constant(spark, sample_dir, output_dir):
     constant_error = (found.actual - found.actual.median()).abs().sum()
 
     assert (found.predicted >= 0).all() and error < 0.75 * constant_error
-    [report] = json_lines(f"{output_dir}/report")
+    report = json.loads(Path(output_dir, "report.json").read_text())
     assert report["absolute_error"] == pytest.approx(error)
     assert report["constant_forecast_error"] == constant_error
     regression = PipelineModel.load(f"{output_dir}/model").stages[-1]
@@ -42,7 +44,7 @@ def test_probabilities_rank_well_and_are_calibrated(spark, sample_dir, output_di
 
     assert found.probability.between(0, 1).all() and quality > 0.75
     assert found.probability.mean() == pytest.approx(found[label].mean(), abs=0.05)
-    [report] = json_lines(f"{output_dir}/report")
+    report = json.loads(Path(output_dir, "report.json").read_text())
     assert report["area_under_roc"] == pytest.approx(quality, abs=0.002)
 
 

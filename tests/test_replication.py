@@ -1,6 +1,7 @@
 """Replication from end to end, and the searches along chains."""
 
 import json
+from shutil import copytree, ignore_patterns
 from unittest.mock import patch
 
 from tests.support import at, dicts, stored, values
@@ -42,6 +43,17 @@ def test_edits_travel_from_one_replica_through_the_application_to_another(spark,
     assert values(lag, "pull_cursor", "pending_entries") == [(4, 0), (4, 0)]
 
 
+def test_the_first_replica_needs_no_tables_of_earlier_ones(spark, tables, tmp_path, store_dir):
+    unneeded = ignore_patterns("localdocs.parquet", "replica_revs.parquet")
+    input_dir = copytree(tables(app_records=[{"id": "a"}]), f"{tmp_path}/input", ignore=unneeded)
+    replication.bootstrap_replica(spark, input_dir, store_dir)
+
+    log, held = (stored(spark, store_dir, name) for name in ("revstore", "replica_revs"))
+    assert values(held, "id", "rev") == values(log, "id", "rev")
+    cursors = stored(spark, store_dir, "localdocs")
+    assert values(cursors, "id", "doc") == [("pull/bootstrap", '{"last_seq":1}')]
+
+
 def test_a_record_removed_by_the_application_is_deleted_on_replicas(spark, tables, store_dir):
     revision = {"id": "a", "rev": "1-a"}
     input_dir = tables(revstore=[revision], replica_revs=[revision])

@@ -92,8 +92,8 @@ def exact_member(text: Column | str, members: Column, name: str) -> Column:
 
     Only a number with an exponent or over 38 digits has suffered, and needs `text` parsed again.
     """
-    rounded = F.schema_of_variant(members[name]) == "DOUBLE"
-    return F.when(rounded, parse_object(text)[name]).otherwise(members[name])
+    inexact = F.schema_of_variant(members[name]) == "DOUBLE"
+    return F.when(inexact, parse_object(text)[name]).otherwise(members[name])
 
 
 def as_object(value: Column) -> Column:

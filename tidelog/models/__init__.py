@@ -1,5 +1,5 @@
 """Jobs that learn from the gateway's history, with Spark ML.
 
-Each saves its fitted `model` to the output folder. Those that predict also write a `report` of
-their quality on data that the fit never saw.
+Each saves its fitted `model` to the output folder. Those that predict also write a `report.json`
+on their quality on data that the fit never saw.
 """

@@ -80,7 +80,7 @@ def forecast_tenant_changes(
         F.sum(F.abs(F.col("actual") - F.col("predicted"))).alias("absolute_error"),
         F.sum(F.abs(F.col("actual") - F.lit(median))).alias("constant_forecast_error"),
     )
-    save(Output(spark, output_dir), model, report)
+    save(Output(spark, output_dir), model, report.first().asDict())
     return forecasts
 
 

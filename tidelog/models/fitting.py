@@ -5,17 +5,17 @@ Both are also given two fixed rows as a weak prior, so that a new installation w
 history still gets a usable model.
 """
 
+import json
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.session import in_parallel
 from tidelog.sources.output import Output
 
-_SCORE_LEVELS = 10_000
-
 
 def fit_probability(examples: DataFrame, features: list[str]) -> PipelineModel:
     """A logistic regression of the boolean `label`; its `prediction` is a probability."""
@@ -45,34 +45,21 @@ def _fit(regression: Estimator, rows: DataFrame, features: list[str], prior: lis
     return Pipeline(stages=[assembler, regression.setWeightCol("weight")]).fit(training)
 
 
-def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
-    """One row on how well `probability` foretold a boolean column, where that isn't null.
-
-    The area under the ROC curve is worked out from a histogram with a fixed number of levels.
-    """
-    levels = (
-        scored.where(F.isnotnull(label))
-        .groupBy(F.floor(F.col("probability") * _SCORE_LEVELS).alias("level"))
-        .agg(
-            F.count_if(label).cast("double").alias("hits"),
-            F.count_if(~F.col(label)).cast("double").alias("misses"),
-            F.sum("probability").alias("expected"),
-        )
-    )
-    outranked = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
-    rows = F.sum("hits") + F.sum("misses")
-    return levels.withColumn("pairs_won", F.col("hits") * outranked).agg(
-        rows.cast("long").alias("rows"),
-        F.try_divide(F.sum("pairs_won"), F.sum("hits") * F.sum("misses")).alias("area_under_roc"),
-        (F.sum("expected") / rows).alias("mean_probability"),
-        (F.sum("hits") / rows).alias("observed_share"),
-    )
-
-
-def save(output: Output, model: PipelineModel, report: DataFrame) -> None:
-    """Write a fitted `model`, which `PipelineModel.load` reads back, and its `report`."""
-    in_parallel(
-        output.spark,
-        lambda: model.save(output.path("model")),
-        lambda: output.json("report", report),
-    )
+def ranking_quality(scored: DataFrame, outcome: str) -> dict:
+    """How well `probability` foretold a boolean column, over the rows where that isn't null."""
+    known = scored.select("probability", F.col(outcome).cast("double").alias("label")).dropna()
+    totals = known.agg(
+        F.count("*").alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_share"),
+    ).first()
+    has_both_outcomes = totals.observed_share not in (None, 0, 1)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(known) if has_both_outcomes else None
+    return totals.asDict() | {"area_under_roc": area}
+
+
+def save(output: Output, model: PipelineModel, report: dict) -> None:
+    """Write a fitted `model`, which `PipelineModel.load` reads back, and its `report.json`."""
+    model.save(output.path("model"))
+    (output.folder / "report.json").publish_text(json.dumps(report, indent=1))

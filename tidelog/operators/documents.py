@@ -88,7 +88,7 @@ def union_table_changes(tables: dict[str, DataFrame], since: datetime) -> DataFr
             F.lit(name).alias("table_name"),
             "id",
             "last_update",
-            row_as_json(table).alias("record"),
+            json_values.to_text(F.struct("*").dropFields(*TENANT)).alias("record"),
         )
         for name, table in tables.items()
     )

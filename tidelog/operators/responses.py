@@ -13,7 +13,7 @@ from tidelog.operators.writes import OPERATIONS
 from tidelog.schemas import TENANT
 
 
-def _per_request(requests: DataFrame, rows: DataFrame, item: Column) -> DataFrame:
+def per_request(requests: DataFrame, rows: DataFrame, item: Column) -> DataFrame:
     """Every request with the sorted list of its `items`, which may be empty."""
     lists = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
     answered = requests.select(REQUEST).join(lists, "request_id", "left")
@@ -23,7 +23,7 @@ def _per_request(requests: DataFrame, rows: DataFrame, item: Column) -> DataFram
 def revs_diff_responses(requests: DataFrame, diffs: DataFrame) -> DataFrame:
     """Per request, `results`: an object from each id to its `missing` revs."""
     entry = F.struct("id", F.struct("missing"))
-    answered = _per_request(requests, diffs, entry)
+    answered = per_request(requests, diffs, entry)
     return answered.select(*REQUEST, F.map_from_entries("items").alias("results"))
 
 
@@ -38,7 +38,7 @@ def all_docs_responses(requests: DataFrame, found: DataFrame) -> DataFrame:
             _document(item.id, item).alias("doc"),
         )
 
-    answered = _per_request(requests, found, F.struct("id", "rev", "last_update", "body"))
+    answered = per_request(requests, found, F.struct("id", "rev", "last_update", "body"))
     return answered.select(
         *REQUEST,
         F.lit(0).alias("offset"),

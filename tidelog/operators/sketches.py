@@ -10,8 +10,9 @@ from tidelog.functions.timestamps import utc_date
 from tidelog.operators.joins import lookup
 from tidelog.schemas import DOCUMENT, REVISION, TENANT
 
-# 2^14 HyperLogLog registers: a standard error of 0.8%, and far smaller sketches for small days.
-_HLL_LOG_REGISTERS = 14
+# A theta sketch keeps the 2^13 least hashes: exact up to that many ids, then within about 1%.
+# Unlike HyperLogLog's, its estimate depends on the set alone and not on order or repeats.
+_THETA_LOG_ENTRIES = 13
 
 _QUANTILE_ACCURACY = 10_000
 
@@ -25,24 +26,25 @@ _REVS_PER_BLOCK = 16
 
 
 def daily_sketches(log: DataFrame) -> DataFrame:
-    """Per tenant and UTC date: its number of `revisions` and a HyperLogLog `sketch` of its ids."""
+    """Per tenant and UTC date: its number of `revisions` and a theta `sketch` of its ids."""
     days = log.where("last_update IS NOT NULL").groupBy(
         *TENANT, utc_date("last_update").alias("update_date")
     )
     # Hashing first keeps the empty id, which the sketch would ignore.
-    sketch = F.hll_sketch_agg(F.xxhash64("id"), _HLL_LOG_REGISTERS)
+    sketch = F.theta_sketch_agg(F.xxhash64("id"), _THETA_LOG_ENTRIES)
     return days.agg(F.count("*").alias("revisions"), sketch.alias("sketch"))
 
 
 def active_documents(sketches: DataFrame) -> DataFrame:
     """From `daily_sketches`: the distinct ids of each date, and of the seven dates up to it."""
     week = Window.partitionBy(TENANT).orderBy(F.unix_date("update_date")).rangeBetween(-6, 0)
+    weekly = F.theta_union_agg("sketch", _THETA_LOG_ENTRIES).over(week)
     return sketches.select(
         *TENANT,
         "update_date",
         "revisions",
-        F.hll_sketch_estimate("sketch").alias("documents_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("documents_week"),
+        F.theta_sketch_estimate("sketch").alias("documents_day"),
+        F.theta_sketch_estimate(weekly).alias("documents_week"),
     )
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_values import to_text_with
-from tidelog.operators import documents
+from tidelog.functions.json_values import parse_object, to_text, to_text_with
+from tidelog.operators import documents, writes
 from tidelog.operators.log import current_revisions
+from tidelog.operators.requests import pushed_documents, well_formed
 from tidelog.schemas import DOCUMENT, REVISION, TENANT
 from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
@@ -36,6 +37,18 @@ def to_documents(
     return exported.select(*REVISION, "members", "doc")
 
 
+def from_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the edits in raw push requests into the JSON `record`s that applications take.
+
+    `_id` becomes the member `id`; the rev and the tombstone leave the JSON and decide the `op`.
+    """
+    pushed = pushed_documents(well_formed(Gateway(spark, input_dir).requests, "_bulk_docs"))
+    record = to_text(documents.as_record(parse_object("body"), F.col("id")))
+    return writes.classify_writes(writes.edits_of(pushed)).select(
+        "request_id", "doc_index", *REVISION, "op", record.alias("record")
+    )
+
+
 def rows_to_json(spark: SparkSession, input_dir: str, table: str = "app_teams") -> DataFrame:
     """Turn a typed table of any schema into JSON bodies, such that equal rows give equal bytes."""
     rows = Gateway(spark, input_dir).table(table)

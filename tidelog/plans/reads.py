@@ -50,6 +50,15 @@ def all_docs(
     return serve(gateway, output, "_all_docs", answer)
 
 
+def nest_all_docs(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Answer each key lookup with one nested row: its `total_rows`, and its `rows` in id order."""
+    gateway = Gateway(spark, input_dir, store_dir)
+    requests = materialize(well_formed(gateway.registered("sync_requests"), "_all_docs"))
+    found = reads.all_docs(requests, gateway.records, gateway.log)
+    nested = responses.per_request(requests, found, F.struct("id", "rev", "body"))
+    return nested.selectExpr(*REQUEST, "bigint(size(items)) AS total_rows", "items AS rows")
+
+
 def bulk_get(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

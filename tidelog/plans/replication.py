@@ -37,7 +37,7 @@ def bootstrap_replica(
     captured = materialize(capture.capture(records, gateway.log, gateway.heads))
 
     named = gateway.registry.select(*TENANT, F.lit(replica).alias("replica"))
-    resumed = replicas.with_cursor(named, gateway.local_docs, "pull")
+    resumed = replicas.with_cursor(named, gateway.table_or_empty("localdocs"), "pull")
     cursors = with_head(resumed, heads_after(gateway.heads, captured))
     cursors = materialize(cursors.withColumnRenamed("head", "new_cursor"))
 
@@ -47,7 +47,7 @@ def bootstrap_replica(
     unseen = lookup(current, cursors, TENANT, "inner").where("seq > cursor")
     copied = materialize(replicas.with_bodies(unseen, records))
 
-    held = gateway.table("replica_revs").where(F.col("replica") == replica)
+    held = gateway.table_or_empty("replica_revs").where(F.col("replica") == replica)
     gateway.commit(
         {
             "revstore": Append(captured_entries(captured)),

@@ -183,6 +183,13 @@ offered_revs AS (
            (generate_subscripts(revs, 1) - 1)::INT AS item_index
     FROM offered_lists
 ),
+request_documents AS (
+    SELECT request_id, appid, dbname,
+           (body ->> '$.new_edits') IS DISTINCT FROM 'false' AS new_edits,
+           unnest(body -> '$.docs[*]') AS doc,
+           (generate_subscripts(body -> '$.docs[*]', 1) - 1)::INT AS doc_index
+    FROM requests WHERE route = '_bulk_docs' AND well_formed
+),
 servable_revs AS (
     SELECT appid, dbname, id, rev, body, true AS served
     FROM current_revs JOIN app_records USING (appid, dbname, id)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators.log import feed_heads, heads_after, with_positions
 from tidelog.operators.tenants import only_registered, scope_tenant
+from tidelog.schemas import TABLES
 from tidelog.session import configure
 from tidelog.sources.scratch import materialize, shared_folder
 from tidelog.sources.store import Append, Change, Replace, Store
@@ -36,6 +37,12 @@ class Gateway:
         rows = self.inputs.read(name)
         return scope_tenant(rows, *tenant) if tenant else rows
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """A table that a new installation may not have yet."""
+        if self.store.holds(name) or self.inputs.location(name).exists():
+            return self.table(name)
+        return self.spark.createDataFrame([], TABLES[name].ddl)
+
     def registered(self, name: str) -> DataFrame:
         """The rows of a table that belong to registered tenants."""
         return only_registered(self.table(name), self.registry)
