@@ -1,14 +1,16 @@
 """Jobs that change a store can be stopped and run again, without losing or doubling anything."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_gap_free, assert_same_rows, crash_in, dicts
+from tests.support import assert_gap_free, assert_same_rows, dicts
 from tidelog.catalog import all_jobs
-from tidelog.sources.files import Location
 from tidelog.sources.store import Store
 
+JOBS = all_jobs()
+
 # Each job, and the rows of its result that would show a second run to have found work.
 NEW_WORK = {
     "append_revisions": "true",
@@ -37,16 +39,19 @@ def contents(spark, store_dir):
     return {name: dicts(store.read(name)) for name in names}
 
 
-@pytest.mark.parametrize("name", NEW_WORK)
-def test_a_stop_leaves_no_trace_and_a_rerun_changes_nothing(spark, odd_dir, store_dir, name):
-    job = all_jobs()[name]
-    with crash_in(Location, "move_to"):
-        job(spark, odd_dir, store_dir)
-    assert not contents(spark, store_dir)
+def stop_and_rerun(spark, input_dir, store_dir, name):
+    job = JOBS[name]
+    # With a file in the place of this folder, the job fails after all its tables are written.
+    obstacle = Path(store_dir, "_versions")
+    obstacle.touch()
+    with pytest.raises(Exception, match="_versions"):
+        job(spark, input_dir, store_dir)
+    obstacle.unlink()
+    assert any(Path(store_dir).iterdir()) and not contents(spark, store_dir)
 
-    job(spark, odd_dir, store_dir)
+    job(spark, input_dir, store_dir)
     first = contents(spark, store_dir)
-    assert job(spark, odd_dir, store_dir).where(NEW_WORK[name]).isEmpty()
+    assert job(spark, input_dir, store_dir).where(NEW_WORK[name]).isEmpty()
 
     second = contents(spark, store_dir)
     assert first and first.keys() == second.keys()
@@ -54,3 +59,20 @@ def test_a_stop_leaves_no_trace_and_a_rerun_changes_nothing(spark, odd_dir, stor
         assert_same_rows(second[table], rows)
     if "revstore" in first:
         assert_gap_free(Store(spark, store_dir).read("revstore"))
+
+
+@pytest.fixture(scope="module")
+def trials(request, spark, odd_dir, tmp_path_factory):
+    """The selected jobs' trials, each in a store of its own, run side by side."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(stop_and_rerun, spark, odd_dir, str(tmp_path_factory.mktemp(name)), name)
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", NEW_WORK)
+def test_a_stop_leaves_no_trace_and_a_rerun_changes_nothing(trials, name):
+    trials[name].result()
