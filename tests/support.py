@@ -163,6 +163,7 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
 # to broadcast. The zone is far from UTC and changes to summer time within the test data.
 AS_IF_LARGE = {
     "spark.tidelog.minSliceRows": "3",
+    "spark.tidelog.maxBroadcastKeys": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
 }

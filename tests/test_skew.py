@@ -60,6 +60,14 @@ def test_no_task_gets_much_of_a_hot_group(spark):
     assert max(last for _, _, last in shares) == 600_000
 
 
+def test_as_many_slices_as_on_a_large_cluster_can_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_SLICES_PER_PARTITION", 10_000)
+    with settings(spark, {ordering.MIN_SLICE_ROWS_SETTING: "2"}):
+        rows = spark.range(100_000).withColumn("key", F.col("id") % 2)
+        numbered = ordering.over_groups(rows, ["key"], ["id"], number=ordering.row_number())
+    assert numbered.where("number = id div 2 + 1").count() == 100_000
+
+
 def test_a_lookup_in_a_grouped_table_splits_hot_keys(spark):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,9 +95,9 @@ def test_a_fan_out_spreads_the_output_of_a_hot_key(spark):
 
 
 @pytest.mark.parametrize("limit, rows_left", [(3, 3), (2, 1000)])
-def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, monkeypatch, limit, rows_left):
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_HASHES", limit)
-    assert narrow_to(spark.range(1000), spark.range(3), ["id"]).count() == rows_left
+def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, limit, rows_left):
+    with settings(spark, {joins.MAX_BROADCAST_KEYS_SETTING: str(limit)}):
+        assert narrow_to(spark.range(1000), spark.range(3), ["id"]).count() == rows_left
 
 
 def test_ranges_meet_exactly_their_entries_across_blocks_and_stretches(spark):

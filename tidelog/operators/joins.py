@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 # The flag by which a keyed change says that its row is to be deleted.
 REMOVED = "_removed"
 
-# Bounds on what is broadcast: 16 MB of key hashes, and one number for each of the hottest keys.
-_MAX_BROADCAST_HASHES = 2_000_000
-_MAX_SALTED_KEYS = 10_000
+# At most 16 MB of key hashes are broadcast, unless this setting says otherwise.
+MAX_BROADCAST_KEYS_SETTING = "spark.tidelog.maxBroadcastKeys"
+_DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
-# A salted key gets one salt per so many rows, up to a number that any cluster is content with.
+# The hottest keys get one salt per so many rows. Their salt counts are broadcast.
 _ROWS_PER_SALT = 1_000
 _MAX_SALTS = 50_000
+_MAX_SALTED_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -59,7 +60,8 @@ def narrow_to(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     If `rows` count few enough, their keys' hashes are broadcast and the table is filtered as it is
     read. Otherwise the table is returned whole, since filtering would cost a shuffle of its own.
     """
-    if rows.count() > _MAX_BROADCAST_HASHES:
+    most = rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(_DEFAULT_MAX_BROADCAST_KEYS))
+    if rows.count() > int(most):
         return table
     wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -165,7 +165,9 @@ def _assign_slices(
     for power in range(budget.bit_length(), -1, -1):
         ahead = F.col("_slice") + (1 << power)
         reached = F.try_element_at("_cuts", ahead) <= sort_key
-        sliced = sliced.withColumn("_slice", F.when(reached, ahead).otherwise(F.col("_slice")))
+        narrowed = F.when(reached, ahead).otherwise(F.col("_slice"))
+        # Without a generator between them, Catalyst inlines each step into the next, three times.
+        sliced = sliced.withColumn("_slice", F.explode(F.array(narrowed)))
     return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
 
