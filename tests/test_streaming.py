@@ -83,6 +83,19 @@ def test_a_table_that_is_a_lone_file_can_be_followed(spark, sample_dir):
     assert_same_rows(dicts(summary), expected.to_pylist())
 
 
+def test_a_running_stream_sees_a_newly_registered_tenant(spark, tables, monkeypatch):
+    poll = {"record": '{"id":"a","last_update":0}'}
+    input_dir, commit = tables(polled_rows=[poll, poll | {"dbname": "later"}]), Store.commit
+
+    def commit_and_register(store, *arguments):
+        commit(store, *arguments)
+        write_table(Path(input_dir, "app_dbs.parquet/1.parquet"), "app_dbs", [{"dbname": "later"}])
+
+    monkeypatch.setattr(Store, "commit", commit_and_register)
+    captured = stream_capture(spark, input_dir, delivery=Replay(2))
+    assert values(captured, "dbname") == [("later",), ("main",)]
+
+
 def test_each_newer_version_mints_and_a_late_older_one_does_not(spark, tables):
     polls = [{"record": f'{{"id":"a","last_update":"{at(minute)}"}}'} for minute in (5, 9, 7)]
     result = stream_capture(spark, tables(revstore=[{"id": "a", "rev": "4-a"}], polled_rows=polls))

@@ -38,6 +38,10 @@ class InputTables:
             self._opened.setdefault(name, self.spark.read.load(path, kind, schema, mode="FAILFAST"))
         return self._opened[name]
 
+    def refresh(self) -> None:
+        """Have the next read of each table list its files anew."""
+        self._opened.clear()
+
     def check(self, *names: str) -> None:
         """Raise unless the tables have all their declared columns, each with its declared type.
 

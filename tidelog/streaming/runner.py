@@ -30,6 +30,7 @@ def run_stream(
     progress = f"last_batch/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
+        gateway.inputs.refresh()
         with scratch_scope():
             # Even a skipped batch has to be computed, since that is what advances Spark's state.
             rows = materialize(batch, gateway.spark)
