@@ -62,4 +62,4 @@ def ranking_quality(scored: DataFrame, outcome: str) -> dict:
 def save(output: Output, model: PipelineModel, report: dict) -> None:
     """Write a fitted `model`, which `PipelineModel.load` reads back, and its `report.json`."""
     model.save(output.path("model"))
-    (output.folder / "report.json").publish_text(json.dumps(report, indent=1))
+    (output.folder / "report.json").publish(json.dumps(report, indent=1))

@@ -56,7 +56,7 @@ def approx_revs_diff(
     if not summary_dir:
         blocks = sketches.filter_blocks(gateway.log.count())
         summary.table("filter", sketches.revision_filter(gateway.log, blocks))
-        shape.publish_text(json.dumps({"blocks": blocks}))
+        shape.publish(json.dumps({"blocks": blocks}))
 
     offered = explode_requests(gateway.requests, "_revs_diff").select(REVISION).distinct()
     stored = spark.read.parquet(summary.path("filter"))

@@ -32,7 +32,7 @@ def write_dump(folder: Location, tables: dict[str, tuple[DataFrame, Layout]]) ->
 
     steps = [partial(step, name) for step in (describe, write) for name in tables]
     manifest = dict(zip(tables, in_parallel(folder.spark, *steps)[: len(tables)], strict=True))
-    (folder / _MANIFEST).publish_text(json.dumps(manifest, indent=1))
+    (folder / _MANIFEST).publish(json.dumps(manifest, indent=1))
 
 
 def read_dump(folder: Location) -> dict[str, DataFrame]:

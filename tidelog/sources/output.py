@@ -26,7 +26,8 @@ class Output:
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows as Parquet and return them as read back."""
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+        written = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return written.select(rows.columns) if partition_by else written
 
     def json(self, name: str, rows: DataFrame, keep_nulls: bool = True) -> None:
         """Write one JSON object per row and line; parsed documents are nested, not quoted."""

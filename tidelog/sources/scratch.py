@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from tempfile import mkdtemp
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +12,16 @@ _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope",
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """This library's corner of the folder that `spark.checkpoint.dir` names."""
+    """This library's corner of the folder that `spark.checkpoint.dir` names.
+
+    A session on one machine may leave that unset, and then its warehouse folder serves.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(mkdtemp(prefix="tidelog-"))
-        folder = context.getCheckpointDir()
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return Location(spark, folder) / "tidelog"
 
 

@@ -138,7 +138,7 @@ class Store:
 
         notes = self.notes | (notes or {})
         entries = {name: asdict(table) for name, table in tables.items()}
-        self._version_file(self.version + 1).publish_text(
+        self._version_file(self.version + 1).publish(
             json.dumps({"tables": entries, "notes": notes}, indent=1)
         )
         self.version, self.notes, self._tables = self.version + 1, notes, tables
