@@ -16,6 +16,7 @@ TRICKY_TEXTS = [
     *['{"a":"\t"}', "﻿{}", '{"a":1/*c*/}', '{"a":1\f}', '{"a":-}', '{"a":1e}', '"open'],
     *['{"a":1,"a":{"x":1,"x":[2]},"b":3}', ' {"":-0, "\\"1,":"2,\\\\"}\n', "null", "5", '"5"'],
     '{"a":9.0,"b":1E+2,"c":' + "1234567890" * 6 + ',"d":1e400,"e":0.' + "3" * 50 + "}",
+    *['{"a":"\\u007f#\\u007f12","\x7f#\x7f3":["\x7f#\x7f4", "#5", "##6"]}', '"\x7f#\x7f12"'],
     json.dumps({"long": 'x\\"1, ' * 30_000, "many": list(range(30_000))}),
 ]
 
@@ -91,3 +92,11 @@ def test_values_are_compared_exactly_at_every_depth(spark):
     left, right, expected = map(list, zip(*cases))
     same = json_values.same_value(json_values.parse("left"), json_values.parse("right"))
     assert evaluate(spark, same, left=left, right=right) == expected
+
+
+def test_no_string_passes_for_a_number(spark):
+    strings = ["\x7f#\x7f12", "#12", "##12", "12"]
+    texts = [json.dumps(s, ensure_ascii=escaped) for escaped in (False, True) for s in strings]
+    value = json_values.parse("text")
+    assert evaluate(spark, json_values.as_string(value), text=texts) == strings * 2
+    assert set(evaluate(spark, json_values.json_type(value), text=texts)) == {"string"}

@@ -3,12 +3,14 @@
 Spark's parser needs two corrections for documents that must survive replication unchanged. It
 rewrites numbers (9.0 becomes 9, a 40-digit integer a double), so `parse` carries each number as
 a tagged string of its literal and `to_text` puts the literal back. It also ignores whatever
-follows the first value, so `parse` checks that the text ends there.
+follows the first value, so `parse` checks that the text ends there. Parsed values are only good
+within the job that parsed them; what is stored is always text.
 
 The accessors coerce nothing: each gives null for a value of any other JSON type.
 """
 
 from collections.abc import Callable
+from secrets import token_urlsafe
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from tidelog.functions.ids import without_prefix
 
 _OBJECT = "map<string, variant>"
 
-_NUMBER_TAG = "\x7f#\x7f"
+# Drawn anew by every job and never written out, so no text from outside can pass for a number.
+_NUMBER_TAG = f"#{token_urlsafe(12)}#"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
@@ -69,8 +72,12 @@ def to_text(value: Column | str, keep_nulls: bool = True) -> Column:
 
 def to_text_with(fields: Column, name: str, json_text: Column | str) -> Column:
     """`to_text` of a struct, with one more member whose value is JSON text already."""
-    opening = F.regexp_replace(to_text(fields), r"\}\z", f',"{name}":')
-    return F.concat(opening, json_text, F.lit("}"))
+    return F.concat(text_up_to(fields, name), json_text, F.lit("}"))
+
+
+def text_up_to(fields: Column, name: str) -> Column:
+    """`to_text` of a struct, left open where the value of one more member begins."""
+    return F.regexp_replace(to_text(fields), r"\}\z", f',"{name}":')
 
 
 def json_type(value: Column) -> Column:
