@@ -52,6 +52,7 @@ class _Maker(Random):
             "save_replies": self.rows(30, self.reply, key=["batch_id"]),
             "replica_revs": self.rows(420, self.held_rev, key=[*document, "replica", "rev"]),
             "sync_requests": requests + self.choices(requests, k=60),
+            "bulk_docs_replies": [row | self.reply() for row in requests if self.random() < 0.9],
         }
 
     def rows(self, count, make, counter=None, key=None) -> list[dict]:

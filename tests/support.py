@@ -23,6 +23,7 @@ _TEXT, _LONG, _FLAG, _TIME = pa.string(), pa.int64(), pa.bool_(), pa.timestamp("
 _TENANT = {"appid": _TEXT, "dbname": _TEXT}
 _DOCUMENT = _TENANT | {"id": _TEXT}
 _REVISION = _DOCUMENT | {"rev": _TEXT}
+_REPLY = {"status": pa.int32(), "results": pa.list_(pa.struct({"id": _TEXT, "ok": _FLAG}))}
 
 # Stated apart from the library's own schemas, so that the tests would notice a mistake in those.
 COLUMNS = {
@@ -49,11 +50,8 @@ COLUMNS = {
     "pushed_docs": _REVISION
     | {"pos": _LONG, "batch_id": _LONG, "replica": _TEXT, "received_at": _TIME}
     | {"new_edits": _FLAG, "deleted": _FLAG, "body": _TEXT},
-    "save_replies": {
-        "batch_id": _LONG,
-        "status": pa.int32(),
-        "results": pa.list_(pa.struct({"id": _TEXT, "ok": _FLAG})),
-    },
+    "save_replies": {"batch_id": _LONG} | _REPLY,
+    "bulk_docs_replies": {"request_id": _LONG} | _REPLY,
     "replica_revs": _REVISION
     | {"replica": _TEXT, "local_seq": _LONG, "parent_rev": _TEXT, "deleted": _FLAG, "body": _TEXT},
     "sync_requests": _TENANT

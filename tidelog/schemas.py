@@ -53,6 +53,10 @@ TABLES = {
     "save_replies": Layout(
         "batch_id bigint, status int, results array<struct<id: string, ok: boolean>>", ["batch_id"]
     ),
+    "bulk_docs_replies": Layout(
+        "request_id bigint, status int, results array<struct<id: string, ok: boolean>>",
+        ["request_id"],
+    ),
     "replica_revs": Layout(
         "appid string, dbname string, replica string, local_seq bigint, id string, rev string,"
         " parent_rev string, deleted boolean, body string",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,23 @@ class Location:
         found = self._system.globStatus(self._handle) or ()
         return sorted((Location(self.spark, match.getPath()) for match in found), key=str)
 
-    def count_matches(self) -> int:
-        """The number of `matches`, without fetching their names."""
-        return len(self._system.globStatus(self._handle) or ())
+    def last_match(self) -> Location | None:
+        """The last of the `matches`, without fetching the others' names."""
+        found = self._system.globStatus(self._handle) or ()
+        return Location(self.spark, found[len(found) - 1].getPath()) if len(found) else None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def size(self) -> int:
+        return self._system.getContentSummary(self._handle).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when the file, or the set of files in the folder, does."""
-        status = self._system.getFileStatus(self._handle)
-        size = self._system.getContentSummary(self._handle).getLength()
-        return f"{status.getPath()}:{status.getModificationTime()}:{size}"
+        """A text that changes when the file, or anything directly in the folder, does."""
+        listed = self._system.listStatus(self._handle)
+        entries = sorted(f"{e.getPath()}:{e.getModificationTime()}" for e in listed)
+        return sha256(f"{entries}:{self.size()}".encode()).hexdigest()
 
     def read_text(self) -> str:
         stream = self._system.open(self._handle)

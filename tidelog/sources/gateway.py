@@ -4,15 +4,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.operators import exports
+from tidelog.operators.joins import stack
 from tidelog.operators.log import feed_heads, heads_after, with_positions
 from tidelog.operators.tenants import only_registered, scope_tenant
-from tidelog.schemas import TABLES
+from tidelog.schemas import DOCUMENT, TABLES
 from tidelog.session import configure
 from tidelog.sources.scratch import materialize, shared_folder
 from tidelog.sources.store import Append, Change, Replace, Store
 from tidelog.sources.tables import InputTables, over_all_cores
 
-_OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
+OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
+ARCHIVE = "archived_revisions"
 
 
 class Gateway:
@@ -20,7 +23,8 @@ class Gateway:
 
     The first change to a table copies it from the input into the store. From then on the store
     has the say on the gateway's own tables: log, checkpoints and local documents. Records and
-    replica stores belong to others, so a new export of them supersedes the stored copy.
+    replica stores belong to others, so their latest export counts, except for the rows that the
+    gateway has changed and that the export still shows as they were before.
 
     Without `store_dir` the store is a new one in the cluster's shared folder.
     """
@@ -29,12 +33,16 @@ class Gateway:
         self.spark = configure(spark)
         self.inputs = InputTables(spark, input_dir)
         self.store = Store(spark, store_dir or shared_folder(spark).fresh("store"))
+        self._reconciled: set[str] = set()
 
     def table(self, name: str, tenant: tuple[str, str] | None = None) -> DataFrame:
         """A table, or only the rows of one (appid, dbname)."""
         if self._is_stored(name):
             return self.store.read(name, tenant)
         rows = self.inputs.read(name)
+        if self.store.holds(_replaced(name)):
+            rows = exports.overlay(rows, self.store.read(name), self._awaited(name), _key(name))
+            self._reconciled.add(name)
         return scope_tenant(rows, *tenant) if tenant else rows
 
     def table_or_empty(self, name: str) -> DataFrame:
@@ -55,6 +63,21 @@ class Gateway:
     def log(self) -> DataFrame:
         return self.table("revstore")
 
+    @property
+    def history(self) -> DataFrame:
+        """Every revision ever logged, compacted away or not: what tells a replay from an edit."""
+        return stack([self.log, *map(self.store.read, self._archives)])
+
+    def history_around(self, rows: DataFrame) -> DataFrame:
+        """At least the `history` of the tenants in `rows`."""
+        if not self.store.holds("revstore"):
+            return self.log
+        return stack(self.store.read_around(name, rows) for name in ("revstore", *self._archives))
+
+    @property
+    def _archives(self) -> list[str]:
+        return [ARCHIVE] if self.store.holds(ARCHIVE) else []
+
     @property
     def checkpoints(self) -> DataFrame:
         return self.table("feed_checkpoints")
@@ -96,33 +119,77 @@ class Gateway:
         """Raise unless those of the tables that come from the input have their declared schema."""
         self.inputs.check(*[name for name in names if not self._is_stored(name)])
 
-    def commit(self, changes: dict[str, Change], notes: dict[str, object] | None = None) -> None:
-        """Change several tables at once, copying in those that still live in the input."""
+    def commit(
+        self,
+        changes: dict[str, Change],
+        notes: dict[str, object] | None = None,
+        bucket_log: bool = False,
+    ) -> None:
+        """Change several tables at once, copying in those that still live in the input.
+
+        Nothing is committed if an input table that was read lacks a column. With `bucket_log`, a
+        log that is copied in is laid out as by `whole_log`.
+        """
         changes, notes = dict(changes), dict(notes or {})
         if isinstance(entries := changes.get("revstore"), Append):
             changes["feed_heads"] = Replace(heads_after(self.heads, entries.rows))
-        for name, change in changes.items():
-            if not self._is_stored(name) and (export := self.inputs.location(name)).exists():
+        for name in sorted(changes.keys() | self._reconciled):
+            if not (export := self.inputs.location(name)).exists():
+                continue
+            change, is_stored = changes.get(name), self._is_stored(name)
+            if name not in OWN_TABLES:
+                changes[_replaced(name)] = self._replaced_versions(name, change, is_stored)
+            if not is_stored:
                 notes[f"origin/{name}"] = export.fingerprint()
-                if not isinstance(change, Replace):
-                    changes[name] = change.applied_to(self._as_stored(name))
+                changes[name] = self._copied_in(name, change, bucket_log)
+        self.inputs.check_read()
         self.store.commit(changes, notes)
-
-    def _as_stored(self, name: str) -> DataFrame:
-        rows = self.inputs.read(name)
-        return with_positions(rows) if name == "revstore" else rows
+        self._reconciled.clear()
+
+    def _copied_in(self, name: str, change: Change | None, bucket_log: bool) -> Replace:
+        if isinstance(change, Replace):
+            return change
+        if name != "revstore":
+            return change.applied_to(self.table(name)) if change else Replace(self.table(name))
+        grown = change.applied_to(with_positions(self.log))
+        return whole_log(grown.rows) if bucket_log else grown
+
+    def _replaced_versions(self, name: str, change: Change | None, is_stored: bool) -> Change:
+        """Note what a change replaces and, given a new export, forget what it has moved on from."""
+        key = _key(name)
+        noted = [exports.versions_of(change.rows, self.table(name), key)] if change else []
+        if noted and (is_stored or not self.store.holds(_replaced(name))):
+            return Append(*noted)
+        earlier = self.store.read(_replaced(name)).join(self._awaited(name), key, "left_semi")
+        return Replace(stack([earlier, *noted]))
+
+    def _awaited(self, name: str) -> DataFrame:
+        replaced = self.store.read(_replaced(name))
+        return exports.awaited_keys(replaced, self.inputs.read(name), _key(name))
 
     def _is_stored(self, name: str) -> bool:
+        """Whether the stored table is up to date as it is.
+
+        Recognising the export that was last reconciled saves doing that again, to the same result.
+        """
         if not self.store.holds(name):
             return False
         export = self.inputs.location(name)
         return (
-            name in _OWN_TABLES
+            name in OWN_TABLES
             or not export.exists()
             or export.fingerprint() == self.store.notes.get(f"origin/{name}")
         )
 
 
+def _replaced(name: str) -> str:
+    return f"replaced_{name}"
+
+
+def _key(name: str) -> list[str]:
+    return TABLES[name].key if name in TABLES else DOCUMENT
+
+
 def whole_log(log: DataFrame) -> Replace:
     """The change that makes these rows a store's log, laid out for reading single tenants."""
     return Replace(with_positions(log), tenant_order="seq")

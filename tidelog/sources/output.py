@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import json_values
@@ -32,3 +32,29 @@ class Output:
     def json(self, name: str, rows: DataFrame, keep_nulls: bool = True) -> None:
         """Write one JSON object per row and line; parsed documents are nested, not quoted."""
         rows.select(json_values.to_text(F.struct("*"), keep_nulls)).write.text(self.path(name))
+
+    def json_lists(
+        self, name: str, rows: DataFrame, key: str, member: str, items: DataFrame, item: Column
+    ) -> None:
+        """Like `json`, with one more `member`: the list of the row's items, by their `seq`.
+
+        No list is ever held in memory. The text is written piece by piece from a sort, which can
+        spill, with a space instead of a line break between the pieces.
+        """
+        opening = json_values.text_up_to(F.struct("*"), member)
+        ends = F.stack(F.lit(2), F.lit(0), F.concat(opening, F.lit("[")), F.lit(2), F.lit("]}"))
+        middle = items.withColumns({"part": F.lit(1), "text": json_values.to_text(item)})
+        pieces = middle.select(key, "part", "seq", "text").unionByName(
+            rows.select(key, ends.alias("part", "text")), allowMissingColumns=True
+        )
+        before = F.lag("part").over(Window.partitionBy(key).orderBy("part", "seq"))
+        # The low 33 bits of this number count the rows of a task, and so of a file.
+        starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
+        separator = (
+            F.when(F.expr("part = 1 AND before = 1"), ",")
+            .when(F.expr("part = 0 AND NOT starts_file"), "\n")
+            .otherwise("")
+        )
+        ordered = pieces.withColumn("before", before).withColumn("starts_file", starts_file)
+        writer = ordered.select(F.concat(separator, "text")).write.option("maxRecordsPerFile", 0)
+        writer.text(self.path(name), lineSep=" ")

@@ -2,6 +2,7 @@
 
     <store>/<table>/base-<id>/     the table as it was last written whole
     <store>/<table>/tail-<id>/     rows appended or upserted since
+    <store>/<table>/fold<k>-<id>/  many such folders, rewritten as one
     <store>/_versions/<n>.json     which of those folders make up version n
 
 A commit writes new folders with Spark and then publishes the next version file by a rename.
@@ -12,8 +13,10 @@ and can simply be run again. Files are never changed or removed. A store has one
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,8 @@ from tidelog.sources.files import Location
 TENANT_BUCKETS_SETTING = "spark.tidelog.tenantBuckets"
 _DEFAULT_TENANT_BUCKETS = 8
 
-# A tail with this many folders is rewritten as one, so that reads don't slow down with age.
+# So many tail folders are folded into one, and so many folds of one level into one of the next.
+# Reads thus stay quick, and a row is rewritten only once per level.
 MAX_TAIL_FOLDERS = 32
 
 # A large tenant is written by many tasks, in runs of 2^16 consecutive rows.
@@ -43,7 +47,7 @@ class Replace:
     """Make these rows the whole table.
 
     With `tenant_order` the files are bucketed by tenant and sorted by tenant and that number, so
-    that one tenant can be read without scanning the others.
+    that one tenant can be read without scanning the others. Later changes are laid out alike.
     """
 
     rows: DataFrame
@@ -86,6 +90,7 @@ class _Table:
     schema: dict
     base: str | None = None
     buckets: int = 0
+    tenant_order: str | None = None
     tail: list[str] = field(default_factory=list)
     key: list[str] | None = None
 
@@ -96,22 +101,45 @@ class Store:
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.version = (self.folder / "_versions/*.json").count_matches()
+        newest = self.version_files.last_match()
+        self.version = int(newest.name.removesuffix(".json")) if newest else 0
         latest = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.notes: dict[str, object] = latest.get("notes", {})
         self._tables = {name: _Table(**entry) for name, entry in latest.get("tables", {}).items()}
 
+    @property
+    def version_files(self) -> Location:
+        """A pattern that gains a match with every commit."""
+        return self.folder / "_versions/*.json"
+
     def holds(self, name: str) -> bool:
         return name in self._tables
 
     def read(self, name: str, tenant: tuple[str, str] | None = None) -> DataFrame:
         """A table, or only the rows of one (appid, dbname)."""
+        if not tenant:
+            return self._read(self._tables[name])
+        named = self.spark.range(1).withColumns(dict(zip(TENANT, map(F.lit, tenant))))
+        return scope_tenant(self.read_around(name, named), *tenant)
+
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """At least a table's rows of the tenants in `rows`: only their buckets are opened."""
         table = self._tables[name]
-        rows = self._read_base(table, tenant)
-        if table.tail:
-            tail = self._read_tail(table)
-            rows = merge_changes(rows, tail, table.key) if table.key else rows.unionByName(tail)
-        return scope_tenant(rows, *tenant) if tenant else rows
+        if not table.buckets:
+            return self._read(table)
+        buckets = rows.select(_bucket(table.buckets)).distinct().collect()
+        return self._read(table, sorted(bucket for (bucket,) in buckets))
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table."""
+        table = self._tables[name]
+        return [table.base, *table.tail] if table.base else table.tail
+
+    def read_beyond(self, name: str, seen: list[str]) -> DataFrame:
+        """At least the rows appended to a table since it consisted of the `folders` in `seen`."""
+        table = self._tables[name]
+        tail = [folder for folder in table.tail if folder not in seen]
+        return self._read(replace(table, base=None if table.base in seen else table.base, tail=tail))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or before its first commit no rows, with the columns of `like`."""
@@ -146,40 +174,44 @@ class Store:
     def _version_file(self, version: int) -> Location:
         return self.folder / f"_versions/{version:010d}.json"
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[(self.folder / f).path for f in folders])
+    def _scan(self, schema: StructType, folders: list[Location], **options: bool) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(str, folders), **options)
+
+    def _read(self, table: _Table, buckets: list[int] | None = None) -> DataFrame:
+        rows = self._read_base(table, buckets)
+        if not table.tail:
+            return rows
+        tail = self._read_tail(table, buckets)
+        return merge_changes(rows, tail, table.key) if table.key else rows.unionByName(tail)
 
-    def _read_base(self, table: _Table, tenant: tuple[str, str] | None) -> DataFrame:
+    def _read_base(self, table: _Table, buckets: list[int] | None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        if not table.base:
-            return self._scan(schema, table.tail).limit(0)
+        base = [self.folder / table.base] if table.base else []
         if not table.buckets:
-            return self._scan(schema, [table.base])
-        rows = self._scan(schema.add(_BUCKET, "long"), [table.base])
-        if tenant:
-            rows = rows.where(F.col(_BUCKET) == _bucket(table.buckets, *map(F.lit, tenant)))
-        return rows.drop(_BUCKET)
+            return self._scan(schema, base)
+        rows = self._scan(schema.add(_BUCKET, "long"), base)
+        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
 
-    def _read_tail(self, table: _Table) -> DataFrame:
+    def _read_tail(self, table: _Table, buckets: list[int] | None = None) -> DataFrame:
         """All appended rows, or the latest upsert of each key."""
-        schema = StructType.fromJson(table.schema)
-        if not table.key:
-            return self._scan(schema, table.tail)
-        rows = self._scan(schema.add(REMOVED, "boolean").add(_VERSION, "integer"), table.tail)
-        return rows if len(table.tail) == 1 else top_rows(rows, table.key, _VERSION)
+        schema, folders = StructType.fromJson(table.schema), [self.folder / f for f in table.tail]
+        if table.key:
+            schema = schema.add(REMOVED, "boolean").add(_VERSION, "integer")
+        if table.tenant_order and buckets is not None and len(buckets) < table.buckets:
+            pattern = f"{_BUCKET}={{{','.join(map(str, buckets))}}}"
+            folders = [match for folder in folders for match in (folder / pattern).matches()]
+        rows = self._scan(schema, folders, recursiveFileLookup=True)
+        return top_rows(rows, table.key, _VERSION) if table.key and len(table.tail) > 1 else rows
 
     def _write_base(self, name: str, change: Replace) -> dict:
-        rows, buckets = change.rows, 0
-        if change.tenant_order:
-            buckets = int(self.spark.conf.get(TENANT_BUCKETS_SETTING, str(_DEFAULT_TENANT_BUCKETS)))
-            rows = (
-                rows.withColumn(_BUCKET, _bucket(buckets, *TENANT))
-                .withColumn("_run", F.shiftright(change.tenant_order, _RUN_BITS))
-                .hint("rebalance", _BUCKET, "_run")
-                .drop("_run")
-                .sortWithinPartitions(_BUCKET, *TENANT, change.tenant_order)
-            )
-        return {"base": self._write(f"{name}/base", rows), "buckets": buckets}
+        order = change.tenant_order
+        wanted = self.spark.conf.get(TENANT_BUCKETS_SETTING, str(_DEFAULT_TENANT_BUCKETS))
+        buckets = int(wanted) if order else 0
+        base = self._write(f"{name}/base", _laid_out(change.rows, buckets, order))
+        return {"base": base, "buckets": buckets, "tenant_order": order}
 
     def _write_tail(self, name: str, table: _Table, change: Append | Upsert) -> dict:
         rows, kept = change.rows, table.tail
@@ -188,10 +220,18 @@ class Store:
             raise ValueError(f"{name} has so far been changed by key {table.key}, not {key}")
         if key:
             rows = change.flagged_rows.withColumn(_VERSION, F.lit(self.version + 1))
-        if len(kept) >= MAX_TAIL_FOLDERS:
-            rows, kept = self._read_tail(table).unionByName(rows, allowMissingColumns=True), []
+        for level in count():
+            alike = [folder for folder in kept if _fold_level(folder) == level]
+            if len(alike) + 1 < MAX_TAIL_FOLDERS:
+                break
+            kept = kept[: -len(alike)]
+        if level:
+            folded = self._read_tail(replace(table, tail=table.tail[len(kept) :]))
+            rows = folded.unionByName(rows, allowMissingColumns=True)
             rows = top_rows(rows, key, _VERSION) if key else rows
-        return {"tail": [*kept, self._write(f"{name}/tail", rows)], "key": key}
+        label = f"{name}/fold{level}" if level else f"{name}/tail"
+        written = self._write(label, _laid_out(rows, table.buckets, table.tenant_order))
+        return {"tail": [*kept, written], "key": key}
 
     def _write(self, label: str, rows: DataFrame) -> str:
         """Write rows to a new folder and return its path within the store."""
@@ -200,5 +240,22 @@ class Store:
         return folder.path.removeprefix(f"{self.folder}/")
 
 
-def _bucket(buckets: int, appid: Column | str, dbname: Column | str) -> Column:
-    return F.pmod(F.xxhash64(appid, dbname), F.lit(buckets))
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*TENANT), F.lit(buckets))
+
+
+def _laid_out(rows: DataFrame, buckets: int, tenant_order: str | None) -> DataFrame:
+    if not tenant_order:
+        return rows
+    return (
+        rows.withColumn(_BUCKET, _bucket(buckets))
+        .withColumn("_run", F.shiftright(tenant_order, _RUN_BITS))
+        .hint("rebalance", _BUCKET, "_run")
+        .drop("_run")
+        .sortWithinPartitions(_BUCKET, *TENANT, tenant_order)
+    )
+
+
+def _fold_level(folder: str) -> int:
+    level = re.search(r"/fold(\d+)-", folder)
+    return int(level[1]) if level else 0

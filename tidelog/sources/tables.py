@@ -1,9 +1,13 @@
 """Input tables: a folder with a file or directory per table, NAME.parquet or NAME.json (lines)."""
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidelog.schemas import TABLES
+from tidelog.session import in_parallel
 from tidelog.sources.files import Location
 
 
@@ -18,6 +22,7 @@ class InputTables:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
+        self._checked: dict[str, list[str]] = {}
 
     def format(self, name: str) -> str:
         """'json' if the table is there only as JSON lines, else 'parquet'."""
@@ -38,6 +43,9 @@ class InputTables:
             self._opened.setdefault(name, self.spark.read.load(path, kind, schema, mode="FAILFAST"))
         return self._opened[name]
 
+    def has_files(self, name: str) -> bool:
+        return self.location(name).exists() and bool(self.read(name).inputFiles())
+
     def refresh(self) -> None:
         """Have the next read of each table list its files anew."""
         self._opened.clear()
@@ -48,9 +56,15 @@ class InputTables:
         Without this a missing column would silently be read as nulls. JSON has no schema to check
         beforehand; a line that doesn't fit fails the read.
         """
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
+        found = in_parallel(self.spark, *[partial(self._problems, name) for name in names])
+        if problems := list(chain.from_iterable(found)):
             raise InvalidInput("; ".join(problems))
+        self._checked |= {name: self.read(name).inputFiles() for name in names}
+
+    def check_read(self) -> None:
+        """`check` the declared tables that have been read, unless their files were checked."""
+        files = {name: rows.inputFiles() for name, rows in self._opened.items() if name in TABLES}
+        self.check(*[name for name in files if files[name] not in ([], self._checked.get(name))])
 
     def _problems(self, name: str) -> list[str]:
         if not self.location(name).exists():
