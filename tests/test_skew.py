@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, dicts, settings
 from tidelog.operators import joins, ordering
 from tidelog.operators.feed import entries_between
-from tidelog.operators.joins import fan_out, lookup, narrow_to
+from tidelog.operators.joins import fan_out, lookup, narrow_to, pair_up
 
 
 def skewed(spark, size):
@@ -113,3 +113,14 @@ def test_ranges_meet_exactly_their_entries_across_blocks_and_stretches(spark):
         for since, until in bounds
         if since < until
     )
+
+
+@pytest.mark.parametrize("documents, replicas", [(3_000, 400), (100, 12_000)])
+def test_no_task_makes_a_third_of_a_hot_keys_pairs(spark, documents, replicas):
+    left = spark.range(documents + 50).selectExpr("IF(id < 50, id, -1) key", "id document")
+    right = spark.range(replicas + 40).selectExpr("IF(id < 40, id, -1) key", "id replica")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = pair_up(left, right, ["key"])
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == pairs.distinct().count() == documents * replicas + 40
+    assert max(sizes) < sum(sizes) / 3

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ _ROWS_PER_SALT = 1_000
 _MAX_SALTS = 50_000
 _MAX_SALTED_KEYS = 10_000
 
+# All pairs of a key are made in cells of about so many rows from each side.
+_CELL_SIDE = 128
+
+# The frames that have been counted, so that later steps on the same batch needn't measure it again.
+row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join rows, any number of which may share a key, to a table.
@@ -54,6 +61,31 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return lookup(spread, repeated.hint("merge"), [*keys, "_salt"], "inner").drop("_salt")
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Each key's pairs are cut into a grid of small cells, which are dealt out over a fixed number of
+    tasks. Spark would otherwise merge those tasks, because their input is small.
+    """
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(keys).agg(F.ceil(F.count("*") / _CELL_SIDE).alias(name))
+
+    grids, cell = parts(left, "_down").join(parts(right, "_across"), keys), ["_down", "_across"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(side, grids, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *keys, *cell)
+        )
+
+    columns = dealt(right, "_across", "_down").hint("merge")
+    return dealt(left, "_down", "_across").join(columns, [*keys, *cell]).drop(*cell)
+
+
 def narrow_to(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """A part of a large table that has at least all its rows whose key occurs in `rows`.
 
@@ -61,7 +93,9 @@ def narrow_to(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     read. Otherwise the table is returned whole, since filtering would cost a shuffle of its own.
     """
     most = rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(_DEFAULT_MAX_BROADCAST_KEYS))
-    if rows.count() > int(most):
+    if rows not in row_counts:
+        row_counts[rows] = rows.count()
+    if row_counts[rows] > int(most):
         return table
     wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidelog.functions.expressions import or_zero
-from tidelog.operators.joins import stack
+from tidelog.operators.joins import row_counts, stack
 from tidelog.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.tidelog.minSliceRows"
@@ -134,6 +134,8 @@ def _slice_rows(rows: DataFrame, keys: list[str], budget: int) -> float | None:
     No group outside the `budget` largest can exceed this size, so those are safe to leave whole.
     """
     least = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    if row_counts.get(rows, least + 1) <= least:
+        return None
     rate = min(1.0, _SAMPLES_PER_SLICE / least)
     sizes = rows.select(keys).sample(rate, seed=0).groupBy(keys).count().select("count")
     largest = sizes.where(F.col("count") > least * rate).orderBy(F.desc("count")).take(budget)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.expressions import is_true, or_zero
-from tidelog.operators.joins import lookup
+from tidelog.operators.joins import lookup, stack
 from tidelog.schemas import TENANT
 
 
@@ -18,6 +18,11 @@ def only_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup(rows, registry.select(TENANT), TENANT, "left_semi")
 
 
+def of_tenants(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """All of a table's rows of the tenants that occur in `rows`."""
+    return lookup(table, rows.select(TENANT).distinct(), TENANT, "left_semi")
+
+
 def resolve_tenants(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the tenant's `endpoint`, and `registered`: a registered tenant may have no endpoint."""
     known = registry.select(*TENANT, "endpoint", F.lit(True).alias("registered"))
@@ -26,7 +31,8 @@ def resolve_tenants(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def counts_per_tenant(registry: DataFrame, *counts: DataFrame) -> DataFrame:
     """Every registered tenant with its counts from tables of one row per tenant, 0 where absent."""
-    summary = registry.select(TENANT)
-    for table in counts:
-        summary = summary.join(table, TENANT, "left")
-    return summary.withColumns({name: or_zero(name) for name in summary.columns[len(TENANT) :]})
+    names = [name for table in counts for name in table.columns if name not in TENANT]
+    listed = stack([registry.select(*TENANT, F.lit(True).alias("registered")), *counts])
+    totals = [or_zero(F.max(name)).alias(name) for name in names]
+    summary = listed.groupBy(TENANT).agg(F.max("registered").alias("registered"), *totals)
+    return summary.where("registered").drop("registered")
