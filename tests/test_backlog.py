@@ -10,6 +10,7 @@ from tests.support import (
     AS_IF_LARGE,
     assert_gap_free,
     assert_same_rows,
+    at,
     dicts,
     exact_json,
     precedence,
@@ -36,6 +37,7 @@ EVENTS = """
                * EXCLUDE (body) FROM requests
     )"""
 ROUTES = ["info", "_local", "_changes", "_revs_diff", "_all_docs", "_bulk_get", "_bulk_docs"]
+RECORD = ["appid", "dbname", "id", "body"]
 
 
 def moment(event):
@@ -48,7 +50,7 @@ class OneByOne:
     def __init__(self, answers, suffixes):
         self.answers, self.suffixes = answers, suffixes
         self.log, self.history, self.local = [], defaultdict(list), defaultdict(list)
-        self.records, self.polled, self.written_back, self.checkpoints = {}, {}, {}, {}
+        self.records, self.checkpoints = {}, {}
 
     def say(self, event, outcome, **line):
         blank = dict.fromkeys(["id", "rev", "seq", "body"])
@@ -75,16 +77,15 @@ class OneByOne:
             "no_string_id": key is None,
             "unreadable_time": time is None,
             "superseded": event["superseded"],
-            "unchanged": self.polled.get(key) == time,
+            "unchanged": self.current(key).get("last_update") == time,
         }
         if any(checks.values()):
             return self.say(event, next(filter(checks.get, checks)), id=key)
         rev = self.mint(event, self.current(key).get("rev"))
-        seq = self.append({"id": key, "rev": rev, "deleted": False, "applied": True})
+        seq = self.append(event | {"rev": rev, "deleted": False, "applied": True})
         fields = json.loads(event["record"])
         del fields["id"], fields["last_update"]
-        self.polled[key], self.records[key] = time, json.dumps(fields)
-        self.written_back.pop(key, None)
+        self.records[key] = json.dumps(fields)
         return self.say(event, "captured", id=key, rev=rev, seq=seq)
 
     def push(self, documents):
@@ -103,10 +104,10 @@ class OneByOne:
                 new[key, rev] = doc
         outcomes = [self.judge(key, rev, new) for key, rev in new]
         for ((key, rev), doc), outcome in zip(new.items(), outcomes):
-            seq = self.append(doc | {"applied": outcome == "applied"})
+            seq = self.append(doc | {"applied": outcome == "applied", "last_update": doc["time"]})
             self.say(doc, outcome, id=key, rev=rev, seq=seq)
             if outcome == "applied":
-                self.records[key], self.written_back[key] = doc["body"], doc
+                self.records[key] = doc["body"]
                 if doc["deleted"]:
                     del self.records[key]
 
@@ -199,8 +200,6 @@ def handle_one_by_one(input_dir, suffixes):
 
     for tenant, row in rows_of("revstore"):
         tenant.append(row)
-        if row["applied"]:
-            tenant.polled[row["id"]] = row["last_update"]
     for tenant, row in rows_of("app_records"):
         tenant.records[row["id"]] = row["body"]
     for tenant, row in rows_of("localdocs"):
@@ -240,16 +239,15 @@ def test_answers_and_state_are_as_if_one_by_one(spark, request, store_dir, folde
         rows = stored(spark, store_dir, table)
         assert values(rows, "appid", "dbname", *columns) == sorted(expected)
 
-    records = {(r["appid"], r["dbname"], r["id"]): r for r in read_table(input_dir, "app_records")}
-    entries, checkpoints = [], []
+    entries, checkpoints, records = [], [], []
     for name, tenant in tenants.items():
         entries += [(*name, seq, e["rev"], e["applied"]) for seq, e in enumerate(tenant.log, 1)]
         checkpoints += [(*name, *checkpoint) for checkpoint in tenant.checkpoints.items()]
-        records |= {(*name, key): doc for key, doc in tenant.written_back.items()}
-    bodies = [(*key, row["body"]) for key, row in records.items() if not row.get("deleted")]
+        records += [dict(zip(RECORD, (*name, *record))) for record in tenant.records.items()]
     assert_stored("revstore", ["seq", "rev", "applied"], entries)
     assert_stored("feed_checkpoints", ["seq", "checkpoint_ts"], checkpoints)
-    assert_stored("app_records", ["id", "body"], bodies)
+    kept = dicts(stored(spark, store_dir, "app_records").select(RECORD))
+    assert_same_rows(with_parsed_bodies(kept), with_parsed_bodies(records))
 
 
 def test_answered_events_are_not_handled_again(spark, odd_dir, store_dir):
@@ -259,3 +257,40 @@ def test_answered_events_are_not_handled_again(spark, odd_dir, store_dir):
 
     assert run() == run()
     assert_gap_free(stored(spark, store_dir, "revstore"))
+
+
+@pytest.mark.parametrize("cuts", [[99], [6, 99]], ids=["whole", "cut in two"])
+def test_polls_of_write_backs_are_no_changes_however_the_backlog_is_cut(
+    spark, tables, store_dir, cuts
+):
+    def push(minute, rev):
+        row = {"batch_id": minute, "received_at": at(minute), "id": "a", "rev": rev, "body": "{}"}
+        return "pushed_docs", row
+
+    def poll(minute, updated):
+        record = json.dumps({"id": "a", "last_update": str(at(updated)), "polled": minute})
+        return "polled_rows", {"polled_at": at(minute), "record": record}
+
+    def fetch(minute):
+        row = {"received_at": at(minute), "route": "_all_docs", "payload": '["a"]'}
+        return "sync_requests", row
+
+    events = [push(1, "2-b"), poll(2, 1), push(3, "2-c"), poll(4, 3), push(5, "2-d"), poll(6, 5.5)]
+    events += [fetch(7), push(8, "2-e"), poll(9, 8), push(10, "3-f"), poll(11, 8)]
+    for cut in cuts:
+        rows = {name: [row for of, row in events[:cut] if of == name] for name, _ in events}
+        input_dir = tables(
+            revstore=[{"id": "a", "rev": "1-a"}],
+            app_records=[{"id": "a", "body": '{"old":true}'}],
+            save_replies=[{"batch_id": minute, "status": 200} for minute in range(12)],
+            **rows,
+        )
+        answers = process_gateway_backlog(spark, input_dir, store_dir)
+
+    lines = values(answers, "event_time", "item", "outcome", "rev", "seq", "body")
+    assert [(outcome, precedence(rev).generation, seq) for *_, outcome, rev, seq, _ in lines] == [
+        *[("applied", 2, 2), ("unchanged", 0, None), ("applied", 2, 3), ("unchanged", 0, None)],
+        *[("applied", 2, 4), ("captured", 3, 5), ("ok", 0, 5), ("found", 3, None)],
+        *[("stale", 2, 6), ("captured", 4, 7), ("stale", 3, 8), ("unchanged", 0, None)],
+    ]
+    assert lines[7][-1] == '{"polled":6}'

@@ -24,6 +24,7 @@ from tidelog.operators.log import (
     with_positions,
 )
 from tidelog.operators.ordering import as_of, over_groups, previous_row, running_sum
+from tidelog.operators.tenants import of_tenants
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 from tidelog.sources.scratch import materialize
 
@@ -49,7 +50,8 @@ def _answers(rows: DataFrame, item: Column, outcome: Column, *columns: Column |
 def feed_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
     """The 'changed' and 'deleted' entries on the page of each `_changes` request."""
     columns = [*POSITION, "id", "rev", "deleted"]
-    feed = stack([with_positions(log).select(columns), entries.select(columns)])
+    logged = with_positions(of_tenants(log, requests.where("route = '_changes'")))
+    feed = stack([logged.select(columns), entries.select(columns)])
     reads = request_log.feed_reads(_parsed(requests, "_changes"))
     pages = entries_between(page_ranges(reads), feed)
     outcome = F.when(F.col("deleted"), "deleted").otherwise("changed")
@@ -76,11 +78,12 @@ def document_answers(
     """
     listed = request_log.listed_ids(_parsed(requests, "_all_docs"))
     pairs = request_log.requested_pairs(_parsed(requests, "_bulk_get"))
-    items = stack([listed.where(ids.local_id("id").isNull()), pairs])
+    items = materialize(stack([listed.where(ids.local_id("id").isNull()), pairs]))
     history = versions.select(*DOCUMENT, F.col("seq").alias("head"), "seq")
     dated = as_of(items, history, DOCUMENT, ["head"]).withColumn("seq", or_zero("seq"))
 
-    before = current_revisions(log).select(REVISION).join(records, DOCUMENT)
+    current = current_revisions(history_of(log, items)).select(REVISION)
+    before = current.join(narrow_to(records, items, DOCUMENT), DOCUMENT)
     held = stack([before.withColumn("seq", F.lit(0)), versions.where("NOT deleted")]).select(
         *DOCUMENT, "seq", F.col("rev").alias("held_rev"), "body"
     )
@@ -120,7 +123,8 @@ def local_answers(requests: DataFrame, local_docs: DataFrame, stored: DataFrame)
 
 def info_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
     """The 'summary' for each `info` request: its database's head and document counts, as JSON."""
-    asked = lookup(requests.where("route = 'info'"), document_counts(log), TENANT)
+    asked = requests.where("route = 'info'")
+    asked = lookup(asked, document_counts(of_tenants(log, asked)), TENANT)
     counted = lookup(asked, _count_changes(log, entries), [*TENANT, "head"])
     summary = F.struct(
         F.col("head").alias("update_seq"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidelog.functions import json_values
 from tidelog.functions.expressions import is_true, or_zero
 from tidelog.operators import capture, writes
-from tidelog.operators.joins import lookup, stack
+from tidelog.operators.joins import lookup, stack, top_rows
 from tidelog.operators.log import assign_seq, document_states, history_of
 from tidelog.operators.ordering import over_groups, running_max, running_sum
 from tidelog.operators.requests import pushed_documents, with_arguments
@@ -78,34 +78,24 @@ def screen_writes(
 def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame) -> DataFrame:
     """The numbered log entries that usable polls and edits make, with `ITEM` and `outcome`.
 
-    The two depend on each other: a capture takes the generation after the current one, which a
-    push may have set, and a push is stale if captures have overtaken it. But every capture adds
-    exactly 1, so a document's generation less its captures so far changes only when a push is
-    applied, and never falls. That makes it a running maximum, and no step needs a loop.
-
-    A poll shows a change if its time differs from the poll before. An unchanged record is no
-    change even after a push, since the application hadn't been sent that push yet.
+    A poll shows a change if its time differs from that of the revision that is current by then,
+    be it a capture or a push. So the poll of a write-back is no change.
     """
     events = stack([polls.select(DOCUMENT), edits.select(DOCUMENT)])
     history = history_of(log, events)
-    states = materialize(document_states(history).drop("current_rev"))
-    changes = capture.successive_changes(polls, states)
-    changed = as_poll_events(changes).select(*DOCUMENT, *ITEM, "last_update")
+    seen = top_rows(
+        polls.select(*DOCUMENT, *ITEM, "last_update"), [*DOCUMENT, "event_time"], "event_id"
+    )
     new_revs = materialize(writes.first_arrivals(edits, history, ITEM))
-    steps = stack([changed, writes.batch_leaders(new_revs, MOMENT)])
-    steps = materialize(lookup(steps, states, DOCUMENT))
+    steps = stack([seen, writes.batch_leaders(new_revs, MOMENT)])
+    states = document_states(history).drop("current_rev")
+    timeline = _timeline(_with_context(lookup(steps, states, DOCUMENT), events), events)
 
-    is_capture, captures = F.col("source") == "poll", F.col("captures")
-    bid = F.when(writes.is_recent_enough(), F.col("generation") - captures)
-    counted = over_groups(steps, DOCUMENT, MOMENT, captures=running_sum(is_capture.cast("int")))
-    best_bid = running_max(bid, inclusive=False)
-    timeline = over_groups(counted, DOCUMENT, MOMENT, drawn_from=steps, best_bid=best_bid)
-    level = F.greatest(or_zero("current_generation"), "best_bid")
-
-    captured = capture.with_new_rev(timeline.where(is_capture), level + captures).withColumns(
+    captured = capture.with_new_rev(timeline.where("is_change"), F.col("current") + 1).withColumns(
         {"deleted": F.lit(False), "outcome": F.lit("captured")}
     )
-    leaders = timeline.where(~is_capture).select(*REVISION, is_true(bid >= level).alias("passed"))
+    passed = is_true(F.col("offer") >= F.col("current")).alias("passed")
+    leaders = timeline.where("source != 'poll'").select(*REVISION, passed)
     pushed = new_revs.join(leaders, REVISION, "left").withColumns(
         {"last_update": F.col("event_time"), "outcome": writes.outcome_of("passed")}
     )
@@ -115,6 +105,64 @@ def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame)
     return assign_seq(entries.withColumn("applied", applied), ITEM, heads, drawn_from=events)
 
 
+def _with_context(steps: DataFrame, events: DataFrame) -> DataFrame:
+    """Add what can be said of a document's polls and pushes without knowing their outcomes.
+
+    A push has an `offer`, its generation, unless the log is already beyond it. A poll has `moved`
+    if its time isn't that of the poll before. Its `rival` is the best offer since that poll, and
+    it `differs` if its time isn't that push's.
+    """
+    is_poll, time = F.col("source") == "poll", F.col("last_update")
+    polled = over_groups(
+        steps.withColumn("offer", F.when(writes.is_recent_enough(), F.col("generation"))),
+        DOCUMENT,
+        MOMENT,
+        events,
+        polls=running_sum(is_poll.cast("int")),
+        last_poll=running_max(F.when(is_poll, F.struct(*MOMENT, time)), inclusive=False),
+    )
+    offered = F.when(F.isnotnull("offer"), F.struct("polls", "offer", "event_time"))
+    best = over_groups(polled, DOCUMENT, MOMENT, events, best=running_max(offered))
+    has_rival = is_poll & (F.col("best.polls") == F.col("polls") - 1)
+    known = F.coalesce("last_poll.last_update", "logged_update")
+    return best.select(
+        *steps.columns,
+        "offer",
+        (is_poll & ~time.eqNullSafe(known)).alias("moved"),
+        F.when(has_rival, F.col("best.offer")).alias("rival"),
+        F.when(has_rival, time != F.col("best.event_time")).alias("differs"),
+    )
+
+
+def _timeline(steps: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the generation that is `current` before each step, and whether a poll `is_change`.
+
+    A poll that has moved adds 1 to the generation. A push lifts it to its offer, and a poll that
+    differs from its rival to one more than that. Less the additions so far, the generation is thus
+    a running maximum, and no loop over the steps is needed.
+
+    A poll that has moved to its rival's time adds 1 only if that push was stale, which takes a
+    coincidence. It is assumed not to, and the sums are taken again until all such polls are right.
+    """
+    adds, added, offer = F.col("adds").cast("int"), F.col("added"), F.col("offer")
+    lift = F.coalesce(offer, F.col("rival") + F.col("differs").cast("int")) - added
+    current = F.greatest(or_zero("current_generation"), "lifted") + added - adds
+    is_change = F.expr("IF(rival >= current, differs, moved)")
+    is_echo = is_true(~F.col("differs"))
+
+    assumed = steps.withColumn("adds", F.col("moved") & ~is_echo)
+    while True:
+        summed = over_groups(assumed, DOCUMENT, MOMENT, events, added=running_sum(adds))
+        highest = running_max(lift, inclusive=False)
+        lifted = over_groups(summed, DOCUMENT, MOMENT, events, lifted=highest)
+        judged = lifted.withColumn("current", current).withColumn("is_change", is_change)
+        timeline = materialize(judged.drop("added", "lifted"))
+        if timeline.where(is_echo & (F.col("is_change") != F.col("adds"))).isEmpty():
+            return timeline
+        corrected = F.when(is_echo, F.col("is_change")).otherwise(F.col("adds"))
+        assumed = timeline.select(*steps.columns, corrected.alias("adds"))
+
+
 def record_versions(entries: DataFrame, polls: DataFrame, edits: DataFrame) -> DataFrame:
     """The applied entries of `settle`, each with the `body` that its poll or edit brought."""
     members = json_values.without_members(json_values.parse_object("record"), "id", "last_update")

@@ -80,7 +80,7 @@ def _waiting_events(gateway: Gateway) -> _Events:
 def _settle(gateway: Gateway, events: _Events) -> _Settled:
     polls, documents = (rows.where("reason IS NULL") for rows in (events.polls, events.documents))
     servable, edits = events.requests.where("verdict = 'ok'"), writes.edits_of(documents)
-    entries = materialize(backlog_writes.settle(polls, edits, gateway.log, gateway.heads))
+    entries = materialize(backlog_writes.settle(polls, edits, gateway.history, gateway.heads))
     versions, served = in_parallel(
         gateway.spark,
         lambda: materialize(backlog_writes.record_versions(entries, polls, edits)),
@@ -103,7 +103,7 @@ def _answers(gateway: Gateway, events: _Events, settled: _Settled) -> DataFrame:
     lines = in_parallel(
         gateway.spark,
         lambda: backlog_reads.feed_answers(served, gateway.log, entries),
-        lambda: backlog_reads.diff_answers(served, gateway.log, entries),
+        lambda: backlog_reads.diff_answers(served, gateway.history, entries),
         lambda: backlog_reads.document_answers(served, gateway.log, gateway.records, versions),
         lambda: backlog_reads.local_answers(served, gateway.local_docs, local.where("ok")),
         lambda: backlog_reads.info_answers(served, gateway.log, entries),
@@ -113,8 +113,8 @@ def _answers(gateway: Gateway, events: _Events, settled: _Settled) -> DataFrame:
 
 
 def _state_changes(gateway: Gateway, settled: _Settled) -> dict[str, Change]:
-    # A document whose last change was polled is already as the application wants it.
-    pushed_last = top_rows(settled.versions, DOCUMENT, "seq").where("source != 'poll'")
+    # Polled bodies are kept too, since the exported records may be older than the polls.
+    latest = top_rows(settled.versions, DOCUMENT, "seq")
     reported = (
         settled.served.where("route = '_changes'")
         .groupBy(*TENANT, F.col("head").alias("seq"))
@@ -122,7 +122,7 @@ def _state_changes(gateway: Gateway, settled: _Settled) -> dict[str, Change]:
     )
     return {
         "revstore": Append(log_entries(settled.entries)),
-        "app_records": Upsert(writes.record_changes(pushed_last, F.col("last_update")), DOCUMENT),
+        "app_records": Upsert(writes.record_changes(latest, F.col("last_update")), DOCUMENT),
         "localdocs": Append(local_docs.stored_versions(settled.local)),
         "feed_checkpoints": Append(unrecorded(reported, gateway.checkpoints)),
     }
