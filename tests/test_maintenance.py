@@ -10,7 +10,7 @@ from tidelog.plans.conflicts import stored_generation
 from tidelog.plans.feed import db_info
 from tidelog.plans.history import current_revisions
 from tidelog.plans.replication import replica_lag
-from tidelog.plans.writes import append_revisions
+from tidelog.plans.writes import append_revisions, ingest_writes
 from tidelog.sources.store import Store
 from tidelog.sources.tables import InvalidInput
 
@@ -80,3 +80,43 @@ def test_a_damaged_dump_is_not_restored(spark, tables, output_dir, store_dir, da
     with pytest.raises(InvalidInput, match="feed_checkpoints"):
         maintenance.restore_store(spark, f"{output_dir}/dump", store_dir)
     assert Store(spark, store_dir).version == 0
+
+
+def test_a_grown_export_is_appended_unless_the_logs_have_diverged(spark, tables, store_dir):
+    def imported(*revs):
+        input_dir = tables(revstore=[{"id": "a", "rev": rev} for rev in revs])
+        return values(maintenance.import_revision_store(spark, input_dir, store_dir), "seq", "rev")
+
+    assert imported("1-a") == [(1, "1-a")]
+    assert imported("1-a", "2-a") == [(1, "1-a"), (2, "2-a")]
+    with pytest.raises(InvalidInput, match="diverged"):
+        imported("1-a", "2-other")
+    append_revisions(spark, tables(pushed_docs=[{"id": "b", "rev": "1-b"}]), store_dir)
+    with pytest.raises(InvalidInput, match="diverged"):
+        imported("1-a", "2-a", "3-a")
+
+
+def test_an_archived_edit_is_still_a_replay(spark, tables, store_dir, output_dir):
+    input_dir = tables(
+        revstore=[{"id": "a", "rev": "2-a"}, {"id": "a", "rev": "2-b"}],
+        app_records=[{"id": "a", "body": "newer"}],
+        pushed_docs=[{"id": "a", "rev": "2-a", "body": "older"}],
+    )
+    assert values(maintenance.compact_revision_log(spark, input_dir, store_dir), "seq") == [(2,)]
+    maintenance.dump_and_restore_store(spark, input_dir, store_dir, output_dir)
+    for store in (store_dir, f"{output_dir}/store"):
+        assert values(ingest_writes(spark, input_dir, store), "outcome") == [("replay",)]
+        assert values(stored(spark, store, "app_records"), "body") == [("newer",)]
+
+
+def test_a_purge_moves_rows_once_and_only_with_a_readable_registry(spark, tables, store_dir):
+    log = [{"id": "a", "rev": "1-a", "dbname": name} for name in ("main", "Main", "Main")]
+    input_dir = tables(revstore=log, feed_checkpoints=[{"seq": 0, "dbname": "main "}])
+    expected = [("Main", True, 2, 0), ("main", False, 1, 0), ("main ", True, 0, 1)]
+    for _ in range(2):
+        report = maintenance.purge_departed_tenants(spark, input_dir, store_dir)
+        assert values(report, "dbname", "purged", "log_rows", "checkpoints") == expected
+    with pytest.raises(InvalidInput):
+        maintenance.purge_departed_tenants(spark, f"{input_dir}/elsewhere", store_dir)
+    assert values(stored(spark, store_dir, "revstore"), "dbname", "seq") == [("main", 1)]
+    assert values(stored(spark, store_dir, "departed_revstore"), "global_seq") == [(2,), (3,)]

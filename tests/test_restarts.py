@@ -13,16 +13,19 @@ JOBS = all_jobs()
 
 # Each job, and the rows of its result that would show a second run to have found work.
 NEW_WORK = {
+    "answer_bulk_docs": "false",
     "append_revisions": "true",
     "apply_changes": "false",
     "backfill_revision_log": "false",
     "bootstrap_replica": "true",
+    "capture_and_serve_feed": "minted",
     "capture_changes": "true",
     "capture_since_checkpoint": "true",
     "import_revision_store": "false",
     "ingest_writes": "seq IS NOT NULL",
     "ingest_writes_by_batch": "seq IS NOT NULL",
     "prune_local_docs": "dropped > 0",
+    "purge_departed_tenants": "false",
     "put_local_docs": "false",
     "record_checkpoints": "added",
     "replicate_pull": "true",

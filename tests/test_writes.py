@@ -80,7 +80,7 @@ def test_a_failed_edit_waits_for_retry_and_succeeds_when_sent_again(spark, table
     assert outcomes == ["failed", "applied", "refused", "applied", "stale"]
     assert values(current_revisions(spark, input_dir, store_dir), "id", "rev") == [("a", "2-a")]
     retry = stored(spark, store_dir, "retry_edits")
-    assert values(retry, "pos", "error") == [(1, "batch_failed"), (3, "refused")]
+    assert values(retry, "pos", "error") == [(3, "refused")]
 
 
 def test_each_local_write_stores_a_version_of_its_own(spark, tables, store_dir):

@@ -8,7 +8,7 @@ from tidelog.functions.expressions import compute_once, is_true, or_zero
 from tidelog.functions.timestamps import spelled_instant
 from tidelog.operators.joins import lookup, top_rows
 from tidelog.operators.log import assign_seq, document_states
-from tidelog.operators.ordering import over_groups, previous_row, row_number
+from tidelog.operators.ordering import over_groups, previous_row, row_number, running_max
 from tidelog.operators.tenants import resolve_tenants
 from tidelog.schemas import DOCUMENT, TENANT
 
@@ -165,6 +165,22 @@ def mint_revisions(polls: DataFrame, log: DataFrame) -> DataFrame:
     return minted.select(*DOCUMENT, "generation", "polled_at", "last_update", "rev")
 
 
+def capture_each_newer(polls: DataFrame, log: DataFrame, heads: DataFrame) -> DataFrame:
+    """A numbered revision for every usable row that is newer than all before it, by arrival.
+
+    How the rows are cut into batches makes no difference to generations or positions.
+    """
+    order, newest = ["arrival_no"], running_max("last_update", inclusive=False)
+    ordered = over_groups(polls, DOCUMENT, order, newest=newest)
+    known = F.greatest("newest", "logged_update")
+    compared = lookup(ordered, document_states(log), DOCUMENT)
+    newer = compared.where(known.isNull() | (F.col("last_update") > known))
+    stepped = over_groups(newer, DOCUMENT, order, drawn_from=polls, step=row_number())
+    minted = with_new_rev(stepped, or_zero("current_generation") + F.col("step"))
+    entries = minted.select(*DOCUMENT, *order, "generation", "rev", "last_update")
+    return assign_seq(entries, order, heads, drawn_from=polls)
+
+
 def tombstones_for_vanished(log: DataFrame, records: DataFrame, heads: DataFrame) -> DataFrame:
     """A numbered tombstone revision for each live document that no longer has a record."""
     live = document_states(log).where("NOT current_deleted")

@@ -10,6 +10,10 @@ from tidelog.operators.joins import lookup
 from tidelog.operators.log import with_head
 from tidelog.operators.ordering import as_of
 from tidelog.schemas import POSITION, TENANT
+from tidelog.sources.scratch import materialize
+
+# A scan's filter names at most this many applications that have to be read in full.
+_MAX_LISTED_APPS = 1_000
 
 
 def scan_marks(checkpoints: DataFrame, heads: DataFrame) -> DataFrame:
@@ -20,15 +24,24 @@ def scan_marks(checkpoints: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def scan_changed_since(
-    records: DataFrame, marks: DataFrame, lookback: timedelta = timedelta(0)
+    records: DataFrame, marks: DataFrame, tenants: DataFrame, lookback: timedelta = timedelta(0)
 ) -> DataFrame:
     """The records updated after their tenant's `mark` less `lookback`; without a mark, all.
 
     A lookback catches rows that were committed some time after they were stamped. Records
-    without an update time are never returned.
+    without an update time are never returned, nor are those of other than the given `tenants`.
+
+    The earliest start and the applications with an unmarked tenant go into the scan as literals,
+    by which the source skips old files.
     """
     start = F.unix_micros("mark") - to_micros(lookback)
-    timed = lookup(records.where("last_update IS NOT NULL"), marks, TENANT)
+    marks = materialize(tenants.select(TENANT).distinct().join(marks, TENANT, "left"))
+    bounds = marks.groupBy(F.when(F.isnull("mark"), F.col("appid"))).agg(F.min(start))
+    starts = dict(bounds.take(_MAX_LISTED_APPS + 1))
+    if len(starts) <= _MAX_LISTED_APPS:
+        earliest = F.timestamp_micros(F.lit(starts.pop(None, None)).cast("long"))
+        records = records.where((F.col("last_update") > earliest) | F.col("appid").isin(*starts))
+    timed = lookup(records.where("last_update IS NOT NULL"), marks, TENANT, "inner")
     return timed.where(F.isnull("mark") | (F.unix_micros("last_update") > start))
 
 

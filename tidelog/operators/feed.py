@@ -47,27 +47,30 @@ def changes_page(reads: DataFrame, log: DataFrame, heads: DataFrame) -> DataFram
     return entries_between(page_ranges(with_head(reads, heads)), entries)
 
 
+def response_entry() -> Column:
+    """A log entry in the shape that a feed response lists it in."""
+    return F.struct("seq", "id", F.array(F.struct("rev")).alias("changes"))
+
+
+def response_ends() -> list[Column]:
+    """For `page_ranges`, the head as `last_seq`, and `next_since`, where the reader resumes."""
+    return [F.col("head").alias("last_seq"), F.greatest("since", "until").alias("next_since")]
+
+
 def _results() -> Column:
-    """Aggregate: one page's entries in feed order, in the shape of a feed response."""
-    entry = F.struct("seq", "id", F.array(F.struct("rev")).alias("changes"))
-    return F.sort_array(F.collect_list(entry)).alias("results")
+    """Aggregate: one page's entries in feed order."""
+    return F.sort_array(F.collect_list(response_entry())).alias("results")
 
 
-def nest_changes(reads: DataFrame, log: DataFrame, heads: DataFrame) -> DataFrame:
-    """Each read with its page as `results`, the head as `last_seq`, and `next_since`.
+def nest_changes(ranges: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to `page_ranges` their page as `results`.
 
     A page is built once, however many reads ask for it. It is as long as its reader asked for.
     """
     page = [*TENANT, "since", "until"]
-    ranges = materialize(page_ranges(with_head(reads, heads)))
     entries = with_positions(log).select(*TENANT, "seq", "id", "rev")
     pages = entries_between(ranges.select(page).distinct(), entries).groupBy(page).agg(_results())
-    return lookup(ranges, pages, page).select(
-        *reads.columns,
-        F.coalesce("results", F.array()).alias("results"),
-        F.col("head").alias("last_seq"),
-        F.greatest("since", "until").alias("next_since"),
-    )
+    return lookup(ranges, pages, page).withColumn("results", F.coalesce("results", F.array()))
 
 
 def feed_pages(log: DataFrame, page_limit: int) -> DataFrame:

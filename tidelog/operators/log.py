@@ -111,9 +111,12 @@ def document_states(log: DataFrame) -> DataFrame:
 
 
 def document_counts(log: DataFrame) -> DataFrame:
-    """Each tenant's number of live documents, `doc_count`, and deleted ones, `doc_del_count`."""
-    current = log.groupBy(DOCUMENT).agg(last_applied(log, "deleted").alias("deleted"))
+    """Each tenant's log `rows`, live documents, `doc_count`, and deleted ones, `doc_del_count`."""
+    current = log.groupBy(DOCUMENT).agg(
+        last_applied(log, "deleted").alias("deleted"), F.count("*").alias("rows")
+    )
     return current.groupBy(TENANT).agg(
+        F.sum("rows").alias("rows"),
         F.count_if(~F.col("deleted")).alias("doc_count"),
         F.count_if("deleted").alias("doc_del_count"),
     )

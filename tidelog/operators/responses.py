@@ -60,6 +60,43 @@ def bulk_get_responses(groups: DataFrame) -> DataFrame:
     return groups.select(*REQUEST, "id", F.transform("docs", element).alias("docs"))
 
 
+def bulk_get_replies(requests: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per request, how many pairs were `served` and `not_found`, and all its `results`.
+
+    Those are one {id, docs} per id, the ids with a served revision first.
+    """
+
+    def result(group: Column) -> Column:
+        def element(answer: Column) -> Column:
+            problem = F.struct(answer.error.alias("error"), answer.reason.alias("reason"))
+            return F.struct(
+                F.when(answer.error.isNull(), _document(group.id, answer)).alias("ok"),
+                F.when(answer.error.isNotNull(), problem).alias("error"),
+            )
+
+        return F.struct(group.id.alias("id"), F.transform(group.docs, element).alias("docs"))
+
+    unserved = F.col("docs")[0].error.isNotNull().alias("unserved")
+    pairs = F.flatten("items.docs")
+    missed = F.size(F.array_compact(pairs.error)).cast("long")
+    return per_request(requests, groups, F.struct(unserved, "id", "docs")).select(
+        *REQUEST,
+        (F.size(pairs) - missed).alias("served"),
+        missed.alias("not_found"),
+        F.transform("items", result).alias("results"),
+    )
+
+
+def bulk_docs_responses(answered: DataFrame) -> DataFrame:
+    """Per request, `results` with local documents under their new revs, or else an `error`."""
+
+    def told(result: Column) -> Column:
+        return result.withField("rev", F.coalesce(result.new_rev, result.rev)).dropFields("new_rev")
+
+    error = F.when(F.isnull("results"), "save_failed").alias("error")
+    return answered.select(*REQUEST, "status", F.transform("results", told).alias("results"), error)
+
+
 def local_doc_responses(found: DataFrame) -> DataFrame:
     """Per request, the local `doc` with its `_id` and `_rev` restored."""
     members = json_values.parse_object("doc")

@@ -15,6 +15,7 @@ from tidelog.operators.log import feed_heads, heads_after, history_of, log_entri
 from tidelog.operators.ordering import over_groups, row_number
 from tidelog.operators.tenants import only_registered
 from tidelog.schemas import DOCUMENT, TENANT
+from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway, whole_log
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
@@ -41,6 +42,27 @@ def rejected_polls(screened: DataFrame) -> Change:
     return Upsert(screened.where("reason IS NOT NULL").drop("id", "last_update"), ["arrival_no"])
 
 
+def capture_from_marks(
+    gateway: Gateway,
+    tenants: DataFrame,
+    marks: DataFrame,
+    clock: datetime,
+    lookback: timedelta = timedelta(0),
+) -> DataFrame:
+    """Scan the tenants' records from their marks, and commit the new revisions and checkpoints."""
+    scanned = checkpoints.scan_changed_since(gateway.records, marks, tenants, lookback)
+    scanned = materialize(scanned.select(*DOCUMENT, "last_update"))
+    history = history_of(gateway.history_around(scanned), scanned)
+    captured = materialize(capture.capture(scanned, history, gateway.heads, drawn_from=scanned))
+    gateway.commit(
+        {
+            "revstore": Append(captured_entries(captured)),
+            "feed_checkpoints": checkpoints_after(gateway, tenants, captured, clock),
+        }
+    )
+    return captured
+
+
 def capture_changes(
     spark: SparkSession,
     input_dir: str,
@@ -55,11 +77,15 @@ def capture_changes(
     """
     gateway = Gateway(spark, input_dir, store_dir)
     polls = capture.parse_polls(gateway.polls)
-    screened = materialize(capture.screen_polls(polls, gateway.registry))
+    screened, heads = in_parallel(
+        spark,
+        lambda: materialize(capture.screen_polls(polls, gateway.registry)),
+        lambda: gateway.heads,
+    )
     usable = screened.where("reason IS NULL").select(*DOCUMENT, "last_update", "arrival_no")
     latest = top_rows(usable, DOCUMENT, "arrival_no")
-    history = history_of(gateway.log, usable)
-    captured = capture.capture(latest, history, gateway.heads, drawn_from=usable)
+    history = history_of(gateway.history_around(usable), usable)
+    captured = capture.capture(latest, history, heads, drawn_from=usable)
     captured = materialize(captured.drop("previous_rev"))
     polled_tenants = screened.where("NOT reason <=> 'unknown_tenant'")
     gateway.commit(
@@ -86,16 +112,7 @@ def capture_since_checkpoint(
     """
     gateway = Gateway(spark, input_dir, store_dir)
     marks = checkpoints.scan_marks(gateway.checkpoints, gateway.heads)
-    scanned = checkpoints.scan_changed_since(gateway.registered("app_records"), marks, lookback)
-    captured = materialize(
-        capture.capture(scanned, gateway.log, gateway.heads, drawn_from=gateway.records)
-    )
-    gateway.commit(
-        {
-            "revstore": Append(captured_entries(captured)),
-            "feed_checkpoints": checkpoints_after(gateway, gateway.registry, captured, clock),
-        }
-    )
+    captured = capture_from_marks(gateway, gateway.registry, marks, clock, lookback)
     return with_last_seq(captured).select(*DOCUMENT, "status", "previous_rev", *_NEW_REVISION)
 
 
@@ -169,18 +186,22 @@ def union_table_changes(
     """Extract the rows changed after `since` from differently shaped tables, as JSON records.
 
     They are also written as the `polled_rows` of a poll at `clock`, for `capture_changes` to read.
+    Their arrival numbers count on from the clock in nanoseconds, the oldest change first, so that
+    of two versions of an id the capture takes the later.
     """
     gateway = Gateway(spark, input_dir)
     tables = {name: gateway.table(f"app_{name}") for name in collections}
     changes = documents.union_table_changes(tables, since)
-    poll = changes.select(
-        F.xxhash64(*DOCUMENT, "table_name", F.lit(clock)).alias("arrival_no"),
+    polled = materialize(changes.withColumn("polled_at", F.lit(clock)))
+    order = ["last_update", *DOCUMENT, "table_name"]
+    poll = over_groups(polled, ["polled_at"], order, place=row_number()).select(
+        (F.unix_micros("polled_at") * 1_000 + F.col("place")).alias("arrival_no"),
         *TENANT,
-        F.lit(clock).alias("polled_at"),
+        "polled_at",
         "record",
     )
     Output(spark, output_dir).json("polled_rows.json", poll)
-    return changes
+    return polled.drop("polled_at")
 
 
 def normalize_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -234,7 +255,7 @@ def scan_changed_since(
     """Extract the records changed since each tenant's checkpoint, or shortly before it."""
     gateway = Gateway(spark, input_dir, store_dir)
     marks = checkpoints.scan_marks(gateway.checkpoints, gateway.heads)
-    scanned = checkpoints.scan_changed_since(gateway.records, marks, lookback)
+    scanned = checkpoints.scan_changed_since(gateway.records, marks, gateway.records, lookback)
     return scanned.withColumn("in_lookback", is_true(F.col("last_update") <= F.col("mark")))
 
 

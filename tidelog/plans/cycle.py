@@ -11,8 +11,9 @@ from tidelog.operators.joins import stack
 from tidelog.operators.log import heads_after, log_entries
 from tidelog.operators.tenants import counts_per_tenant
 from tidelog.plans.capture import captured_entries, checkpoints_after
-from tidelog.plans.writes import rejected_pushes
+from tidelog.plans.writes import rejected_pushes, screened_edits
 from tidelog.schemas import DOCUMENT, REVISION, TENANT
+from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Upsert
@@ -32,16 +33,20 @@ def run_sync_cycle(
     """
     gateway = Gateway(spark, input_dir, store_dir)
     gateway.check_inputs("app_dbs", "app_records", "revstore", "pushed_docs", "feed_checkpoints")
-    records, log, heads = gateway.registered("app_records"), gateway.log, gateway.heads
+    records, log = gateway.registered("app_records"), gateway.log
+    screened, heads = in_parallel(
+        spark,
+        lambda: materialize(writes.screen_pushes(gateway.pushes, gateway.registry)),
+        lambda: gateway.heads,
+    )
 
     captured = materialize(captured_entries(capture.capture(records, log, heads)))
-    known = stack([log, captured.select(REVISION)])
-    edits = writes.edits_of(gateway.registered("pushed_docs"))
+    known = stack([gateway.history, captured.select(REVISION)])
+    edits = screened_edits(screened)
     pushed = materialize(writes.resolve_edits(edits, known, heads_after(heads, captured), ["pos"]))
 
     entries = stack([captured, log_entries(pushed, last_update=clock)])
     winners = writes.applied_edits(pushed, edits, ["pos"])
-    screened = writes.screen_pushes(gateway.pushes, gateway.registry)
     gateway.commit(
         {
             "app_records": Upsert(writes.record_changes(winners, clock), DOCUMENT),

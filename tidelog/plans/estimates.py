@@ -54,8 +54,8 @@ def approx_revs_diff(
     summary = Output(spark, summary_dir or output_dir)
     shape = summary.folder / "filter.json"
     if not summary_dir:
-        blocks = sketches.filter_blocks(gateway.log.count())
-        summary.table("filter", sketches.revision_filter(gateway.log, blocks))
+        blocks = sketches.filter_blocks(gateway.history.count())
+        summary.table("filter", sketches.revision_filter(gateway.history, blocks))
         shape.publish(json.dumps({"blocks": blocks}))
 
     offered = explode_requests(gateway.requests, "_revs_diff").select(REVISION).distinct()

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import defaults
+from tidelog.functions import revisions
+from tidelog.functions.expressions import or_zero
 from tidelog.operators import checkpoints, feed
-from tidelog.operators.log import document_counts
+from tidelog.operators.joins import lookup, stack
+from tidelog.operators.log import document_counts, with_head, with_positions
 from tidelog.operators.requests import REQUEST, feed_reads, well_formed
 from tidelog.operators.tenants import counts_per_tenant
+from tidelog.plans.capture import capture_from_marks
 from tidelog.plans.requests import serve
-from tidelog.schemas import REVISION
+from tidelog.schemas import POSITION, REVISION, TENANT
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
@@ -42,14 +46,63 @@ def nest_changes(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        nested = feed.nest_changes(feed_reads(requests), gateway.log, gateway.heads)
-        responses = materialize(nested.select(*REQUEST, "results", "last_seq", "next_since"))
-        output.json("responses", responses)
-        return responses
+        ranges = materialize(feed.page_ranges(with_head(feed_reads(requests), gateway.heads)))
+        log = materialize(with_positions(gateway.log).select(*REVISION, "seq"))
+        _write_responses(output, ranges, feed.entries_between(ranges, log))
+        return feed.nest_changes(ranges, log).select(*REQUEST, "results", *feed.response_ends())
 
     return serve(gateway, output, "_changes", answer)
 
 
+def capture_and_serve_feed(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+    clock: datetime = defaults.CLOCK,
+) -> DataFrame:
+    """Serve `_changes` requests from a fresh log: capture first, then page and checkpoint.
+
+    A request's position gives its `mark`, and a tenant's records are scanned from the earliest of
+    its requests' marks, or in full if one has none. `clock` has to be taken before the scan.
+
+    Writes one JSON response per request. Returns each page's entries, with `minted` true on those
+    that this run logged; an empty page is one row with `seq` 0.
+    """
+    gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        reads = materialize(checkpoints.checkpoint_asof(feed_reads(requests), gateway.checkpoints))
+        earliest = F.when(F.bool_and(F.isnotnull("mark")), F.min("mark"))
+        marks = reads.groupBy(TENANT).agg(earliest.alias("mark"))
+        captured = capture_from_marks(gateway, reads, marks, clock).select(*POSITION, "generation")
+
+        ranges = materialize(feed.page_ranges(with_head(reads, gateway.heads)))
+        entries = gateway.log.join(captured, POSITION, "left").select(
+            *REVISION,
+            "seq",
+            F.isnotnull("generation").alias("minted"),
+            F.coalesce("generation", revisions.generation("rev")).alias("generation"),
+        )
+        pages = feed.entries_between(ranges.select(*REQUEST, "since", "until"), entries)
+        entry = ["id", "rev", "generation", "minted"]
+        pages = materialize(pages.select("request_id", "seq", *entry))
+        _write_responses(output, ranges, pages)
+
+        served = pages.select("request_id").distinct()
+        empty = ranges.select("request_id").join(served, "request_id", "left_anti")
+        rows = lookup(stack([pages, empty]), ranges, ["request_id"], "inner")
+        rows = rows.withColumns({"seq": or_zero("seq"), "last_seq": F.col("head")})
+        return rows.select("request_id", "seq", *TENANT, "mark", *entry, "last_seq")
+
+    return serve(gateway, output, "_changes", answer)
+
+
+def _write_responses(output: Output, ranges: DataFrame, pages: DataFrame) -> None:
+    replies = ranges.select(*REQUEST, *feed.response_ends())
+    output.json_lists("responses", replies, "request_id", "results", pages, feed.response_entry())
+
+
 def drain_feed(
     spark: SparkSession,
     input_dir: str,
@@ -73,8 +126,11 @@ def last_seq(spark: SparkSession, input_dir: str, store_dir: str | None = None)
 def db_info(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarise every registered database: its feed's head, live documents and deleted ones."""
     gateway = Gateway(spark, input_dir, store_dir)
+    counts = document_counts(gateway.log)
+    if not gateway.store.holds("feed_heads"):
+        return counts_per_tenant(gateway.registry, counts.withColumnRenamed("rows", "update_seq"))
     heads = gateway.heads.withColumnRenamed("head", "update_seq")
-    return counts_per_tenant(gateway.registry, heads, document_counts(gateway.log))
+    return counts_per_tenant(gateway.registry, heads, counts.drop("rows"))
 
 
 def record_checkpoints(

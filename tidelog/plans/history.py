@@ -46,7 +46,7 @@ def snapshot_at_time(
     """
     gateway = Gateway(spark, input_dir, store_dir)
     positions = materialize(checkpoints.positions_at(gateway.checkpoints, time))
-    return log.snapshot(gateway.log, positions)
+    return log.snapshot(gateway.history, positions)
 
 
 def change_volume(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:

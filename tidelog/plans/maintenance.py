@@ -1,23 +1,26 @@
 """Jobs that set up, move, back up and shrink a store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog import defaults
 from tidelog.functions import revisions
+from tidelog.functions.expressions import or_zero
 from tidelog.operators import local_docs
 from tidelog.operators.audits import repeated_keys
-from tidelog.operators.joins import stack
-from tidelog.operators.log import mark_needed, order_column, with_positions
+from tidelog.operators.joins import lookup, stack
+from tidelog.operators.log import assign_seq, mark_needed, order_column, with_positions
+from tidelog.operators.tenants import only_registered, resolve_tenants
 from tidelog.schemas import FEED_HEADS, POSITION, REVISION, STORED_LOG, TABLES, TENANT
 from tidelog.sources.dump import read_dump, write_dump
 from tidelog.sources.files import Location
-from tidelog.sources.gateway import Gateway, whole_log
+from tidelog.sources.gateway import ARCHIVE, OWN_TABLES, Gateway, whole_log
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
-from tidelog.sources.store import Append, Replace, Store
+from tidelog.sources.store import Append, Change, Replace, Store
 from tidelog.sources.tables import InvalidInput
 
-_GATEWAY_TABLES = ("app_dbs", "revstore", "feed_checkpoints", "localdocs")
+_GATEWAY_TABLES = ("app_dbs", *OWN_TABLES)
 _ENTRY_STATE = ["last_update", "deleted", "applied"]
 
 
@@ -28,17 +31,24 @@ def import_revision_store(
 
     A rev that comes twice for a document fails a `strict` import. Otherwise both rows are kept,
     since dropping one would shift positions that replicas have saved, and the rev is listed in
-    the table `repeated_revisions`. A store that has a log already is left as it is.
+    the table `repeated_revisions`.
+
+    Of an export that has grown since the last import, the new rows are appended. The import fails
+    if that would give them other positions than they have in the export.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    if not gateway.store.holds("revstore"):
-        gateway.check_inputs("revstore")
-        repeated = repeated_keys(gateway.log, REVISION)
+    gateway.inputs.check("revstore")
+    export = gateway.inputs.read("revstore")
+    if gateway.store.holds("revstore"):
+        added = _continuation(gateway, export)
+        log, change = stack([gateway.history, added]), None if added.isEmpty() else Append(added)
+    else:
+        log, change = export, whole_log(export)
+    if change:
+        repeated = repeated_keys(log, REVISION)
         if strict and (example := repeated.first()):
             raise InvalidInput(f"the log holds revisions more than once, such as {example}")
-        gateway.commit(
-            {"revstore": whole_log(gateway.log), "repeated_revisions": Replace(repeated)}
-        )
+        gateway.commit({"revstore": change, "repeated_revisions": Replace(repeated)})
     return gateway.log.select(
         "global_seq",
         *POSITION,
@@ -50,6 +60,19 @@ def import_revision_store(
     )
 
 
+def _continuation(gateway: Gateway, export: DataFrame) -> DataFrame:
+    """The export's rows that the store lacks, numbered; they must follow all that it holds."""
+    history = gateway.history
+    added = materialize(export.join(history, ["global_seq", *REVISION], "left_anti"))
+    ends = history.groupBy(TENANT).agg(
+        F.max("global_seq").alias("last"), F.bool_or(F.isnull("global_seq")).alias("has_own")
+    )
+    misfits = lookup(added, ends, TENANT, "inner").where("has_own OR global_seq <= last")
+    if example := misfits.select("global_seq", *REVISION).first():
+        raise InvalidInput(f"the export and the stored log have diverged, as at {example}")
+    return materialize(assign_seq(added, ["global_seq"], gateway.heads))
+
+
 def compact_revision_log(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -66,7 +89,7 @@ def compact_revision_log(
         {
             "revstore": whole_log(kept.drop("kept_as")),
             "feed_heads": Replace(gateway.heads),
-            "archived_revisions": Append(marked.where("kept_as IS NULL").drop("kept_as")),
+            ARCHIVE: Append(marked.where("kept_as IS NULL").drop("kept_as")),
         }
     )
     return kept.select(*POSITION, "id", "rev", *_ENTRY_STATE, "kept_as")
@@ -82,6 +105,42 @@ def prune_local_docs(
     return pruned
 
 
+def purge_departed_tenants(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Move the log, checkpoints and local documents of unregistered databases to an archive.
+
+    The archive is the store's tables `departed_<name>`. It is written first, and one commit then
+    switches all tables over. Returns each database's row counts, as read back from the archive if
+    it was `purged`, and else from the store.
+    """
+    gateway = Gateway(spark, input_dir, store_dir)
+    gateway.check_inputs("app_dbs")
+    registry, store = materialize(gateway.registry), gateway.store
+    tables = {name: gateway.table(name) for name in (*OWN_TABLES, *_log_companions(store))}
+    tables["revstore"] = with_positions(tables["revstore"])
+    changes: dict[str, Change] = {}
+    for name, rows in tables.items():
+        staying = only_registered(rows, registry).select(rows.columns)
+        changes[f"departed_{name}"] = Append(lookup(rows, registry, TENANT, "left_anti"))
+        changes[name] = whole_log(staying) if name == "revstore" else Replace(staying)
+    gateway.commit(changes)
+
+    counted = dict(zip(OWN_TABLES, ("log_rows", "checkpoints", "local_versions")))
+    places = stack(
+        store.read(prefix + name).select(*TENANT, F.lit(bool(prefix)).alias(counted[name]))
+        for name in OWN_TABLES
+        for prefix in ("", "departed_")
+    )
+    sizes = resolve_tenants(places.groupBy(places.columns).count(), registry)
+    purged = ~F.col("registered")
+    counts = [
+        or_zero(F.sum(F.when(F.col(archived) == purged, F.col("count")))).alias(archived)
+        for archived in counted.values()
+    ]
+    return sizes.groupBy(*TENANT, purged.alias("purged")).agg(*counts)
+
+
 def scope_tenant(
     spark: SparkSession,
     input_dir: str,
@@ -104,7 +163,7 @@ def dump_and_restore_store(
     """
     output = Output(spark, output_dir)
     tables = _state_of(Gateway(spark, input_dir, store_dir))
-    layouts = TABLES | {"feed_heads": FEED_HEADS}
+    layouts = TABLES | {"feed_heads": FEED_HEADS, ARCHIVE: STORED_LOG}
     if "seq" in tables["revstore"].columns:
         layouts["revstore"] = STORED_LOG
     write_dump(output.folder / "dump", {n: (rows, layouts[n]) for n, rows in tables.items()})
@@ -119,8 +178,13 @@ def restore_store(spark: SparkSession, input_dir: str, store_dir: str) -> DataFr
 
 
 def _state_of(gateway: Gateway, tenant: tuple[str, str] | None = None) -> dict[str, DataFrame]:
-    extra = ["feed_heads"] if gateway.store.holds("feed_heads") else []
-    return {name: gateway.table(name, tenant) for name in (*_GATEWAY_TABLES, *extra)}
+    names = (*_GATEWAY_TABLES, *_log_companions(gateway.store))
+    return {name: gateway.table(name, tenant) for name in names}
+
+
+def _log_companions(store: Store) -> list[str]:
+    """The tables that have to go wherever a store's log goes."""
+    return [name for name in ("feed_heads", ARCHIVE) if store.holds(name)]
 
 
 def _new_store(folder: Location, tables: dict[str, DataFrame]) -> Store:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import defaults
+from tidelog.functions import json_values
 from tidelog.functions.ids import as_local
 from tidelog.operators import links, local_docs, reads, responses
 from tidelog.operators.requests import REQUEST, explode_requests, well_formed
@@ -26,7 +27,7 @@ def revs_diff(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        diffs = materialize(reads.revs_diff(requests, gateway.log))
+        diffs = materialize(reads.revs_diff(requests, gateway.history))
         output.json("responses", responses.revs_diff_responses(requests, diffs))
         return diffs.select("request_id", "id", *TENANT, "offered", "missing")
 
@@ -95,6 +96,25 @@ def nest_bulk_get(
     return serve(gateway, output, "_bulk_get", answer)
 
 
+def answer_bulk_get(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Give every request for exact revisions its one JSON `reply`, even if it asks for nothing."""
+    gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        answers = reads.bulk_get(reads.distinct_pairs(requests), gateway.records, gateway.log)
+        replies = responses.bulk_get_replies(requests, reads.group_by_document(answers))
+        results = json_values.to_text("results", keep_nulls=False)
+        replies = materialize(replies.withColumn("results", results))
+        lines = replies.select(json_values.to_text_with(F.struct(*REQUEST), "results", "results"))
+        lines.write.text(output.path("responses"))
+        reply = F.concat(F.lit('{"results":'), "results", F.lit("}"))
+        return replies.select(*REQUEST, "served", "not_found", reply.alias("reply"))
+
+    return serve(gateway, output, "_bulk_get", answer)
+
+
 def get_local_docs(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -159,4 +179,4 @@ def unserved_requests(
     """List the requested revisions that can't be served, and why."""
     gateway = Gateway(spark, input_dir, store_dir)
     pairs = materialize(reads.distinct_pairs(well_formed(gateway.requests, "_bulk_get")))
-    return reads.unserved_requests(pairs, gateway.records, gateway.log)
+    return reads.unserved_requests(pairs, gateway.records, gateway.history)

@@ -15,6 +15,7 @@ from tidelog.operators.log import heads_after, log_entries, with_head, with_posi
 from tidelog.operators.tenants import only_registered
 from tidelog.plans.capture import captured_entries
 from tidelog.schemas import DOCUMENT, REPLICA, REPLICA_DOCUMENT, REPLICA_REVISION, REVISION, TENANT
+from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
@@ -42,7 +43,7 @@ def bootstrap_replica(
     cursors = materialize(cursors.withColumnRenamed("head", "new_cursor"))
 
     logged = with_positions(gateway.log).where("applied").select(*REVISION, "seq", "deleted")
-    minted = captured.drop("generation", "last_update").withColumn("deleted", F.lit(False))
+    minted = captured.drop("last_update").withColumn("deleted", F.lit(False))
     current = top_rows(stack([logged, minted]), DOCUMENT, "seq")
     unseen = lookup(current, cursors, TENANT, "inner").where("seq > cursor")
     copied = materialize(replicas.with_bodies(unseen, records))
@@ -58,7 +59,7 @@ def bootstrap_replica(
     is_minted = F.isnotnull("status")
     return copied.select(
         *DOCUMENT,
-        revisions.generation("rev").alias("generation"),
+        F.coalesce("generation", revisions.generation("rev")).alias("generation"),
         F.when(is_minted, F.col("previous_rev")).otherwise(F.col("rev")).alias("logged_rev"),
         is_minted.alias("minted"),
         "deleted",
@@ -100,9 +101,13 @@ def replicate_push(
     gateway = Gateway(spark, input_dir, store_dir)
     held = gateway.registered("replica_revs")
     resumed = replicas.with_cursor(replicas.replicas_of(held), gateway.local_docs, "push")
-    cursors = materialize(resumed.withColumnRenamed("local_head", "new_cursor"))
-    sent = materialize(replicas.unsent_edits(cursors, held, gateway.log))
-    entries = materialize(writes.resolve_edits(sent, gateway.log, gateway.heads, ["replica"]))
+    cursors, heads = in_parallel(
+        spark,
+        lambda: materialize(resumed.withColumnRenamed("local_head", "new_cursor")),
+        lambda: gateway.heads,
+    )
+    sent = materialize(replicas.unsent_edits(cursors, held, gateway.history))
+    entries = materialize(writes.resolve_edits(sent, gateway.history, heads, ["replica"]))
     winners = writes.applied_edits(entries, sent, ["replica"])
     gateway.commit(
         {
@@ -122,15 +127,17 @@ def sync_two_way(
 ) -> DataFrame:
     """Exchange revisions between the gateway and all replicas of a database until they agree.
 
-    Each store's final revisions are written to `stores`, read back and checked: a further
-    exchange must move nothing. Returns each document's final rev and who had to change.
+    Each store's final revisions are written to `stores`, read back and checked: every store must
+    hold just the agreed ones. Returns each document's final rev and who had to change.
     """
     gateway = Gateway(spark, input_dir, store_dir)
     held = gateway.table("replica_revs")
     members = held.select(REPLICA).distinct()
     agreed = materialize(replicas.converge(replicas.store_revisions(held, gateway.log), members))
     written = Output(spark, output_dir).table("stores", replicas.distribute(agreed, members))
-    unsettled = replicas.converge(written, members).where("gateway_changed OR replicas_changed > 0")
+    expected = agreed.select(*DOCUMENT, F.col("rev").alias("agreed_rev"))
+    compared = replicas.converge(written, members).join(expected, DOCUMENT, "full")
+    unsettled = compared.where("gateway_changed OR replicas_changed > 0 OR NOT rev <=> agreed_rev")
     if not unsettled.isEmpty():
         raise RuntimeError("the written stores still differ after the exchange")
     return agreed
@@ -152,7 +159,7 @@ def replica_divergence(
     if the replica knows the gateway's, and else 'forked'.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    return replicas.divergence(gateway.table("replica_revs"), gateway.log)
+    return replicas.divergence(gateway.table("replica_revs"), gateway.history)
 
 
 def replica_digests(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -170,4 +177,4 @@ def replica_fork_points(
     the document began on the replica, and 'broken' if an ancestor is missing.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    return ancestry.fork_points(gateway.table("replica_revs"), gateway.log)
+    return ancestry.fork_points(gateway.table("replica_revs"), gateway.history)

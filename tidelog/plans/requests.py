@@ -15,14 +15,21 @@ from tidelog.sources.scratch import materialize
 
 
 def serve(
-    gateway: Gateway, output: Output, route: str, answer: Callable[[DataFrame], DataFrame]
+    gateway: Gateway,
+    output: Output,
+    route: str,
+    answer: Callable[[DataFrame], DataFrame],
+    *columns: str,
 ) -> DataFrame:
-    """Return the `answer` to a route's servable requests, and quarantine its other ones."""
+    """Return the `answer` to a route's servable requests, and quarantine its other ones.
+
+    The requests come with their typed `arguments`, and any further `columns` of the request log.
+    """
     screened = materialize(requests.screen_requests(gateway.requests, gateway.registry, route))
     servable = F.col("verdict") == "ok"
     answers, _ = in_parallel(
         gateway.spark,
-        lambda: answer(screened.where(servable).select(*REQUEST, "arguments")),
+        lambda: answer(screened.where(servable).select(*REQUEST, *columns, "arguments")),
         lambda: output.table("quarantine", screened.where(~servable).drop("arguments")),
     )
     return answers

@@ -9,15 +9,18 @@ from pyspark.sql.types import StructType
 from tidelog import defaults
 from tidelog.functions import revisions
 from tidelog.functions.expressions import or_zero
-from tidelog.operators import documents, local_docs, responses, writes
-from tidelog.operators.joins import REMOVED, lookup, merge_changes
-from tidelog.operators.log import log_entries
+from tidelog.operators import acknowledgements, documents, local_docs, responses, writes
+from tidelog.operators.joins import REMOVED, lookup, merge_changes, stack
+from tidelog.operators.log import log_entries, unlogged
+from tidelog.operators.requests import REQUEST, pushed_documents
 from tidelog.operators.tenants import resolve_tenants
+from tidelog.plans.requests import serve
 from tidelog.schemas import DOCUMENT, REVISION, TENANT
+from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
-from tidelog.sources.store import Append, Change, Upsert
+from tidelog.sources.store import Append, Change, Replace, Upsert
 
 
 def rejected_pushes(screened: DataFrame) -> Change:
@@ -25,9 +28,15 @@ def rejected_pushes(screened: DataFrame) -> Change:
     return Upsert(screened.where("reason IS NOT NULL"), ["pos"])
 
 
+def screened_edits(screened: DataFrame) -> DataFrame:
+    """The edits among the rows of `screen_pushes`."""
+    return writes.edits_of(screened.where("reason IS NULL").drop("reason"))
+
+
 def accepted_edits(gateway: Gateway) -> DataFrame:
     """The one edit per document, if any, that the registered tenants' pushes would apply."""
-    return writes.accepted_edits(writes.edits_of(gateway.registered("pushed_docs")), gateway.log)
+    edits = writes.edits_of(gateway.registered("pushed_docs"))
+    return writes.accepted_edits(edits, gateway.history)
 
 
 def ingest_writes(
@@ -43,9 +52,14 @@ def ingest_writes(
     replicated row with its `outcome`, whether it is acknowledged as `ok`, and its feed position.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    screened = writes.screen_pushes(gateway.pushes, gateway.registry)
-    edits = writes.edits_of(gateway.registered("pushed_docs"))
-    entries = materialize(writes.resolve_edits(edits, gateway.log, gateway.heads, ["pos"]))
+    screened, heads = in_parallel(
+        spark,
+        lambda: materialize(writes.screen_pushes(gateway.pushes, gateway.registry)),
+        lambda: gateway.heads,
+    )
+    edits = screened_edits(screened)
+    history = gateway.history_around(edits)
+    entries = materialize(writes.resolve_edits(edits, history, heads, ["pos"]))
     winners = writes.applied_edits(entries, edits, ["pos"])
     gateway.commit(
         {
@@ -67,7 +81,7 @@ def ingest_writes_by_batch(
     """Log pushed batches in order, each after the earlier ones and by the application's reply.
 
     Edits whose batch 'failed' or whose id was 'refused' aren't logged; they are kept in the table
-    `retry_edits`, and can succeed when sent again. Returns each edit's `outcome` and position.
+    `retry_edits` until they succeed when sent again. Returns each edit's `outcome` and position.
     """
     gateway = Gateway(spark, input_dir, store_dir)
     edits = writes.edits_of(gateway.registered("pushed_docs"))
@@ -75,16 +89,20 @@ def ingest_writes_by_batch(
     entries = materialize(
         writes.resolve_edits(
             answered.where("error IS NULL"),
-            gateway.log,
+            gateway.history,
             gateway.heads,
             ["batch_id", "pos", "received_at"],
             by_batch=True,
         )
     )
+    failed = answered.where("error IS NOT NULL").drop("generation")
+    earlier = gateway.store.read_or_empty("retry_edits", like=failed)
+    waiting = stack([failed, earlier.join(failed, "pos", "left_anti")])
+    logged = stack([gateway.history.select(REVISION), entries.select(REVISION)])
     gateway.commit(
         {
             "revstore": Append(log_entries(entries, last_update=F.col("received_at"))),
-            "retry_edits": Upsert(answered.where("error IS NOT NULL").drop("generation"), ["pos"]),
+            "retry_edits": Replace(unlogged(waiting, logged)),
         }
     )
     failure = F.when(F.col("error") == "batch_failed", "failed").otherwise(F.col("error"))
@@ -106,7 +124,7 @@ def append_revisions(
     """
     gateway = Gateway(spark, input_dir, store_dir)
     edits = writes.edits_of(gateway.registered("pushed_docs"))
-    resolved = writes.resolve_edits(edits, gateway.log, gateway.heads, ["pos"])
+    resolved = writes.resolve_edits(edits, gateway.history, gateway.heads, ["pos"])
     entries = materialize(log_entries(resolved, last_update=clock))
     gateway.commit({"revstore": Append(entries)})
     return entries
@@ -182,6 +200,52 @@ def bundle_writes(
     return addressed.select(*TENANT, "bundle_no", "endpoint", *id_lists)
 
 
+def answer_bulk_docs(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Serve raw `_bulk_docs` requests in the order received, and give each its ordered reply.
+
+    Edits are resolved request by request and by the application's reply, as in
+    `ingest_writes_by_batch`; a failed save stores nothing and is answered with status 503. Records,
+    log and local documents are committed together, and only then are the JSON replies written.
+    Returns each request's `results`, its local documents' new revs, and the feed's head after it.
+    """
+    gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
+    replies = gateway.table("bulk_docs_replies").withColumnRenamed("request_id", "batch_id")
+    turn, received_at = F.struct("received_at", "request_id"), F.col("received_at")
+    arrival = ["batch_id", "doc_index", "received_at"]
+
+    def answer(requests: DataFrame) -> DataFrame:
+        batches = requests.withColumn("batch_id", F.col("request_id"))
+        sent = materialize(acknowledgements.judge_documents(pushed_documents(batches), replies))
+        edits = writes.edits_of(sent.where("error IS NULL")).withColumn("batch_id", turn)
+        history, heads = gateway.history_around(edits), gateway.heads
+        entries = materialize(writes.resolve_edits(edits, history, heads, arrival, by_batch=True))
+        winners = writes.applied_edits(entries, edits, arrival)
+        gateway.commit(
+            {
+                "app_records": Upsert(writes.record_changes(winners, received_at), DOCUMENT),
+                "revstore": Append(log_entries(entries, last_update=received_at)),
+                "localdocs": _unstored_versions(gateway, sent.where("route = 'local'")),
+            }
+        )
+        answered = acknowledgements.per_batch(batches, sent, replies).withColumn("batch_id", turn)
+        answered = materialize(acknowledgements.with_head_after(answered, entries, heads))
+        output.json("responses", responses.bulk_docs_responses(answered), keep_nulls=False)
+        results = F.transform("results", lambda result: result.dropFields("new_rev"))
+        local_revs = F.coalesce(F.array_compact("results.new_rev"), F.array())
+        return answered.select(
+            *REQUEST, "status", results.alias("results"), local_revs.alias("local_revs"), "last_seq"
+        )
+
+    return serve(gateway, output, "_bulk_docs", answer, "received_at")
+
+
+def _unstored_versions(gateway: Gateway, versioned: DataFrame) -> Change:
+    versions = local_docs.stored_versions(versioned)
+    return Append(versions.join(gateway.local_docs, REVISION, "left_anti"))
+
+
 def put_local_docs(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store pushed local documents as new versions, outside the feed and without a conflict check.
 
@@ -190,8 +254,7 @@ def put_local_docs(spark: SparkSession, input_dir: str, store_dir: str | None =
     gateway = Gateway(spark, input_dir, store_dir)
     local = writes.route_writes(gateway.registered("pushed_docs")).where("route = 'local'")
     versioned = local_docs.version_local_writes(local, identity=["pos", "received_at"])
-    unstored = local_docs.stored_versions(versioned).join(gateway.local_docs, REVISION, "left_anti")
-    gateway.commit({"localdocs": Append(unstored)})
+    gateway.commit({"localdocs": _unstored_versions(gateway, versioned)})
     counts = gateway.local_docs.groupBy(*TENANT, F.col("id").alias("local_id")).count()
     return lookup(versioned, counts, [*TENANT, "local_id"]).select(
         "pos", *TENANT, "local_id", "ok", "generation", "rev", or_zero("count").alias("versions")
