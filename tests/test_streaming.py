@@ -19,10 +19,12 @@ from tests.support import (
 from tidelog.catalog import all_jobs, specifications
 from tidelog.plans.writes import ingest_writes_by_batch
 from tidelog.schemas import DOCUMENT
+from tidelog.sources import store as store_module
 from tidelog.sources.store import Store
 from tidelog.streaming.delivery import Follow, Replay
 from tidelog.streaming.followers import stream_changes_feed, stream_db_info
 from tidelog.streaming.intake import stream_capture, stream_ingest_writes
+from tidelog.streaming.live_feed import stream_gateway_feed
 
 # Each job's streamed tables, and the order that they have to arrive in, if any.
 STREAMED = {
@@ -112,3 +114,46 @@ def test_streamed_pushes_make_the_same_log_as_the_batch_job(spark, tables, tmp_p
     assert_same_rows(*[dicts(stored(spark, store, "revstore")) for store in (streamed, batch)])
     records = stored(spark, streamed, "app_records").join(last_edits, DOCUMENT, "semi")
     assert values(records, "id", "body") == values(last_edits.where("NOT deleted"), "id", "body")
+
+
+def test_a_replay_delivers_only_the_rows_that_a_later_export_adds(spark, tables, store_dir):
+    log = [{"id": "a", "rev": "1-a"}, {"id": "a", "rev": "2-a"}]
+    for rows in (log[:1], log, log):
+        summary = stream_db_info(spark, tables(revstore=rows), store_dir)
+    assert values(summary, "update_seq", "doc_count") == [(2, 1)]
+
+
+def test_the_feed_numbers_no_row_twice_and_carries_captures(spark, tables, store_dir):
+    log = [{"id": "a", "rev": "1-a"}, {"id": "a", "rev": "2-a"}]
+    input_dir = tables(revstore=log[:1], polled_rows=[{"record": '{"id":"b","last_update":0}'}])
+    stream_changes_feed(spark, input_dir, store_dir, Follow())
+    Path(input_dir, "revstore.parquet/0.parquet").unlink()
+    write_table(Path(input_dir, "revstore.parquet/again.parquet"), "revstore", log)
+    stream_capture(spark, input_dir, store_dir, Follow())
+    feed = stream_changes_feed(spark, input_dir, store_dir, Follow())
+    assert values(feed, "seq", "id") == [(1, "a"), (2, "a"), (3, "b")]
+
+
+def test_the_live_feed_resumes_after_stops_folds_and_more_input(
+    spark, tables, store_dir, monkeypatch
+):
+    monkeypatch.setattr(store_module, "MAX_TAIL_FOLDERS", 2)
+    polls = [{"record": f'{{"id":"a","last_update":"{at(minute)}"}}'} for minute in (5, 9, 7, 60)]
+    pushes = [{"id": "a", "rev": "2-late"}, {"id": "b", "rev": "4-gone", "deleted": True}]
+
+    def run(polled):
+        rows = {"polled_rows": polls[:polled], "pushed_docs": pushes}
+        input_dir = tables(revstore=[{"id": "a", "rev": "1-a"}], **rows)
+        return stream_gateway_feed(spark, input_dir, store_dir, Replay(1))
+
+    with crash_in(Store, "commit", after=True):
+        run(3)
+    run(3)
+    assert values(run(4), "seq", "origin", "source_no", "id", "generation", "deleted") == [
+        (2, "poll", 1, "a", 2, False),
+        (3, "poll", 2, "a", 3, False),
+        (4, "push", 1, "a", 2, False),
+        (5, "push", 2, "b", 4, True),
+        (6, "poll", 4, "a", 4, False),
+    ]
+    assert values(stored(spark, store_dir, "revstore").where("NOT applied"), "rev") == [("2-late",)]

@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from hashlib import sha256
+from itertools import chain, zip_longest
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from tidelog.sources.tables import InputTables, over_all_cores
 class Sources:
     """The tables that a job streams, each with the column that gives its order of arrival.
 
-    `folder` is the job's own, for whatever has to outlast a restart.
+    `folder` is the job's own, for whatever has to outlast a restart. With `in_turn`, a replay
+    finishes one table before it begins the next.
     """
 
     inputs: InputTables
     order: dict[str, str]
     folder: Location
+    in_turn: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,13 @@ class Replay:
     """Feed finished tables through a streaming job, in order, as `batches` micro-batches.
 
     Use it to catch up on a history whose files aren't in arrival order. Each table is cut at
-    quantiles of its order column, so rows with the same value stay together. A store takes the
-    same table only once, but it takes a table whose files have changed as all new rows.
+    quantiles of its order column, so rows with the same value stay together, and into more parts
+    if they would exceed `batch_bytes`. A store takes each row once, going by the table's key, so a
+    later run delivers just what was added, whatever has happened to the files.
     """
 
     batches: int = 3
+    batch_bytes: int = 64 << 30
 
     def trigger(self) -> dict:
         return {"availableNow": True}
@@ -82,31 +87,41 @@ class Replay:
         """
         stagings = [partial(self._staged_parts, sources, table) for table in sources.order]
         waiting = in_parallel(sources.inputs.spark, *stagings)
-        for _ in range(max(1, *map(len, waiting))):
-            for table, parts in zip(sources.order, waiting, strict=True):
-                if parts:
-                    parts.pop(0).move_to(_inbox(sources, table).fresh("part"))
+        rounds = list(zip(chain(*waiting)) if sources.in_turn else zip_longest(*waiting))
+        for arriving in rounds or [()]:
+            for table, part in filter(None, arriving):
+                part.move_to(_inbox(sources, table).fresh("part"))
             yield
 
-    def _staged_parts(self, sources: Sources, table: str) -> list[Location]:
-        """The table's consecutive parts that haven't been delivered, written on first use."""
-        version = sha256(sources.inputs.location(table).fingerprint().encode()).hexdigest()
-        stage = sources.folder / f"stage-{version}"
-        if not stage.exists():
-            rows, place = sources.inputs.read(table), F.col(sources.order[table]).cast("long")
-            shares = [(number + 1) / self.batches for number in range(self.batches)]
-            bounds = rows.select(F.percentile_approx(place, shares, 100 * self.batches)).first()[0]
-            earlier = F.size(F.filter(F.lit(bounds or [0]), lambda bound: bound < place))
-            part = F.format_string("%06d", F.least(earlier, F.lit(self.batches - 1)))
+    def _staged_parts(self, sources: Sources, table: str) -> list[tuple[str, Location]]:
+        """Stage the rows that no run has staged yet; returns all undelivered parts in order."""
+        inputs, taken = sources.inputs, _taken(sources, table)
+        rows, stages = inputs.read(table), (taken / "stage-*").matches()
+        if stages:
+            reader = inputs.spark.read.schema(rows.schema)
+            known = reader.parquet(taken.path, recursiveFileLookup=True)
+            rows = rows.join(known, TABLES[table].key, "left_anti").select(rows.columns)
+        batches = max(self.batches, ceil(inputs.location(table).size() / self.batch_bytes))
+        place = F.col(sources.order[table]).cast("long")
+        shares = [(number + 1) / batches for number in range(batches)]
+        bounds = rows.select(F.percentile_approx(place, shares, 100 * batches)).first()[0]
+        if bounds:
+            earlier = F.size(F.filter(F.lit(bounds), lambda bound: bound < place))
+            part = F.format_string("%06d", F.least(earlier, F.lit(batches - 1)))
             draft = sources.folder.fresh("draft")
-            parted = over_all_cores(rows).withColumn("part", part)
+            parted = (rows if stages else over_all_cores(rows)).withColumn("part", part)
             parted.write.partitionBy("part").parquet(draft.path)
-            draft.move_to(stage)
-        return (stage / "part=*").matches()
+            draft.move_to(taken / f"stage-{len(stages):09d}")
+        return [(table, part) for part in (taken / "stage-*/part=*").matches()]
+
+
+def _taken(sources: Sources, table: str) -> Location:
+    """Holds every row of a table that a replay has taken on, staged or delivered."""
+    return sources.folder / f"replay/{table}"
 
 
 def _inbox(sources: Sources, table: str) -> Location:
-    return sources.folder / f"inbox/{table}"
+    return _taken(sources, table) / "inbox"
 
 
 Delivery = Follow | Replay

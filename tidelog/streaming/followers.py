@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.expressions import or_zero
 from tidelog.operators.joins import REMOVED, add_totals, lookup, narrow_to
 from tidelog.operators.local_docs import slowest_cursors
-from tidelog.operators.log import assign_seq, feed_heads, last_applied
+from tidelog.operators.log import assign_seq, last_applied
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
@@ -22,8 +22,9 @@ def stream_changes_feed(
 ) -> DataFrame:
     """Tail the log as a change feed, starting each database at its slowest replica's cursor.
 
-    The log has to arrive in order. Positions run on from batch to batch, and each entry is
-    appended once to the table `feed_entries`.
+    The input's log has to arrive in order. Positions run on from batch to batch, and each entry is
+    appended once to the table `feed_entries`, even if its row comes again. What other jobs have
+    logged in the same store follows when the input is drained.
     """
     gateway = Gateway(spark, input_dir, store_dir)
     floors = materialize(slowest_cursors(gateway.local_docs))
@@ -31,17 +32,34 @@ def stream_changes_feed(
     def entries_of(log: DataFrame) -> DataFrame:
         return log.select("global_seq", *REVISION, "deleted")
 
-    def changes_for(entries: DataFrame) -> dict[str, Change]:
-        growth = feed_heads(entries)
-        heads = gateway.store.read_or_empty("streamed_heads", like=growth)
-        numbered = lookup(assign_seq(entries, ["global_seq"], heads), floors, TENANT)
-        unread = numbered.where(F.col("seq") > or_zero("floor"))
+    def ends_of(numbered: DataFrame) -> DataFrame:
+        ends = [F.max("seq").alias("head"), F.max("global_seq").alias("reached")]
+        return numbered.groupBy(TENANT).agg(*ends)
+
+    def streamed_ends() -> DataFrame:
+        nothing = ends_of(gateway.log.withColumn("seq", F.col("global_seq")))
+        return gateway.store.read_or_empty("streamed_heads", like=nothing)
+
+    def delivered(numbered: DataFrame) -> dict[str, Change]:
+        unread = lookup(numbered, floors, TENANT).where(F.col("seq") > or_zero("floor"))
         return {
             "feed_entries": Append(unread.select(*POSITION, "id", "rev", "deleted")),
-            "streamed_heads": Upsert(add_totals(heads, growth, TENANT), TENANT),
+            "streamed_heads": Upsert(ends_of(numbered), TENANT),
         }
 
+    def changes_for(entries: DataFrame) -> dict[str, Change]:
+        ends = streamed_ends()
+        new = lookup(entries, ends, TENANT).where("reached IS NULL OR global_seq > reached")
+        new = new.select(entries.columns).distinct()
+        numbered = assign_seq(new, ["global_seq"], ends.drop("reached"), drawn_from=entries)
+        return delivered(materialize(numbered))
+
     run_stream(gateway, "feed", delivery, _LOG, entries_of, changes_for)
+    if gateway.store.holds("revstore"):
+        own = lookup(gateway.log, streamed_ends(), TENANT).where(F.col("seq") > or_zero("head"))
+        own = materialize(own.withColumn("global_seq", F.greatest("global_seq", "reached")))
+        if not own.isEmpty():
+            gateway.commit(delivered(own))
     return gateway.store.read("feed_entries")
 
 

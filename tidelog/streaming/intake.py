@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tidelog.operators import capture, writes
 from tidelog.operators.log import history_of, log_entries
-from tidelog.operators.tenants import only_registered
 from tidelog.plans.capture import captured_entries, rejected_polls
-from tidelog.plans.writes import rejected_pushes
+from tidelog.plans.writes import rejected_pushes, screened_edits
 from tidelog.schemas import DOCUMENT
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
@@ -31,7 +30,7 @@ def stream_capture(
         screened = capture.screen_polls(polls, gateway.registry)
         usable = screened.where("reason IS NULL").groupBy(DOCUMENT)
         newest = usable.agg(F.max("last_update").alias("last_update"))
-        history, heads = history_of(gateway.log, polls), gateway.heads
+        history, heads = history_of(gateway.history_around(polls), polls), gateway.heads
         captured = capture.capture(newest, history, heads, only_newer=True, drawn_from=polls)
         captured = materialize(captured.drop("previous_rev"))
         return {
@@ -85,11 +84,10 @@ def stream_ingest_writes(
     arrival, received_at = ["batch_id", "pos", "received_at"], F.col("received_at")
 
     def changes_for(pushed: DataFrame) -> dict[str, Change]:
-        screened = writes.screen_pushes(pushed, gateway.registry)
-        edits = writes.edits_of(only_registered(pushed, gateway.registry))
-        entries = materialize(
-            writes.resolve_edits(edits, gateway.log, gateway.heads, arrival, by_batch=True)
-        )
+        screened = materialize(writes.screen_pushes(pushed, gateway.registry))
+        edits = screened_edits(screened)
+        history, heads = gateway.history_around(edits), gateway.heads
+        entries = materialize(writes.resolve_edits(edits, history, heads, arrival, by_batch=True))
         winners = writes.applied_edits(entries, edits, arrival)
         last_edits = winners.select(*DOCUMENT, "pos", "rev", "deleted", "body")
         return {

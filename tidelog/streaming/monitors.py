@@ -13,12 +13,13 @@ from tidelog.operators.requests import ENVELOPE, offered_revs, with_arguments
 from tidelog.operators.writes import replicated
 from tidelog.schemas import REPLICA, REVISION
 from tidelog.sources.gateway import Gateway
-from tidelog.sources.store import Append, Change, Upsert
+from tidelog.sources.store import Append, Change, Replace, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
 from tidelog.streaming.runner import run_stream
 from tidelog.streaming.state import first_deliveries
 
 _OFFER = ["request_id", "id", "rev"]
+_ARRIVAL = [*REVISION, "pos", "received_at"]
 
 
 def stream_request_rates(
@@ -62,23 +63,26 @@ def stream_unfulfilled_offers(
         offers = offered_revs(with_arguments(requests, "_revs_diff")).select(
             *_OFFER, *REPLICA, F.col("received_at").alias("offered_at")
         )
-        return stack([offers, replicated(pushed).select(*REVISION, "received_at").dropna()])
+        return stack([offers, replicated(pushed).select(*_ARRIVAL).dropna()])
 
     def changes_for(events: DataFrame) -> dict[str, Change]:
-        offered = events.where("request_id IS NOT NULL").drop("received_at").distinct()
-        arrived = events.where("request_id IS NULL").select(*REVISION, "received_at")
+        offered = events.where("request_id IS NOT NULL").drop("pos", "received_at").distinct()
+        arrived = events.where("request_id IS NULL").select(*_ARRIVAL)
         waiting = gateway.store.read_or_empty("unfulfilled_offers", like=offered)
-        earlier = gateway.store.read_or_empty("pushed_revisions", like=arrived)
+        if gateway.store.holds("pushed_revisions"):
+            earlier, kept = gateway.store.read_around("pushed_revisions", offered), Append(arrived)
+        else:
+            earlier, kept = arrived.limit(0), Replace(arrived, tenant_order="pos")
 
-        missing = unlogged(offered, narrow_to(gateway.log, offered, REVISION))
+        missing = unlogged(offered, narrow_to(gateway.history_around(offered), offered, REVISION))
         relevant = narrow_to(earlier, offered, REVISION)
-        touched = narrow_to(waiting, arrived, REVISION)
+        touched = narrow_to(waiting, arrived, REVISION).join(arrived, REVISION, "left_semi")
         judged = mark_fulfilled(
-            stack([missing, touched]).distinct(), stack([arrived, relevant]), deadline
+            stack([missing, touched]).distinct(), stack([arrived, relevant]).drop("pos"), deadline
         )
         return {
             "unfulfilled_offers": Upsert(judged.withColumnRenamed("fulfilled", REMOVED), _OFFER),
-            "pushed_revisions": Append(arrived),
+            "pushed_revisions": kept,
         }
 
     order = {"sync_requests": "request_id", "pushed_docs": "pos"}

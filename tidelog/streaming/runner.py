@@ -17,6 +17,7 @@ def run_stream(
     order: dict[str, str],
     transform: Callable[..., DataFrame],
     changes_for: Callable[[DataFrame], dict[str, Change]],
+    in_turn: bool = False,
 ) -> None:
     """Stream input tables through `transform` and commit `changes_for` each micro-batch.
 
@@ -26,7 +27,7 @@ def run_stream(
     Spark hands over a batch again if it was stopped before noting it as done. The batch's number
     is therefore committed along with its changes, and a batch that the store has is skipped.
     """
-    sources = Sources(gateway.inputs, order, gateway.store.folder / f"_streams/{name}")
+    sources = Sources(gateway.inputs, order, gateway.store.folder / f"_streams/{name}", in_turn)
     progress = f"last_batch/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
@@ -35,8 +36,9 @@ def run_stream(
             # Even a skipped batch has to be computed, since that is what advances Spark's state.
             rows = materialize(batch, gateway.spark)
             if number > gateway.store.notes.get(progress, -1):
-                gateway.commit(changes_for(rows), {progress: number})
+                gateway.commit(changes_for(rows), {progress: number}, bucket_log=True)
 
+    gateway.inputs.check(*[table for table in order if gateway.inputs.has_files(table)])
     stream = transform(*[delivery.stream(sources, table) for table in order])
     writer = (
         stream.writeStream.outputMode("update")
@@ -53,4 +55,4 @@ def run_stream(
 
     if progress not in gateway.store.notes:
         nothing = gateway.spark.createDataFrame([], stream.schema)
-        gateway.commit(changes_for(nothing), {progress: -1})
+        gateway.commit(changes_for(nothing), {progress: -1}, bucket_log=True)
