@@ -36,3 +36,9 @@ def test_options_are_read_by_the_type_of_their_parameter(arguments, name, expect
 def test_the_clock_is_now_unless_given():
     clock = build_parser().parse_args(["capture_changes", "--input-dir", "in"]).clock
     assert datetime.now(UTC) - clock < timedelta(minutes=1)
+
+
+def test_a_store_that_was_not_named_is_printed(spark, tables, capsys):
+    main(["import_revision_store", "--input-dir", tables(revstore=[{"id": "a", "rev": "1-a"}])])
+    folder = capsys.readouterr().err.partition("the store is in ")[2].strip()
+    assert values(stored(spark, folder, "revstore"), "rev") == [("1-a",)]

@@ -104,11 +104,24 @@ def test_planted_misbehaviour_is_flagged_and_mere_activity_is_not(spark, tables)
     behave("spoiled", 40, onward, bad_share=0.6)
     behave("insistent", 40, onward, revs=2)
 
+    def keep_sending(replica, route, payload):
+        sent = [{"payload": payload(n), "received_at": at(n / 9)} for n in range(500)]
+        requests.extend(request | {"replica": replica, "route": route} for request in sent)
+
+    keep_sending("garbled", "_bulk_docs", lambda n: f'{{"docs":[{n}')
+    keep_sending("revless", "_bulk_docs", lambda n: f'{{"new_edits":false,"docs":[{{"n":{n}}}]}}')
+    keep_sending("doubtful", "_revs_diff", lambda n: '{"a":["1-a"]}')
+    keep_sending("thorough", "_revs_diff", lambda n: f'{{"a":["{n}-a"]}}')
+    keep_sending("thorough", "info", lambda n: None)
+
     input_dir = tables(sync_requests=requests, pushed_docs=pushed, save_replies=[{"status": 200}])
     flagged = flag_abnormal_replicas(spark, input_dir).where("flagged")
     assert values(flagged, "replica", "reasons") == [
+        ("doubtful", ["looping"]),
         ("forgetful", ["rereading"]),
+        ("garbled", ["bad_requests"]),
         ("insistent", ["resending"]),
+        ("revless", ["bad_pushes"]),
         ("spoiled", ["bad_pushes"]),
         ("stuck", ["looping"]),
     ]

@@ -1,12 +1,14 @@
 """The command line: one subcommand per job, and one option per parameter of that job."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from tidelog.catalog import all_jobs
 from tidelog.session import get_session
+from tidelog.sources.scratch import shared_folder
 from tidelog.streaming.delivery import Follow, Replay
 
 
@@ -86,7 +88,13 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
-    result = job(get_session(), **options)
+    spark = get_session()
+    unnamed = [name for name in ("store", "output") if options.get(f"{name}_dir", "") is None]
+    chosen = {name: shared_folder(spark).fresh(name) for name in unnamed}
+    result = job(spark, **options | {f"{name}_dir": folder.path for name, folder in chosen.items()})
+    for name, folder in chosen.items():
+        if folder.exists():
+            print(f"No --{name}-dir was given; the {name} is in {folder}", file=sys.stderr)
     if result_dir:
         result.write.parquet(result_dir)
     else:
