@@ -71,7 +71,7 @@ class ByteBpe:
         self._merged = [ids[left + right] for left, right in merges]
         self._bytes = {i: token for token, i in ids.items()}
         self._bytes |= {i: token.encode() for token, i in special_ids.items()}
-        self._packed = Memo(lambda piece: array("i", self._all_tokens(piece.encode())).tobytes())
+        self._packed = Memo(self._pack)
 
     @classmethod
     def from_file(cls, path: str) -> "ByteBpe":
@@ -153,6 +153,9 @@ class ByteBpe:
             pieces = pieces[1:]
         ids.frombytes(b"".join(map(self._packed.__getitem__, pieces)))
 
+    def _pack(self, piece: str) -> bytes:
+        return array("i", self._all_tokens(piece.encode())).tobytes()
+
     def _all_tokens(self, piece: bytes) -> list[int]:
         stable, rest = self._stable_tokens(piece)
         return stable + self._merge(rest)
@@ -256,6 +259,18 @@ def _chunks(whole: Sequence) -> Iterator[Sequence]:
     return (whole[start : start + _CHUNK] for start in range(0, len(whole), _CHUNK))
 
 
+def _encode_batch(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    packed = [b"".join(bpe.encode(_chunks(text))) for text in strings(texts)]
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return as_lists([len(row) // ids.itemsize for row in packed], ids)
+
+
+def _decode_batch(bpe: ByteBpe, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    rows = np.split(ids, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))[:-1]
+    return pa.array(["".join(bpe.decode(_chunks(row))) for row in rows], pa.string())
+
+
 def encode(docs: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
     """Add `token_ids`, the tokens of each whole text, without a shuffle.
 
@@ -267,9 +282,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(shared.value.encode(_chunks(text))) for text in strings(texts)]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return as_lists([len(row) // ids.itemsize for row in packed], ids)
+        return _encode_batch(shared.value, texts)
 
     # Without a generator after it, Catalyst encodes again for each Python function of the ids.
     return docs.withColumn("token_ids", F.explode(F.array(bpe_encode(text))))
@@ -285,8 +298,20 @@ def decode(docs: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") -> DataF
 
     @F.arrow_udf("string")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        rows = np.split(ids, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))[:-1]
-        return pa.array(["".join(shared.value.decode(_chunks(row))) for row in rows], pa.string())
+        return _decode_batch(shared.value, lists)
 
     return docs.withColumn("decoded", bpe_decode(token_ids))
+
+
+def encode_and_decode(docs: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    shared = share(docs.sparkSession, bpe)
+    names = ["token_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encode_batch(shared.value, texts)
+        return pa.StructArray.from_arrays([ids, _decode_batch(shared.value, ids)], names)
+
+    both = bpe_round_trip(text)
+    return docs.withColumns({name: both[name] for name in names})

@@ -102,7 +102,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     decoded text in UTF-8. A null text counts as empty.
     """
     vocabulary = bpe.ByteBpe.from_file(_vocabulary_path(BPE_VOCABULARY, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

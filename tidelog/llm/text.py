@@ -7,6 +7,7 @@ text, so case, punctuation and spacing never tell two texts apart. A null text h
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, cached_property
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -145,16 +146,19 @@ def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Memo(dict):
-    """A function's results by argument, in bounded memory. A hit costs no Python call."""
+    """A method's results by argument, in bounded memory. A hit costs no Python call.
+
+    The method's object is held weakly, so a worker frees both as soon as it drops the object.
+    """
 
     _MAX_ENTRIES = 500_000
     _MAX_KEY_CHARS = 48
 
     def __init__(self, compute: Callable[[str], object]):
-        self._compute = compute
+        self._compute = WeakMethod(compute)
 
     def __missing__(self, key: str) -> object:
-        value = self._compute(key)
+        value = self._compute()(key)
         if len(key) <= self._MAX_KEY_CHARS:
             if len(self) >= self._MAX_ENTRIES:
                 self.clear()
