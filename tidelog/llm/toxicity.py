@@ -310,7 +310,9 @@ def _fit_logistic(
     if not (positive & counted).any():
         weights[len(scales)] = -20
         return weights
-    scaled = features._replace(values=features.values * scales[features.terms])
+    used = (scales[features.terms] != 0) & counted[features.rows]
+    rows, terms = features.rows[used], features.terms[used].astype(np.intp)
+    scaled = _Features(rows, terms, features.values[used] * scales[terms], features.dense)
 
     def loss(weights: np.ndarray) -> float:
         logits = scaled.logits(weights)
