@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import extras_survive, final_plan, prose, table, vocabulary, with_extras
 from tidelog.llm import jobs
-from tidelog.llm.bpe import ByteBpe, decode, encode, sufficient_lookahead
+from tidelog.llm.bpe import ByteBpe, decode, encode, encode_and_decode, sufficient_lookahead
 
 SPECIAL = "<|endoftext|>"
 FRAGMENTS = [
@@ -104,6 +104,7 @@ def test_odd_rows_make_the_round_trip(spark, bpe, library):
     assert [row.token_ids for row in rows] == [library.encode(text or "").ids for text in texts]
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert extras_survive(rows[0]) and final_plan(result).count("bpe_encode") == 1
+    assert encode_and_decode(docs, bpe).collect() == rows
     assert decode(encode(docs.limit(0), bpe), bpe).collect() == []
 
 
@@ -119,4 +120,6 @@ def test_the_job_gives_the_digests_of_the_librarys_ids(spark, sample_dir, librar
         return doc.doc_id, len(ids), *[sha256(text.encode()).hexdigest() for text in texts]
 
     docs = jobs.read_table(spark, sample_dir, "documents").collect()
-    assert sorted(jobs.tokenize_documents(spark, sample_dir).collect()) == sorted(map(digests, docs))
+    found = jobs.tokenize_documents(spark, sample_dir)
+    assert sorted(found.collect()) == sorted(map(digests, docs))
+    assert final_plan(found).count("bpe_round_trip") == 1

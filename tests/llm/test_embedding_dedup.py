@@ -52,7 +52,8 @@ def test_an_empty_table_has_no_components(spark):
 
 
 def test_more_vectors_take_more_passes():
-    assert passes_needed(0, 0.98, 64) < passes_needed(10**6, 0.98, 64) < passes_needed(10**9, 0.98, 64)
+    few, more, most = (passes_needed(vectors, 0.98, 64) for vectors in (0, 10**6, 10**9))
+    assert 1 < few < more < most
 
 
 def test_the_job_equals_brute_force(spark, sample_dir):

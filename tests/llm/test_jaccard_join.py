@@ -89,7 +89,7 @@ def test_odd_rows_each_get_a_class(spark):
     classes = [1, 2, 3, 3, 5, 6, 6, 6, 6, 8, 9, 9, 11, 12, 12, 13]
     links = [0, 0, 1, 1, 0, 3, 3, 3, 3, 0, 1, 1, 0, 1, 1, 0]
     assert Counter(map(tuple, rows)) == Counter(
-        (key, least, count, key == least) for (key, _), least, count in zip(ODD_ROWS, classes, links)
+        (key, least, n, key == least) for (key, _), least, n in zip(ODD_ROWS, classes, links)
     )
 
 

@@ -78,7 +78,7 @@ def test_held_out_documents_are_judged_well(spark, sample_dir):
     held_out = F.col("doc_id") % 3 == 0
     chain = train_chain(docs, labels.where(~held_out), ["toxic"])
     rows = score_toxicity(docs, chain).join(labels.where(held_out), "doc_id").collect()
-    flagged = {label: [row.p_toxic >= 0.5 for row in rows if row.toxic == label] for label in (0, 1)}
+    flagged = [[row.p_toxic >= 0.5 for row in rows if row.toxic == label] for label in (0, 1)]
     assert np.mean(flagged[0]) < 0.02 and np.mean(flagged[1]) > 0.6
 
 

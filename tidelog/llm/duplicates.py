@@ -47,13 +47,13 @@ def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label with a `component` every `node` that an edge (`node`, `root`) joins to another.
 
-    In each round every node takes the name of the least among itself and its neighbours, and nodes
-    of one name become one. The graph shrinks geometrically, and every round is a written table.
+    In each step every node takes the name of the least among itself and its neighbours, and nodes
+    of one name become one. The graph shrinks geometrically, and every step is a written table.
     """
     renamings = []
     edges = edges.select("node", "root").where("node != root")
-    for round_number in count():
-        renamings.append(names := materialize(_least_neighbours(edges, round_number)))
+    for step in count():
+        renamings.append(names := materialize(_least_neighbours(edges, step)))
         renamed = _renamed(_renamed(edges, "node", names), "root", names)
         edges = materialize(renamed.where("node != root").distinct())
         if edges.isEmpty():
@@ -64,10 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final.select("node", F.col("name").alias("component"))
 
 
-def _least_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def ranked(node: Column) -> Column:
         # By number, a task's edges to one root collapse at once. By hash, so do long chains.
-        rank = F.xxhash64(node, F.lit(round_number)) if round_number % 3 == 2 else node
+        rank = F.xxhash64(node, F.lit(step)) if step % 3 == 2 else node
         return F.struct(rank.alias("rank"), node.alias("node"))
 
     both_ways = edges.select("node", "root").union(edges.select("root", "node"))

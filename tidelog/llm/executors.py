@@ -2,6 +2,7 @@
 
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -19,6 +20,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "8m"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -26,13 +28,14 @@ def prepare(spark: SparkSession) -> None:
     configure(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    if spark.sparkContext not in _supplied:
-        folder = shared_folder(spark).fresh("code")
-        archive = folder / "tidelog-modules.zip"
-        archive.publish(_zipped_library())
-        folder.remove_on_exit()
-        spark.sparkContext.addPyFile(archive.path)
-        _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            folder = shared_folder(spark).fresh("code")
+            archive = folder / "tidelog-modules.zip"
+            archive.publish(_zipped_library())
+            folder.remove_on_exit()
+            spark.sparkContext.addPyFile(archive.path)
+            _supplied.add(spark.sparkContext)
 
 
 def share(spark: SparkSession, model: T) -> Broadcast[T]:
