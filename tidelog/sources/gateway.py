@@ -134,13 +134,13 @@ class Gateway:
         if isinstance(entries := changes.get("revstore"), Append):
             changes["feed_heads"] = Replace(heads_after(self.heads, entries.rows))
         for name in sorted(changes.keys() | self._reconciled):
-            if not (export := self.inputs.location(name)).exists():
+            if not self.inputs.location(name).exists():
                 continue
             change, is_stored = changes.get(name), self._is_stored(name)
             if name not in OWN_TABLES:
                 changes[_replaced(name)] = self._replaced_versions(name, change, is_stored)
             if not is_stored:
-                notes[f"origin/{name}"] = export.fingerprint()
+                notes[f"origin/{name}"] = self.inputs.fingerprint(name)
                 changes[name] = self._copied_in(name, change, bucket_log)
         self.inputs.check_read()
         self.store.commit(changes, notes)
@@ -174,11 +174,10 @@ class Gateway:
         """
         if not self.store.holds(name):
             return False
-        export = self.inputs.location(name)
         return (
             name in OWN_TABLES
-            or not export.exists()
-            or export.fingerprint() == self.store.notes.get(f"origin/{name}")
+            or not self.inputs.location(name).exists()
+            or self.inputs.fingerprint(name) == self.store.notes.get(f"origin/{name}")
         )
 
 

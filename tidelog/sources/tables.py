@@ -23,6 +23,7 @@ class InputTables:
         self.folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
         self._checked: dict[str, list[str]] = {}
+        self._fingerprints: dict[str, str] = {}
 
     def format(self, name: str) -> str:
         """'json' if the table is there only as JSON lines, else 'parquet'."""
@@ -46,9 +47,16 @@ class InputTables:
     def has_files(self, name: str) -> bool:
         return self.location(name).exists() and bool(self.read(name).inputFiles())
 
+    def fingerprint(self, name: str) -> str:
+        """Stands for a table's files as they were when this was first asked."""
+        if name not in self._fingerprints:
+            self._fingerprints[name] = self.location(name).fingerprint()
+        return self._fingerprints[name]
+
     def refresh(self) -> None:
         """Have the next read of each table list its files anew."""
         self._opened.clear()
+        self._fingerprints.clear()
 
     def check(self, *names: str) -> None:
         """Raise unless the tables have all their declared columns, each with its declared type.

@@ -87,8 +87,8 @@ class Replay:
         """
         stagings = [partial(self._staged_parts, sources, table) for table in sources.order]
         waiting = in_parallel(sources.inputs.spark, *stagings)
-        rounds = list(zip(chain(*waiting)) if sources.in_turn else zip_longest(*waiting))
-        for arriving in rounds or [()]:
+        turns = list(zip(chain(*waiting)) if sources.in_turn else zip_longest(*waiting))
+        for arriving in turns or [()]:
             for table, part in filter(None, arriving):
                 part.move_to(_inbox(sources, table).fresh("part"))
             yield
