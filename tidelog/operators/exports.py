@@ -5,20 +5,39 @@ gateway notes the version that it replaced, and the change stands for as long as
 such a version. A version is a row's update time, as for a capture, or the row's absence.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.joins import REMOVED
 
-def versions_of(keys: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Each of the keys with its `version` in the table, null if it has no row there."""
-    version = F.xxhash64("last_update" if "last_update" in table.columns else F.lit(0))
-    held = table.select(*key, version.alias("version"))
-    return keys.select(key).join(held, key, "left")
+
+def _version(table: DataFrame) -> Column:
+    return F.xxhash64("last_update" if "last_update" in table.columns else F.lit(0))
+
+
+def _with_version(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Add each key's `version` in the table, null if it has no row there."""
+    return rows.join(table.select(*key, _version(table).alias("version")), key, "left")
+
+
+def replaced_versions(
+    changes: DataFrame, table: DataFrame, noted: DataFrame | None, key: list[str]
+) -> DataFrame:
+    """The versions that keyed changes replace, besides those `noted`; a repeat adds none."""
+    written = _version(changes)
+    if REMOVED in changes.columns:
+        written = F.when(~F.col(REMOVED), written)
+    replaced = _with_version(changes.select(*key, written.alias("written")), table, key)
+    if noted is not None:
+        known = noted.select(key).distinct().withColumn("is_noted", F.lit(True))
+        replaced = replaced.join(known, key, "left")
+        replaced = replaced.where("is_noted IS NULL OR NOT version <=> written")
+    return replaced.select(*key, "version")
 
 
 def awaited_keys(replaced: DataFrame, export: DataFrame, key: list[str]) -> DataFrame:
     """The keys of which the export still shows a version that the gateway has `replaced`."""
-    shown = versions_of(replaced.select(key).distinct(), export, key)
+    shown = _with_version(replaced.select(key).distinct(), export, key)
     return shown.intersect(replaced.select(shown.columns)).select(key)
 
 

@@ -156,12 +156,16 @@ class Gateway:
 
     def _replaced_versions(self, name: str, change: Change | None, is_stored: bool) -> Change:
         """Note what a change replaces and, given a new export, forget what it has moved on from."""
-        key = _key(name)
-        noted = [exports.versions_of(change.rows, self.table(name), key)] if change else []
-        if noted and (is_stored or not self.store.holds(_replaced(name))):
-            return Append(*noted)
-        earlier = self.store.read(_replaced(name)).join(self._awaited(name), key, "left_semi")
-        return Replace(stack([earlier, *noted]))
+        key, notes = _key(name), _replaced(name)
+        noted = self.store.read(notes) if self.store.holds(notes) else None
+        if forgets := noted is not None and not is_stored:
+            noted = noted.join(self._awaited(name), key, "left_semi")
+        if not change:
+            return Replace(noted)
+        # Appended rows have new keys, so there is nothing to look up.
+        before = self.table(name).limit(0) if isinstance(change, Append) else self.table(name)
+        added = exports.replaced_versions(change.rows, before, noted, key)
+        return Replace(stack([noted, added])) if forgets else Append(added)
 
     def _awaited(self, name: str) -> DataFrame:
         replaced = self.store.read(_replaced(name))

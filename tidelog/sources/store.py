@@ -139,7 +139,8 @@ class Store:
         """At least the rows appended to a table since it consisted of the `folders` in `seen`."""
         table = self._tables[name]
         tail = [folder for folder in table.tail if folder not in seen]
-        return self._read(replace(table, base=None if table.base in seen else table.base, tail=tail))
+        base = None if table.base in seen else table.base
+        return self._read(replace(table, base=base, tail=tail))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or before its first commit no rows, with the columns of `like`."""
