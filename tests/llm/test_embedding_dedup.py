@@ -8,6 +8,7 @@ from tidelog.llm import embedding_dedup, jobs
 from tidelog.llm.embedding_dedup import near_duplicate_vectors, passes_needed
 
 VECTORS = "vec_id long, embedding array<double>, label int"
+MERGING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def brute_force(vectors, labels):
@@ -29,6 +30,26 @@ def test_links_equal_brute_force_when_clusters_outgrow_windows_and_blocks(spark,
     assert max(links for _, links in expected.values()) > 100
 
 
+def test_a_window_reaches_across_the_partitions_of_the_sort(spark):
+    """Vectors of one direction have equal hashes, and the one pass has only a chain to go by."""
+    rows = table(spark, [(n, [2.0**n, 0.0], 1) for n in range(60)], VECTORS)
+    spark.conf.set(MERGING, "false")
+    try:
+        found = near_duplicate_vectors(rows, window=1, passes=1).collect()
+    finally:
+        spark.conf.unset(MERGING)
+    assert Counter((row.component_id, row.n_links) for row in found) == {(0, 59): 60}
+
+
+def test_only_similar_hashes_of_one_lane_within_the_window_are_candidates():
+    near = [(1, 0, 0b000, 14), (1, 0, -1, 13), (1, 0, 0b011, 12), (1, 1, 0b111, 11)]
+    too_far_on = [(1, 2, -256, 20), (1, 3, 2**40 - 1, 21), (1, 3, 0b111, 22)]
+    other_lane = [(0, 3, 0b111, 30), (0, 0, 0, 31)]
+    block = np.array(near + too_far_on + other_lane)
+    sets = embedding_dedup._candidate_sets(block, window=2, most_flips=2)
+    assert sets.to_pylist() == [[11, 12, 14]]
+
+
 def test_odd_vectors_each_get_a_row(spark):
     def at_cosine(value, side):
         return [cos(acos(value)), side * sin(acos(value))]

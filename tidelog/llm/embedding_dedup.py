@@ -1,37 +1,44 @@
 """Near-duplicate vectors, found by sorting on random projections.
 
-Each pass gives every vector 64 hash bits, the sides of random hyperplanes that it lies on, and
+Each pass gives every vector 128 hash bits, the sides of random hyperplanes that it lies on, and
 sorts by them. Close vectors share long prefixes and so end up near each other, and each is compared
 only with a window of those that follow it. The links of all passes are united into components.
 
-A pass sorts short sketches. Only the rows whose window holds a similar sketch fetch their vector.
+The passes are one sort of hashes, without the vectors. Neighbours whose hashes differ in few bits
+form a *candidate set*, and a set fetches its vectors once, however many passes have found it.
 """
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from itertools import accumulate
 from math import acos, ceil, comb, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidelog.llm import duplicates
 from tidelog.llm.executors import prepare
 from tidelog.llm.text import as_lists, fingerprint
 from tidelog.operators.joins import lookup
-from tidelog.operators.ordering import over_groups, row_number
 from tidelog.sources.scratch import materialize
 
-# The accepted chance that the passes, or the sketches, miss a pair right at the threshold.
+# The accepted chance that all passes together miss a pair right at the threshold.
 _MISS = 1e-6
 
-# A task holds this many consecutive rows of a pass, or two such blocks of a component.
+# The chance that one pass finds such a pair's hashes too different. More passes make up for it.
+_SCREENED_OUT = 0.01
+
+# A task works on this many consecutive rows of the sort, or on two such blocks of a component.
 _BLOCK_ROWS = 1_024
 
-_SKETCH_WORDS = 2
-_BLOCK = ["pass", "block"]
+# An entry of the sort. A `lane` stands for one pass over one group of comparable vectors.
+_WORDS = ["first_bits", "last_bits"]
+_ENTRY = ["lane", *_WORDS, "node"]
+_SCANNED = pa.schema([*[(name, pa.int64()) for name in _ENTRY], ("nodes", pa.list_(pa.int64()))])
 
 
 def near_duplicate_vectors(
@@ -63,15 +70,13 @@ def near_duplicate_vectors(
     prepare(vectors.sparkSession)
     rows = _fingerprinted(vectors, F.lit(0) if within is None else within, key, vector)
     items = duplicates.distinct_items(rows)
-    payload = items.select("node", "copies", "vector")
 
     passes = passes or passes_needed(items.count(), threshold, window)
-    blocks = _sorted_blocks(items, passes, window)
-    promising = _with_similar_neighbour(blocks, threshold, window)
-    edges = materialize(_verified_edges(promising.join(payload, "node"), threshold, window))
+    candidates = materialize(_candidates(_entries(items, passes), threshold, window))
+    edges = materialize(_verified_edges(candidates, items, threshold))
 
     members = materialize(duplicates.connected_components(edges))
-    classes = duplicates.item_classes(items, _count_links(members, payload, threshold))
+    classes = duplicates.item_classes(items, _count_links(members, items, threshold))
     return duplicates.row_classes(rows, classes).select(
         F.col("id").alias(key), "n_links", F.col("class_id").alias("component_id"), "kept"
     )
@@ -84,7 +89,7 @@ def passes_needed(vectors: int, threshold: float, window: int) -> int:
     is reckoned for vectors that point in all directions; a narrow cone of them needs more passes.
     """
     prefix_bits = log2(max(vectors / window, 1)) + 1
-    meets = (1 - acos(threshold) / pi) ** prefix_bits
+    meets = (1 - acos(threshold) / pi) ** prefix_bits * (1 - _SCREENED_OUT)
     return ceil(log(_MISS) / log(1 - meets))
 
 
@@ -114,7 +119,7 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=4)
 def _hyperplanes(dimensions: int, words: int) -> np.ndarray:
-    return np.random.default_rng(dimensions).standard_normal((64 * words, dimensions)).T
+    return np.random.default_rng(dimensions).standard_normal((64 * words, dimensions), np.float32).T
 
 
 def _hash_words(vector: Column, words: int) -> Column:
@@ -127,85 +132,95 @@ def _hash_words(vector: Column, words: int) -> Column:
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
             for rows in np.array_split(alike, ceil(len(alike) / _BLOCK_ROWS)):
-                sides = _directions(vectors.take(rows)) @ _hyperplanes(int(length), words) > 0
+                directions = _directions(vectors.take(rows)).astype(np.float32)
+                sides = directions @ _hyperplanes(int(length), words) > 0
                 hashes[rows] = np.packbits(sides, axis=1).view(">i8")
         return as_lists(np.full(len(vectors), words), hashes.ravel())
 
     return project(vector)
 
 
-def _sorted_blocks(items: DataFrame, passes: int, window: int) -> DataFrame:
-    """Each item's `position` in each `pass`, and the one or two blocks that need it there."""
-    words = _hash_words(F.col("vector"), _SKETCH_WORDS + passes)
-    hashed = materialize(items.select("node", "group", words.alias("words")))
-    entries = hashed.select(
-        "node",
-        "group",
-        F.slice("words", 1, _SKETCH_WORDS).alias("sketch"),
-        F.posexplode(F.slice("words", _SKETCH_WORDS + 1, passes)).alias("pass", "bits"),
-    )
-    ordered = over_groups(entries, ["pass"], ["group", "bits", "node"], position=row_number())
-    own, reaching = [F.floor((F.col("position") - back) / _BLOCK_ROWS) for back in (0, window)]
-    blocks = F.sequence(F.greatest(reaching, F.lit(0)), own)
-    return ordered.drop("bits").withColumn("block", F.explode(blocks))
-
-
-def _window_pairs(
-    block: pa.Table, window: int, test: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Each group's rows in a block, with the pairs at most `window` apart that pass a test."""
-    block = block.sort_by("position")
-    _, starts, sizes = np.unique(block["group"].to_numpy(), return_index=True, return_counts=True)
-    for start, size in zip(starts, sizes):
-        rows = block.slice(start, size)
-        positions = rows["position"].to_numpy()
-        ends = np.searchsorted(positions, positions + window, side="right")
-        ahead = np.arange(size)[:, None] + np.arange(1, window + 1)
-        left, step = np.nonzero(ahead < ends[:, None])
-        right = left + step + 1
-        passed = test(rows, left, right)
-        yield rows, left[passed], right[passed]
-
-
-def _with_similar_neighbour(blocks: DataFrame, threshold: float, window: int) -> DataFrame:
-    """The rows whose sketch is as close to a neighbour's as those of linked vectors can be."""
-    bits, flip = 64 * _SKETCH_WORDS, acos(threshold) / pi
+def _entries(items: DataFrame, passes: int) -> DataFrame:
+    """Each item's entry in each pass."""
+    hashed = items.withColumn("words", _hash_words(F.col("vector"), len(_WORDS) * passes))
+    shares = [F.slice("words", 1 + n * passes, passes).alias(name) for n, name in enumerate(_WORDS)]
+    each = hashed.select("node", "group", F.posexplode(F.arrays_zip(*shares)).alias("pass", "bits"))
+    return each.select(F.xxhash64("group", "pass").alias("lane"), "bits.*", "node")
+
+
+def _candidates(entries: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Each `node` of each distinct `candidate_set`.
+
+    The sort cuts a hot group, or a run of equal hashes, like any other rows. A window that spans a
+    cut lies within the ends of the partitions, so those few rows are scanned once more, together.
+    """
+    bits, flip = 64 * len(_WORDS), acos(threshold) / pi
     at_most = accumulate(comb(bits, k) * flip**k * (1 - flip) ** (bits - k) for k in range(bits))
-    most_flips = sum(chance < 1 - _MISS for chance in at_most)
+    most_flips = sum(chance < 1 - _SCREENED_OUT for chance in at_most)
+    slide = partial(_slide, window=window, most_flips=most_flips, block_rows=_BLOCK_ROWS)
+
+    def scan(parted: DataFrame) -> DataFrame:
+        return parted.sortWithinPartitions(_ENTRY).mapInArrow(slide, from_arrow_schema(_SCANNED))
+
+    inside = materialize(scan(entries.repartitionByRange(*_ENTRY)))
+    across = scan(inside.where("nodes IS NULL").select(_ENTRY).repartition("lane"))
+    sets = inside.union(across).select("nodes").dropna().distinct()
+    return sets.select(F.xxhash64("nodes").alias("candidate_set"), F.explode("nodes").alias("node"))
+
+
+def _slide(
+    batches: Iterator[pa.RecordBatch], window: int, most_flips: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """A sorted partition's candidate sets as `nodes`, and then the entries at its two ends."""
+
+    def scanned(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        nulls = pa.nulls(max(map(len, columns.values())))
+        return pa.record_batch({n: columns.get(n, nulls) for n in _SCANNED.names}).cast(_SCANNED)
+
+    first = last = np.empty((0, len(_ENTRY)), np.int64)
+    for batch in batches:
+        entries = np.column_stack([batch[name].to_numpy() for name in _ENTRY])
+        first = np.concatenate([first, entries[: window - len(first)]])
+        for start in range(0, len(entries), block_rows):
+            block = np.concatenate([last, entries[start : start + block_rows]])
+            last = block[-window:]
+            if sets := _candidate_sets(block, window, most_flips):
+                yield scanned(nodes=sets)
+    if len(first):
+        yield scanned(**dict(zip(_ENTRY, np.unique(np.concatenate([first, last]), axis=0).T)))
 
-    def similar(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        words = sketches.reshape(len(rows), -1).T
-        return sum(np.bitwise_count(word[left] ^ word[right]) for word in words) <= most_flips
 
-    def screen_block(block: pa.Table) -> pa.Table:
-        groups = _window_pairs(block, window, similar)
-        paired = [rows.take(np.union1d(left, right)) for rows, left, right in groups]
-        return pa.concat_tables(paired).drop_columns("sketch")
+def _candidate_sets(block: np.ndarray, window: int, most_flips: int) -> pa.ListArray:
+    """The sets of nodes, each ascending, that similar hashes at most `window` apart connect."""
 
-    schema = blocks.drop("sketch").schema.toNullable()
-    return blocks.groupBy(_BLOCK).applyInArrow(screen_block, schema)
+    def following(values: np.ndarray) -> np.ndarray:
+        return sliding_window_view(np.append(values[1:], np.zeros(window, values.dtype)), window)
 
+    lanes, *words, _ = block.view(np.uint64).T
+    flips = sum(np.bitwise_count(word[:, None] ^ following(word)) for word in words)
+    left, step = np.nonzero((flips <= most_flips) & (lanes[:, None] == following(lanes)))
+    right = left + step + 1
+    roots = duplicates.local_roots(len(block), left[right < len(block)], right[right < len(block)])
+    sizes = np.bincount(roots)
+    roots, nodes = roots[sizes[roots] > 1], block[sizes[roots] > 1, -1]
+    return as_lists(sizes[sizes > 1], nodes[np.lexsort((nodes, roots))])
 
-def _verified_edges(blocks: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Edges from `node` to `root` that connect just what the links within the windows do."""
 
-    def linked(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        directions = _directions(rows["vector"].combine_chunks())
-        return _cosines(directions, directions)[left, right] >= threshold
+def _verified_edges(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Edges from `node` to `root` that connect just what the links within the sets do."""
 
-    def verify_block(block: pa.Table) -> pa.Table:
-        edges = []
-        for rows, left, right in _window_pairs(block, window, linked):
-            nodes = rows["node"].to_numpy()
-            roots = nodes[duplicates.local_roots(len(rows), left, right)]
-            edges.append(pa.table({"node": nodes, "root": roots}).filter(nodes != roots))
-        return pa.concat_tables(edges)
+    def verify_set(rows: pa.Table) -> pa.Table:
+        nodes, directions = rows["node"].to_numpy(), _directions(rows["vector"].combine_chunks())
+        left, right = np.nonzero(np.triu(_cosines(directions, directions) >= threshold, 1))
+        roots = nodes[duplicates.local_roots(len(nodes), left, right)]
+        return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-    return blocks.groupBy(_BLOCK).applyInArrow(verify_block, "node long, root long")
+    fetched = candidates.join(items.select("node", "group", "vector"), "node")
+    sets = fetched.groupBy("candidate_set", "group")
+    return sets.applyInArrow(verify_set, "node long, root long")
 
 
-def _count_links(members: DataFrame, payload: DataFrame, threshold: float) -> DataFrame:
+def _count_links(members: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Each member's exact number of `links` within its component. Only counts leave a task."""
 
     def count_tile(tile: pa.Table) -> pa.Table:
@@ -220,7 +235,7 @@ def _count_links(members: DataFrame, payload: DataFrame, threshold: float) -> Da
     parts = members.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts"))
     return (
         lookup(members, parts, ["component"], "inner")
-        .join(payload, "node")
+        .join(items.select("node", "copies", "vector"), "node")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
