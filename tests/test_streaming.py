@@ -1,6 +1,7 @@
 """Streams give the specified result however they are cut and wherever they are stopped."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -21,6 +22,7 @@ from tidelog.plans.writes import ingest_writes_by_batch
 from tidelog.schemas import DOCUMENT
 from tidelog.sources import store as store_module
 from tidelog.sources.store import Store
+from tidelog.streaming import delivery
 from tidelog.streaming.delivery import Follow, Replay
 from tidelog.streaming.followers import stream_changes_feed, stream_db_info
 from tidelog.streaming.intake import stream_capture, stream_ingest_writes
@@ -79,6 +81,14 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, tables, store_dir):
     assert Store(spark, store_dir).version == 4
 
 
+def test_a_replay_passes_all_its_parts_through_one_query(spark, tables, store_dir):
+    input_dir = tables(revstore=[{"id": "a", "rev": f"{n}-a"} for n in range(1, 4)])
+    with patch.object(delivery, "running", wraps=delivery.running) as started:
+        summary = stream_db_info(spark, input_dir, store_dir, Replay(3))
+    assert values(summary, "update_seq") == [(3,)]
+    assert (started.call_count, Store(spark, store_dir).version) == (1, 3)
+
+
 def test_a_table_that_is_a_lone_file_can_be_followed(spark, sample_dir):
     summary = stream_db_info(spark, sample_dir, delivery=Follow())
     expected = query(sample_dir, specifications()["stream_db_info"].sql)

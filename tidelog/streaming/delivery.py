@@ -1,6 +1,7 @@
 """How input tables become streams: by following their folders, or by replaying them in order."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, zip_longest
@@ -8,12 +9,15 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.schemas import TABLES
 from tidelog.session import in_parallel
 from tidelog.sources.files import Location
 from tidelog.sources.tables import InputTables, over_all_cores
 
+Sink = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -40,9 +44,6 @@ class Follow:
     interval: str | None = None
     max_files: int | None = None
 
-    def trigger(self) -> dict:
-        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
     def stream(self, sources: Sources, table: str) -> DataFrame:
         inputs = sources.inputs
         kind = inputs.format(table)
@@ -53,9 +54,10 @@ class Follow:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.load(pattern.path, kind, TABLES[table].ddl)
 
-    def arrivals(self, sources: Sources) -> Iterator[None]:
-        """Files arrive by themselves, so the query is started once."""
-        yield
+    def run(self, sources: Sources, writer: DataStreamWriter, sink: Sink) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with running(writer.trigger(**trigger).foreachBatch(sink)) as query:
+            query.awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -71,27 +73,37 @@ class Replay:
     batches: int = 3
     batch_bytes: int = 64 << 30
 
-    def trigger(self) -> dict:
-        return {"availableNow": True}
-
     def stream(self, sources: Sources, table: str) -> DataFrame:
         inbox = _inbox(sources, table)
         inbox.make_folder()
         reader = inbox.spark.readStream.schema(TABLES[table].ddl)
         return reader.parquet(inbox.path, recursiveFileLookup=True)
 
-    def arrivals(self, sources: Sources) -> Iterator[None]:
-        """Move the next part of each table into its inbox, and pause for the query to run.
+    def run(self, sources: Sources, writer: DataStreamWriter, sink: Sink) -> None:
+        """Pass all parts through one query, which thus loads its state only once.
 
-        Parts that an earlier run has moved are gone from the stage, so none arrives twice.
+        Each batch ends by moving the next parts into the inboxes, so the query never lists one
+        that is half there. What an earlier run has moved is finished first, and can't come twice.
         """
         stagings = [partial(self._staged_parts, sources, table) for table in sources.order]
         waiting = in_parallel(sources.inputs.spark, *stagings)
-        turns = list(zip(chain(*waiting)) if sources.in_turn else zip_longest(*waiting))
-        for arriving in turns or [()]:
-            for table, part in filter(None, arriving):
+        turns = zip(chain(*waiting)) if sources.in_turn else zip_longest(*waiting)
+
+        def deliver() -> None:
+            for table, part in filter(None, next(turns, ())):
                 part.move_to(_inbox(sources, table).fresh("part"))
-            yield
+
+        def sink_and_deliver(batch: DataFrame, number: int) -> None:
+            sink(batch, number)
+            deliver()
+
+        if any((_inbox(sources, table) / "*").last_match() for table in sources.order):
+            Follow().run(sources, writer, sink)
+        if any(waiting):
+            deliver()
+            back_to_back = writer.trigger(processingTime="0 seconds")
+            with running(back_to_back.foreachBatch(sink_and_deliver)) as query:
+                query.processAllAvailable()
 
     def _staged_parts(self, sources: Sources, table: str) -> list[tuple[str, Location]]:
         """Stage the rows that no run has staged yet; returns all undelivered parts in order."""
@@ -115,6 +127,16 @@ class Replay:
         return [(table, part) for part in (taken / "stage-*/part=*").matches()]
 
 
+@contextmanager
+def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    """A query that is stopped when the block is left."""
+    query = writer.start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def _taken(sources: Sources, table: str) -> Location:
     """Holds every row of a table that a replay has taken on, staged or delivered."""
     return sources.folder / f"replay/{table}"

@@ -17,7 +17,7 @@ from tidelog.schemas import DOCUMENT, LOG_ENTRY, POSITION, REVISION, TENANT
 from tidelog.sources.gateway import ARCHIVE, Gateway
 from tidelog.sources.scratch import materialize, scratch_scope
 from tidelog.sources.store import Append, Change, Store, Upsert
-from tidelog.streaming.delivery import Delivery, Replay
+from tidelog.streaming.delivery import Delivery, Replay, running
 from tidelog.streaming.runner import run_stream
 
 _SOURCES = "entry_sources"
@@ -97,18 +97,15 @@ def following(store: Store, consumer: Store) -> Iterator[None]:
         with scratch_scope():
             _catch_up(Store(store.spark, store.folder), consumer)
 
-    query = (
+    writer = (
         store.spark.readStream.text(store.version_files.path, wholetext=True)
         .writeStream.option("checkpointLocation", (consumer.folder / "_checkpoint").path)
         .trigger(processingTime="200 milliseconds")
         .foreachBatch(pass_on)
-        .start()
     )
-    try:
+    with running(writer) as query:
         yield
         query.processAllAvailable()
-    finally:
-        query.stop()
 
 
 def _catch_up(store: Store, consumer: Store) -> None:

@@ -40,18 +40,9 @@ def run_stream(
 
     gateway.inputs.check(*[table for table in order if gateway.inputs.has_files(table)])
     stream = transform(*[delivery.stream(sources, table) for table in order])
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (sources.folder / "checkpoint").path)
-        .trigger(**delivery.trigger())
-        .foreachBatch(commit_batch)
-    )
-    for _ in delivery.arrivals(sources):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    checkpoint = (sources.folder / "checkpoint").path
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    delivery.run(sources, writer, commit_batch)
 
     if progress not in gateway.store.notes:
         nothing = gateway.spark.createDataFrame([], stream.schema)
