@@ -68,6 +68,17 @@ def test_odd_rows_each_get_their_probabilities(spark, trained):
     assert score_toxicity(docs.limit(0), chain).collect() == []
 
 
+def test_a_new_form_of_an_abusive_word_is_told_from_words_that_begin_alike(spark):
+    def text(seed, stem):
+        return f"{prose(seed, 30)} {stem}{prose(f'ending {seed}', 1)}{seed}"
+
+    docs = [(n, text(n, "blockade" if n % 5 else "blockhead")) for n in range(200)]
+    labels = [(n, None, None, int(n % 5 == 0)) for n in range(200)]
+    chain = train_chain(table(spark, docs), table(spark, labels, LABELS), ["toxic"])
+    chances = chain.predict([text(500, "blockhead"), text(500, "blockade")])
+    assert chances.round().tolist() == [[1], [0]]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     chain = train_chain(table(spark, []), table(spark, [], LABELS), CATEGORIES)
     assert chain.predict([INSULT]).max() < 1e-6

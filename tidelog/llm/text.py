@@ -81,14 +81,24 @@ class Folded:
         """The number of words of each text."""
         return np.diff(np.searchsorted(self.word_limits, self.bounds))
 
-    def word_hashes(self, first_chars: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its first characters."""
+    def word_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        return mix(np.add.reduceat(self._weighted_chars(), self.word_limits[:-1]))
+
+    def stem_hashes(self, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of every word and of its beginnings of these lengths, and the words' numbers."""
+        sums = np.append(np.uint64(0), np.cumsum(self._weighted_chars()))
+        starts, ends = self.word_limits[:-1], self.word_limits[1:]
+        long_enough = [np.flatnonzero(ends - starts > length) for length in lengths]
+        cuts = [starts[words] + length for words, length in zip(long_enough, lengths)]
+        words = np.concatenate([np.arange(len(starts)), *long_enough])
+        return mix(sums[np.concatenate([ends, *cuts])] - sums[starts[words]]), words
+
+    def _weighted_chars(self) -> np.ndarray:
+        """Each character times a factor for its place in its word."""
         starts, lengths = self.word_limits[:-1], np.diff(self.word_limits)
         factors = mix(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64)) | 1
-        if first_chars is not None:
-            factors[first_chars:] = 0
-        places = np.arange(len(self.chars)) - np.repeat(starts, lengths)
-        return mix(np.add.reduceat(self.chars * factors.take(places), starts))
+        return self.chars * factors.take(np.arange(len(self.chars)) - np.repeat(starts, lengths))
 
 
 @cache

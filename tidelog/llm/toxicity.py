@@ -24,7 +24,8 @@ from tidelog.llm.text import Folded, as_lists, count_terms, find_sorted, in_port
 from tidelog.operators.joins import top_rows
 from tidelog.sources.scratch import materialize
 
-_STEM_CHARS = 5
+# A word also counts as its beginnings of these lengths, so that few labels cover its other forms.
+_STEM_CHARS = range(4, 8)
 
 # Texts count as so many words longer, so that one word can't decide about a very short one.
 _EXTRA_WORDS = 20
@@ -158,8 +159,8 @@ def _probabilities(spark: SparkSession, chain: Chain, text: str) -> dict[str, Co
 
 
 def _term_counts(folded: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes = np.append(folded.word_hashes(), ~folded.word_hashes(_STEM_CHARS))
-    return count_terms(hashes, np.tile(owners(folded.word_counts), 2))
+    hashes, words = folded.stem_hashes(_STEM_CHARS)
+    return count_terms(hashes, owners(folded.word_counts)[words])
 
 
 def _features(texts: list[str], folded: Folded, known_terms: np.ndarray) -> _Features:
