@@ -171,7 +171,8 @@ def _features(texts: list[str], folded: Folded, known_terms: np.ndarray) -> _Fea
     terms, rows, counts = _term_counts(folded)
     words = folded.word_counts + _EXTRA_WORDS
     symbols = 1 - np.diff(folded.bounds) / np.array([len(text) + 1 for text in texts])
-    variety = np.log1p(np.bincount(rows, minlength=len(texts))) / np.log(2 * words)
+    most_terms = (1 + len(_STEM_CHARS)) * words
+    variety = np.log1p(np.bincount(rows, minlength=len(texts))) / np.log(most_terms)
     dense = np.column_stack([np.ones(len(texts)), symbols, variety, _EXTRA_WORDS / words])
     found, numbers = find_sorted(known_terms, terms)
     return _Features(rows[found], numbers, np.sqrt(counts[found] / words[rows[found]]), dense)
