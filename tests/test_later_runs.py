@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, json_lines, stored, values
+from tidelog.operators.log import document_states, log_entries
 from tidelog.plans.capture import capture_since_checkpoint, scan_changed_since, union_table_changes
 from tidelog.plans.cycle import run_sync_cycle
 from tidelog.plans.replication import bootstrap_replica, replicate_pull
-from tidelog.sources.gateway import Gateway
-from tidelog.sources.store import Store
+from tidelog.sources import gateway as gateway_module
+from tidelog.sources.gateway import SUMMARY, Gateway, whole_log
+from tidelog.sources.store import Append, Store
 from tidelog.sources.tables import InvalidInput
 
 
@@ -88,3 +90,34 @@ def test_a_bootstrap_counts_on_from_the_greatest_generation(spark, tables):
         app_records=[{"id": "a", "last_update": at(1)}],
     )
     assert values(bootstrap_replica(spark, input_dir), "generation") == [(10**18,)]
+
+
+def test_captures_read_a_summary_and_later_entries_until_the_log_is_rewritten(
+    spark, tables, store_dir, monkeypatch
+):
+    monkeypatch.setattr(gateway_module, "COMMITS_PER_SUMMARY", 2)
+    log = [{"id": "a", "rev": "1-a"}, {"id": "a", "rev": "2-a"}, {"id": "b", "rev": "1-b"}]
+    log += [{"id": key, "rev": "1-lost", "applied": False} for key in "ac"]
+    gateway = Gateway(spark, tables(revstore=log), store_dir, keeps_summary=True)
+    documents = gateway.log
+
+    def append(key, rev, seq, applied):
+        entry = log_entries(documents.limit(1), id=key, rev=rev, seq=seq, applied=applied)
+        gateway.commit({"revstore": Append(entry)})
+
+    def states():
+        latest = gateway.latest_of(documents)
+        reads_history = any("revstore/base-" in file for file in latest.inputFiles())
+        return values(document_states(latest), "id", "current_rev", "last_logged"), reads_history
+
+    gateway.commit({"revstore": whole_log(documents)})
+    append("b", "2-b", 6, applied=True)
+    assert states() == ([("a", "2-a", 4), ("b", "2-b", 6), ("c", None, 5)], False)
+
+    append("b", "2-lost", 7, applied=False)
+    append("c", "1-c", 8, applied=True)
+    assert values(gateway.store.read(SUMMARY), "id", "seq") == [("a", 4), ("b", 7), ("c", 5)]
+    assert states() == ([("a", "2-a", 4), ("b", "2-b", 7), ("c", "1-c", 8)], False)
+
+    gateway.commit({"revstore": whole_log(gateway.log.where("id = 'c'"))})
+    assert states() == ([("c", "1-c", 8)], True)

@@ -52,7 +52,7 @@ def capture_from_marks(
     """Scan the tenants' records from their marks, and commit the new revisions and checkpoints."""
     scanned = checkpoints.scan_changed_since(gateway.records, marks, tenants, lookback)
     scanned = materialize(scanned.select(*DOCUMENT, "last_update"))
-    history = history_of(gateway.history_around(scanned), scanned)
+    history = gateway.latest_of(scanned)
     captured = materialize(capture.capture(scanned, history, gateway.heads, drawn_from=scanned))
     gateway.commit(
         {
@@ -84,7 +84,7 @@ def capture_changes(
     )
     usable = screened.where("reason IS NULL").select(*DOCUMENT, "last_update", "arrival_no")
     latest = top_rows(usable, DOCUMENT, "arrival_no")
-    history = history_of(gateway.history_around(usable), usable)
+    history = gateway.latest_of(usable)
     captured = capture.capture(latest, history, heads, drawn_from=usable)
     captured = materialize(captured.drop("previous_rev"))
     polled_tenants = screened.where("NOT reason <=> 'unknown_tenant'")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators import exports
 from tidelog.operators.joins import stack
-from tidelog.operators.log import feed_heads, heads_after, with_positions
+from tidelog.operators.log import feed_heads, heads_after, history_of, summarised, with_positions
 from tidelog.operators.tenants import only_registered, scope_tenant
 from tidelog.schemas import DOCUMENT, TABLES
 from tidelog.session import configure
@@ -17,6 +17,10 @@ from tidelog.sources.tables import InputTables, over_all_cores
 OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
 ARCHIVE = "archived_revisions"
 
+# The log in one row per document, which is brought up to date after so many commits.
+SUMMARY = "log_summary"
+COMMITS_PER_SUMMARY = 32
+
 
 class Gateway:
     """Reads each table from where its newest state is, and commits changes to the store.
@@ -26,13 +30,21 @@ class Gateway:
     replica stores belong to others, so their latest export counts, except for the rows that the
     gateway has changed and that the export still shows as they were before.
 
-    Without `store_dir` the store is a new one in the cluster's shared folder.
+    Without `store_dir` the store is a new one in the cluster's shared folder. A job that captures
+    again and again `keeps_summary` of the log, so that captures needn't read its history.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, store_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        store_dir: str | None = None,
+        keeps_summary: bool = False,
+    ):
         self.spark = configure(spark)
         self.inputs = InputTables(spark, input_dir)
         self.store = Store(spark, store_dir or shared_folder(spark).fresh("store"))
+        self._keeps_summary = keeps_summary
         self._reconciled: set[str] = set()
 
     def table(self, name: str, tenant: tuple[str, str] | None = None) -> DataFrame:
@@ -74,6 +86,21 @@ class Gateway:
             return self.log
         return stack(self.store.read_around(name, rows) for name in ("revstore", *self._archives))
 
+    def latest_of(self, rows: DataFrame) -> DataFrame:
+        """As much of the log as a capture of the documents in `rows` needs."""
+        if not self._summarised_folders:
+            return history_of(self.history_around(rows), rows)
+        return history_of(self._with_later_entries(self.store.read_around(SUMMARY, rows)), rows)
+
+    @property
+    def _summarised_folders(self) -> list[str]:
+        """The log's folders that the summary covers; none if the log was rewritten since."""
+        folders = self.store.notes.get(f"{SUMMARY}/folders", [])
+        return folders if folders and folders[0] == self.store.folders("revstore")[0] else []
+
+    def _with_later_entries(self, summary: DataFrame) -> DataFrame:
+        return stack([summary, self.store.read_beyond("revstore", self._summarised_folders)])
+
     @property
     def _archives(self) -> list[str]:
         return [ARCHIVE] if self.store.holds(ARCHIVE) else []
@@ -133,6 +160,10 @@ class Gateway:
         changes, notes = dict(changes), dict(notes or {})
         if isinstance(entries := changes.get("revstore"), Append):
             changes["feed_heads"] = Replace(heads_after(self.heads, entries.rows))
+        if self._keeps_summary and (summary := self._due_summary()):
+            changes[SUMMARY] = summary
+            notes[f"{SUMMARY}/folders"] = self.store.folders("revstore")
+            notes[f"{SUMMARY}/version"] = self.store.version
         for name in sorted(changes.keys() | self._reconciled):
             if not self.inputs.location(name).exists():
                 continue
@@ -146,6 +177,17 @@ class Gateway:
         self.store.commit(changes, notes)
         self._reconciled.clear()
 
+    def _due_summary(self) -> Replace | None:
+        """A summary of the log as it is stored, unless there is a recent one."""
+        if not self.store.holds("revstore"):
+            return None
+        if not self._summarised_folders:
+            return Replace(summarised(self.history), tenant_order="seq")
+        if self.store.version < self.store.notes[f"{SUMMARY}/version"] + COMMITS_PER_SUMMARY:
+            return None
+        known = self._with_later_entries(self.store.read(SUMMARY))
+        return Replace(summarised(known), tenant_order="seq")
+
     def _copied_in(self, name: str, change: Change | None, bucket_log: bool) -> Replace:
         if isinstance(change, Replace):
             return change

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators import capture, writes
-from tidelog.operators.log import history_of, log_entries
+from tidelog.operators.log import log_entries
 from tidelog.plans.capture import captured_entries, rejected_polls
 from tidelog.plans.writes import rejected_pushes, screened_edits
 from tidelog.schemas import DOCUMENT
@@ -21,16 +21,17 @@ def stream_capture(
 ) -> DataFrame:
     """Capture changes from polled records as they arrive, never letting a late older version win.
 
-    The log itself is the state. Returns each document that the stream has changed, with the
-    generation that it started from and its latest update time and generation.
+    The log itself is the state, read as one row per document and the entries since. Returns each
+    document that the stream has changed, with the generation that it started from and its latest
+    update time and generation.
     """
-    gateway = Gateway(spark, input_dir, store_dir)
+    gateway = Gateway(spark, input_dir, store_dir, keeps_summary=True)
 
     def changes_for(polls: DataFrame) -> dict[str, Change]:
         screened = capture.screen_polls(polls, gateway.registry)
         usable = screened.where("reason IS NULL").groupBy(DOCUMENT)
         newest = usable.agg(F.max("last_update").alias("last_update"))
-        history, heads = history_of(gateway.history_around(polls), polls), gateway.heads
+        history, heads = gateway.latest_of(polls), gateway.heads
         captured = capture.capture(newest, history, heads, only_newer=True, drawn_from=polls)
         captured = materialize(captured.drop("previous_rev"))
         return {

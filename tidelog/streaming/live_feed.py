@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidelog.functions import revisions
 from tidelog.operators import capture, writes
 from tidelog.operators.joins import stack
-from tidelog.operators.log import feed_heads, heads_after, history_of, log_entries, with_head
+from tidelog.operators.log import feed_heads, heads_after, log_entries, with_head
 from tidelog.plans.capture import rejected_polls
 from tidelog.plans.writes import rejected_pushes, screened_edits
 from tidelog.schemas import DOCUMENT, LOG_ENTRY, POSITION, REVISION, TENANT
@@ -38,7 +38,7 @@ def stream_gateway_feed(
     them. The consumer keeps what it receives in `feed_dir`, by default inside the store. Returns
     those entries, each with the `origin` and `source_no` of the row that caused it.
     """
-    gateway = Gateway(spark, input_dir, store_dir)
+    gateway = Gateway(spark, input_dir, store_dir, keeps_summary=True)
     consumer = Store(spark, feed_dir or gateway.store.folder / "_feed")
 
     def events_of(polled: DataFrame, pushed: DataFrame) -> DataFrame:
@@ -67,8 +67,7 @@ def _log(gateway: Gateway, events: DataFrame) -> dict[str, Change]:
         polled = events.where("poll IS NOT NULL").select("poll.*")
         screened = materialize(capture.screen_polls(polled, gateway.registry))
         usable = screened.where("reason IS NULL").select(*DOCUMENT, "arrival_no", "last_update")
-        history = history_of(gateway.history_around(usable), usable)
-        captured = materialize(capture.capture_each_newer(usable, history, heads))
+        captured = materialize(capture.capture_each_newer(usable, gateway.latest_of(usable), heads))
         entries.append(sourced(captured, "poll", "arrival_no", deleted=False, applied=True))
         changes["rejected_polls"], heads = rejected_polls(screened), heads_after(heads, captured)
     if pushes:
