@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.functions.expressions import or_zero
 from tidelog.functions.timestamps import to_micros
-from tidelog.operators.joins import lookup
+from tidelog.operators.joins import lookup, stack
 from tidelog.operators.log import with_head
 from tidelog.operators.ordering import as_of
 from tidelog.schemas import POSITION, TENANT
@@ -63,10 +64,12 @@ def positions_at(checkpoints: DataFrame, time: datetime) -> DataFrame:
 
 
 def checkpoints_at_heads(tenants: DataFrame, heads: DataFrame, clock: datetime) -> DataFrame:
-    """A checkpoint at the head of each tenant that occurs in `tenants`, at 0 for an empty feed."""
-    return with_head(tenants.select(TENANT).distinct(), heads).select(
-        *TENANT, F.col("head").alias("seq"), F.lit(clock).alias("checkpoint_ts")
+    """A checkpoint for each tenant that occurs in `tenants`: at its greatest head, or else at 0."""
+    both = stack([tenants.select(*TENANT, F.lit(True).alias("wanted")), heads])
+    ends = both.groupBy(TENANT).agg(
+        F.max("wanted").alias("wanted"), or_zero(F.max("head")).alias("seq")
     )
+    return ends.where("wanted").select(*POSITION, F.lit(clock).alias("checkpoint_ts"))
 
 
 def unrecorded(reported: DataFrame, checkpoints: DataFrame) -> DataFrame:

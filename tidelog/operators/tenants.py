@@ -30,9 +30,9 @@ def resolve_tenants(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def counts_per_tenant(registry: DataFrame, *counts: DataFrame) -> DataFrame:
-    """Every registered tenant with its counts from tables of one row per tenant, 0 where absent."""
+    """Every registered tenant with the sums of its numbers in these tables, 0 where absent."""
     names = [name for table in counts for name in table.columns if name not in TENANT]
     listed = stack([registry.select(*TENANT, F.lit(True).alias("registered")), *counts])
-    totals = [or_zero(F.max(name)).alias(name) for name in names]
+    totals = [or_zero(F.sum(name)).alias(name) for name in names]
     summary = listed.groupBy(TENANT).agg(F.max("registered").alias("registered"), *totals)
     return summary.where("registered").drop("registered")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import ids, revisions
 from tidelog.functions.expressions import is_true, or_zero
-from tidelog.operators.joins import REMOVED, lookup, top_rows
+from tidelog.operators.joins import REMOVED, lookup, stack, top_rows
 from tidelog.operators.log import assign_seq, document_states, history_of, unlogged
 from tidelog.operators.ordering import over_groups, row_number, running_max
 from tidelog.operators.tenants import resolve_tenants
@@ -157,20 +157,35 @@ def resolve_edits(
     All edits are one batch unless `by_batch`, when each `batch_id` sees the earlier ones. That
     needs no loop: whatever their outcome, all that a batch leaves behind is its top generation.
     """
-    history = history_of(log, edits)
-    new_revs = first_arrivals(edits, history, arrival)
-    leaders = batch_leaders(new_revs, ["batch_id"] if by_batch else [])
-    passes = is_recent_enough()
+    revs = _sent_and_logged(edits, history_of(log, edits), arrival)
+    is_new = F.isnotnull("first")
+    batch = [F.col("first.batch_id").alias("batch_id")] if by_batch else []
+    greatest = revs.groupBy(*DOCUMENT, *batch).agg(
+        F.max(F.when(is_new, F.struct("generation", "rev"))).alias("leader"),
+        F.max(F.when(~is_new, F.col("generation"))).alias("stored_generation"),
+    )
+    leaders, passes = greatest.select("*", "leader.*").drop("leader"), is_recent_enough()
     if by_batch:
-        earlier = running_max("generation", inclusive=False)
+        # The logged revs have no batch, and so come before all the others.
+        earlier = running_max(F.greatest("generation", "stored_generation"), inclusive=False)
         leaders = over_groups(leaders, DOCUMENT, ["batch_id"], drawn_from=edits, earlier=earlier)
-        passes &= F.col("generation") >= or_zero("earlier")
-    gated = lookup(leaders, stored_generations(history), DOCUMENT)
-    judged = new_revs.join(gated.select(*REVISION, passes.alias("applied")), REVISION, "left")
+        passes = F.col("generation") >= or_zero("earlier")
+    new_revs = revs.where(is_new).select(*REVISION, "generation", "first.*")
+    judged = new_revs.join(leaders.select(*REVISION, passes.alias("applied")), REVISION, "left")
     entries = judged.withColumns({"outcome": outcome_of("applied"), "applied": is_true("applied")})
     return assign_seq(entries, [*arrival, "id"], heads, drawn_from=edits)
 
 
+def _sent_and_logged(edits: DataFrame, log: DataFrame, arrival: list[str]) -> DataFrame:
+    """Every rev once, with its `generation` and, unless it is logged, how it `first` came."""
+    sent = edits.select(*REVISION, F.struct(*arrival, "deleted").alias("first"))
+    # A join would add this filter to only one of the result's uses, which then share no shuffle.
+    keyed = " AND ".join(f"{name} IS NOT NULL" for name in REVISION)
+    first = F.when(F.bool_and(F.isnotnull("first")), F.min("first")).alias("first")
+    revs = stack([sent, log.select(REVISION)]).where(keyed).groupBy(REVISION).agg(first)
+    return revs.withColumn("generation", revisions.generation("rev"))
+
+
 def outcome_of(passed: str) -> Column:
     """A new rev's outcome from a flag that only the leader of its batch has."""
     return F.when(F.isnull(passed), "superseded").when(F.col(passed), "applied").otherwise("stale")
@@ -178,7 +193,9 @@ def outcome_of(passed: str) -> Column:
 
 def applied_edits(entries: DataFrame, edits: DataFrame, arrival: list[str]) -> DataFrame:
     """Each document's last applied entry from `resolve_edits`, as the whole edit that made it."""
-    last = top_rows(entries.where("applied").select(*DOCUMENT, *arrival, "seq"), DOCUMENT, "seq")
+    applied = entries.where("applied").select(*DOCUMENT, *arrival, "seq")
+    # A single batch applies at most one edit per document.
+    last = top_rows(applied, DOCUMENT, "seq") if "batch_id" in arrival else applied
     return edits.join(last, [*DOCUMENT, *arrival], "left_semi")
 
 

@@ -11,7 +11,7 @@ from tidelog.functions import revisions
 from tidelog.functions.expressions import is_true
 from tidelog.operators import capture, checkpoints, documents
 from tidelog.operators.joins import stack, top_rows
-from tidelog.operators.log import feed_heads, heads_after, history_of, log_entries, with_last_seq
+from tidelog.operators.log import feed_heads, history_of, log_entries, with_head, with_last_seq
 from tidelog.operators.ordering import over_groups, row_number
 from tidelog.operators.tenants import only_registered
 from tidelog.schemas import DOCUMENT, TENANT
@@ -33,7 +33,8 @@ def checkpoints_after(
     gateway: Gateway, tenants: DataFrame, entries: DataFrame, clock: datetime
 ) -> Change:
     """The change that checkpoints the tenants at their heads once the entries are appended."""
-    reported = checkpoints.checkpoints_at_heads(tenants, heads_after(gateway.heads, entries), clock)
+    reached = stack([gateway.heads, entries.select(*TENANT, F.col("seq").alias("head"))])
+    reported = checkpoints.checkpoints_at_heads(tenants, reached, clock)
     return Append(checkpoints.unrecorded(reported, gateway.checkpoints))
 
 
@@ -95,7 +96,8 @@ def capture_changes(
             "rejected_polls": rejected_polls(screened),
         }
     )
-    return with_last_seq(captured).select(*DOCUMENT, "status", *_NEW_REVISION)
+    ended = with_head(captured, gateway.heads).withColumnRenamed("head", "last_seq")
+    return ended.select(*DOCUMENT, "status", *_NEW_REVISION)
 
 
 def capture_since_checkpoint(

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog import defaults
 from tidelog.operators import capture, writes
@@ -33,16 +32,17 @@ def run_sync_cycle(
     """
     gateway = Gateway(spark, input_dir, store_dir)
     gateway.check_inputs("app_dbs", "app_records", "revstore", "pushed_docs", "feed_checkpoints")
-    records, log = gateway.registered("app_records"), gateway.log
+    records = gateway.registered("app_records")
     screened, heads = in_parallel(
         spark,
         lambda: materialize(writes.screen_pushes(gateway.pushes, gateway.registry)),
         lambda: gateway.heads,
     )
 
-    captured = materialize(captured_entries(capture.capture(records, log, heads)))
-    known = stack([gateway.history, captured.select(REVISION)])
+    changes = capture.capture(records, gateway.latest, heads, drawn_from=gateway.records)
+    captured = materialize(captured_entries(changes))
     edits = screened_edits(screened)
+    known = stack([gateway.history_around(edits), captured.select(REVISION)])
     pushed = materialize(writes.resolve_edits(edits, known, heads_after(heads, captured), ["pos"]))
 
     entries = stack([captured, log_entries(pushed, last_update=clock)])
@@ -57,13 +57,14 @@ def run_sync_cycle(
     )
     return counts_per_tenant(
         gateway.registry,
-        captured.groupBy(TENANT).agg(F.count("*").alias("captured")),
-        pushed.groupBy(TENANT).agg(
-            F.count("*").alias("pushed"),
-            F.count_if(F.col("outcome") == "stale").alias("stale"),
-            F.count_if(F.col("applied") & ~F.col("deleted")).alias("saved"),
-            F.count_if(F.col("applied") & F.col("deleted")).alias("removed"),
+        captured.selectExpr(*TENANT, "1 AS captured"),
+        pushed.selectExpr(
+            *TENANT,
+            "1 AS pushed",
+            "int(outcome = 'stale') AS stale",
+            "int(applied AND NOT deleted) AS saved",
+            "int(applied AND deleted) AS removed",
         ),
-        gateway.records.groupBy(TENANT).agg(F.count("*").alias("records")),
+        gateway.records.selectExpr(*TENANT, "1 AS records"),
         gateway.heads.withColumnRenamed("head", "last_seq"),
     )

@@ -86,6 +86,13 @@ class Gateway:
             return self.log
         return stack(self.store.read_around(name, rows) for name in ("revstore", *self._archives))
 
+    @property
+    def latest(self) -> DataFrame:
+        """As much of the log as a capture of all documents needs."""
+        if not self._summarised_folders:
+            return self.log
+        return self._with_later_entries(self.store.read(SUMMARY))
+
     def latest_of(self, rows: DataFrame) -> DataFrame:
         """As much of the log as a capture of the documents in `rows` needs."""
         if not self._summarised_folders:
