@@ -8,9 +8,16 @@ import pytest
 
 from tests.support import at, json_lines, stored, values
 from tidelog.operators.log import document_states, log_entries
-from tidelog.plans.capture import capture_since_checkpoint, scan_changed_since, union_table_changes
+from tidelog.plans.capture import (
+    capture_changes,
+    capture_since_checkpoint,
+    scan_changed_since,
+    union_table_changes,
+)
 from tidelog.plans.cycle import run_sync_cycle
+from tidelog.plans.maintenance import purge_departed_tenants
 from tidelog.plans.replication import bootstrap_replica, replicate_pull
+from tidelog.plans.writes import ingest_writes
 from tidelog.sources import gateway as gateway_module
 from tidelog.sources.gateway import SUMMARY, Gateway, whole_log
 from tidelog.sources.store import Append, Store
@@ -42,6 +49,30 @@ def test_write_backs_stand_until_the_export_moves_on(spark, tables, store_dir):
     assert cycle(40, edited=old, deleted=old) == (2, {"edited": "old", "deleted": "old"})
 
 
+def poll(arrival_no, minute, updated):
+    record = json.dumps({"id": "a", "last_update": str(at(updated))})
+    return {"arrival_no": arrival_no, "polled_at": at(minute), "record": record}
+
+
+def test_a_poll_that_was_handled_does_not_undo_a_later_push(spark, tables, store_dir):
+    def captured(*polls):
+        return values(capture_changes(spark, tables(polled_rows=polls), store_dir), "generation")
+
+    first, second = poll(1, minute=1, updated=0), poll(2, minute=3, updated=2)
+    assert captured(first, second) == [(1,)]
+    ingest_writes(spark, tables(pushed_docs=[{"id": "a", "rev": "2-b"}]), store_dir, at(10))
+    assert captured(first, second) == captured(first) == []
+    # A later poll that finds the old version again is a change, even if it is numbered anew.
+    assert captured(poll(1, minute=20, updated=2)) == [(3,)]
+
+
+def test_a_purged_tenant_that_returns_is_captured_anew(spark, tables, store_dir):
+    input_dir = tables(polled_rows=[poll(1, minute=1, updated=0)])
+    capture_changes(spark, input_dir, store_dir)
+    purge_departed_tenants(spark, tables(app_dbs=[]), store_dir)
+    assert values(capture_changes(spark, input_dir, store_dir), "status", "seq") == [("new", 1)]
+
+
 def test_deliveries_stand_while_a_replicas_export_lacks_them(spark, tables, store_dir):
     def export(*held):
         return tables(
@@ -108,6 +139,8 @@ def test_captures_read_a_summary_and_later_entries_until_the_log_is_rewritten(
     def states():
         latest = gateway.latest_of(documents)
         reads_history = any("revstore/base-" in file for file in latest.inputFiles())
+        assert reads_history == any("revstore/base-" in f for f in gateway.latest.inputFiles())
+        assert values(gateway.latest, "id", "seq") == values(latest, "id", "seq")
         return values(document_states(latest), "id", "current_rev", "last_logged"), reads_history
 
     gateway.commit({"revstore": whole_log(documents)})

@@ -12,6 +12,9 @@ from tidelog.operators.ordering import over_groups, previous_row, row_number, ru
 from tidelog.operators.tenants import resolve_tenants
 from tidelog.schemas import DOCUMENT, TENANT
 
+# What tells a document's usable polled rows apart.
+POLL = ["arrival_no", "polled_at", "last_update"]
+
 
 def parse_polls(polled: DataFrame) -> DataFrame:
     """Add what each polled JSON `record` says: `id` and `last_update`, null where unreadable.
@@ -77,6 +80,17 @@ def dedup_source_rows(polls: DataFrame) -> DataFrame:
     )
 
 
+def unhandled(latest: DataFrame, handled: DataFrame) -> DataFrame:
+    """Of one poll per document, those that neither are nor precede the one last `handled`.
+
+    A poll precedes another only by both number and time, since an export may number its rows anew.
+    """
+    last = handled.select(*DOCUMENT, F.struct(*POLL).alias("handled"))
+    same = F.struct(*POLL) == F.col("handled")
+    earlier = F.expr("arrival_no < handled.arrival_no AND polled_at <= handled.polled_at")
+    return latest.join(last, DOCUMENT, "left").where(~is_true(same | earlier)).drop("handled")
+
+
 def new_keys(polls: DataFrame, log: DataFrame) -> DataFrame:
     """The polled documents that have no log row at all, with `first_polled_at`."""
     seen = polls.where("id IS NOT NULL").groupBy(DOCUMENT)

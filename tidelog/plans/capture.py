@@ -16,7 +16,7 @@ from tidelog.operators.ordering import over_groups, row_number
 from tidelog.operators.tenants import only_registered
 from tidelog.schemas import DOCUMENT, TENANT
 from tidelog.session import in_parallel
-from tidelog.sources.gateway import Gateway, whole_log
+from tidelog.sources.gateway import HANDLED_POLLS, Gateway, whole_log
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Replace, Upsert
@@ -72,8 +72,9 @@ def capture_changes(
 ) -> DataFrame:
     """Turn polled records into new revisions in each tenant's log and feed.
 
-    Per document the last usable row to arrive is compared with the current revision. The new
-    revisions, a checkpoint for each polled tenant and the rejected rows are committed together.
+    Per document the last usable row to arrive is compared with the current revision, unless the
+    store has handled that row or a later one: an old poll mustn't undo what was pushed since. The
+    new revisions, a checkpoint for each polled tenant and the rejected rows are committed together.
     Returns one row per new revision.
     """
     gateway = Gateway(spark, input_dir, store_dir)
@@ -83,8 +84,10 @@ def capture_changes(
         lambda: materialize(capture.screen_polls(polls, gateway.registry)),
         lambda: gateway.heads,
     )
-    usable = screened.where("reason IS NULL").select(*DOCUMENT, "last_update", "arrival_no")
+    usable = screened.where("reason IS NULL").select(*DOCUMENT, *capture.POLL)
     latest = top_rows(usable, DOCUMENT, "arrival_no")
+    if gateway.store.holds(HANDLED_POLLS):
+        latest = capture.unhandled(latest, history_of(gateway.store.read(HANDLED_POLLS), usable))
     history = gateway.latest_of(usable)
     captured = capture.capture(latest, history, heads, drawn_from=usable)
     captured = materialize(captured.drop("previous_rev"))
@@ -94,6 +97,7 @@ def capture_changes(
             "revstore": Append(captured_entries(captured)),
             "feed_checkpoints": checkpoints_after(gateway, polled_tenants, captured, clock),
             "rejected_polls": rejected_polls(screened),
+            HANDLED_POLLS: Upsert(latest, DOCUMENT),
         }
     )
     ended = with_head(captured, gateway.heads).withColumnRenamed("head", "last_seq")

@@ -14,7 +14,7 @@ from tidelog.operators.tenants import only_registered, resolve_tenants
 from tidelog.schemas import FEED_HEADS, POSITION, REVISION, STORED_LOG, TABLES, TENANT
 from tidelog.sources.dump import read_dump, write_dump
 from tidelog.sources.files import Location
-from tidelog.sources.gateway import ARCHIVE, OWN_TABLES, Gateway, whole_log
+from tidelog.sources.gateway import ARCHIVE, HANDLED_POLLS, OWN_TABLES, Gateway, whole_log
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Replace, Store
@@ -119,6 +119,8 @@ def purge_departed_tenants(
     registry, store = materialize(gateway.registry), gateway.store
     tables = {name: gateway.table(name) for name in (*OWN_TABLES, *_log_companions(store))}
     tables["revstore"] = with_positions(tables["revstore"])
+    if store.holds(HANDLED_POLLS):
+        tables[HANDLED_POLLS] = store.read(HANDLED_POLLS)
     changes: dict[str, Change] = {}
     for name, rows in tables.items():
         staying = only_registered(rows, registry).select(rows.columns)

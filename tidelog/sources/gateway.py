@@ -17,6 +17,9 @@ from tidelog.sources.tables import InputTables, over_all_cores
 OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
 ARCHIVE = "archived_revisions"
 
+# Each document's last poll that a capture has compared with the log.
+HANDLED_POLLS = "handled_polls"
+
 # The log in one row per document, which is brought up to date after so many commits.
 SUMMARY = "log_summary"
 COMMITS_PER_SUMMARY = 32
@@ -192,8 +195,7 @@ class Gateway:
             return Replace(summarised(self.history), tenant_order="seq")
         if self.store.version < self.store.notes[f"{SUMMARY}/version"] + COMMITS_PER_SUMMARY:
             return None
-        known = self._with_later_entries(self.store.read(SUMMARY))
-        return Replace(summarised(known), tenant_order="seq")
+        return Replace(summarised(self.latest), tenant_order="seq")
 
     def _copied_in(self, name: str, change: Change | None, bucket_log: bool) -> Replace:
         if isinstance(change, Replace):
