@@ -14,6 +14,7 @@ from tests.llm.support import (
     table,
     with_extras,
 )
+from tests.support import AS_IF_LARGE, settings
 from tidelog.llm import jaccard_join as joining
 from tidelog.llm import jobs
 from tidelog.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
@@ -105,6 +106,8 @@ def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(table(spark, [])).collect() == []
 
 
-def test_the_job_matches_its_sql(spark, sample_dir):
-    rows = sorted(jobs.link_similar_documents(spark, sample_dir).collect())
+@pytest.mark.parametrize("changed", [{}, AS_IF_LARGE], ids=["small", "too large to broadcast"])
+def test_the_job_matches_its_sql(spark, sample_dir, changed):
+    with settings(spark, changed):
+        rows = sorted(jobs.link_similar_documents(spark, sample_dir).collect())
     assert rows == specified_rows("link_similar_documents", sample_dir)
