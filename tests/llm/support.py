@@ -42,7 +42,8 @@ def vocabulary(name: str) -> str:
 
 def specified_rows(name: str, folder: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for view in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{view}.parquet").create_view(view)
         return sorted(connection.sql(jobs.specification(name)).fetchall())
 
 

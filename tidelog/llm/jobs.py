@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidelog.llm import bpe
 from tidelog.llm.decontamination import find_benchmark_items
 from tidelog.llm.embedding_dedup import near_duplicate_vectors
+from tidelog.llm.fill_in_middle import fill_in_middle, restore
+from tidelog.llm.importance_resampling import Features, rank_by_importance
 from tidelog.llm.jaccard_join import jaccard_join
 from tidelog.llm.language_id import identify_languages, train_language_model
 from tidelog.llm.line_dedup import drop_boilerplate
@@ -127,3 +129,23 @@ def strip_boilerplate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove from each document the lines that its source repeats on many of its documents."""
     cleaned = drop_boilerplate(read_table(spark, input_dir, "documents"), host="source")
     return cleaned.select("doc_id", "source", "text", "lines_dropped")
+
+
+def rearrange_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each document its fill-in-the-middle form; returns digests of it and of its undoing."""
+    return fill_in_middle(_spread_documents(spark, input_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def draw_documents_like_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weigh every document by how well its words fit the benchmark's, and rank the tenth drawn."""
+    docs, target = _spread_documents(spark, input_dir), read_table(spark, input_dir, "benchmark")
+    ranked = rank_by_importance(docs, target, Features(pairs=False))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")

@@ -40,6 +40,14 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") if text else "" for text in encoded]
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's texts end to end, undecoded and with null as empty, and their `offsets`."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, limits, content = texts.buffers()
+    bounds = np.frombuffer(limits, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def in_portions(texts: pa.Array, portion_chars: int = _PORTION_CHARS) -> Iterator[list[str]]:
     """A batch's `strings`, a few at a time. No text is cut."""
     portion, chars = [], 0
