@@ -14,6 +14,8 @@ from tidelog.functions.expressions import or_zero
 from tidelog.operators.joins import lookup
 from tidelog.sources.scratch import materialize
 
+TILE = ["low", "high"]
+
 
 def distinct_items(rows: DataFrame) -> DataFrame:
     """One row per non-null `fingerprint`, with `first_id`, `copies` and a unique number `node`.
@@ -29,6 +31,40 @@ def distinct_items(rows: DataFrame) -> DataFrame:
     return materialize(items.withColumn("node", F.monotonically_increasing_id()))
 
 
+def tile_visits(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """For each `node` that shares a `bucket`, its `block` and the tiles in which it meets another.
+
+    A tile is a pair of blocks, and two nodes meet in at most one. An item's `load` is the part of
+    a block that it takes up, so a hot bucket makes more tiles rather than larger ones.
+    """
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    sharing = materialize(lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner"))
+
+    placed = materialize(sharing.drop("first").join(_blocks(sharing, items), "node"))
+    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+    met = F.array_distinct(F.flatten(F.collect_list("blocks")))
+    return (
+        lookup(placed, present, ["bucket"], "inner")
+        .groupBy("node", "block")
+        .agg(met.alias("met"))
+        .select("node", "block", F.explode("met").alias("other"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+
+def _blocks(sharing: DataFrame, items: DataFrame) -> DataFrame:
+    """A `block` per `node`. Any assignment is right, but this one keeps the tiles few.
+
+    Texts gather at the least node of all their buckets, which near copies mostly agree on. Where
+    too many gather, they are dealt out over several blocks.
+    """
+    homes = sharing.groupBy("node").agg(F.min("first").alias("home"))
+    homes = homes.join(items.select("node", "load"), "node")
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
+    return lookup(homes, parts, ["home"], "inner").select("node", block.alias("block"))
+
+
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `size` indices, the least one that the pairs connect it to.
 

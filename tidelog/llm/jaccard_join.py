@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm import duplicates
+from tidelog.llm.duplicates import TILE
 from tidelog.llm.executors import prepare
 from tidelog.llm.rows import packed, unpacked
 from tidelog.llm.text import (
@@ -46,7 +47,6 @@ _BLOCK_TEXTS = 512
 _BLOCK_SHINGLES = 400_000
 
 _WORDS_AT_ONCE = 1 << 18
-_TILE = ["low", "high"]
 
 
 @dataclass(frozen=True)
@@ -184,33 +184,8 @@ def _tile_visits(items: DataFrame, band_width: int) -> DataFrame:
         for start in range(0, _HASHES - band_width + 1, band_width)
     ]
     entries = items.where("shingles > 0").select("node", F.explode(F.array(bands)).alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    sharing = materialize(lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner"))
-
-    placed = materialize(sharing.drop("first").join(_blocks(sharing, items), "node"))
-    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    met = F.array_distinct(F.flatten(F.collect_list("blocks")))
-    return (
-        lookup(placed, present, ["bucket"], "inner")
-        .groupBy("node", "block")
-        .agg(met.alias("met"))
-        .select("node", "block", F.explode("met").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-
-
-def _blocks(sharing: DataFrame, items: DataFrame) -> DataFrame:
-    """A `block` per `node`. Any assignment is right, but this one keeps the tiles few.
-
-    Texts gather at the least node of all their buckets, which near copies mostly agree on. Where
-    too many gather, they are dealt out over several blocks.
-    """
-    load = F.greatest(F.col("shingles"), F.lit(_BLOCK_SHINGLES // _BLOCK_TEXTS)).alias("load")
-    homes = sharing.groupBy("node").agg(F.min("first").alias("home"))
-    homes = homes.join(items.select("node", load), "node")
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    return lookup(homes, parts, ["home"], "inner").select("node", block.alias("block"))
+    load = F.greatest(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_TEXTS))
+    return duplicates.tile_visits(entries, items.withColumn("load", load))
 
 
 def _plausible_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -240,8 +215,8 @@ def _prune(visits: DataFrame, similarity: Similarity) -> DataFrame:
         paired = np.concatenate(_plausible_pairs(tile, similarity))
         return tile.filter(np.bincount(paired, minlength=len(tile)) > 0)
 
-    visits = visits.select(*_TILE, "block", "node", "fingerprint", "copies", "signature")
-    return visits.groupBy(_TILE).applyInArrow(prune_tile, visits.schema.toNullable())
+    visits = visits.select(*TILE, "block", "node", "fingerprint", "copies", "signature")
+    return visits.groupBy(TILE).applyInArrow(prune_tile, visits.schema.toNullable())
 
 
 def _verify(visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -257,7 +232,7 @@ def _verify(visits: DataFrame, similarity: Similarity) -> DataFrame:
         roots = nodes[duplicates.local_roots(len(tile), left, right)]
         return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
-    tiles = visits.drop("fingerprint").groupBy(_TILE)
+    tiles = visits.drop("fingerprint").groupBy(TILE)
     return tiles.applyInArrow(verify_tile, "node long, root long, links long")
 
 
