@@ -13,11 +13,17 @@ LOG_CUTOFF = datetime(2025, 2, 24, tzinfo=UTC)
 PUSH_CUTOFF = datetime(2025, 3, 8, tzinfo=UTC)
 
 LOOKBACK = timedelta(hours=1)
+DEDUP_DELAY = timedelta(days=1)
 SESSION_GAP = timedelta(minutes=30)
 OFFER_DEADLINE = timedelta(minutes=10)
 
 PAGE_LIMIT = 100
 BUNDLE_SIZE = 25
+MAX_TYPED_COLUMNS = 5_000
+
+# Records are laid out in periods of so many days, and in groups of tenants of about so many rows.
+PERIOD_DAYS = 14
+GROUP_ROWS = 5_000_000
 
 APPID = "brivano-league"
 DBNAME = "season"

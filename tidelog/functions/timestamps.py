@@ -3,6 +3,7 @@
 Nothing here depends on the time zone of the session or of the machine.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -31,11 +32,12 @@ def read_instant(value: Column) -> Column:
     return spelled_instant(json_values.json_type(value), json_values.scalar_text(value))
 
 
-def spelled_instant(json_type: Column, text: Column) -> Column:
+def spelled_instant(json_type: Column, text: Column, formats: Sequence[str] = ()) -> Column:
     """The instant that a JSON value of this type and text names, null if it can't be read.
 
-    A number is epoch seconds and a string a date in one of the accepted spellings. No zone means
-    UTC, no time means midnight, and digits beyond microseconds are cut off.
+    A number is epoch seconds, and a string a date in one of the accepted spellings or else in one
+    of the `formats` of `declared_instant`. No zone means UTC, no time means midnight, and digits
+    beyond microseconds are cut off.
     """
     micros = F.when(json_type == "number", _epoch_micros(text)).when(
         json_type == "string",
@@ -43,10 +45,31 @@ def spelled_instant(json_type: Column, text: Column) -> Column:
         .when(text.rlike(_HTTP), _named_month_micros(text, day=2, month=3, year=4))
         .when(text.rlike(_MONTH_FIRST), _named_month_micros(text, month=1, day=2, year=3)),
     )
+    if formats:
+        declared = declared_instant(F.when(json_type == "string", text), formats)
+        micros = F.coalesce(micros, F.unix_micros(declared))
     in_range = F.filter(F.array(micros), lambda at: at.between(_FIRST_MICRO, _LAST_MICRO))
     return F.timestamp_micros(F.get(in_range, 0))
 
 
+def declared_instant(text: Column, formats: Sequence[str]) -> Column:
+    """The instant that a text names in the first of Spark's datetime patterns to fit, else null.
+
+    No zone means UTC. Spark's JSON reader does the work, because it can be told so.
+    """
+    wrapped = F.to_json(F.struct(text.alias("at")))
+    return F.coalesce(*[F.from_json(wrapped, "at timestamp", _in_utc(f))["at"] for f in formats])
+
+
+def declared_text(instant: Column, pattern: str) -> Column:
+    """An instant as a UTC clock shows it, in one of Spark's datetime patterns."""
+    return F.get_json_object(F.to_json(F.struct(instant.alias("at")), _in_utc(pattern)), "$.at")
+
+
+def _in_utc(pattern: str) -> dict[str, str]:
+    return {"timestampFormat": pattern, "timeZone": "UTC", "enableDateTimeParsingFallback": "false"}
+
+
 def _epoch_micros(literal: Column) -> Column:
     """Move the decimal point in the digits themselves; a double would lose microseconds."""
 

@@ -1,10 +1,12 @@
 """Change capture: from the applications' records to new revisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import json_values, revisions
-from tidelog.functions.expressions import compute_once, is_true, or_zero
+from tidelog.functions.expressions import bind, compute_once, is_true, or_zero
 from tidelog.functions.timestamps import spelled_instant
 from tidelog.operators.joins import lookup, top_rows
 from tidelog.operators.log import assign_seq, document_states
@@ -16,11 +18,11 @@ from tidelog.schemas import DOCUMENT, TENANT
 POLL = ["arrival_no", "polled_at", "last_update"]
 
 
-def parse_polls(polled: DataFrame) -> DataFrame:
+def parse_polls(polled: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Add what each polled JSON `record` says: `id` and `last_update`, null where unreadable.
 
     `is_object` tells whether the record is a JSON object at all, and `kind` how its update time
-    was given: as a 'number', as 'text', or 'none'.
+    was given: as a 'number', as 'text', or 'none'. `formats` are further patterns for such texts.
     """
     members, time, time_type = F.col("members"), F.col("time"), F.col("time_type")
     parsed = compute_once(polled, members=json_values.parse_object("record", exact_numbers=False))
@@ -31,7 +33,8 @@ def parse_polls(polled: DataFrame) -> DataFrame:
         time_text=json_values.scalar_text(time),
     )
     kind = F.when(time_type == "number", "number").when(time_type == "string", "text")
-    return compute_once(spelled, last_update=spelled_instant(time_type, F.col("time_text"))).select(
+    instant = spelled_instant(time_type, F.col("time_text"), formats)
+    return compute_once(spelled, last_update=instant).select(
         *polled.columns,
         "id",
         "last_update",
@@ -40,20 +43,31 @@ def parse_polls(polled: DataFrame) -> DataFrame:
     )
 
 
+def polled_documents(polled: DataFrame) -> DataFrame:
+    """The document of each polled row that has a string id, without reading anything else."""
+    members = json_values.parse_object("record", exact_numbers=False)
+    named = compute_once(polled, id=bind(members["id"], json_values.as_string))
+    return named.where("id IS NOT NULL").select(DOCUMENT)
+
+
 def usable_polls(polled: DataFrame) -> DataFrame:
     """The polled rows that have a string id and a readable update time, with both."""
     usable = parse_polls(polled).where("id IS NOT NULL AND last_update IS NOT NULL")
     return usable.drop("is_object", "kind")
 
 
-def screen_polls(polls: DataFrame, registry: DataFrame) -> DataFrame:
-    """Parsed polls with the `reason` to reject them, null for a usable row of a known tenant."""
-    reason = (
-        F.when(~F.col("registered"), "unknown_tenant")
-        .when(~F.col("is_object"), "not_an_object")
+def flaw() -> Column:
+    """Why a parsed poll is unusable, null if it isn't."""
+    return (
+        F.when(~F.col("is_object"), "not_an_object")
         .when(F.isnull("id"), "no_string_id")
         .when(F.isnull("last_update"), "unreadable_time")
     )
+
+
+def screen_polls(polls: DataFrame, registry: DataFrame) -> DataFrame:
+    """Parsed polls with the `reason` to reject them, null for a usable row of a known tenant."""
+    reason = F.when(~F.col("registered"), "unknown_tenant").otherwise(flaw())
     screened = resolve_tenants(polls, registry).select(*polls.columns, reason.alias("reason"))
     return screened.drop("is_object", "kind")
 

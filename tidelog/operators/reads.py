@@ -15,10 +15,14 @@ from tidelog.operators.requests import REQUEST, offered_lists, offered_revs
 from tidelog.schemas import DOCUMENT, REVISION
 
 
+def named_documents(items: DataFrame) -> DataFrame:
+    """Each document that the items name, once, with the number of `requests` that name it."""
+    return items.groupBy(DOCUMENT).agg(F.count_distinct("request_id").alias("requests"))
+
+
 def fetch_by_keys(items: DataFrame, records: DataFrame) -> DataFrame:
-    """Each record that the items name, once, with the number of `requests` that name it."""
-    named = items.groupBy(DOCUMENT).agg(F.count_distinct("request_id").alias("requests"))
-    return records.join(named, DOCUMENT)
+    """The records of the `named_documents`."""
+    return records.join(named_documents(items), DOCUMENT)
 
 
 def revs_diff(requests: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of executors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,7 +25,9 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder) / "tidelog"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute rows once, as a written table, and return that table.
 
     This cuts the lineage, and it tells the optimizer the true size, so that a small result is
@@ -34,7 +36,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     folder = shared_folder(spark).fresh("scratch")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     scope = _made_in_scope.get()
     if scope is None:
         folder.remove_on_exit()
