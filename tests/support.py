@@ -231,3 +231,40 @@ def precedence(rev: str | None) -> Precedence:
     """A rev's sort key."""
     digits = re.fullmatch("[0-9]{1,18}", (rev or "").partition("-")[0])
     return Precedence(int(digits[0]) if digits else 0, rev, bool(digits))
+
+
+def plan_nodes(result: DataFrame) -> Iterator[tuple]:
+    """Run a query, and give each step of its final plan with the steps above it, nearest first."""
+
+    def walk(node, above):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            yield from walk(node.executedPlan() if name.startswith("Ada") else node.plan(), above)
+        else:
+            yield node, above
+            children = node.children()
+            for number in range(children.size()):
+                yield from walk(children.apply(number), [node.nodeName(), *above])
+
+    result.collect()
+    return walk(result._jdf.queryExecution().executedPlan(), [])
+
+
+def scans_of(result: DataFrame, folder: str) -> list[tuple]:
+    """Those of the `plan_nodes` that read files from a folder with this in its path."""
+    return [
+        (node, above)
+        for node, above in plan_nodes(result)
+        if node.getClass().getSimpleName() == "FileSourceScanExec"
+        and folder in node.relation().location().rootPaths().mkString(",")
+    ]
+
+
+def scanned(result: DataFrame, folder: str, metric: str = "numOutputRows") -> int:
+    """How many rows, or by another metric files, a query reads from a folder."""
+    return sum(node.metrics().apply(metric).value() for node, _ in scans_of(result, folder))
+
+
+def rows_on_disk(folder: object) -> int:
+    """The rows of all Parquet files under a folder, current or superseded."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))

@@ -2,9 +2,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import evaluate, settings
+from tests.support import at, evaluate, settings, values
 from tidelog.functions import json_values
 from tidelog.functions.timestamps import read_instant, utc_date
+from tidelog.plans.capture import capture_changes, normalize_timestamps
 
 READABLE = {
     "1468000000": "2016-07-08 17:46:40",
@@ -48,3 +49,25 @@ def test_update_times_are_read_the_same_in_any_zone(spark, zone):
     expected = [datetime.fromisoformat(text).replace(tzinfo=UTC) for text in READABLE.values()]
     assert found == expected + [None] * len(UNREADABLE)
     assert dates == [time.date() for time in expected]
+
+
+def test_declared_formats_add_spellings_and_change_no_other(spark, tables):
+    spelled = {
+        "04.03.2025 00:05:00.25": at(5 + 0.25 / 60),
+        "04.03.2025 02:05:00.0 +02:00": at(5),
+        "03/04/25": at(0),
+        "2025-03-04": at(0),
+        "31.02.2025 00:05:00.0": None,
+        "04.03.2025 00:05:00.0 and more": None,
+        "2025-3-4": None,
+        "": None,
+    }
+    polls = [{"record": f'{{"id":"{text}","last_update":"{text}"}}'} for text in spelled]
+    input_dir = tables(polled_rows=polls)
+    formats = ["dd.MM.yyyy HH:mm:ss.SSSSSS[ XXX]", "MM/dd/yy", "yyyy-dd-MM"]
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        read = values(normalize_timestamps(spark, input_dir, formats), "arrival_no", "last_update")
+        captured = values(capture_changes(spark, input_dir, formats=formats), "id", "last_update")
+    assert [instant for _, instant in read] == list(spelled.values())
+    assert dict(captured) == {text: instant for text, instant in spelled.items() if instant}
+    assert values(normalize_timestamps(spark, input_dir).where("readable"), "arrival_no") == [(4,)]

@@ -24,6 +24,12 @@ def scan_marks(checkpoints: DataFrame, heads: DataFrame) -> DataFrame:
     return reached.agg(F.max_by("checkpoint_ts", "seq").alias("mark"))
 
 
+def scan_starts(marks: DataFrame, tenants: DataFrame, lookback: timedelta) -> DataFrame:
+    """Each tenant once, with the `start` after which its updates are wanted, null for all time."""
+    start = F.timestamp_micros(F.unix_micros("mark") - to_micros(lookback)).alias("start")
+    return tenants.select(TENANT).distinct().join(marks, TENANT, "left").select(*TENANT, start)
+
+
 def scan_changed_since(
     records: DataFrame, marks: DataFrame, tenants: DataFrame, lookback: timedelta = timedelta(0)
 ) -> DataFrame:

@@ -41,8 +41,7 @@ def awaited_keys(replaced: DataFrame, export: DataFrame, key: list[str]) -> Data
     return shown.intersect(replaced.select(shown.columns)).select(key)
 
 
-def overlay(export: DataFrame, stored: DataFrame, awaited: DataFrame, key: list[str]) -> DataFrame:
-    """The export, but with the `awaited` keys as they are stored: changed, added or removed."""
-    theirs, ours = export.join(awaited, key, "left_anti"), stored.join(awaited, key, "left_semi")
-    both = theirs.unionByName(ours, allowMissingColumns=True)
-    return both.select([f"`{name}`" for name in export.columns])
+def pending_changes(written: DataFrame, awaited: DataFrame, key: list[str]) -> DataFrame:
+    """A keyed change per `awaited` key: the row that the gateway has `written`, or its removal."""
+    held = awaited.join(written.withColumn(REMOVED, F.lit(False)), key, "left")
+    return held.fillna({REMOVED: True})

@@ -110,17 +110,6 @@ def document_states(log: DataFrame) -> DataFrame:
     )
 
 
-def summarised(log: DataFrame) -> DataFrame:
-    """A stored log in one row per document: its current revision, at the position of its last row.
-
-    That is all that a capture asks of a log. A summary stacked with later log rows, or with earlier
-    ones again, can be captured against, or summarised, like the whole log.
-    """
-    current = [last_applied(log, name).alias(name) for name in ("rev", "last_update", "deleted")]
-    greatest = [F.max(name).alias(name) for name in ("seq", "applied")]
-    return log.groupBy(DOCUMENT).agg(*current, *greatest)
-
-
 def document_counts(log: DataFrame) -> DataFrame:
     """Each tenant's log `rows`, live documents, `doc_count`, and deleted ones, `doc_del_count`."""
     current = log.groupBy(DOCUMENT).agg(

@@ -43,6 +43,15 @@ def rejected_polls(screened: DataFrame) -> Change:
     return Upsert(screened.where("reason IS NOT NULL").drop("id", "last_update"), ["arrival_no"])
 
 
+def scan_from_marks(
+    gateway: Gateway, tenants: DataFrame, marks: DataFrame, lookback: timedelta
+) -> DataFrame:
+    """The tenants' records that changed after their `mark`, or are `in_lookback` before it."""
+    records = gateway.records_since(checkpoints.scan_starts(marks, tenants, lookback))
+    scanned = checkpoints.scan_changed_since(records, marks, tenants, lookback)
+    return scanned.withColumn("in_lookback", is_true(F.col("last_update") <= F.col("mark")))
+
+
 def capture_from_marks(
     gateway: Gateway,
     tenants: DataFrame,
@@ -51,9 +60,9 @@ def capture_from_marks(
     lookback: timedelta = timedelta(0),
 ) -> DataFrame:
     """Scan the tenants' records from their marks, and commit the new revisions and checkpoints."""
-    scanned = checkpoints.scan_changed_since(gateway.records, marks, tenants, lookback)
+    scanned = scan_from_marks(gateway, tenants, marks, lookback)
     scanned = materialize(scanned.select(*DOCUMENT, "last_update"))
-    history = gateway.latest_of(scanned)
+    history = gateway.history_of(scanned)
     captured = materialize(capture.capture(scanned, history, gateway.heads, drawn_from=scanned))
     gateway.commit(
         {
@@ -69,16 +78,17 @@ def capture_changes(
     input_dir: str,
     store_dir: str | None = None,
     clock: datetime = defaults.CLOCK,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Turn polled records into new revisions in each tenant's log and feed.
 
     Per document the last usable row to arrive is compared with the current revision, unless the
     store has handled that row or a later one: an old poll mustn't undo what was pushed since. The
     new revisions, a checkpoint for each polled tenant and the rejected rows are committed together.
-    Returns one row per new revision.
+    `formats` are as for `normalize_timestamps`. Returns one row per new revision.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    polls = capture.parse_polls(gateway.polls)
+    polls = capture.parse_polls(gateway.polls, formats)
     screened, heads = in_parallel(
         spark,
         lambda: materialize(capture.screen_polls(polls, gateway.registry)),
@@ -88,7 +98,7 @@ def capture_changes(
     latest = top_rows(usable, DOCUMENT, "arrival_no")
     if gateway.store.holds(HANDLED_POLLS):
         latest = capture.unhandled(latest, history_of(gateway.store.read(HANDLED_POLLS), usable))
-    history = gateway.latest_of(usable)
+    history = gateway.history_of(usable)
     captured = capture.capture(latest, history, heads, drawn_from=usable)
     captured = materialize(captured.drop("previous_rev"))
     polled_tenants = screened.where("NOT reason <=> 'unknown_tenant'")
@@ -210,9 +220,15 @@ def union_table_changes(
     return polled.drop("polled_at")
 
 
-def normalize_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read each polled row's update time as a UTC instant, and flag those that can't be read."""
-    polls = capture.parse_polls(Gateway(spark, input_dir).polls)
+def normalize_timestamps(
+    spark: SparkSession, input_dir: str, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read each polled row's update time as a UTC instant, and flag those that can't be read.
+
+    Epoch seconds, ISO 8601, HTTP dates and dates like `Mar 4 2025` are always read. Other texts are
+    tried in the `formats` given, which are Spark's datetime patterns, such as `dd.MM.yyyy HH:mm`.
+    """
+    polls = capture.parse_polls(Gateway(spark, input_dir).polls, formats)
     readable = F.isnotnull("last_update").alias("readable")
     return polls.select("arrival_no", "kind", readable, "last_update")
 
@@ -226,7 +242,7 @@ def dedup_source_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def new_keys(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the polled documents that the log has never seen."""
     gateway = Gateway(spark, input_dir, store_dir)
-    return capture.new_keys(capture.parse_polls(gateway.polls), gateway.log)
+    return capture.new_keys(capture.parse_polls(gateway.polls), gateway.log_by_document)
 
 
 def detect_changes(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -235,7 +251,7 @@ def detect_changes(spark: SparkSession, input_dir: str, store_dir: str | None =
     `status` takes any other time as a change, `status_if_newer` only a later one.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    return capture.compare_with_log(gateway.records, gateway.log).select(
+    return capture.compare_with_log(gateway.records, gateway.log_by_document).select(
         *DOCUMENT,
         "last_update",
         "current_rev",
@@ -258,11 +274,14 @@ def scan_changed_since(
     store_dir: str | None = None,
     lookback: timedelta = defaults.LOOKBACK,
 ) -> DataFrame:
-    """Extract the records changed since each tenant's checkpoint, or shortly before it."""
+    """Extract the records changed since each tenant's checkpoint, or shortly before it.
+
+    Of records that are laid out as by `partition_records`, only the folders are read that their
+    own tenants' checkpoints call for.
+    """
     gateway = Gateway(spark, input_dir, store_dir)
     marks = checkpoints.scan_marks(gateway.checkpoints, gateway.heads)
-    scanned = checkpoints.scan_changed_since(gateway.records, marks, gateway.records, lookback)
-    return scanned.withColumn("in_lookback", is_true(F.col("last_update") <= F.col("mark")))
+    return scan_from_marks(gateway, gateway.record_tenants, marks, lookback)
 
 
 def missed_late_changes(
@@ -271,4 +290,4 @@ def missed_late_changes(
     """Find changed records that a scan from the checkpoint will never see, and say why."""
     gateway = Gateway(spark, input_dir, store_dir)
     marks = checkpoints.scan_marks(gateway.checkpoints, gateway.heads)
-    return capture.missed_changes(gateway.records, gateway.log, marks)
+    return capture.missed_changes(gateway.records, gateway.log_by_document, marks)

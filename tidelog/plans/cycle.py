@@ -39,7 +39,7 @@ def run_sync_cycle(
         lambda: gateway.heads,
     )
 
-    changes = capture.capture(records, gateway.latest, heads, drawn_from=gateway.records)
+    changes = capture.capture(records, gateway.log_by_document, heads, drawn_from=gateway.records)
     captured = materialize(captured_entries(changes))
     edits = screened_edits(screened)
     known = stack([gateway.history_around(edits), captured.select(REVISION)])

@@ -14,7 +14,7 @@ from tidelog.operators.log import document_counts, with_head, with_positions
 from tidelog.operators.requests import REQUEST, feed_reads, well_formed
 from tidelog.operators.tenants import counts_per_tenant
 from tidelog.plans.capture import capture_from_marks
-from tidelog.plans.requests import serve
+from tidelog.plans.requests import resumable_output, serve
 from tidelog.schemas import POSITION, REVISION, TENANT
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.output import Output
@@ -69,7 +69,8 @@ def capture_and_serve_feed(
     Writes one JSON response per request. Returns each page's entries, with `minted` true on those
     that this run logged; an empty page is one row with `seq` 0.
     """
-    gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
+    gateway = Gateway(spark, input_dir, store_dir)
+    output = resumable_output(gateway, output_dir, "_changes")
 
     def answer(requests: DataFrame) -> DataFrame:
         reads = materialize(checkpoints.checkpoint_asof(feed_reads(requests), gateway.checkpoints))
@@ -126,7 +127,7 @@ def last_seq(spark: SparkSession, input_dir: str, store_dir: str | None = None)
 def db_info(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarise every registered database: its feed's head, live documents and deleted ones."""
     gateway = Gateway(spark, input_dir, store_dir)
-    counts = document_counts(gateway.log)
+    counts = document_counts(gateway.log_by_document)
     if not gateway.store.holds("feed_heads"):
         return counts_per_tenant(gateway.registry, counts.withColumnRenamed("rows", "update_seq"))
     heads = gateway.heads.withColumnRenamed("head", "update_seq")

@@ -22,7 +22,8 @@ def current_revisions(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Give each document's current revision: its last applied log row, tombstones included."""
-    current = log.current_revisions(log.with_positions(Gateway(spark, input_dir, store_dir).log))
+    entries = Gateway(spark, input_dir, store_dir).log_by_document
+    current = log.current_revisions(log.with_positions(entries))
     generation = revisions.generation("rev").alias("generation")
     return current.select(*REVISION, generation, "seq", "deleted", "last_update", "revisions")
 

@@ -1,26 +1,46 @@
 """Jobs that set up, move, back up and shrink a store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import defaults
 from tidelog.functions import revisions
 from tidelog.functions.expressions import or_zero
-from tidelog.operators import local_docs
+from tidelog.functions.typed_json import column_named
+from tidelog.operators import local_docs, tenants
 from tidelog.operators.audits import repeated_keys
 from tidelog.operators.joins import lookup, stack
-from tidelog.operators.log import assign_seq, mark_needed, order_column, with_positions
+from tidelog.operators.log import (
+    assign_seq,
+    last_applied,
+    mark_needed,
+    order_column,
+    with_positions,
+)
 from tidelog.operators.tenants import only_registered, resolve_tenants
-from tidelog.schemas import FEED_HEADS, POSITION, REVISION, STORED_LOG, TABLES, TENANT
+from tidelog.schemas import DOCUMENT, POSITION, REVISION, TABLES, TENANT
+from tidelog.sources import periods
 from tidelog.sources.dump import read_dump, write_dump
 from tidelog.sources.files import Location
-from tidelog.sources.gateway import ARCHIVE, HANDLED_POLLS, OWN_TABLES, Gateway, whole_log
+from tidelog.sources.gateway import (
+    ARCHIVE,
+    BY_DOCUMENT,
+    HANDLED_POLLS,
+    INDEX,
+    OWN_TABLES,
+    Gateway,
+    origin,
+    whole_log,
+)
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Replace, Store
 from tidelog.sources.tables import InvalidInput
 
 _GATEWAY_TABLES = ("app_dbs", *OWN_TABLES)
+_DEPARTED = "departed_"
 _ENTRY_STATE = ["last_update", "deleted", "applied"]
 
 
@@ -73,6 +93,51 @@ def _continuation(gateway: Gateway, export: DataFrame) -> DataFrame:
     return materialize(assign_seq(added, ["global_seq"], gateway.heads))
 
 
+def index_revision_log(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Keep the log a second time, laid out by document, for lookups and joins that don't scan it.
+
+    From then on every job that changes the log changes the index too. A batch of edits, offers or
+    polls then reads a page of it per document, and work on all documents doesn't shuffle it. Run
+    this again to give a grown index the buckets that `spark.tidelog.documentBuckets` now asks for.
+
+    Returns from the index each document's number of `revisions`, its first and last position, its
+    greatest generation and its current rev, null if it has none.
+    """
+    gateway = Gateway(spark, input_dir, store_dir, builds_index=True)
+    if gateway.store.holds("revstore"):
+        gateway.commit({INDEX: Replace(gateway.log, BY_DOCUMENT)})
+    else:
+        gateway.commit({"revstore": whole_log(gateway.log)})
+    index = gateway.log_by_document
+    return index.groupBy(DOCUMENT).agg(
+        F.count("*").alias("revisions"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.max(revisions.generation("rev")).alias("stored_generation"),
+        last_applied(index, "rev").alias("current_rev"),
+    )
+
+
+def partition_records(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    period_days: int = defaults.PERIOD_DAYS,
+    group_rows: int = defaults.GROUP_ROWS,
+) -> DataFrame:
+    """Write the records in folders by tenant and period, so that scans skip each tenant's past.
+
+    With the result in the place of `app_records`, a tenant whose checkpoint is old makes a scan
+    read its own group's folders, not everyone's. A tenant with `group_rows` records is a group by
+    itself. Returns the records as read back, with their `tenant_group` and `updated_until`.
+    """
+    placed = periods.with_folders(Gateway(spark, input_dir).records, period_days, group_rows)
+    levels = [periods.GROUP, periods.PERIOD_END]
+    return Output(spark, output_dir).table("app_records.parquet", placed, partition_by=levels)
+
+
 def compact_revision_log(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -89,7 +154,7 @@ def compact_revision_log(
         {
             "revstore": whole_log(kept.drop("kept_as")),
             "feed_heads": Replace(gateway.heads),
-            ARCHIVE: Append(marked.where("kept_as IS NULL").drop("kept_as")),
+            ARCHIVE: Append(marked.where("kept_as IS NULL").drop("kept_as"), BY_DOCUMENT),
         }
     )
     return kept.select(*POSITION, "id", "rev", *_ENTRY_STATE, "kept_as")
@@ -108,31 +173,36 @@ def prune_local_docs(
 def purge_departed_tenants(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Move the log, checkpoints and local documents of unregistered databases to an archive.
+    """Move all that the gateway holds for unregistered databases to an archive.
 
-    The archive is the store's tables `departed_<name>`. It is written first, and one commit then
-    switches all tables over. Returns each database's row counts, as read back from the archive if
-    it was `purged`, and else from the store.
+    That is their log, checkpoints and local documents, and their rows in every other stored table,
+    such as write-backs and quarantined bodies. The archive is the store's tables `departed_<name>`.
+    It is written first, and one commit then switches all tables over. Returns each database's row
+    counts, as read back from the archive if it was `purged`, and else from the store.
     """
     gateway = Gateway(spark, input_dir, store_dir)
     gateway.check_inputs("app_dbs")
     registry, store = materialize(gateway.registry), gateway.store
-    tables = {name: gateway.table(name) for name in (*OWN_TABLES, *_log_companions(store))}
-    tables["revstore"] = with_positions(tables["revstore"])
-    if store.holds(HANDLED_POLLS):
-        tables[HANDLED_POLLS] = store.read(HANDLED_POLLS)
+    tables = _state_of(gateway, OWN_TABLES)
+    tables["revstore"] = materialize(with_positions(tables["revstore"]))
     changes: dict[str, Change] = {}
     for name, rows in tables.items():
-        staying = only_registered(rows, registry).select(rows.columns)
-        changes[f"departed_{name}"] = Append(lookup(rows, registry, TENANT, "left_anti"))
-        changes[name] = whole_log(staying) if name == "revstore" else Replace(staying)
-    gateway.commit(changes)
+        if not name.startswith(_DEPARTED):
+            staying = only_registered(rows, registry).select(*map(column_named, rows.columns))
+            changes[_DEPARTED + name] = Append(lookup(rows, registry, TENANT, "left_anti"))
+            changes[name] = Replace(staying, store.layout(name))
+    changes["revstore"] = whole_log(changes["revstore"].rows)
+    if store.holds(INDEX):
+        changes[INDEX] = Replace(changes["revstore"].rows, store.layout(INDEX))
+    gateway.inputs.check_read()
+    # The store lets go of the exports that it referred to, which still list the departed tenants.
+    store.commit(changes, {origin(name): None for name in tables if origin(name) in store.notes})
 
     counted = dict(zip(OWN_TABLES, ("log_rows", "checkpoints", "local_versions")))
     places = stack(
         store.read(prefix + name).select(*TENANT, F.lit(bool(prefix)).alias(counted[name]))
         for name in OWN_TABLES
-        for prefix in ("", "departed_")
+        for prefix in ("", _DEPARTED)
     )
     sizes = resolve_tenants(places.groupBy(places.columns).count(), registry)
     purged = ~F.col("registered")
@@ -152,7 +222,7 @@ def scope_tenant(
     dbname: str = defaults.DBNAME,
 ) -> DataFrame:
     """Write all that the gateway holds for one database as a `store` of its own, and list it."""
-    tables = _state_of(Gateway(spark, input_dir, store_dir), (appid, dbname))
+    tables = _state_of(Gateway(spark, input_dir, store_dir), _GATEWAY_TABLES, (appid, dbname))
     return _contents(_new_store(Output(spark, output_dir).folder / "store", tables)).drop(*TENANT)
 
 
@@ -161,14 +231,16 @@ def dump_and_restore_store(
 ) -> DataFrame:
     """Back up the gateway's tables as a text `dump`, and prove it by restoring it to a `store`.
 
-    Returns every restored row.
+    The dump has every table of the store, so write-backs that no export shows yet survive too.
+    Returns every restored row of the registry, the log, the checkpoints and the local documents.
     """
     output = Output(spark, output_dir)
-    tables = _state_of(Gateway(spark, input_dir, store_dir))
-    layouts = TABLES | {"feed_heads": FEED_HEADS, ARCHIVE: STORED_LOG}
+    tables = _state_of(Gateway(spark, input_dir, store_dir), _GATEWAY_TABLES)
+    keys = {name: layout.key for name, layout in TABLES.items()}
+    keys |= {"feed_heads": TENANT, ARCHIVE: POSITION, HANDLED_POLLS: DOCUMENT}
     if "seq" in tables["revstore"].columns:
-        layouts["revstore"] = STORED_LOG
-    write_dump(output.folder / "dump", {n: (rows, layouts[n]) for n, rows in tables.items()})
+        keys["revstore"] = POSITION
+    write_dump(output.folder / "dump", tables, keys)
     return restore_store(spark, output.path("dump"), output.path("store"))
 
 
@@ -179,14 +251,14 @@ def restore_store(spark: SparkSession, input_dir: str, store_dir: str) -> DataFr
     return _contents(store, order_column(tables["revstore"]))
 
 
-def _state_of(gateway: Gateway, tenant: tuple[str, str] | None = None) -> dict[str, DataFrame]:
-    names = (*_GATEWAY_TABLES, *_log_companions(gateway.store))
-    return {name: gateway.table(name, tenant) for name in names}
-
-
-def _log_companions(store: Store) -> list[str]:
-    """The tables that have to go wherever a store's log goes."""
-    return [name for name in ("feed_heads", ARCHIVE) if store.holds(name)]
+def _state_of(
+    gateway: Gateway, names: Sequence[str], tenant: tuple[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The named tables, and the store's own rows of all others about tenants, but for the index."""
+    others = [name for name in gateway.store.names_with(TENANT) if name not in (*names, INDEX)]
+    own = {name: gateway.store.read_own(name) for name in others}
+    scoped = {name: tenants.scope_tenant(own[name], *tenant) for name in own} if tenant else own
+    return {name: gateway.table(name, tenant) for name in names} | scoped
 
 
 def _new_store(folder: Location, tables: dict[str, DataFrame]) -> Store:

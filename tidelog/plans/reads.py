@@ -9,7 +9,7 @@ from tidelog import defaults
 from tidelog.functions import json_values
 from tidelog.functions.ids import as_local
 from tidelog.operators import links, local_docs, reads, responses
-from tidelog.operators.requests import REQUEST, explode_requests, well_formed
+from tidelog.operators.requests import REQUEST, explode_requests, offered_lists, well_formed
 from tidelog.plans.requests import serve
 from tidelog.schemas import DOCUMENT, TENANT
 from tidelog.sources.gateway import Gateway
@@ -27,7 +27,8 @@ def revs_diff(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        diffs = materialize(reads.revs_diff(requests, gateway.history))
+        history = gateway.history_around(offered_lists(requests))
+        diffs = materialize(reads.revs_diff(requests, history))
         output.json("responses", responses.revs_diff_responses(requests, diffs))
         return diffs.select("request_id", "id", *TENANT, "offered", "missing")
 

@@ -107,7 +107,8 @@ def replicate_push(
         lambda: gateway.heads,
     )
     sent = materialize(replicas.unsent_edits(cursors, held, gateway.history))
-    entries = materialize(writes.resolve_edits(sent, gateway.history, heads, ["replica"]))
+    history = gateway.history_around(sent)
+    entries = materialize(writes.resolve_edits(sent, history, heads, ["replica"]))
     winners = writes.applied_edits(entries, sent, ["replica"])
     gateway.commit(
         {

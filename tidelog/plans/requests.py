@@ -14,6 +14,12 @@ from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 
 
+def resumable_output(gateway: Gateway, output_dir: str | None, route: str) -> Output:
+    """The output of a job that also commits, and so must be able to run again after a stop."""
+    task = [route, gateway.store.folder.qualified(), gateway.inputs.fingerprint("sync_requests")]
+    return Output(gateway.spark, output_dir, resumes="\n".join(map(str, task)))
+
+
 def serve(
     gateway: Gateway,
     output: Output,

@@ -14,7 +14,7 @@ from tidelog.operators.joins import REMOVED, lookup, merge_changes, stack
 from tidelog.operators.log import log_entries, unlogged
 from tidelog.operators.requests import REQUEST, pushed_documents
 from tidelog.operators.tenants import resolve_tenants
-from tidelog.plans.requests import serve
+from tidelog.plans.requests import resumable_output, serve
 from tidelog.schemas import DOCUMENT, REVISION, TENANT
 from tidelog.session import in_parallel
 from tidelog.sources.gateway import Gateway
@@ -36,7 +36,7 @@ def screened_edits(screened: DataFrame) -> DataFrame:
 def accepted_edits(gateway: Gateway) -> DataFrame:
     """The one edit per document, if any, that the registered tenants' pushes would apply."""
     edits = writes.edits_of(gateway.registered("pushed_docs"))
-    return writes.accepted_edits(edits, gateway.history)
+    return writes.accepted_edits(edits, gateway.history_around(edits))
 
 
 def ingest_writes(
@@ -81,27 +81,25 @@ def ingest_writes_by_batch(
     """Log pushed batches in order, each after the earlier ones and by the application's reply.
 
     Edits whose batch 'failed' or whose id was 'refused' aren't logged; they are kept in the table
-    `retry_edits` until they succeed when sent again. Returns each edit's `outcome` and position.
+    `retry_edits` until they succeed when sent again. The saved winners stand in for their records
+    until an export shows them. Returns each edit's `outcome` and position.
     """
     gateway = Gateway(spark, input_dir, store_dir)
     edits = writes.edits_of(gateway.registered("pushed_docs"))
     answered = materialize(writes.with_save_errors(edits, gateway.table("save_replies")))
-    entries = materialize(
-        writes.resolve_edits(
-            answered.where("error IS NULL"),
-            gateway.history,
-            gateway.heads,
-            ["batch_id", "pos", "received_at"],
-            by_batch=True,
-        )
-    )
+    saved, time = answered.where("error IS NULL"), F.col("received_at")
+    arrival, history = ["batch_id", "pos", "received_at"], gateway.history_around(saved)
+    resolved = writes.resolve_edits(saved, history, gateway.heads, arrival, by_batch=True)
+    entries = materialize(resolved)
+    winners = writes.applied_edits(entries, saved, arrival)
     failed = answered.where("error IS NOT NULL").drop("generation")
     earlier = gateway.store.read_or_empty("retry_edits", like=failed)
     waiting = stack([failed, earlier.join(failed, "pos", "left_anti")])
     logged = stack([gateway.history.select(REVISION), entries.select(REVISION)])
     gateway.commit(
         {
-            "revstore": Append(log_entries(entries, last_update=F.col("received_at"))),
+            "app_records": Upsert(writes.record_changes(winners, time), DOCUMENT),
+            "revstore": Append(log_entries(entries, last_update=time)),
             "retry_edits": Replace(unlogged(waiting, logged)),
         }
     )
@@ -118,15 +116,18 @@ def append_revisions(
     store_dir: str | None = None,
     clock: datetime = defaults.CLOCK,
 ) -> DataFrame:
-    """Append each new pushed rev to the log once, leaving the records alone; returns the entries.
+    """Append each new pushed rev to the log once, and return the entries.
 
-    This is the second half of a write cycle whose records went out through `bundle_writes`.
+    This is the second half of a write cycle whose records went out through `bundle_writes`. The
+    winners stand in for their records until an export shows them, so no capture undoes them.
     """
     gateway = Gateway(spark, input_dir, store_dir)
     edits = writes.edits_of(gateway.registered("pushed_docs"))
-    resolved = writes.resolve_edits(edits, gateway.history, gateway.heads, ["pos"])
-    entries = materialize(log_entries(resolved, last_update=clock))
-    gateway.commit({"revstore": Append(entries)})
+    history = gateway.history_around(edits)
+    resolved = materialize(writes.resolve_edits(edits, history, gateway.heads, ["pos"]))
+    written = writes.record_changes(writes.applied_edits(resolved, edits, ["pos"]), clock)
+    entries = log_entries(resolved, last_update=clock)
+    gateway.commit({"app_records": Upsert(written, DOCUMENT), "revstore": Append(entries)})
     return entries
 
 
@@ -138,6 +139,7 @@ def apply_changes(
 ) -> DataFrame:
     """Merge the winning pushed edits into the records, as a new version of that table.
 
+    Only the changed rows are written; for the others the version refers to the export's files.
     Returns all records afterwards, with `op` 'create', 'update' or 'kept'.
     """
     gateway = Gateway(spark, input_dir, store_dir)
@@ -210,7 +212,8 @@ def answer_bulk_docs(
     log and local documents are committed together, and only then are the JSON replies written.
     Returns each request's `results`, its local documents' new revs, and the feed's head after it.
     """
-    gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
+    gateway = Gateway(spark, input_dir, store_dir)
+    output = resumable_output(gateway, output_dir, "_bulk_docs")
     replies = gateway.table("bulk_docs_replies").withColumnRenamed("request_id", "batch_id")
     turn, received_at = F.struct("received_at", "request_id"), F.col("received_at")
     arrival = ["batch_id", "doc_index", "received_at"]

@@ -68,9 +68,3 @@ TABLES = {
         ["request_id"],
     ),
 }
-
-# The log as a store keeps it: `seq` is the feed position, and only imported rows have a global_seq.
-STORED_LOG = Layout(TABLES["revstore"].ddl + ", seq bigint", POSITION)
-
-# Each tenant's last feed position, which a store keeps beside its log.
-FEED_HEADS = Layout("appid string, dbname string, head bigint", TENANT)

@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# A list of up to so many keys reaches Parquet key by key, which lets it skip the pages in between.
+KEYS_PER_LIST = 128
+
 _REQUIRED_SETTINGS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
     # Of a repeated JSON member name the last counts; by default Spark rejects the whole text.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key over several tasks even if the next step then needs its own shuffle.
@@ -41,12 +45,12 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return configure(SparkSession.builder.config(map=preferred | (settings or {})).getOrCreate())
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], T], at_once: int = 32) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     All of them have ended by the time this returns or raises.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
         running = [pool.submit(copy_context().run, action) for action in in_job_group]
     return [action.result() for action in running]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.json_values import TIME_FORMATS
-from tidelog.schemas import Layout
+from tidelog.functions.typed_json import column_named
 from tidelog.session import in_parallel
 from tidelog.sources.files import Location
 from tidelog.sources.scratch import materialize
@@ -20,15 +20,19 @@ from tidelog.sources.tables import InvalidInput
 _MANIFEST = "manifest.json"
 
 
-def write_dump(folder: Location, tables: dict[str, tuple[DataFrame, Layout]]) -> None:
-    """Dump tables. The manifest comes last, so a dump without one is known to be incomplete."""
+def write_dump(folder: Location, tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> None:
+    """Dump tables, some of which have `keys`.
+
+    The manifest comes last, so a dump without one is known to be incomplete.
+    """
 
     def write(name: str) -> None:
-        tables[name][0].write.options(**TIME_FORMATS).json((folder / name).path)
+        tables[name].write.options(**TIME_FORMATS).json((folder / name).path)
 
     def describe(name: str) -> dict:
-        rows, layout = tables[name]
-        return layout._asdict() | rows.agg(*_totals(rows)).first().asDict()
+        rows = tables[name]
+        layout = {"ddl": rows.schema.toNullable().toDDL(), "key": keys.get(name)}
+        return layout | rows.agg(*_totals(rows)).first().asDict()
 
     steps = [partial(step, name) for step in (describe, write) for name in tables]
     manifest = dict(zip(tables, in_parallel(folder.spark, *steps)[: len(tables)], strict=True))
@@ -48,8 +52,8 @@ def read_dump(folder: Location) -> dict[str, DataFrame]:
 def _read_table(spark: SparkSession, folder: Location, entry: dict) -> DataFrame:
     reader = spark.read.schema(entry["ddl"]).options(mode="FAILFAST", **TIME_FORMATS)
     rows = materialize(reader.json(folder.path))
-    distinct_keys = F.count_distinct(*entry["key"]).alias("keys")
-    found = rows.agg(*_totals(rows), distinct_keys).first().asDict()
+    distinct_keys = F.count_distinct(*entry["key"]) if entry["key"] else F.count("*")
+    found = rows.agg(*_totals(rows), distinct_keys.alias("keys")).first().asDict()
     expected = {"rows": entry["rows"], "checksum": entry["checksum"], "keys": entry["rows"]}
     if found != expected:
         raise InvalidInput(f"{folder} should have {expected} but has {found}")
@@ -57,5 +61,5 @@ def _read_table(spark: SparkSession, folder: Location, entry: dict) -> DataFrame
 
 
 def _totals(rows: DataFrame) -> list[Column]:
-    checksum = F.bit_xor(F.xxhash64(*sorted(rows.columns)))
+    checksum = F.bit_xor(F.xxhash64(*map(column_named, sorted(rows.columns))))
     return [F.count("*").alias("rows"), checksum.alias("checksum")]

@@ -34,6 +34,14 @@ class Location:
         """A name inside this folder that nothing else will use."""
         return self / f"{label}-{uuid4().hex}"
 
+    def qualified(self) -> Location:
+        """The same place by a path that holds in any working directory."""
+        return Location(self.spark, self._system.makeQualified(self._handle))
+
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped, as Spark reports files."""
+        return self._system.makeQualified(self._handle).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

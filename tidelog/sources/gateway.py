@@ -5,13 +5,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators import exports
-from tidelog.operators.joins import stack
-from tidelog.operators.log import feed_heads, heads_after, history_of, summarised, with_positions
+from tidelog.operators.joins import REMOVED, merge_changes, narrow_to, stack
+from tidelog.operators.log import feed_heads, heads_after, history_of, with_positions
 from tidelog.operators.tenants import only_registered, scope_tenant
 from tidelog.schemas import DOCUMENT, TABLES
 from tidelog.session import configure
+from tidelog.sources.evolution import conformed
+from tidelog.sources.layouts import ByDocument, Grouped
 from tidelog.sources.scratch import materialize, shared_folder
-from tidelog.sources.store import Append, Change, Replace, Store
+from tidelog.sources.store import Append, Change, Replace, Store, Upsert
 from tidelog.sources.tables import InputTables, over_all_cores
 
 OWN_TABLES = ("revstore", "feed_checkpoints", "localdocs")
@@ -20,21 +22,21 @@ ARCHIVE = "archived_revisions"
 # Each document's last poll that a capture has compared with the log.
 HANDLED_POLLS = "handled_polls"
 
-# The log in one row per document, which is brought up to date after so many commits.
-SUMMARY = "log_summary"
-COMMITS_PER_SUMMARY = 32
+# The log once more, laid out by document. It changes in the same commits as the log.
+INDEX = "log_index"
+BY_DOCUMENT = ByDocument(order="seq")
 
 
 class Gateway:
     """Reads each table from where its newest state is, and commits changes to the store.
 
-    The first change to a table copies it from the input into the store. From then on the store
-    has the say on the gateway's own tables: log, checkpoints and local documents. Records and
-    replica stores belong to others, so their latest export counts, except for the rows that the
-    gateway has changed and that the export still shows as they were before.
+    The first change to one of the gateway's own tables (log, checkpoints and local documents)
+    copies it from the input into the store, which has the say from then on. Records and replica
+    stores belong to others and are never copied. Their latest export counts, except for the rows
+    that the gateway has changed and that the export still shows as they were before.
 
-    Without `store_dir` the store is a new one in the cluster's shared folder. A job that captures
-    again and again `keeps_summary` of the log, so that captures needn't read its history.
+    Without `store_dir` the store is a new one in the cluster's shared folder. A job that changes
+    the log batch after batch `builds_index`. Once a store has the index, all jobs use and keep it.
     """
 
     def __init__(
@@ -42,22 +44,20 @@ class Gateway:
         spark: SparkSession,
         input_dir: str,
         store_dir: str | None = None,
-        keeps_summary: bool = False,
+        builds_index: bool = False,
     ):
         self.spark = configure(spark)
         self.inputs = InputTables(spark, input_dir)
         self.store = Store(spark, store_dir or shared_folder(spark).fresh("store"))
-        self._keeps_summary = keeps_summary
+        self._builds_index = builds_index
         self._reconciled: set[str] = set()
+        self._awaited: dict[str, tuple[tuple, DataFrame]] = {}
 
     def table(self, name: str, tenant: tuple[str, str] | None = None) -> DataFrame:
         """A table, or only the rows of one (appid, dbname)."""
         if self._is_stored(name):
             return self.store.read(name, tenant)
-        rows = self.inputs.read(name)
-        if self.store.holds(_replaced(name)):
-            rows = exports.overlay(rows, self.store.read(name), self._awaited(name), _key(name))
-            self._reconciled.add(name)
+        rows = self._overlaid(name, self.inputs.read(name))
         return scope_tenant(rows, *tenant) if tenant else rows
 
     def table_or_empty(self, name: str) -> DataFrame:
@@ -78,38 +78,26 @@ class Gateway:
     def log(self) -> DataFrame:
         return self.table("revstore")
 
+    @property
+    def log_by_document(self) -> DataFrame:
+        """The log for grouping by document, which takes no shuffle if there is an index."""
+        return self.store.read(INDEX) if self.store.holds(INDEX) else self.log
+
     @property
     def history(self) -> DataFrame:
         """Every revision ever logged, compacted away or not: what tells a replay from an edit."""
         return stack([self.log, *map(self.store.read, self._archives)])
 
     def history_around(self, rows: DataFrame) -> DataFrame:
-        """At least the `history` of the tenants in `rows`."""
+        """At least the `history` of the documents in `rows`, from as few files as possible."""
         if not self.store.holds("revstore"):
             return self.log
-        return stack(self.store.read_around(name, rows) for name in ("revstore", *self._archives))
-
-    @property
-    def latest(self) -> DataFrame:
-        """As much of the log as a capture of all documents needs."""
-        if not self._summarised_folders:
-            return self.log
-        return self._with_later_entries(self.store.read(SUMMARY))
+        log = INDEX if self.store.holds(INDEX) else "revstore"
+        return stack(self.store.read_around(name, rows) for name in (log, *self._archives))
 
-    def latest_of(self, rows: DataFrame) -> DataFrame:
-        """As much of the log as a capture of the documents in `rows` needs."""
-        if not self._summarised_folders:
-            return history_of(self.history_around(rows), rows)
-        return history_of(self._with_later_entries(self.store.read_around(SUMMARY, rows)), rows)
-
-    @property
-    def _summarised_folders(self) -> list[str]:
-        """The log's folders that the summary covers; none if the log was rewritten since."""
-        folders = self.store.notes.get(f"{SUMMARY}/folders", [])
-        return folders if folders and folders[0] == self.store.folders("revstore")[0] else []
-
-    def _with_later_entries(self, summary: DataFrame) -> DataFrame:
-        return stack([summary, self.store.read_beyond("revstore", self._summarised_folders)])
+    def history_of(self, rows: DataFrame) -> DataFrame:
+        """`history_around`, less most other documents' rows if `rows` are few enough."""
+        return history_of(self.history_around(rows), rows)
 
     @property
     def _archives(self) -> list[str]:
@@ -127,6 +115,20 @@ class Gateway:
     def records(self) -> DataFrame:
         return self.table("app_records")
 
+    def records_since(self, starts: DataFrame) -> DataFrame:
+        """At least the given tenants' records updated after their `start`, or all if it is null."""
+        export = self.inputs.by_period("app_records")
+        return self._overlaid("app_records", export.since(starts)) if export else self.records
+
+    @property
+    def record_tenants(self) -> DataFrame:
+        """At least once each tenant that has records, from the folders' names if they tell."""
+        export = self.inputs.by_period("app_records")
+        if not export:
+            return self.records
+        written = [self.store.read_own("app_records")] if self.store.holds("app_records") else []
+        return stack([export.tenants(), *written])
+
     @property
     def polls(self) -> DataFrame:
         return over_all_cores(self.table("polled_rows"))
@@ -162,7 +164,7 @@ class Gateway:
         notes: dict[str, object] | None = None,
         bucket_log: bool = False,
     ) -> None:
-        """Change several tables at once, copying in those that still live in the input.
+        """Change several tables at once, along with what the store derives from them.
 
         Nothing is committed if an input table that was read lacks a column. With `bucket_log`, a
         log that is copied in is laid out as by `whole_log`.
@@ -170,80 +172,109 @@ class Gateway:
         changes, notes = dict(changes), dict(notes or {})
         if isinstance(entries := changes.get("revstore"), Append):
             changes["feed_heads"] = Replace(heads_after(self.heads, entries.rows))
-        if self._keeps_summary and (summary := self._due_summary()):
-            changes[SUMMARY] = summary
-            notes[f"{SUMMARY}/folders"] = self.store.folders("revstore")
-            notes[f"{SUMMARY}/version"] = self.store.version
         for name in sorted(changes.keys() | self._reconciled):
-            if not self.inputs.location(name).exists():
-                continue
-            change, is_stored = changes.get(name), self._is_stored(name)
-            if name not in OWN_TABLES:
-                changes[_replaced(name)] = self._replaced_versions(name, change, is_stored)
-            if not is_stored:
-                notes[f"origin/{name}"] = self.inputs.fingerprint(name)
-                changes[name] = self._copied_in(name, change, bucket_log)
+            is_exported = self.inputs.location(name).exists()
+            if name in OWN_TABLES:
+                if is_exported and not self.store.holds(name):
+                    changes[name] = self._copied_in(name, changes[name], bucket_log)
+            elif is_exported or self.store.holds(replaced(name)):
+                changes |= self._written_back(name, changes.get(name))
+                notes |= {origin(name): self.inputs.fingerprint(name)} if is_exported else {}
+        if "revstore" in changes and (self._builds_index or self.store.holds(INDEX)):
+            changes |= self._with_index(changes["revstore"])
         self.inputs.check_read()
         self.store.commit(changes, notes)
         self._reconciled.clear()
 
-    def _due_summary(self) -> Replace | None:
-        """A summary of the log as it is stored, unless there is a recent one."""
-        if not self.store.holds("revstore"):
-            return None
-        if not self._summarised_folders:
-            return Replace(summarised(self.history), tenant_order="seq")
-        if self.store.version < self.store.notes[f"{SUMMARY}/version"] + COMMITS_PER_SUMMARY:
-            return None
-        return Replace(summarised(self.latest), tenant_order="seq")
-
-    def _copied_in(self, name: str, change: Change | None, bucket_log: bool) -> Replace:
+    def _with_index(self, change: Change) -> dict[str, Change]:
+        """A change to the log, and the same change to its index."""
+        if isinstance(change, Replace):
+            log = materialize(change.rows)
+            layout = self.store.layout(INDEX) if self.store.holds(INDEX) else BY_DOCUMENT
+            return {"revstore": Replace(log, change.layout), INDEX: Replace(log, layout)}
+        if self.store.holds(INDEX):
+            return {INDEX: change}
+        return {INDEX: Replace(stack([self.log, change.rows]), BY_DOCUMENT)}
+
+    def _copied_in(self, name: str, change: Change, bucket_log: bool) -> Replace:
         if isinstance(change, Replace):
             return change
         if name != "revstore":
-            return change.applied_to(self.table(name)) if change else Replace(self.table(name))
-        grown = change.applied_to(with_positions(self.log))
-        return whole_log(grown.rows) if bucket_log else grown
-
-    def _replaced_versions(self, name: str, change: Change | None, is_stored: bool) -> Change:
-        """Note what a change replaces and, given a new export, forget what it has moved on from."""
-        key, notes = _key(name), _replaced(name)
-        noted = self.store.read(notes) if self.store.holds(notes) else None
-        if forgets := noted is not None and not is_stored:
-            noted = noted.join(self._awaited(name), key, "left_semi")
-        if not change:
-            return Replace(noted)
-        # Appended rows have new keys, so there is nothing to look up.
-        before = self.table(name).limit(0) if isinstance(change, Append) else self.table(name)
-        added = exports.replaced_versions(change.rows, before, noted, key)
-        return Replace(stack([noted, added])) if forgets else Append(added)
-
-    def _awaited(self, name: str) -> DataFrame:
-        replaced = self.store.read(_replaced(name))
-        return exports.awaited_keys(replaced, self.inputs.read(name), _key(name))
+            return Replace(stack([self.table(name), change.rows]))
+        grown = stack([with_positions(self.log), change.rows])
+        return whole_log(grown) if bucket_log else Replace(grown)
+
+    def _written_back(self, name: str, change: Append | Upsert | None) -> dict[str, Change]:
+        """A change to another system's table, with a note of the versions that it replaces.
+
+        A new export becomes the table's base, and changes that it has moved on from are dropped.
+        """
+        key, is_stored = _key(name), self._is_stored(name)
+        noted = self.store.read(replaced(name)) if self.store.holds(replaced(name)) else None
+        standing, notes = [], []
+        if noted is not None and not is_stored:
+            standing = [self._pending(name)]
+            notes = [noted := noted.join(standing[0], key, "left_semi")]
+        if change:
+            rows = Upsert(change.rows, key).flagged_rows
+            # Appended rows have new keys, so there is nothing to look up.
+            before = self.table(name).limit(0)
+            if isinstance(change, Upsert):
+                before = narrow_to(self.table(name), rows := materialize(rows), key)
+            notes.append(exports.replaced_versions(rows, before, noted, key))
+            standing = [*[earlier.join(rows, key, "left_anti") for earlier in standing], rows]
+        if is_stored:
+            return {name: Upsert(stack(standing), key), replaced(name): Append(stack(notes))}
+        schema = self.inputs.read(name).selectExpr("*", f"true AS {REMOVED}").schema
+        upserts = stack(conformed(rows, schema, name) for rows in standing)
+        onto_export = Upsert(upserts, key, onto=self.inputs.folder)
+        return {name: onto_export, replaced(name): Replace(stack(notes))}
+
+    def _overlaid(self, name: str, exported: DataFrame) -> DataFrame:
+        """Some or all of an export's rows, with the gateway's changes that it doesn't show yet."""
+        if not self.store.holds(replaced(name)):
+            return exported
+        if not self._is_stored(name):
+            self._reconciled.add(name)
+        return merge_changes(exported, self._pending(name), _key(name))
+
+    def _pending(self, name: str) -> DataFrame:
+        """The changes that an export still awaits, worked out once per export and commit."""
+        state, key = (self.store.version, self.inputs.fingerprint(name)), _key(name)
+        if self._awaited.get(name, (None,))[0] != state:
+            export, noted = self.inputs.read(name), self.store.read(replaced(name))
+            awaited = exports.awaited_keys(noted, narrow_to(export, noted, key), key)
+            written = conformed(self.store.read_own(name), export.schema, name)
+            self._awaited[name] = state, materialize(exports.pending_changes(written, awaited, key))
+        return self._awaited[name][1]
 
     def _is_stored(self, name: str) -> bool:
-        """Whether the stored table is up to date as it is.
+        """Whether the stored table is whole and up to date as it is.
 
         Recognising the export that was last reconciled saves doing that again, to the same result.
         """
-        if not self.store.holds(name):
-            return False
-        return (
-            name in OWN_TABLES
-            or not self.inputs.location(name).exists()
-            or self.inputs.fingerprint(name) == self.store.notes.get(f"origin/{name}")
-        )
+        if not self.store.holds(name) or name in OWN_TABLES:
+            return self.store.holds(name)
+        reconciled = self.store.notes.get(origin(name))
+        if self.inputs.location(name).exists():
+            return self.inputs.fingerprint(name) == reconciled
+        return bool(reconciled) or not self.store.holds(replaced(name))
 
 
-def _replaced(name: str) -> str:
+def replaced(name: str) -> str:
+    """The table of the versions that the gateway's changes to another system's table replaced."""
     return f"replaced_{name}"
 
 
+def origin(name: str) -> str:
+    """The note that says with which export another system's table was last reconciled."""
+    return f"origin/{name}"
+
+
 def _key(name: str) -> list[str]:
     return TABLES[name].key if name in TABLES else DOCUMENT
 
 
 def whole_log(log: DataFrame) -> Replace:
     """The change that makes these rows a store's log, laid out for reading single tenants."""
-    return Replace(with_positions(log), tenant_order="seq")
+    return Replace(with_positions(log), Grouped(order="seq"))

@@ -1,6 +1,6 @@
 """Files that jobs hand to other systems: answers, exports, quarantined rows and models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,25 +13,42 @@ from tidelog.sources.scratch import shared_folder
 class Output:
     """The folder that one run of a job writes to: the given one, or else a new shared one.
 
-    Nothing is overwritten. Writing a name that the folder already holds fails.
+    Nothing is overwritten. Writing a name that the folder already holds fails, unless the run
+    `resumes` the very task that the folder was begun for. Then each name appears whole or not at
+    all, and what an earlier attempt has finished is kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, resumes: str | None = None):
         self.spark = spark
         self.folder = Location(spark, folder) if folder else shared_folder(spark).fresh("output")
+        self._resumes = bool(folder and resumes)
+        if self._resumes:
+            task = self.folder / "_task"
+            if not task.exists() and not (self.folder / "[^_.]*").last_match():
+                task.publish(resumes)
+            if not task.exists() or task.read_text() != resumes:
+                raise FileExistsError(f"{folder} holds the output of another task")
+
+    def _write(self, name: str, write: Callable[[str], None]) -> None:
+        if not self._resumes:
+            write(self.path(name))
+        elif not (self.folder / name).exists():
+            draft = self.folder.fresh("_draft")
+            write(draft.path)
+            draft.move_to(self.folder / name)
 
     def path(self, name: str) -> str:
         return (self.folder / name).path
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows as Parquet and return them as read back."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name))
+        self._write(name, rows.write.partitionBy(*partition_by).parquet)
         written = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return written.select(rows.columns) if partition_by else written
 
     def json(self, name: str, rows: DataFrame, keep_nulls: bool = True) -> None:
         """Write one JSON object per row and line; parsed documents are nested, not quoted."""
-        rows.select(json_values.to_text(F.struct("*"), keep_nulls)).write.text(self.path(name))
+        self._write(name, rows.select(json_values.to_text(F.struct("*"), keep_nulls)).write.text)
 
     def json_lists(
         self, name: str, rows: DataFrame, key: str, member: str, items: DataFrame, item: Column
@@ -57,4 +74,4 @@ class Output:
         )
         ordered = pieces.withColumn("before", before).withColumn("starts_file", starts_file)
         writer = ordered.select(F.concat(separator, "text")).write.option("maxRecordsPerFile", 0)
-        writer.text(self.path(name), lineSep=" ")
+        self._write(name, writer.option("lineSep", " ").text)

@@ -8,17 +8,20 @@
 A commit writes new folders with Spark and then publishes the next version file by a rename.
 Readers only follow version files, so a job that stops anywhere before that has changed nothing
 and can simply be run again. Files are never changed or removed. A store has one writer at a time.
+
+Appended and upserted rows may bring new columns, which are null in the rows stored earlier, and may
+lack columns. A column of another type than the stored one fails the commit.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,59 +29,52 @@ from tidelog.operators.joins import REMOVED, merge_changes, top_rows
 from tidelog.operators.tenants import scope_tenant
 from tidelog.schemas import TENANT
 from tidelog.session import in_parallel
+from tidelog.sources.evolution import conformed, widened
 from tidelog.sources.files import Location
-
-TENANT_BUCKETS_SETTING = "spark.tidelog.tenantBuckets"
-_DEFAULT_TENANT_BUCKETS = 8
+from tidelog.sources.layouts import Grouped, Layout
+from tidelog.sources.tables import InputTables
 
 # So many tail folders are folded into one, and so many folds of one level into one of the next.
 # Reads thus stay quick, and a row is rewritten only once per level.
 MAX_TAIL_FOLDERS = 32
 
-# A large tenant is written by many tasks, in runs of 2^16 consecutive rows.
-_RUN_BITS = 16
-
-_BUCKET = "tenant_bucket"
 _VERSION = "_version"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make these rows the whole table.
-
-    With `tenant_order` the files are bucketed by tenant and sorted by tenant and that number, so
-    that one tenant can be read without scanning the others. Later changes are laid out alike.
-    """
+    """Make these rows the whole table. Later changes get the same `layout`."""
 
     rows: DataFrame
-    tenant_order: str | None = None
+    layout: Layout = Layout()
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add these rows to the table. Columns that they lack are null."""
+    """Add these rows to the table, which gets the `layout` if it is new."""
 
     rows: DataFrame
-
-    def applied_to(self, table: DataFrame) -> Replace:
-        return Replace(table.unionByName(self.rows, allowMissingColumns=True))
+    layout: Layout = Layout()
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or replace one row per key; a row whose `REMOVED` column is true deletes its key."""
+    """Insert or replace one row per key; a row whose `REMOVED` column is true deletes its key.
+
+    With `onto`, an input folder, the table starts afresh from that folder's table of the same
+    name. Its files are referred to where they are, so only the changed rows are written.
+    """
 
     rows: DataFrame
     key: list[str]
+    layout: Layout = Layout()
+    onto: Location | None = None
 
     @property
     def flagged_rows(self) -> DataFrame:
         has_flag = REMOVED in self.rows.columns
         return self.rows if has_flag else self.rows.withColumn(REMOVED, F.lit(False))
 
-    def applied_to(self, table: DataFrame) -> Replace:
-        return Replace(merge_changes(table, self.flagged_rows, self.key))
-
 
 Change = Replace | Append | Upsert
 
@@ -87,13 +83,25 @@ Change = Replace | Append | Upsert
 class _Table:
     """What a version file says of one table. The tail holds upserts if there is a key."""
 
-    schema: dict
+    name: str
+    schema: StructType
+    layout: Layout
     base: str | None = None
-    buckets: int = 0
-    tenant_order: str | None = None
+    export: str | None = None
     tail: list[str] = field(default_factory=list)
     key: list[str] | None = None
 
+    def described(self) -> dict:
+        return vars(self) | {"schema": self.schema.jsonValue(), "layout": self.layout.described()}
+
+    @staticmethod
+    def from_description(name: str, entry: dict) -> _Table:
+        layout = Layout.from_description(**entry.get("layout", {}))
+        if order := entry.get("tenant_order"):
+            layout = Grouped(order, buckets=entry["buckets"])
+        folders = {part: entry.get(part) for part in ("base", "export", "tail", "key")}
+        return _Table(name, StructType.fromJson(entry["schema"]), layout, **folders)
+
 
 class Store:
     """The latest version of a store as of when it was opened or last committed to."""
@@ -105,7 +113,8 @@ class Store:
         self.version = int(newest.name.removesuffix(".json")) if newest else 0
         latest = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.notes: dict[str, object] = latest.get("notes", {})
-        self._tables = {name: _Table(**entry) for name, entry in latest.get("tables", {}).items()}
+        entries = latest.get("tables", {})
+        self._tables = {name: _Table.from_description(name, entries[name]) for name in entries}
 
     @property
     def version_files(self) -> Location:
@@ -115,20 +124,29 @@ class Store:
     def holds(self, name: str) -> bool:
         return name in self._tables
 
+    def names_with(self, columns: list[str]) -> list[str]:
+        """The tables that have all these columns."""
+        return [name for name, table in self._tables.items() if {*columns} <= {*table.schema.names}]
+
+    def layout(self, name: str) -> Layout:
+        return self._tables[name].layout if self.holds(name) else Layout()
+
     def read(self, name: str, tenant: tuple[str, str] | None = None) -> DataFrame:
         """A table, or only the rows of one (appid, dbname)."""
+        table = self._tables[name]
         if not tenant:
-            return self._read(self._tables[name])
+            return self._read(table)
         named = self.spark.range(1).withColumns(dict(zip(TENANT, map(F.lit, tenant))))
-        return scope_tenant(self.read_around(name, named), *tenant)
+        by_tenant = isinstance(table.layout, Grouped) and [*table.layout.by] == TENANT
+        return scope_tenant(self._read(table, named if by_tenant else None), *tenant)
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
-        """At least a table's rows of the tenants in `rows`: only their buckets are opened."""
-        table = self._tables[name]
-        if not table.buckets:
-            return self._read(table)
-        buckets = rows.select(_bucket(table.buckets)).distinct().collect()
-        return self._read(table, sorted(bucket for (bucket,) in buckets))
+        """At least a table's rows that its layout puts with these: of their group or document."""
+        return self._read(self._tables[name], rows)
+
+    def read_own(self, name: str) -> DataFrame:
+        """Those of a table's rows that lie in the store rather than in an input folder."""
+        return self._read(replace(self._tables[name], export=None))
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table."""
@@ -151,22 +169,10 @@ class Store:
 
         `notes` are small JSON values saved with the version, such as a stream's progress.
         """
-        bases = {n: c for n, c in changes.items() if isinstance(c, Replace)}
-        tails = {n: c for n, c in changes.items() if not isinstance(c, Replace)}
-        tables = self._tables | {n: _Table(c.rows.schema.jsonValue()) for n, c in bases.items()}
-        for name in tails.keys() - tables.keys():
-            tables[name] = _Table(tails[name].rows.drop(REMOVED).schema.jsonValue())
-
-        written = in_parallel(
-            self.spark,
-            *[partial(self._write_base, name, change) for name, change in bases.items()],
-            *[partial(self._write_tail, name, tables[name], tails[name]) for name in tails],
-        )
-        for name, folders in zip([*bases, *tails], written, strict=True):
-            tables[name] = replace(tables[name], **folders)
-
+        writes = [partial(self._changed, self._prepared(n, c), c) for n, c in changes.items()]
+        tables = self._tables | dict(zip(changes, in_parallel(self.spark, *writes), strict=True))
         notes = self.notes | (notes or {})
-        entries = {name: asdict(table) for name, table in tables.items()}
+        entries = {name: table.described() for name, table in tables.items()}
         self._version_file(self.version + 1).publish(
             json.dumps({"tables": entries, "notes": notes}, indent=1)
         )
@@ -175,50 +181,49 @@ class Store:
     def _version_file(self, version: int) -> Location:
         return self.folder / f"_versions/{version:010d}.json"
 
-    def _scan(self, schema: StructType, folders: list[Location], **options: bool) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(str, folders), **options)
-
-    def _read(self, table: _Table, buckets: list[int] | None = None) -> DataFrame:
-        rows = self._read_base(table, buckets)
-        if not table.tail:
-            return rows
-        tail = self._read_tail(table, buckets)
-        return merge_changes(rows, tail, table.key) if table.key else rows.unionByName(tail)
-
-    def _read_base(self, table: _Table, buckets: list[int] | None) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        base = [self.folder / table.base] if table.base else []
-        if not table.buckets:
-            return self._scan(schema, base)
-        rows = self._scan(schema.add(_BUCKET, "long"), base)
-        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
-
-    def _read_tail(self, table: _Table, buckets: list[int] | None = None) -> DataFrame:
+    def _scan(
+        self, table: _Table, schema: StructType, folders: list[str], around: DataFrame | None
+    ) -> DataFrame:
+        if folders:
+            return table.layout.read(schema, [self.folder / name for name in folders], around)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(0).select(nulls).limit(0)
+
+    def _read(self, table: _Table, around: DataFrame | None = None) -> DataFrame:
+        base = [table.base] if table.base else []
+        if not table.key:
+            return self._scan(table, table.schema, base + table.tail, around)
+        if table.export:
+            exported = InputTables(self.spark, table.export).read(table.name)
+            rows = conformed(exported, table.schema, table.name)
+        else:
+            rows = self._scan(table, table.schema, base, around)
+        return merge_changes(rows, self._read_tail(table, around), table.key)
+
+    def _read_tail(self, table: _Table, around: DataFrame | None = None) -> DataFrame:
         """All appended rows, or the latest upsert of each key."""
-        schema, folders = StructType.fromJson(table.schema), [self.folder / f for f in table.tail]
+        schema = StructType([*table.schema])
         if table.key:
             schema = schema.add(REMOVED, "boolean").add(_VERSION, "integer")
-        if table.tenant_order and buckets is not None and len(buckets) < table.buckets:
-            pattern = f"{_BUCKET}={{{','.join(map(str, buckets))}}}"
-            folders = [match for folder in folders for match in (folder / pattern).matches()]
-        rows = self._scan(schema, folders, recursiveFileLookup=True)
+        rows = self._scan(table, schema, table.tail, around)
         return top_rows(rows, table.key, _VERSION) if table.key and len(table.tail) > 1 else rows
 
-    def _write_base(self, name: str, change: Replace) -> dict:
-        order = change.tenant_order
-        wanted = self.spark.conf.get(TENANT_BUCKETS_SETTING, str(_DEFAULT_TENANT_BUCKETS))
-        buckets = int(wanted) if order else 0
-        base = self._write(f"{name}/base", _laid_out(change.rows, buckets, order))
-        return {"base": base, "buckets": buckets, "tenant_order": order}
-
-    def _write_tail(self, name: str, table: _Table, change: Append | Upsert) -> dict:
+    def _prepared(self, name: str, change: Change) -> _Table:
+        """The table that a change is to be written to, with the columns that it will have."""
+        schema = change.rows.drop(REMOVED).schema
+        if isinstance(change, Upsert) and change.onto:
+            return _Table(name, schema, change.layout, export=change.onto.qualified().path)
+        if isinstance(change, Replace) or not self.holds(name):
+            return _Table(name, schema, change.layout.sized(self.spark))
+        return replace(self._tables[name], schema=widened(self._tables[name].schema, schema, name))
+
+    def _changed(self, table: _Table, change: Change) -> _Table:
+        if isinstance(change, Replace):
+            return replace(table, base=self._write(table, "base", change.rows))
         rows, kept = change.rows, table.tail
         key = change.key if isinstance(change, Upsert) else None
         if kept and key != table.key:
-            raise ValueError(f"{name} has so far been changed by key {table.key}, not {key}")
+            raise ValueError(f"{table.name} has so far been changed by key {table.key}, not {key}")
         if key:
             rows = change.flagged_rows.withColumn(_VERSION, F.lit(self.version + 1))
         for level in count():
@@ -228,35 +233,18 @@ class Store:
             kept = kept[: -len(alike)]
         if level:
             folded = self._read_tail(replace(table, tail=table.tail[len(kept) :]))
-            rows = folded.unionByName(rows, allowMissingColumns=True)
+            rows = folded.union(conformed(rows, folded.schema, table.name))
             rows = top_rows(rows, key, _VERSION) if key else rows
-        label = f"{name}/fold{level}" if level else f"{name}/tail"
-        written = self._write(label, _laid_out(rows, table.buckets, table.tenant_order))
-        return {"tail": [*kept, written], "key": key}
+        written = self._write(table, f"fold{level}" if level else "tail", rows)
+        return replace(table, tail=[*kept, written], key=key)
 
-    def _write(self, label: str, rows: DataFrame) -> str:
+    def _write(self, table: _Table, label: str, rows: DataFrame) -> str:
         """Write rows to a new folder and return its path within the store."""
-        folder = self.folder.fresh(label)
-        rows.write.partitionBy([_BUCKET] if _BUCKET in rows.columns else []).parquet(folder.path)
+        folder = self.folder.fresh(f"{table.name}/{label}")
+        table.layout.write(rows, folder)
         return folder.path.removeprefix(f"{self.folder}/")
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*TENANT), F.lit(buckets))
-
-
-def _laid_out(rows: DataFrame, buckets: int, tenant_order: str | None) -> DataFrame:
-    if not tenant_order:
-        return rows
-    return (
-        rows.withColumn(_BUCKET, _bucket(buckets))
-        .withColumn("_run", F.shiftright(tenant_order, _RUN_BITS))
-        .hint("rebalance", _BUCKET, "_run")
-        .drop("_run")
-        .sortWithinPartitions(_BUCKET, *TENANT, tenant_order)
-    )
-
-
 def _fold_level(folder: str) -> int:
     level = re.search(r"/fold(\d+)-", folder)
     return int(level[1]) if level else 0

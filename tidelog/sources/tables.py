@@ -1,14 +1,18 @@
 """Input tables: a folder with a file or directory per table, NAME.parquet or NAME.json (lines)."""
 
+import re
 from functools import partial
 from itertools import chain
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidelog.schemas import TABLES
 from tidelog.session import in_parallel
+from tidelog.sources.evolution import TypeClash
 from tidelog.sources.files import Location
+from tidelog.sources.periods import PERIOD_END, ByPeriod, folder_levels
 
 
 class InvalidInput(ValueError):
@@ -22,6 +26,7 @@ class InputTables:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
+        self._by_period: dict[str, ByPeriod | None] = {}
         self._checked: dict[str, list[str]] = {}
         self._fingerprints: dict[str, str] = {}
 
@@ -34,16 +39,36 @@ class InputTables:
         return self.folder / f"{name}.{self.format(name)}"
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema; an application's typed table brings its own.
+        """A table with its declared schema; any other brings its own.
 
-        Its files are listed once, so all steps of a job see the same rows even if more arrive.
+        An application's typed table has the columns of all its files, each null in the rows of the
+        files that lack it. Files are listed once, so all steps of a job see the same rows.
         """
         if name not in self._opened:
-            schema = TABLES[name].ddl if name in TABLES else None
-            path, kind = self.location(name).path, self.format(name)
-            self._opened.setdefault(name, self.spark.read.load(path, kind, schema, mode="FAILFAST"))
+            self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
+    def _open(self, name: str) -> DataFrame:
+        load = partial(self.spark.read.load, self.location(name).path, self.format(name))
+        if name in TABLES:
+            export = self.by_period(name)
+            return export.read() if export else load(TABLES[name].ddl, mode="FAILFAST")
+        try:
+            return load(mode="FAILFAST", mergeSchema=name.startswith("app_"))
+        except Py4JJavaError as error:
+            if clash := re.search(r"\[CANNOT_MERGE_INCOMPATIBLE_DATA_TYPE] (.*?)\. ", str(error)):
+                raise TypeClash(f"the files of {name} disagree on a column: {clash[1]}") from error
+            raise
+
+    def by_period(self, name: str) -> ByPeriod | None:
+        """The table of records, if it comes in folders by period of update."""
+        if name == "app_records" and name not in self._by_period:
+            location = self.location(name)
+            levels = folder_levels(location)
+            opened = partial(ByPeriod, location, self.format(name), TABLES[name].ddl, levels)
+            self._by_period[name] = opened() if PERIOD_END in levels else None
+        return self._by_period.get(name)
+
     def has_files(self, name: str) -> bool:
         return self.location(name).exists() and bool(self.read(name).inputFiles())
 
@@ -56,6 +81,7 @@ class InputTables:
     def refresh(self) -> None:
         """Have the next read of each table list its files anew."""
         self._opened.clear()
+        self._by_period.clear()
         self._fingerprints.clear()
 
     def check(self, *names: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.expressions import or_zero
 from tidelog.operators.joins import REMOVED, add_totals, lookup, narrow_to
 from tidelog.operators.local_docs import slowest_cursors
-from tidelog.operators.log import assign_seq, last_applied
+from tidelog.operators.log import assign_seq, feed_heads, last_applied, with_head
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
@@ -16,6 +16,9 @@ from tidelog.streaming.runner import run_stream
 
 _LOG = {"revstore": "global_seq"}
 
+# Added to a feed position, this orders an entry that the gateway logged behind the exported ones.
+_AFTER_ALL_EXPORTED = 2**63 - 2**48
+
 
 def stream_changes_feed(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, delivery: Delivery = Replay()
@@ -69,6 +72,8 @@ def stream_live_replica(
     """Keep the table `live_documents`, a copy of every live document, by following the log.
 
     The stream's state remembers tombstones too, so an old row never revives a deleted document.
+    The input's revisions get the input's bodies. What other jobs have logged in the same store
+    follows when the input is drained, with the bodies that they wrote.
     """
     gateway = Gateway(spark, input_dir, store_dir)
 
@@ -76,14 +81,21 @@ def stream_live_replica(
         newest = [last_applied(log, name).alias(name) for name in ("rev", "global_seq", "deleted")]
         return log.where("applied").groupBy(DOCUMENT).agg(*newest)
 
-    def changes_for(newest: DataFrame) -> dict[str, Change]:
-        records = narrow_to(gateway.records, newest, DOCUMENT).withColumn("held", F.lit(True))
+    def copied(newest: DataFrame, records: DataFrame) -> dict[str, Change]:
+        records = narrow_to(records, newest, DOCUMENT).withColumn("held", F.lit(True))
         gone = (F.col("deleted") | F.isnull("held")).alias(REMOVED)
         joined = newest.join(records, DOCUMENT, "left")
         copies = joined.select(*REVISION, "global_seq", "body", gone)
         return {"live_documents": Upsert(copies, DOCUMENT)}
 
+    def changes_for(newest: DataFrame) -> dict[str, Change]:
+        return copied(newest, gateway.inputs.read("app_records"))
+
     run_stream(gateway, "live_replica", delivery, _LOG, newest_rows, changes_for)
+    if gateway.store.holds("revstore"):
+        own = materialize(newest_rows(gateway.log_by_document.where("global_seq IS NULL")))
+        if not own.isEmpty():
+            gateway.commit(copied(own, gateway.records))
     return gateway.store.read("live_documents")
 
 
@@ -93,6 +105,7 @@ def stream_db_info(
     """Keep the table `db_info`, each database's head and document counts, as the log grows.
 
     A batch moves only the documents whose newest applied row it holds from one count to another.
+    What other jobs have logged in the same store is counted, once, when the input is drained.
     """
     gateway = Gateway(spark, input_dir, store_dir)
 
@@ -119,6 +132,13 @@ def stream_db_info(
         }
 
     run_stream(gateway, "db_info", delivery, _LOG, rows_of, changes_for)
+    if gateway.store.holds("revstore"):
+        own = gateway.history.where("global_seq IS NULL")
+        counted = gateway.store.read_or_empty("counted_heads", like=feed_heads(own))
+        new = materialize(with_head(own, counted).where("seq > head"))
+        if not new.isEmpty():
+            latest = rows_of(new.withColumn("global_seq", F.col("seq") + _AFTER_ALL_EXPORTED))
+            gateway.commit(changes_for(latest) | {"counted_heads": Upsert(feed_heads(new), TENANT)})
     return gateway.store.read("db_info")
 
 

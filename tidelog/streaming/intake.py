@@ -1,9 +1,15 @@
 """Streams into the gateway: polled records and pushed edits."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog import defaults
+from tidelog.functions.timestamps import to_micros
 from tidelog.operators import capture, writes
+from tidelog.operators.joins import lookup, stack
 from tidelog.operators.log import log_entries
 from tidelog.plans.capture import captured_entries, rejected_polls
 from tidelog.plans.writes import rejected_pushes, screened_edits
@@ -12,26 +18,42 @@ from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
-from tidelog.streaming.runner import run_stream
-from tidelog.streaming.state import first_deliveries
+from tidelog.streaming.log_state import LogState
+from tidelog.streaming.runner import run_stream, stream_folder
+from tidelog.streaming.state import first_deliveries, keys_seen
+
+_POLLS = {"polled_rows": "arrival_no"}
+_VERSION = [*DOCUMENT, "last_update"]
+_DELIVERY = [*_VERSION, "arrival_no", "polled_at"]
 
 
 def stream_capture(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, delivery: Delivery = Replay()
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    delivery: Delivery = Replay(),
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Capture changes from polled records as they arrive, never letting a late older version win.
 
-    The log itself is the state, read as one row per document and the entries since. Returns each
-    document that the stream has changed, with the generation that it started from and its latest
-    update time and generation.
+    Each document's current revision is kept in the stream's state, which is seeded from the log and
+    follows it. `formats` are as for `normalize_timestamps`. Returns each document that the stream
+    has changed, with the generation that it started from and its latest update time and generation.
     """
-    gateway = Gateway(spark, input_dir, store_dir, keeps_summary=True)
+    gateway = Gateway(spark, input_dir, store_dir)
+    name = "keyed_capture"
+    state = LogState(gateway, stream_folder(gateway, name))
 
-    def changes_for(polls: DataFrame) -> dict[str, Change]:
+    def with_states(polled: DataFrame) -> DataFrame:
+        polls = capture.parse_polls(polled, formats)
+        return stack([polls, state.follow(capture.polled_documents(polled))])
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        polls = batch.where("state IS NULL").drop("state")
         screened = capture.screen_polls(polls, gateway.registry)
         usable = screened.where("reason IS NULL").groupBy(DOCUMENT)
         newest = usable.agg(F.max("last_update").alias("last_update"))
-        history, heads = gateway.latest_of(polls), gateway.heads
+        history, heads = state.history(batch, polls), gateway.heads
         captured = capture.capture(newest, history, heads, only_newer=True, drawn_from=polls)
         captured = materialize(captured.drop("previous_rev"))
         return {
@@ -40,8 +62,8 @@ def stream_capture(
             "rejected_polls": rejected_polls(screened),
         }
 
-    order = {"polled_rows": "arrival_no"}
-    run_stream(gateway, "capture", delivery, order, capture.parse_polls, changes_for)
+    state.seed()
+    run_stream(gateway, name, delivery, _POLLS, with_states, changes_for, after_commit=state.seed)
     documents = gateway.store.read("streamed_captures").groupBy(DOCUMENT)
     return documents.agg(
         F.min_by("status", "seq").alias("status"),
@@ -57,31 +79,76 @@ def stream_dedup_changes(
     """Pass on the first delivery of each version of a polled record, however late a repeat comes.
 
     A version is a document and an update time, compared as an instant. The first deliveries are
-    appended to the table `first_deliveries`.
+    appended to the table `first_deliveries`. Every version is remembered for good; for state that
+    stays bounded see `stream_dedup_recent`.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    version = [*DOCUMENT, "last_update"]
 
     def new_versions(polled: DataFrame) -> DataFrame:
-        usable = capture.usable_polls(polled).select(*version, "arrival_no", "polled_at")
-        return first_deliveries(usable, version)
+        return first_deliveries(capture.usable_polls(polled).select(_DELIVERY), _VERSION)
 
     def changes_for(first: DataFrame) -> dict[str, Change]:
         return {"first_deliveries": Append(first)}
 
-    run_stream(gateway, "dedup", delivery, {"polled_rows": "arrival_no"}, new_versions, changes_for)
+    run_stream(gateway, "dedup", delivery, _POLLS, new_versions, changes_for)
     return gateway.store.read("first_deliveries")
 
 
+def stream_dedup_recent(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    delivery: Delivery = Replay(),
+    delay: timedelta = defaults.DEDUP_DELAY,
+) -> DataFrame:
+    """Pass on the first delivery of each version polled within `delay`, and forget older versions.
+
+    A watermark on the update times evicts versions from the state, which thus holds about twice
+    `delay` worth of them. No version is passed on twice and no row vanishes. One that can't be
+    judged goes to `untimely_polls`, as 'too_old' if it was polled `delay` or more after its update;
+    as 'too_new' if its update lies more than `delay` ahead, which would drag the watermark along;
+    or as 'behind_watermark' if its whole poll came so late that its versions may be forgotten.
+
+    Returns those rows and the 'first' ones, which are in `recent_deliveries`, with that `outcome`.
+    """
+    if delay <= timedelta(0):
+        raise ValueError("the delay must be positive")
+    gateway = Gateway(spark, input_dir, store_dir)
+    age, limit = F.unix_micros("polled_at") - F.unix_micros("last_update"), to_micros(delay)
+    untimely = F.when(age >= limit, "too_old").when(age < -limit, "too_new")
+
+    def with_versions(polled: DataFrame) -> DataFrame:
+        usable = capture.usable_polls(polled)
+        timely = usable.where(untimely.isNull()).select(_DELIVERY)
+        watched = timely.withWatermark("last_update", f"{2 * limit} microseconds")
+        return stack([usable, keys_seen(watched, _VERSION)])
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        polls, seen = batch.where("is_new IS NULL"), batch.where("is_new IS NOT NULL")
+        # Spark drops late rows without a word, but their versions are then missing from `seen`.
+        judged = lookup(polls.drop("is_new"), seen.select(*_VERSION, "is_new"), _VERSION)
+        outcome = F.coalesce(untimely, F.when(F.isnull("is_new"), "behind_watermark"))
+        rejected = judged.withColumn("outcome", outcome).where("outcome IS NOT NULL")
+        return {
+            "recent_deliveries": Append(seen.where("is_new").select(_DELIVERY)),
+            "untimely_polls": Append(rejected.drop("is_new")),
+        }
+
+    run_stream(gateway, "dedup_recent", delivery, _POLLS, with_versions, changes_for)
+    first = gateway.store.read("recent_deliveries").withColumn("outcome", F.lit("first"))
+    return first.unionByName(gateway.store.read("untimely_polls").select(first.columns))
+
+
 def stream_ingest_writes(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, delivery: Delivery = Replay()
 ) -> DataFrame:
     """Resolve pushed batches as they arrive, keeping the records and the log up to date.
 
     Pushed batches have to arrive whole and in order; how they are grouped into micro-batches then
-    makes no difference. Returns the last edit applied to each document.
+    makes no difference. A micro-batch looks up its documents in the log's index, and writes only
+    the records that it changes. Returns the last edit applied to each document.
     """
-    gateway = Gateway(spark, input_dir, store_dir)
+    gateway = Gateway(spark, input_dir, store_dir, builds_index=True)
     arrival, received_at = ["batch_id", "pos", "received_at"], F.col("received_at")
 
     def changes_for(pushed: DataFrame) -> dict[str, Change]:

@@ -38,7 +38,7 @@ def stream_gateway_feed(
     them. The consumer keeps what it receives in `feed_dir`, by default inside the store. Returns
     those entries, each with the `origin` and `source_no` of the row that caused it.
     """
-    gateway = Gateway(spark, input_dir, store_dir, keeps_summary=True)
+    gateway = Gateway(spark, input_dir, store_dir, builds_index=True)
     consumer = Store(spark, feed_dir or gateway.store.folder / "_feed")
 
     def events_of(polled: DataFrame, pushed: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def _log(gateway: Gateway, events: DataFrame) -> dict[str, Change]:
         polled = events.where("poll IS NOT NULL").select("poll.*")
         screened = materialize(capture.screen_polls(polled, gateway.registry))
         usable = screened.where("reason IS NULL").select(*DOCUMENT, "arrival_no", "last_update")
-        captured = materialize(capture.capture_each_newer(usable, gateway.latest_of(usable), heads))
+        history = gateway.history_of(usable)
+        captured = materialize(capture.capture_each_newer(usable, history, heads))
         entries.append(sourced(captured, "poll", "arrival_no", deleted=False, applied=True))
         changes["rejected_polls"], heads = rejected_polls(screened), heads_after(heads, captured)
     if pushes:

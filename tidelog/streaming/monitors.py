@@ -13,7 +13,8 @@ from tidelog.operators.requests import ENVELOPE, offered_revs, with_arguments
 from tidelog.operators.writes import replicated
 from tidelog.schemas import REPLICA, REVISION
 from tidelog.sources.gateway import Gateway
-from tidelog.sources.store import Append, Change, Replace, Upsert
+from tidelog.sources.layouts import ByDocument
+from tidelog.sources.store import Append, Change, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
 from tidelog.streaming.runner import run_stream
 from tidelog.streaming.state import first_deliveries
@@ -69,10 +70,9 @@ def stream_unfulfilled_offers(
         offered = events.where("request_id IS NOT NULL").drop("pos", "received_at").distinct()
         arrived = events.where("request_id IS NULL").select(*_ARRIVAL)
         waiting = gateway.store.read_or_empty("unfulfilled_offers", like=offered)
+        earlier = arrived.limit(0)
         if gateway.store.holds("pushed_revisions"):
-            earlier, kept = gateway.store.read_around("pushed_revisions", offered), Append(arrived)
-        else:
-            earlier, kept = arrived.limit(0), Replace(arrived, tenant_order="pos")
+            earlier = gateway.store.read_around("pushed_revisions", offered)
 
         missing = unlogged(offered, narrow_to(gateway.history_around(offered), offered, REVISION))
         relevant = narrow_to(earlier, offered, REVISION)
@@ -82,7 +82,7 @@ def stream_unfulfilled_offers(
         )
         return {
             "unfulfilled_offers": Upsert(judged.withColumnRenamed("fulfilled", REMOVED), _OFFER),
-            "pushed_revisions": kept,
+            "pushed_revisions": Append(arrived, ByDocument(order="pos")),
         }
 
     order = {"sync_requests": "request_id", "pushed_docs": "pos"}

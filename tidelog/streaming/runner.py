@@ -4,12 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tidelog.sources.files import Location
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize, scratch_scope
 from tidelog.sources.store import Change
 from tidelog.streaming.delivery import Delivery, Sources
 
 
+def stream_folder(gateway: Gateway, name: str) -> Location:
+    """Where a stream keeps its checkpoint and whatever else has to outlast a restart."""
+    return gateway.store.folder / f"_streams/{name}"
+
+
 def run_stream(
     gateway: Gateway,
     name: str,
@@ -18,6 +24,7 @@ def run_stream(
     transform: Callable[..., DataFrame],
     changes_for: Callable[[DataFrame], dict[str, Change]],
     in_turn: bool = False,
+    after_commit: Callable[[], None] = lambda: None,
 ) -> None:
     """Stream input tables through `transform` and commit `changes_for` each micro-batch.
 
@@ -27,7 +34,7 @@ def run_stream(
     Spark hands over a batch again if it was stopped before noting it as done. The batch's number
     is therefore committed along with its changes, and a batch that the store has is skipped.
     """
-    sources = Sources(gateway.inputs, order, gateway.store.folder / f"_streams/{name}", in_turn)
+    sources = Sources(gateway.inputs, order, stream_folder(gateway, name), in_turn)
     progress = f"last_batch/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
@@ -37,6 +44,7 @@ def run_stream(
             rows = materialize(batch, gateway.spark)
             if number > gateway.store.notes.get(progress, -1):
                 gateway.commit(changes_for(rows), {progress: number}, bucket_log=True)
+                after_commit()
 
     gateway.inputs.check(*[table for table in order if gateway.inputs.has_files(table)])
     stream = transform(*[delivery.stream(sources, table) for table in order])

@@ -1,18 +1,19 @@
 """Stateful operators for streams that are written in update mode.
 
 They are aggregations, so Spark reduces each partition before the shuffle and a key that floods
-the stream still costs one row per task. They have no watermark: no row is ever too late, and the
-state keeps one small entry per key.
+the stream still costs one row per task. The state keeps one small entry per key: for good, or, if a
+column of the key has a watermark, until that has passed it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key, in the micro-batch in which the key first appears.
+def keys_seen(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Per micro-batch, the first row ever of each of its keys, and whether that `is_new`.
 
-    Within that batch the least row counts, comparing the other columns from left to right.
+    Within a batch the least row is the first, comparing the other columns from left to right. A key
+    that is behind the watermark gives no row.
     """
     rest = [name for name in stream.columns if name not in key]
     # In a stream this is the micro-batch's own time, which stays the same if it is run again.
@@ -20,5 +21,10 @@ def first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
     seen = timed.groupBy(key).agg(
         F.min(F.struct("batch_time", *rest)).alias("first"), F.max("batch_time").alias("last_time")
     )
-    new = seen.where("first.batch_time = last_time")
-    return new.select(*key, "first.*").select(stream.columns)
+    is_new = (F.col("batch_time") == F.col("last_time")).alias("is_new")
+    return seen.select("*", "first.*").select(*stream.columns, is_new)
+
+
+def first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, in the micro-batch in which the key first appears."""
+    return keys_seen(stream, key).where("is_new").drop("is_new")
