@@ -92,3 +92,28 @@ def test_odd_files_each_get_a_row(spark):
     assert Counter(found) == Counter((*file[:2], *verdict) for file, verdict in cases)
     assert all(extras_survive(row) and row.directory == "directory" for row in rows)
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_no_declared_licence_is_taken_for_another(spark):
+    # The holder and the Quillon licence are made up for the test.
+    reserving = "Copyright 2031 Quillon Widgets.\nAll rights reserved.\n"
+    tags = ["GPL-3.0-or-later", "EPL-2.0", "MIT OR Apache-2.0", "(GPL-2.0+ WITH Some-note) AND ISC"]
+    headers = {f"/* SPDX-License-Identifier: {tag} */\n{MIT}": tag for tag in tags} | {
+        "<!-- SPDX-License-Identifier: 0BSD-->": "0BSD",
+        "# SPDX-License-Identifier: ???": "NOASSERTION",
+        reserving + "See the LICENSE file.": "MIT",
+        reserving + "Licensed under the Quillon Source License.": "NOASSERTION",
+        "Licensed under the GNU General Public License, version 4.": "NOASSERTION",
+        "Licensed under the Apache License, Version 1.1.": "NOASSERTION",
+        "Licensed under the BSD 4-Clause License.": "NOASSERTION",
+        "Licensed under the GNU Library General Public License, version 2.": "LGPL-2.0",
+        f"MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n{reserving}": "MPL-1.1",
+    }
+    files = {f"{n}.c": case for n, case in enumerate(headers.items())} | {
+        "LICENSE": (MIT, "MIT"),
+        "closed/LICENSE": (reserving, "LicenseRef-All-Rights-Reserved"),
+        "custom/LICENSE": (reserving + prose(1, 200), "NOASSERTION"),
+    }
+    rows = scan_licenses(table(spark, [("r", p, text) for p, (text, _) in files.items()], FILES))
+    expected = {path: name for path, (_, name) in files.items()}
+    assert {row.path: row.license for row in rows.collect()} == expected

@@ -4,6 +4,9 @@ They are the licences' own titles, notices and grants, and the usual one-line st
 licences are known by their text, and long ones by the title and notice that the text contains.
 """
 
+# Stands for a notice that grants nothing.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names by which a licence is mentioned.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -32,12 +35,17 @@ _NAMES = {
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-1.0": ["the Eclipse Public License 1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
 }
@@ -53,8 +61,10 @@ _STATEMENTS = [
 # The GNU licences' names, versions and dates, and the notice that they ask files to carry.
 _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
@@ -101,7 +111,7 @@ _WORDINGS = [
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -110,6 +120,7 @@ _WORDINGS = [
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     (
         "MPL-2.0",
@@ -124,7 +135,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *_WORDINGS,
     *[(spdx, f"{name} Version {version}, {day}") for spdx, (name, version, day) in _GNU.items()],
     *[(spdx, _GNU_NOTICE.format(name, version)) for spdx, (name, version, _) in _GNU.items()],
-    *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES],
     *[
         (spdx, statement.format(name))
         for spdx, names in _NAMES.items()

@@ -3,8 +3,11 @@
 A file's passages are compared with licence templates by the cosine of sparse TF-IDF vectors of
 words and word pairs. A file that states no licence itself inherits that of the licence file in the
 nearest directory above it, which is found by joining on the paths of its ancestors.
+
+A file that declares a licence which no template fits is never given a relative's or an ancestor's.
 """
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.executors import share
-from tidelog.llm.license_templates import TEMPLATES
+from tidelog.llm.license_templates import RESERVED, TEMPLATES
 from tidelog.llm.rows import quoted, unpacked
 from tidelog.llm.text import (
     Folded,
@@ -41,6 +44,19 @@ _NOTICE_SHARE = 0.5
 
 _PASSAGES_AT_ONCE = 256
 
+# An SPDX tag, with its licence expression if that is well-formed.
+_NAME = r"\(*[A-Za-z0-9](?:[\w.:-]*\w)?\+?\)*"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAME}(?: +(?i:AND|OR|WITH) +{_NAME})*)?")
+
+# The words by which a text says that some licence applies to it.
+_DECLARATION = re.compile(r"(?is)(licen[cs]ed|released|distributed)\W+under\b.{0,80}?licen[cs]e")
+
+# Wordings this short differ from those of other versions in little but the numbers.
+_NOTICE_WORDS = 60
+
+# A licence file with more characters than this does more than reserve rights.
+_RESERVATION_CHARS = 400
+
 
 class TemplateIndex:
     """Templates as unit TF-IDF vectors, listed by term.
@@ -56,6 +72,10 @@ class TemplateIndex:
         self.licenses = [name for name, _ in templates]
         folded = Folded([text for _, text in templates])
         self._words = folded.word_counts
+        self._versions = [
+            _numbers(name) & _numbers(text) if words <= _NOTICE_WORDS else set()
+            for (name, text), words in zip(templates, self._words)
+        ]
         terms, self._templates, counts = _count(folded.word_hashes(), owners(self._words))
         self._terms, number, sizes = np.unique(terms, return_inverse=True, return_counts=True)
         self._bounds = offsets(sizes)
@@ -70,9 +90,10 @@ class TemplateIndex:
     def detect(self, texts: list[str], threshold: float) -> list[tuple[str, float, int] | None]:
         """Per text, the licence that it states, the cosine, and the passage's first line from 1.
 
-        Each passage is matched with its closest template. Of the passages that reach the
-        threshold, the one with the longest template decides, so that a licence's text outweighs a
-        passing "All rights reserved"; then the closest, then the first.
+        Each passage is matched with its closest template, and has to name that licence's version.
+        Of the passages that reach the threshold, the one with the longest template decides; then
+        the closest, then the first. Any licence, even an unrecognised one, outweighs a passing "All
+        rights reserved". An SPDX tag needs no template and outweighs them all.
         """
         lines = [text.split("\n") for text in texts]
         line_counts = [len(own) for own in lines]
@@ -84,14 +105,21 @@ class TemplateIndex:
         for starts in self._passage_starts(words, folded.word_counts, text_of):
             passage_of = (np.cumsum(starts) - 1)[line_of]
             passages, templates, cosines = self._closest(words, passage_of, threshold)
-            for line, template, cosine in zip(np.flatnonzero(starts)[passages], templates, cosines):
-                found = (-self._words[template], -cosine, line, self.licenses[template])
-                best[text_of[line]] = min(found, best.get(text_of[line], found))
-
-        detected: list = [None] * len(texts)
+            limits = np.append(np.flatnonzero(starts), len(starts))
+            for passage, template, cosine in zip(passages, templates, cosines):
+                text = text_of[limits[passage]]
+                first, end = limits[passage : passage + 2] - first_line[text]
+                name = self.licenses[template]
+                if not self._versions[template] <= _numbers(" ".join(lines[text][first:end])):
+                    name = UNRECOGNISED
+                weakness = (name == RESERVED, name == UNRECOGNISED, -self._words[template])
+                found = (weakness, -cosine, first, name)
+                best[text] = min(found, best.get(text, found))
+
+        matched: list = [None] * len(texts)
         for text, (_, negated_cosine, line, name) in best.items():
-            detected[text] = (name, float(-negated_cosine), int(line - first_line[text]) + 1)
-        return detected
+            matched[text] = (name, float(-negated_cosine), int(line) + 1)
+        return list(map(_as_declared, texts, matched))
 
     def _passage_starts(
         self, words: np.ndarray, word_counts: np.ndarray, text_of: np.ndarray
@@ -146,6 +174,21 @@ class TemplateIndex:
         return cosines.round(9)
 
 
+def _numbers(text: str) -> set[str]:
+    return {number.removesuffix(".0") for number in re.findall(r"\d+(?:\.\d+)*", text)}
+
+
+def _as_declared(text: str, matched: tuple | None) -> tuple | None:
+    """A text's match, unless it has a tag or declares a licence that no template matched."""
+    if found := _TAG.search(text):
+        name, cosine = found[1] or UNRECOGNISED, 1.0
+    elif matched and matched[0] != RESERVED or "licen" not in text.lower():
+        return matched
+    else:
+        found, name, cosine = _DECLARATION.search(text), UNRECOGNISED, None
+    return (name, cosine, text.count("\n", 0, found.start()) + 1) if found else matched
+
+
 def _count(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """`count_terms` of the words and of the pairs of neighbours with one owner."""
     joined = owner[1:] == owner[:-1]
@@ -166,14 +209,16 @@ def scan_licenses(
     `templates` are pairs of a licence's name and one of its wordings. A header is recognised
     wherever it stands, as texts of any length are read whole. These columns are added or replaced:
 
-    - `license`: the name; `NOASSERTION` under a licence file that matches no template; else null;
+    - `license`: the name; `NOASSERTION` for a declaration or licence file that matches no template;
+      else null;
     - `license_origin`: `header`, `license_file` or `inherited`;
     - `license_path`, `license_line`, `similarity`: where the evidence is, and its cosine.
 
-    Of equally close templates the first by name wins. Of several licence files in a directory, the
-    closest match is inherited, and then the first by path. A null or empty text states nothing. A
-    file with a null repository or path neither inherits nor bequeaths. Every row is returned,
-    repeated ones too, and an empty table gives an empty one.
+    A header that only reserves all rights gives way to a licence file above it. Of equally close
+    templates the first by name wins. Of several licence files in a directory, the closest match is
+    inherited, and then the first by path. A null or empty text states nothing. A file with a null
+    repository or path neither inherits nor bequeaths. Every row is returned, repeated ones too, and
+    an empty table gives an empty one.
     """
     steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
     others = [quoted(name) for name in files.drop(text).columns]
@@ -184,9 +229,13 @@ def scan_licenses(
             F.col(path).alias("path"),
             F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
             F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).alias("is_license_file"),
+            (F.length(text) > _RESERVATION_CHARS).alias("is_long"),
             _detect(files, TemplateIndex(templates), threshold, text).alias("stated"),
         )
     )
+    only_reserves = F.col("stated.license") == RESERVED
+    says_more = only_reserves & F.col("is_license_file") & F.col("is_long")
+    scanned = scanned.withColumn("stated", F.when(says_more, None).otherwise(F.col("stated")))
     own = F.struct(
         F.coalesce("stated.license", F.lit(UNRECOGNISED)).alias("license"),
         F.col("path").alias("license_path"),
@@ -195,7 +244,7 @@ def scan_licenses(
     )
     origin = (
         F.when(F.col("is_license_file"), "license_file")
-        .when(F.isnotnull("stated"), "header")
+        .when(F.isnotnull("stated") & ~(only_reserves & F.isnotnull("bequest")), "header")
         .when(F.isnotnull("bequest"), "inherited")
     )
     governing = F.when(origin != "inherited", own).otherwise(F.col("bequest"))
