@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -91,9 +92,10 @@ def test_spans_refer_to_the_text_as_it_was_written():
 
 def test_odd_rows_and_items_in_several_blocks(spark):
     items = [(1, ITEMS[1]), (1, ITEMS[1]), (2, ITEMS[2]), (None, ITEMS[3]), (4, None), (5, "")]
-    benchmark = with_extras(table(spark, [*items, (6, "ka"), (7, "?!")], BENCHMARK), "item")
-    clean = [(1, None), (2, ""), (3, "ka ?!"), (4, prose(4)), (4, prose(4)), (5, prose(5))]
+    benchmark = with_extras(table(spark, [*items, (6, "zu"), (7, "?!")], BENCHMARK), "item")
+    clean = [(1, None), (2, ""), (3, "zulu ?!"), (4, prose(4)), (4, prose(4)), (5, prose(5))]
     leaky = [(5, f"{ITEMS[2]} {ITEMS[1]} {ITEMS[1]}"), (None, f"{prose(6, 50_000)} {ITEMS[3]}")]
+    leaky += [(6, "ka, Zu!")]
     docs = with_extras(table(spark, clean + leaky * 2), "matches", "contaminated")
     matching = Matching(block_chars=200)
 
@@ -102,6 +104,7 @@ def test_odd_rows_and_items_in_several_blocks(spark):
     assert Counter(found) == Counter([(key, False) for key, _ in clean]) + Counter(
         {
             (5, True, (1, len(ITEMS[2]) + 1), (2, 0)): 2,
+            (6, True, (6, 4)): 2,
             (None, True, (None, leaky[1][1].index(ITEMS[3]))): 2,
         }
     )
@@ -122,3 +125,34 @@ def test_the_job_finds_just_the_documents_that_quote_an_item(spark, sample_dir):
     quoting = {doc.doc_id: any(item in doc.text.lower() for item in items) for doc in docs}
     found = jobs.flag_benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated")
     assert dict(found.collect()) == quoting and any(quoting.values())
+
+
+def test_short_items_are_found_as_whole_words_in_any_script():
+    # The questions are made up for the test.
+    items = ["Who is Bo?", "Who wrote Pride and Prudence?", "中国的首都是哪座城市", "42", ITEMS[3]]
+    texts = ["So: who is BO", "who wrote pride and prudense", "请问中国的首都是哪座城市呢", "答案42"]
+    texts += [ITEMS[3], "Who is Bob? 420 142", "who is"]
+    found = BenchmarkIndex(items, Matching()).search([*texts, "bo"])
+    distances_by_item = [[(0, 0)], [(1, 1)], [(2, 0)], [(3, 0)], [(4, 0)], [], [], []]
+    assert [[match[:2] for match in matches] for matches in found] == distances_by_item
+
+
+def test_the_operator_agrees_with_every_document_against_every_item(spark):
+    items = ITEMS[:4] + ITEMS[7:11]
+    leaks = [with_typos(items[n % 8], n, n * len(items[n % 8]) // 300) for n in range(32)]
+    texts = [" ".join([prose(n, 4), *leak.split(), prose(-n, 4)]) for n, leak in enumerate(leaks)]
+    every_pair = product(enumerate(texts), enumerate(items))
+    measured = [(doc, n, min(distances(item, text))) for (doc, text), (n, item) in every_pair]
+    expected = {(doc, n, edits) for doc, n, edits in measured if edits <= len(items[n]) // 20}
+
+    benchmark = table(spark, list(enumerate(items)), BENCHMARK)
+    rows = find_benchmark_items(table(spark, list(enumerate(texts))), benchmark).collect()
+    assert {(r.doc_id, m.item_id, m.distance) for r in rows for m in r.matches} == expected
+    assert 10 < len(expected) < 30
+
+
+def test_grams_of_many_different_items_cause_no_walk(monkeypatch):
+    items = [prose(f"many {n}", 30)[:150] for n in range(300)]
+    index = BenchmarkIndex(items, Matching())
+    monkeypatch.delattr(decontamination._SizeClass, "collisions")
+    assert index.search([" ".join(item[:40] for item in items)]) == [[]]

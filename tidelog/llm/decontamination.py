@@ -34,12 +34,17 @@ _SIZE_STEP = 1.25
 # The embedding blurs with length, so a longer item is indexed in consecutive parts. Wherever the
 # item is within its share of edits, so is at least one of its parts.
 _PART_CHARS = 400
+_LEAST_PART_CHARS = 30
 
 # From Thai on, many scripts put no spaces between words, so a window begins at every character.
 _FIRST_UNSPACED = 0x0E00
 
 _LONGEST_GRAM = 12
 
+# Grams are counted for each part by itself unless that makes more pairs of a place and a part than
+# this. Then they are counted for all parts of a size together, which spares fewer walks.
+_MAX_GRAM_PAIRS = 8_000_000
+
 # Walks take many small steps, which pay off only over many windows.
 _PORTION_CHARS = 2_000_000
 _WINDOWS_AT_ONCE = 512
@@ -52,7 +57,8 @@ class Matching:
     Both are read as their words with single spaces between. A part of the document matches if it
     is at most `edit_rate` character edits per character away from the whole item. A verbatim copy
     that begins with a word is always found, and of the copies with all allowed edits the share
-    `recall`. Items of fewer than `min_chars` are no evidence of a leak and match nothing.
+    `recall`. An item too short for even one edit has to stand there as whole words. Every item
+    with a word is searched for, unless you raise `min_chars` to leave out the shortest.
 
     An index of at most `block_chars` of items, or of one longer item, is broadcast, at about 60
     bytes a character. A larger benchmark takes one pass over the corpus per block.
@@ -60,7 +66,7 @@ class Matching:
 
     edit_rate: float = 0.05
     recall: float = 0.99
-    min_chars: int = 30
+    min_chars: int = 1
     block_chars: int = 2_000_000
 
     def __post_init__(self):
@@ -83,29 +89,49 @@ class _Part(NamedTuple):
 class _SizeClass:
     """The LSH tables of the parts of about one length."""
 
-    def __init__(self, parts: list[_Part], matching: Matching, gram: int):
+    def __init__(self, parts: list[_Part], matching: Matching):
         strings = [part.chars for part in parts]
         lengths = {len(string) for string in strings}
+        self.gram = gram = min(_LONGEST_GRAM, *[n // (matching.edits(n) + 1) for n in lengths])
         self.items = np.array([part.item for part in parts])
         self.offsets = np.array([part.offset for part in parts])
         self.width = min(*lengths, _PART_CHARS)
         # An edit spoils at most `gram` grams, so a match has this many intact within this reach.
         self.intact = min(n - gram + 1 - gram * matching.edits(n) for n in lengths)
         self.reach = max(n - gram + matching.edits(n) for n in lengths)
+        grams = [np.unique(gram_hashes(string, gram)) for string in strings]
+        by_hash = np.argsort(np.concatenate(grams))
+        self._grams = np.concatenate(grams)[by_hash]
+        self._gram_parts = owners([len(own) for own in grams])[by_hash].astype(np.int32)
 
         self.walks = walks_needed(strings, self.width, matching.edit_rate, matching.recall)
         keys = walk_keys(np.array([string[: self.width] for string in strings]), self.walks)
         order = np.argsort(keys, axis=None)
         self._keys, self._parts = keys.ravel()[order], (order // keys[0].size).astype(np.int32)
 
-    def may_match(self, starts: np.ndarray, known_grams: np.ndarray) -> np.ndarray:
-        """Those window starts that enough of the places of this class's grams follow."""
-        firsts, lasts = known_grams, known_grams[self.intact - 1 :]
-        dense = np.flatnonzero(lasts - firsts[: len(lasts)] <= self.reach)
-        if not len(dense):
-            return starts[:0]
-        starts = starts[starts <= firsts[dense[-1]]]
-        return starts[lasts[dense][np.searchsorted(firsts[dense], starts)] - starts <= self.reach]
+    def may_match(self, starts: np.ndarray, grams: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Those window starts that enough grams of one and the same part follow.
+
+        `grams` are the ascending places, and the hashes, of at least all grams of this class.
+        """
+        places, hashes = grams
+        firsts, lasts = self._dense_runs(places)
+        in_run = _covered(places, firsts, lasts)
+        places, hashes = places[in_run], hashes[in_run]
+        begins = np.searchsorted(self._grams, hashes)
+        sizes = np.searchsorted(self._grams, hashes, side="right") - begins
+        if sizes.sum() <= _MAX_GRAM_PAIRS:
+            gram = owners(sizes)
+            parts = self._gram_parts[begins[gram] + np.arange(len(gram)) - offsets(sizes)[gram]]
+            by_part = np.sort(parts.astype(np.int64) << 40 | places[gram])
+            firsts, lasts = (ends % (1 << 40) for ends in self._dense_runs(by_part))
+        return starts[_covered(starts, lasts - self.reach, firsts)] if len(firsts) else starts[:0]
+
+    def _dense_runs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last of any `intact` ascending places that lie within `reach`."""
+        lasts = places[self.intact - 1 :]
+        dense = np.flatnonzero(lasts - places[: len(lasts)] <= self.reach)
+        return places[dense], lasts[dense]
 
     def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a window and a part that share a key."""
@@ -129,16 +155,14 @@ class BenchmarkIndex:
         self.items = [item.text(0, -1) for item in folded]
         parts = [part for n, item in enumerate(folded) for part in self._parts(n, item.chars[:-1])]
         parts.sort(key=lambda part: (len(part.chars), part.chars.tobytes()))
-        unedited_runs = [len(p.chars) // (matching.edits(len(p.chars)) + 1) for p in parts]
-        self._gram = min([_LONGEST_GRAM, *unedited_runs])
         self._slot_bits = min((32 * sum(map(len, self.items)) + 1).bit_length(), 24)
         self._classes_by_gram = np.zeros(1 << self._slot_bits, np.uint32)
         self.classes = []
-        for _, alike in groupby(parts, _Part.size_class):
-            alike = list(alike)
+        for number, (_, alike) in enumerate(groupby(parts, _Part.size_class)):
+            self.classes.append(_SizeClass(alike := list(alike), matching))
             for part in alike:
-                self._classes_by_gram[self._gram_slots(part.chars)] |= 1 << len(self.classes)
-            self.classes.append(_SizeClass(alike, matching, self._gram))
+                slots = self._slots(gram_hashes(part.chars, self.classes[-1].gram))
+                self._classes_by_gram[slots] |= 1 << number
 
     def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """Per text, (item, distance, start, end) for the closest match of each item in it."""
@@ -150,26 +174,33 @@ class BenchmarkIndex:
         return [_in_original(text, found) if found else [] for text, found in zip(texts, matches)]
 
     def _parts(self, item: int, chars: np.ndarray) -> list[_Part]:
-        shortest = self.matching.min_chars
-        if len(chars) < shortest:
+        if len(chars) < self.matching.min_chars:
             return []
-        cuts, even = [0], len(chars) / ceil(len(chars) / _PART_CHARS)
+        cuts, even, shortest = [0], len(chars) / ceil(len(chars) / _PART_CHARS), _LEAST_PART_CHARS
         for start in _window_starts(chars):
             if start >= len(cuts) * even and cuts[-1] + shortest <= start <= len(chars) - shortest:
                 cuts.append(start)
         return [_Part(item, start, chars[start:end]) for start, end in pairwise([*cuts, None])]
 
-    def _gram_slots(self, chars: np.ndarray) -> np.ndarray:
-        return gram_hashes(chars, self._gram) >> (32 - self._slot_bits)
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> (32 - self._slot_bits)
+
+    def _possible_starts(self, chars: np.ndarray) -> Iterator[tuple[_SizeClass, np.ndarray]]:
+        """Each size class with the windows that it has to walk."""
+        all_starts = _window_starts(chars)
+        for gram, numbered in groupby(enumerate(self.classes), lambda each: each[1].gram):
+            hashes = gram_hashes(chars, gram)
+            classes_at = self._classes_by_gram.take(self._slots(hashes))
+            known = np.flatnonzero(classes_at != 0)
+            classes_at = classes_at[known]
+            for number, size in numbered:
+                places = known[classes_at & (1 << number) != 0]
+                yield size, size.may_match(all_starts, (places, hashes[places]))
 
     def _candidates(self, folded: Folded) -> dict[tuple[int, int], list[int]]:
         """By text and item, where the item would begin according to each colliding window."""
-        classes_at = self._classes_by_gram.take(self._gram_slots(folded.chars))
-        known = np.flatnonzero(classes_at != 0)
-        classes_at, all_starts = classes_at[known], _window_starts(folded.chars)
         candidates = defaultdict(list)
-        for number, size in enumerate(self.classes):
-            possible = size.may_match(all_starts, known[classes_at & (1 << number) != 0])
+        for size, possible in self._possible_starts(folded.chars):
             for first in range(0, len(possible), _WINDOWS_AT_ONCE):
                 starts = possible[first : first + _WINDOWS_AT_ONCE]
                 docs = np.searchsorted(folded.bounds, starts, side="right") - 1
@@ -186,13 +217,17 @@ class BenchmarkIndex:
     ) -> tuple[int, int, int] | None:
         """The closest match of an item around the given places of a text; of equals the first."""
         edits = self.matching.edits(len(item))
+        first, last = folded.bounds[doc], folded.bounds[doc + 1] - 1
+        if not edits:
+            fitting = (start for start in starts if 0 <= start <= last - first - len(item))
+            found = (start for start in fitting if _stands_at(folded, first + start, item))
+            return next(((0, start, start + len(item)) for start in found), None)
         slack = 2 * edits + min(len(item), _PART_CHARS) // 4
         regions: list[list[int]] = []
         for start in starts:
             if not regions or start - slack > regions[-1][1]:
                 regions.append([max(start - slack, 0), 0])
             regions[-1][1] = start + len(item) + slack
-        first, last = folded.bounds[doc], folded.bounds[doc + 1] - 1
         spans = []
         for start, end in regions:
             region = folded.text(first + start, min(first + end, last))
@@ -201,9 +236,26 @@ class BenchmarkIndex:
         return min(spans, default=None)
 
 
+def _stands_at(folded: Folded, start: int, item: str) -> bool:
+    """Whether the item is at this place verbatim, and doesn't end inside a word."""
+    end = start + len(item)
+    last, following = folded.chars[end - 1 : end + 1]
+    ends_word = following == SPACE or max(last, following) >= _FIRST_UNSPACED
+    return ends_word and folded.text(start, end) == item
+
+
+def _covered(places: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Which ascending places lie in one of some closed ranges, given their ends in any order."""
+    changes = np.zeros(len(places) + 1, np.int32)
+    np.add.at(changes, np.searchsorted(places, lows), 1)
+    np.add.at(changes, np.searchsorted(places, highs, side="right"), -1)
+    return np.cumsum(changes[:-1], dtype=np.int32) > 0
+
+
 def _window_starts(chars: np.ndarray) -> np.ndarray:
-    after_space = np.append(True, chars[:-1] == SPACE)[: len(chars)]
-    return np.flatnonzero(after_space | (chars >= _FIRST_UNSPACED))
+    unspaced = chars >= _FIRST_UNSPACED
+    after_break = np.append(True, (chars == SPACE) | unspaced)[: len(chars)]
+    return np.flatnonzero(after_break | unspaced)
 
 
 def _in_original(text: str, matches: list[tuple]) -> list[tuple]:
