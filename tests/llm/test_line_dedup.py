@@ -1,6 +1,7 @@
 from collections import Counter
+from random import Random
 
-from tests.llm.support import extras_survive, final_plan, specified_rows, table, with_extras
+from tests.llm.support import extras_survive, final_plan, prose, specified_rows, table, with_extras
 from tidelog.llm import jobs
 from tidelog.llm.line_dedup import drop_boilerplate, url_host
 
@@ -56,3 +57,30 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     rows = sorted(jobs.strip_boilerplate(spark, sample_dir).collect())
     assert rows == specified_rows("strip_boilerplate", sample_dir)
     assert any(row.lines_dropped for row in rows)
+
+
+def test_random_pages_lose_the_lines_that_plain_counting_finds(spark):
+    random = Random(1)
+    pool = [f"{pad}line {int(random.paretovariate(0.5))}" for pad in ("", " ") for _ in range(200)]
+    pages = [
+        (random.choice("aaabc"), "\n".join(random.choices([*pool, "", " "], k=random.randrange(9))))
+        for _ in range(300)
+    ]
+    totals = Counter(site for site, _ in pages)
+    holders = Counter((s, line) for s, t in pages for line in {*map(str.strip, t.split("\n"))})
+
+    def by_hand(site, text):
+        counts = [(line, holders[site, line.strip()]) for line in text.split("\n")]
+        kept = [line for line, n in counts if not line.strip() or n < 3 or n / totals[site] <= 0.05]
+        return site, "\n".join(kept), len(counts) - len(kept)
+
+    assert cleaned(spark, pages, ratio=0.05) == Counter(by_hand(*page) for page in pages)
+
+
+def test_spared_copies_and_near_copies_lose_only_true_boilerplate(spark):
+    article, other = f"{prose(1)}\n{prose(2)}", f"{prose(3)}\n{prose(4)}"
+    texts = [f"own {n}" for n in range(20)] + ["short but copied"] * 3 + [article] * 3000
+    texts += [f"{other}\ncomment {n}" for n in range(5)]
+    pages = [("a", f"menu\n{text}") for text in texts] + [("a", None)]
+    expected = Counter([("a", text, 1) for text in texts] + [("a", None, 0)])
+    assert cleaned(spark, pages, spare_copies=True) == expected

@@ -16,6 +16,10 @@ from tidelog.sources.scratch import materialize
 
 _PADDING = " \t\r"
 
+# A page is a near copy of others if repeated lines make up this share of it, and this much text.
+_COPY_SHARE = 0.8
+_COPY_BYTES = 200
+
 
 def url_host(url: Column | str) -> Column:
     """The lower-case host of a web address, or null if it has none."""
@@ -29,6 +33,7 @@ def drop_boilerplate(
     min_pages: int = 3,
     text: str = "text",
     count_as: str | None = "lines_dropped",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from each text the lines that more than `ratio` of its host's pages hold.
 
@@ -41,17 +46,27 @@ def drop_boilerplate(
     Every row is returned. Each counts as a page, also if it is repeated or has a null or empty
     text, so a page with enough copies on its host becomes empty. A null text stays null, a page
     with a null host stays as it is, and an empty table gives an empty one.
+
+    Where duplicates are removed afterwards, `spare_copies` leaves that step their text. Equal pages
+    then count as one, and a page that is four fifths repeated lines, 200 bytes at least, is taken
+    for a near copy and speaks against no line. Both still lose what other pages show to be
+    boilerplate.
     """
     configure(pages.sparkSession)
     keyed = packed(pages, host=host, page=F.xxhash64(text))
     lines = F.split(F.col("row")[text], "\n")
+    sizes = [F.transform(lines, F.octet_length).alias("sizes")] if spare_copies else []
     hashed = materialize(
         keyed.where(F.isnotnull("host")).select(
-            "host", "page", F.transform(lines, _line_hash).alias("lines")
+            "host", "page", F.transform(lines, _line_hash).alias("lines"), *sizes
         )
     )
+    if spare_copies:
+        hashed = materialize(hashed.dropDuplicates(["host", "page"]))
     numbered = hashed.select("host", "page", F.posexplode("lines").alias("number", "line"))
-    boilerplate = _boilerplate(hashed, ratio, min_pages)
+    boilerplate = _boilerplate(hashed, hashed, ratio, min_pages)
+    if spare_copies:
+        boilerplate = _boilerplate(hashed, _originals(hashed, boilerplate), ratio, min_pages)
     dropped = (
         lookup(numbered.where(F.isnotnull("line")), boilerplate, ["host", "line"], "left_semi")
         .groupBy("host", "page")
@@ -67,11 +82,22 @@ def _line_hash(line: Column) -> Column:
     return bind(F.btrim(line, F.lit(_PADDING)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
 
 
-def _boilerplate(hashed: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """The boilerplate lines of each host. A hot host or line is summed before it is shuffled."""
+def _originals(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The pages that have text of their own besides the repeated lines."""
+    sized = hashed.withColumn("total", F.aggregate("sizes", F.lit(0), lambda a, b: a + b))
+    lines = sized.select("host", "page", "total", F.inline(F.arrays_zip("lines", "sizes")))
+    lines = lines.withColumnRenamed("lines", "line")
+    shared = lookup(lines, materialize(repeated), ["host", "line"], "left_semi")
+    pages = shared.groupBy("host", "page", "total").agg(F.sum("sizes").alias("shared"))
+    is_copy = F.col("shared") >= F.greatest(_COPY_SHARE * F.col("total"), F.lit(_COPY_BYTES))
+    return hashed.join(materialize(pages.where(is_copy)), ["host", "page"], "left_anti")
+
+
+def _boilerplate(hashed: DataFrame, counted: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """The lines that too many `counted` pages hold. Hot ones are summed before the shuffle."""
     totals = hashed.groupBy("host").agg(F.count("*").alias("total"))
     repeated = (
-        hashed.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+        counted.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
