@@ -28,10 +28,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats on many documents, and bring `n_chars` up to date.
 
-    Every row stays and counts as a page, even if it is repeated or nothing is left of it. A null
-    text, or a text with a null source, isn't changed.
+    Every row stays. Repeated rows, copies and near copies don't turn each other into boilerplate,
+    so the next stage can keep one of them whole. A null text, or a text with a null source, isn't
+    changed.
     """
-    cleaned = drop_boilerplate(docs, host="source", count_as=None)
+    cleaned = drop_boilerplate(docs, host="source", count_as=None, spare_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
