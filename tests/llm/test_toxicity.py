@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import extras_survive, prose, table, with_extras
 from tidelog.llm import jobs, toxicity
+from tidelog.llm.text import Folded
 from tidelog.llm.toxicity import Training, drop_toxic, score_toxicity, train_chain
 
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -97,3 +98,35 @@ def test_the_job_scores_every_document(spark, sample_dir):
     rows = jobs.flag_toxic_documents(spark, sample_dir).collect()
     assert len(rows) == jobs.read_table(spark, sample_dir, "documents").count()
     assert {(row.toxic, row.p_toxic >= 0.5) for row in rows} == {(True, True), (False, False)}
+
+
+def test_a_short_abusive_passage_is_found_anywhere_in_a_long_clean_text(trained):
+    clean, abuse = prose("long", 4_000).split(), [prose(1, 20), INSULT * 3]
+    texts = [" ".join([*clean[:at], *abuse, *clean[at:]]) for at in (0, 190, 2_345, 4_000)]
+    assert trained[0].predict_whole(texts)[:, -1].max() < 0.5
+    assert trained[0].predict([*texts, " ".join(clean)])[:, -1].round().tolist() == [1, 1, 1, 1, 0]
+
+
+def test_the_chain_predicts_what_dense_arithmetic_does(trained):
+    chain, texts = trained[0], [text for _, text in labelled(30)[0]]
+    features = toxicity._features(texts, Folded(texts), chain.terms)
+    inputs = np.zeros((len(texts), len(chain.terms)))
+    inputs[features.rows, features.terms] = features.values
+    inputs = np.hstack([inputs, features.dense])
+    for weights in chain.weights:
+        inputs = np.column_stack([inputs, 1 / (1 + np.exp(-inputs @ weights))])
+    assert np.allclose(chain.predict(texts), inputs[:, -len(CATEGORIES) :])
+
+
+def test_a_score_exactly_at_the_threshold_is_dropped(spark, trained):
+    docs = table(spark, [(1, prose(1, 40))])
+    [row] = score_toxicity(docs, trained[0]).collect()
+    assert drop_toxic(docs, trained[0], "toxic", row.p_toxic).count() == 0
+    assert drop_toxic(docs, trained[0], "toxic", row.p_toxic * 1.001).count() == 1
+
+
+def test_too_many_telling_terms_fail_the_training(spark):
+    docs, labels = labelled(100)
+    docs, labels = table(spark, docs), table(spark, labels, LABELS)
+    with pytest.raises(ValueError, match="max_terms"):
+        train_chain(docs, labels, ["toxic"], Training(max_terms=2))

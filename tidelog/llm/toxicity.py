@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.executors import prepare, share
-from tidelog.llm.text import Folded, as_lists, count_terms, find_sorted, in_portions, owners
+from tidelog.llm.text import (
+    Folded,
+    as_lists,
+    count_terms,
+    find_sorted,
+    in_portions,
+    offsets,
+    owners,
+)
 from tidelog.operators.joins import top_rows
 from tidelog.sources.scratch import materialize
 
@@ -30,6 +38,9 @@ _STEM_CHARS = range(4, 8)
 # Texts count as so many words longer, so that one word can't decide about a very short one.
 _EXTRA_WORDS = 20
 
+# A longer text is also judged in windows of so many words, each overlapping the last by half.
+_WINDOW_WORDS = 200
+
 _NEWTON_STEPS = 30
 _CONJUGATE_STEPS = 40
 
@@ -39,12 +50,12 @@ class Training:
     """How the chain is fitted.
 
     It learns from at most `max_examples` labelled documents, drawn by hash. A model uses the terms
-    whose G statistic for its category reaches `min_evidence`, and all models together at most
-    `max_terms`. The examples' values for those terms are what is collected.
+    whose G statistic for its category reaches `min_evidence`. Those terms, and the examples' values
+    for them, are collected, so training fails if there are more than `max_terms`.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 20_000
+    max_terms: int = 500_000
     min_evidence: float = 12.0
     folds: int = 4
     l2: float = 0.01
@@ -83,6 +94,15 @@ class Chain:
     weights: tuple[np.ndarray, ...]
 
     def predict(self, texts: list[str]) -> np.ndarray:
+        """By text and category, the greatest probability of the whole text and of its windows.
+
+        A term counts by its share of the words, so abuse would otherwise drown in a long text.
+        """
+        passages = [[text, *_windows(text)] for text in texts]
+        chances = self.predict_whole([passage for own in passages for passage in own])
+        return np.maximum.reduceat(chances, offsets([len(own) for own in passages])[:-1])
+
+    def predict_whole(self, texts: list[str]) -> np.ndarray:
         """The probabilities by text and category."""
         folded = Folded(texts)
         features = _features(texts, folded, self.terms)
@@ -91,8 +111,15 @@ class Chain:
         return features.dense[:, -len(self.weights) :] * (folded.word_counts > 0)[:, None]
 
 
+def _windows(text: str) -> list[str]:
+    words = text.split()
+    last = len(words) - _WINDOW_WORDS
+    starts = [*range(0, last, _WINDOW_WORDS // 2), last] if last > 0 else []
+    return [" ".join(words[start : start + _WINDOW_WORDS]) for start in starts]
+
+
 def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text") -> DataFrame:
-    """Add `p_<category>` for each category: its probability, judged on the whole text.
+    """Add `p_<category>` for each category: how probably the text, or a part of it, is such.
 
     A text that is null or has no words gets 0 throughout. Every row is judged by its text alone, so
     repeated rows and nulls in other columns stay, and an empty table gives an empty one. Existing
@@ -261,8 +288,10 @@ def _telling_terms(
     occurrences = examples.withColumn("term", F.explode(distinct_terms("text")))
     counted = occurrences.groupBy("term").agg(cells)
     weighed = counted.withColumn("evidence", best_evidence("counts"))
-    best = weighed.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
-    found = best.where(F.col("evidence") >= training.min_evidence).toArrow().sort_by("term")
+    telling = weighed.where(F.col("evidence") >= training.min_evidence).drop("evidence")
+    found = materialize(telling).limit(training.max_terms + 1).toArrow().sort_by("term")
+    if len(found) > training.max_terms:
+        raise ValueError("more terms than max_terms are telling; raise it, or raise min_evidence")
     return found["term"].to_numpy(), _flat(found["counts"]).reshape(-1, *shape), totals
 
 
