@@ -111,3 +111,12 @@ def test_the_job_matches_its_sql(spark, sample_dir, changed):
     with settings(spark, changed):
         rows = sorted(jobs.link_similar_documents(spark, sample_dir).collect())
     assert rows == specified_rows("link_similar_documents", sample_dir)
+
+
+def test_a_near_copy_in_a_script_without_spaces_is_linked(spark):
+    # The characters are drawn by a formula and mean nothing.
+    chars = [chr(0x4E00 + n * n % 4999) if n % 15 else "，" for n in range(1200)]
+    texts = ["".join(chars[:600]), "".join([*chars[:302], "改", *chars[303:600]])]
+    docs = table(spark, list(enumerate([*texts, "".join(chars[600:])])))
+    found = sorted(row[:3] for row in jaccard_join(docs).collect())
+    assert found == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]

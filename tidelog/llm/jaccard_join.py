@@ -10,6 +10,7 @@ task works on a *tile*: those texts of two blocks that have a candidate in the o
 lies in exactly one tile, and a hot bucket or a huge group of near copies just makes more tiles.
 """
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -46,6 +47,9 @@ _PERMUTATIONS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32
 _BLOCK_TEXTS = 512
 _BLOCK_SHINGLES = 400_000
 
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+
 _WORDS_AT_ONCE = 1 << 18
 
 
@@ -53,6 +57,8 @@ _WORDS_AT_ONCE = 1 << 18
 class Similarity:
     """When two texts are linked: if their sets of `words`-word shingles reach `threshold`.
 
+    In scripts without spaces between words, each character counts as a word.
+
     `tolerance` bounds both the chance that a pair at the threshold shares no band, and the
     posterior probability of being a link with which a candidate may be dropped.
     """
@@ -145,7 +151,7 @@ def _classify(
 
 def _shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all the texts' shingles in order, and how many each text has."""
-    folded = Folded(texts)
+    folded = Folded([text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text) for text in texts])
     words, owner = folded.word_counts, owners(folded.word_counts)
     sizes = np.maximum(words - width + 1, np.minimum(words, 1))
     # Zeros after each text fill up the one shingle of a short text.

@@ -1,5 +1,8 @@
 WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pM\pN]+') AS words
+    SELECT doc_id,
+        regexp_replace(text, '[\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}'
+                             || '\x{3040}-\x{30ff}\x{3400}-\x{9fff}]', ' \0 ', 'g') AS spaced,
+        regexp_extract_all(replace(lower(spaced), 'ß', 'ss'), '[\pL\pM\pN]+') AS words
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
