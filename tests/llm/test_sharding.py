@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -49,3 +50,16 @@ def test_the_job_writes_every_document_once(spark, sample_dir, output_dir):
     docs = jobs.read_table(spark, sample_dir, "documents")
     assert sorted(written.select(docs.columns).collect()) == sorted(docs.collect())
     assert len(list(Path(output_dir, "shards").glob("shard=*"))) == 4
+
+
+def test_the_table_is_what_taking_turns_over_full_preference_lists_gives():
+    slots, preferences, owners = 101, {}, {}
+    for shard in (2, 3, 5, 8):
+        digest = int(sha256(str(shard).encode()).hexdigest(), 16)
+        stride = 1 + digest // slots % (slots - 1)
+        preferences[shard] = [(digest + turn * stride) % slots for turn in range(slots)]
+        assert sorted(preferences[shard]) == list(range(slots))
+    while len(owners) < slots:
+        for shard, preferred in preferences.items():
+            owners |= dict.fromkeys([slot for slot in preferred if slot not in owners][:1], shard)
+    assert lookup_table(preferences, slots) == [owners[slot] for slot in range(slots)]
