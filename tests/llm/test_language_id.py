@@ -1,11 +1,13 @@
+from collections import defaultdict
 from dataclasses import replace
+from math import copysign, exp, sqrt
 from zlib import crc32
 
 import numpy as np
 import pytest
 
 from tests.llm.support import extras_survive, prose, table, with_extras
-from tidelog.llm import jobs
+from tidelog.llm import jobs, language_id
 from tidelog.llm.language_id import Training, identify_languages, train_language_model
 
 LABELLED = "text string, lang string"
@@ -73,3 +75,42 @@ def test_the_job_is_accurate_on_held_out_documents(spark, sample_dir):
     rows = jobs.predict_languages(spark, sample_dir).collect()
     assert {r.doc_id: r.held_out for r in rows} == {k: crc32(b"%d" % k) % 4 == 2 for k in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_an_epoch_adds_up_what_scalar_ftrl_does(spark):
+    training, idf = Training(), np.ones(language_id._SLOTS, np.float32)
+    rows = [(text, number % 3, number, 0) for number, (text, _) in enumerate(examples(9, words=3))]
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(cell):
+        rate = (training.beta + sqrt(n[cell])) / training.alpha + training.l2
+        return -copysign(max(abs(z[cell]) - training.l1, 0), z[cell]) / rate
+
+    for text, label, *_ in rows:
+        features = list(zip(*map(np.ndarray.tolist, next(language_id._tf_idf([text], idf).rows()))))
+        odds = [exp(sum(x * weight(3 * slot + k) for slot, x in features)) for k in range(3)]
+        for slot, x in features:
+            for k in range(3):
+                cell, gradient = 3 * slot + k, x * (odds[k] / sum(odds) - (k == label))
+                sigma = (sqrt(n[cell] + gradient**2) - sqrt(n[cell])) / training.alpha
+                z[cell] += gradient - sigma * weight(cell)
+                n[cell] += gradient**2
+
+    shard = table(spark, rows, "text string, label int, rank long, shard long")
+    zeros = np.zeros((len(idf), 3), np.float32)
+    learned = language_id._epoch(shard, idf, zeros, zeros, training).to_pydict()
+    for name, expected in (("z", z), ("n", n)):
+        assert dict(zip(learned["cell"], learned[name])) == pytest.approx(dict(expected), abs=1e-4)
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    def predictions(folder, held_out_label):
+        rows = [
+            (key, text, (held_out_label or lang) if crc32(b"%d" % key) % 4 == 2 else lang)
+            for key, (text, lang) in enumerate(examples(90))
+        ]
+        docs = table(spark, rows, f"doc_id long, {LABELLED}")
+        docs.write.parquet(f"{folder}/documents.parquet")
+        return sorted(jobs.predict_languages(spark, str(folder)).collect())
+
+    assert predictions(tmp_path / "true", None) == predictions(tmp_path / "false", "zz")
