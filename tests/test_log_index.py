@@ -120,7 +120,7 @@ def test_the_stored_side_is_never_exchanged(spark, tables, grown_stores, job):
 
 def test_jobs_answer_from_the_index_what_is_specified(spark, odd_dir, store_dir):
     maintenance.index_revision_log(spark, odd_dir, store_dir)
-    names = ["current_revisions", "detect_changes", "db_info", "revs_diff", "missed_late_changes"]
+    names = ["current_revisions", "detect_changes", "db_info", "revs_diff", "all_docs", "bulk_get"]
 
     def check(name):
         expected = query(odd_dir, specifications()[name].sql).to_pylist()

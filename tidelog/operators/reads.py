@@ -46,10 +46,15 @@ def _current_revs(log: DataFrame, items: DataFrame) -> DataFrame:
     return states.select(*DOCUMENT, F.col("current_rev").alias("rev"))
 
 
+def listed_keys(requests: DataFrame) -> DataFrame:
+    """One row per parsed `_all_docs` request and distinct replicated `id`."""
+    listed = requests.select(*REQUEST, F.explode(F.array_distinct("arguments")).alias("id"))
+    return listed.where(ids.local_id("id").isNull())
+
+
 def all_docs(requests: DataFrame, records: DataFrame, log: DataFrame) -> DataFrame:
     """Per parsed `_all_docs` request, its replicated ids that have a record and a current rev."""
-    listed = requests.select(*REQUEST, F.explode(F.array_distinct("arguments")).alias("id"))
-    keys = listed.where(ids.local_id("id").isNull())
+    keys = listed_keys(requests)
     found = lookup(keys, _current_revs(log, keys).join(records, DOCUMENT), DOCUMENT, "inner")
     return found.withColumn("total_rows", F.count("*").over(Window.partitionBy("request_id")))
 

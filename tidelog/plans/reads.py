@@ -17,6 +17,16 @@ from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 
 
+def _look_up_keys(gateway: Gateway, requests: DataFrame) -> DataFrame:
+    history = gateway.history_around(reads.listed_keys(requests))
+    return reads.all_docs(requests, gateway.records, history)
+
+
+def _look_up_pairs(gateway: Gateway, requests: DataFrame) -> DataFrame:
+    pairs = reads.distinct_pairs(requests)
+    return reads.bulk_get(pairs, gateway.records, gateway.history_around(pairs))
+
+
 def revs_diff(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -45,7 +55,7 @@ def all_docs(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        found = materialize(reads.all_docs(requests, gateway.records, gateway.log))
+        found = materialize(_look_up_keys(gateway, requests))
         output.json("responses", responses.all_docs_responses(requests, found))
         return found.select("request_id", "id", *TENANT, "rev", "last_update", "body", "total_rows")
 
@@ -56,7 +66,7 @@ def nest_all_docs(spark: SparkSession, input_dir: str, store_dir: str | None = N
     """Answer each key lookup with one nested row: its `total_rows`, and its `rows` in id order."""
     gateway = Gateway(spark, input_dir, store_dir)
     requests = materialize(well_formed(gateway.registered("sync_requests"), "_all_docs"))
-    found = reads.all_docs(requests, gateway.records, gateway.log)
+    found = _look_up_keys(gateway, requests)
     nested = responses.per_request(requests, found, F.struct("id", "rev", "body"))
     return nested.selectExpr(*REQUEST, "bigint(size(items)) AS total_rows", "items AS rows")
 
@@ -71,8 +81,7 @@ def bulk_get(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        pairs = reads.distinct_pairs(requests)
-        answers = materialize(reads.bulk_get(pairs, gateway.records, gateway.log))
+        answers = materialize(_look_up_pairs(gateway, requests))
         groups = reads.group_by_document(answers)
         output.json("responses", responses.bulk_get_responses(groups), keep_nulls=False)
         return answers.select("request_id", "id", "rev", *TENANT, "ok", "error", "reason", "body")
@@ -87,7 +96,7 @@ def nest_bulk_get(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        answers = reads.bulk_get(reads.distinct_pairs(requests), gateway.records, gateway.log)
+        answers = _look_up_pairs(gateway, requests)
         groups = materialize(reads.group_by_document(answers))
         output.json("responses", responses.bulk_get_responses(groups), keep_nulls=False)
         fields = ("rev", "body", "error", "reason")
@@ -104,7 +113,7 @@ def answer_bulk_get(
     gateway, output = Gateway(spark, input_dir, store_dir), Output(spark, output_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        answers = reads.bulk_get(reads.distinct_pairs(requests), gateway.records, gateway.log)
+        answers = _look_up_pairs(gateway, requests)
         replies = responses.bulk_get_replies(requests, reads.group_by_document(answers))
         results = json_values.to_text("results", keep_nulls=False)
         replies = materialize(replies.withColumn("results", results))
@@ -171,7 +180,7 @@ def filter_current_revs(
     """Keep the requested revisions that are current: the only ones worth fetching a body for."""
     gateway = Gateway(spark, input_dir, store_dir)
     pairs = materialize(reads.distinct_pairs(well_formed(gateway.requests, "_bulk_get")))
-    return reads.filter_current_revs(pairs, gateway.log).select(pairs.columns)
+    return reads.filter_current_revs(pairs, gateway.history_around(pairs)).select(pairs.columns)
 
 
 def unserved_requests(
@@ -180,4 +189,4 @@ def unserved_requests(
     """List the requested revisions that can't be served, and why."""
     gateway = Gateway(spark, input_dir, store_dir)
     pairs = materialize(reads.distinct_pairs(well_formed(gateway.requests, "_bulk_get")))
-    return reads.unserved_requests(pairs, gateway.records, gateway.history)
+    return reads.unserved_requests(pairs, gateway.records, gateway.history_around(pairs))
