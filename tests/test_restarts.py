@@ -21,7 +21,9 @@ NEW_WORK = {
     "capture_and_serve_feed": "minted",
     "capture_changes": "true",
     "capture_since_checkpoint": "true",
+    "evolve_collection_tables": "false",
     "import_revision_store": "false",
+    "index_revision_log": "false",
     "ingest_writes": "seq IS NOT NULL",
     "ingest_writes_by_batch": "seq IS NOT NULL",
     "prune_local_docs": "dropped > 0",

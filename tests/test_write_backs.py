@@ -127,3 +127,11 @@ def test_a_stopped_command_can_be_run_again_unchanged(spark, tables, store_dir,
 
     with pytest.raises(FileExistsError, match="another task"):
         job(spark, tables(sync_requests=requests * 2, **rows), store_dir, output_dir)
+
+
+def test_a_stream_counts_nothing_twice_in_a_restored_store(spark, tables, store_dir, output_dir):
+    input_dir = tables(**LAGGING)
+    stream_db_info(spark, input_dir, store_dir, Follow())
+    maintenance.dump_and_restore_store(spark, input_dir, store_dir, output_dir)
+    again = stream_db_info(spark, input_dir, f"{output_dir}/store", Follow())
+    assert values(again, "update_seq", "doc_count") == [(3, 3)]

@@ -48,9 +48,9 @@ def evolve_collection_tables(
     slim = parsed.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
     by_day = materialize(slim, partition_by=["day"])
     contents = [F.count("*"), F.bit_xor(F.xxhash64("arrival_no", "polled_at"))]
-    loads = by_day.groupBy(F.col("day").cast("string")).agg(F.min("day"), *contents).collect()
+    loads = by_day.groupBy(F.unix_date("day"), F.col("day").cast("string")).agg(*contents)
 
-    for day, _, *content in sorted(loads, key=lambda load: load[1]):
+    for _, day, *content in sorted(loads.collect()):
         if store.notes.get(f"loaded/{day}") != content:
             with scratch_scope():
                 changes = _load(store, by_day.where(F.col("day") == day), max_columns)

@@ -31,6 +31,7 @@ from tidelog.sources.gateway import (
     INDEX,
     OWN_TABLES,
     Gateway,
+    derived,
     origin,
     whole_log,
 )
@@ -222,7 +223,7 @@ def scope_tenant(
     dbname: str = defaults.DBNAME,
 ) -> DataFrame:
     """Write all that the gateway holds for one database as a `store` of its own, and list it."""
-    tables = _state_of(Gateway(spark, input_dir, store_dir), _GATEWAY_TABLES, (appid, dbname))
+    tables = _portable_state(Gateway(spark, input_dir, store_dir), (appid, dbname))
     return _contents(_new_store(Output(spark, output_dir).folder / "store", tables)).drop(*TENANT)
 
 
@@ -231,11 +232,11 @@ def dump_and_restore_store(
 ) -> DataFrame:
     """Back up the gateway's tables as a text `dump`, and prove it by restoring it to a `store`.
 
-    The dump has every table of the store, so write-backs that no export shows yet survive too.
+    The dump also has the store's waiting edits and the write-backs that no export shows yet.
     Returns every restored row of the registry, the log, the checkpoints and the local documents.
     """
     output = Output(spark, output_dir)
-    tables = _state_of(Gateway(spark, input_dir, store_dir), _GATEWAY_TABLES)
+    tables = _portable_state(Gateway(spark, input_dir, store_dir))
     keys = {name: layout.key for name, layout in TABLES.items()}
     keys |= {"feed_heads": TENANT, ARCHIVE: POSITION, HANDLED_POLLS: DOCUMENT}
     if "seq" in tables["revstore"].columns:
@@ -261,6 +262,14 @@ def _state_of(
     return {name: gateway.table(name, tenant) for name in names} | scoped
 
 
+def _portable_state(
+    gateway: Gateway, tenant: tuple[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """What a new store gets. Streams start afresh there, and so derive their tables anew."""
+    tables = _state_of(gateway, _GATEWAY_TABLES, tenant)
+    return {name: rows for name, rows in tables.items() if derived(name) not in gateway.store.notes}
+
+
 def _new_store(folder: Location, tables: dict[str, DataFrame]) -> Store:
     store = Store(folder.spark, folder)
     if store.version:

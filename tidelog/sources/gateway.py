@@ -271,6 +271,11 @@ def origin(name: str) -> str:
     return f"origin/{name}"
 
 
+def derived(name: str) -> str:
+    """The note that marks a stream's table as good only together with that stream's checkpoint."""
+    return f"derived/{name}"
+
+
 def _key(name: str) -> list[str]:
     return TABLES[name].key if name in TABLES else DOCUMENT
 

@@ -8,7 +8,7 @@ from tidelog.operators.joins import REMOVED, add_totals, lookup, narrow_to
 from tidelog.operators.local_docs import slowest_cursors
 from tidelog.operators.log import assign_seq, feed_heads, last_applied, with_head
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
-from tidelog.sources.gateway import Gateway
+from tidelog.sources.gateway import Gateway, derived
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
@@ -138,7 +138,8 @@ def stream_db_info(
         new = materialize(with_head(own, counted).where("seq > head"))
         if not new.isEmpty():
             latest = rows_of(new.withColumn("global_seq", F.col("seq") + _AFTER_ALL_EXPORTED))
-            gateway.commit(changes_for(latest) | {"counted_heads": Upsert(feed_heads(new), TENANT)})
+            changes = changes_for(latest) | {"counted_heads": Upsert(feed_heads(new), TENANT)}
+            gateway.commit(changes, {derived("counted_heads"): True})
     return gateway.store.read("db_info")
 
 

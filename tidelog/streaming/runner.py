@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tidelog.sources.files import Location
-from tidelog.sources.gateway import Gateway
+from tidelog.sources.gateway import Gateway, derived
 from tidelog.sources.scratch import materialize, scratch_scope
 from tidelog.sources.store import Change
 from tidelog.streaming.delivery import Delivery, Sources
@@ -37,13 +37,19 @@ def run_stream(
     sources = Sources(gateway.inputs, order, stream_folder(gateway, name), in_turn)
     progress = f"last_batch/{name}"
 
+    def commit(rows: DataFrame, number: int) -> None:
+        changes = changes_for(rows)
+        # A stream into the log can tell from the log what it has seen. Any other would count twice.
+        marks = {} if "revstore" in changes else dict.fromkeys(map(derived, changes), True)
+        gateway.commit(changes, marks | {progress: number}, bucket_log=True)
+
     def commit_batch(batch: DataFrame, number: int) -> None:
         gateway.inputs.refresh()
         with scratch_scope():
             # Even a skipped batch has to be computed, since that is what advances Spark's state.
             rows = materialize(batch, gateway.spark)
             if number > gateway.store.notes.get(progress, -1):
-                gateway.commit(changes_for(rows), {progress: number}, bucket_log=True)
+                commit(rows, number)
                 after_commit()
 
     gateway.inputs.check(*[table for table in order if gateway.inputs.has_files(table)])
@@ -53,5 +59,4 @@ def run_stream(
     delivery.run(sources, writer, commit_batch)
 
     if progress not in gateway.store.notes:
-        nothing = gateway.spark.createDataFrame([], stream.schema)
-        gateway.commit(changes_for(nothing), {progress: -1}, bucket_log=True)
+        commit(gateway.spark.createDataFrame([], stream.schema), -1)
