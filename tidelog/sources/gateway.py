@@ -220,7 +220,8 @@ class Gateway:
             # Appended rows have new keys, so there is nothing to look up.
             before = self.table(name).limit(0)
             if isinstance(change, Upsert):
-                before = narrow_to(self.table(name), rows := materialize(rows), key)
+                rows = materialize(rows)
+                before = self.table(name).join(rows, key, "left_semi")
             notes.append(exports.replaced_versions(rows, before, noted, key))
             standing = [*[earlier.join(rows, key, "left_anti") for earlier in standing], rows]
         if is_stored:
