@@ -30,6 +30,35 @@ def test_links_equal_brute_force_when_clusters_outgrow_windows_and_blocks(spark,
     assert max(links for _, links in expected.values()) > 100
 
 
+def random_walk(steps, random):
+    """Unit vectors of which each is linked to the next, and now and then to the one after that."""
+    walk = [np.eye(64)[0]]
+    for stride in random.standard_normal((steps - 1, 64)):
+        ahead = walk[-1] + 0.15 * stride / np.linalg.norm(stride)
+        walk.append(ahead / np.linalg.norm(ahead))
+    return np.array(walk)
+
+
+def test_of_a_long_chain_only_the_crowds_are_compared_block_against_block(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    chain = random_walk(1_500, random)
+    crowds = np.repeat(chain[[300, 900]], 150, axis=0) + random.normal(0, 0.015, (300, 64))
+    vectors = np.concatenate([chain, crowds, chain[295:305], crowds[:5]])
+    crowd_sizes, links_in_crowds = [], embedding_dedup._links_in_crowds
+
+    def watched(crowds, *rest):
+        crowd_sizes.extend(size for _, size in crowds.groupBy("crowd").count().collect())
+        return links_in_crowds(crowds, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_links_in_crowds", watched)
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTORS)
+    found = near_duplicate_vectors(rows).collect()
+    expected = brute_force(vectors, np.zeros(len(vectors)))
+    assert {row.vec_id: (row.component_id, row.n_links) for row in found} == expected
+    assert {row.component_id for row in found} == {0}
+    assert sum(size > 150 for size in crowd_sizes) == 2 and sum(crowd_sizes) < 400
+
+
 def test_a_window_reaches_across_the_partitions_of_the_sort(spark):
     """Vectors of one direction have equal hashes, and the one pass has only a chain to go by."""
     rows = table(spark, [(n, [2.0**n, 0.0], 1) for n in range(60)], VECTORS)

@@ -6,12 +6,16 @@ only with a window of those that follow it. The links of all passes are united i
 
 The passes are one sort of hashes, without the vectors. Neighbours whose hashes differ in few bits
 form a *candidate set*, and a set fetches its vectors once, however many passes have found it.
+
+A set lists its verified pairs, unless more than a window of its vectors lie close together. There
+the window is too short and the pairs are too many, so what the links connect becomes a *crowd*, in
+which they are counted block against block. A sparse component costs no more than its links.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import accumulate
-from math import acos, ceil, comb, log, log2, pi
+from math import acos, ceil, comb, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,7 @@ _MISS = 1e-6
 # The chance that one pass finds such a pair's hashes too different. More passes make up for it.
 _SCREENED_OUT = 0.01
 
-# A task works on this many consecutive rows of the sort, or on two such blocks of a component.
+# A task works on this many consecutive rows of the sort, or on two such blocks of a crowd.
 _BLOCK_ROWS = 1_024
 
 # An entry of the sort. A `lane` stands for one pass over one group of comparable vectors.
@@ -56,9 +60,9 @@ def near_duplicate_vectors(
     have the same length and the same non-null value of `within`. `component_id` is the least key
     that links lead to, and `kept` says whether that is the row's own.
 
-    The window caps nothing: a component may be far larger, so its links are then counted exactly,
-    block against block. Only a link that alone joins two components can be missed. By default
-    `passes` follows from `passes_needed`.
+    The window caps nothing: where close vectors outnumber it, their links are counted exactly. Any
+    other link is missed only if all passes miss it. By default `passes` follows from
+    `passes_needed`.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Every row is a vector, so repeated rows are linked to each other. A row with a null key
@@ -73,10 +77,9 @@ def near_duplicate_vectors(
 
     passes = passes or passes_needed(items.count(), threshold, window)
     candidates = materialize(_candidates(_entries(items, passes), threshold, window))
-    edges = materialize(_verified_edges(candidates, items, threshold))
+    edges = materialize(_verified_edges(candidates, items, threshold, window))
 
-    members = materialize(duplicates.connected_components(edges))
-    classes = duplicates.item_classes(items, _count_links(members, items, threshold))
+    classes = duplicates.item_classes(items, _linked_nodes(edges, items, threshold))
     return duplicates.row_classes(rows, classes).select(
         F.col("id").alias(key), "n_links", F.col("class_id").alias("component_id"), "kept"
     )
@@ -206,22 +209,63 @@ def _candidate_sets(block: np.ndarray, window: int, most_flips: int) -> pa.ListA
     return as_lists(sizes[sizes > 1], nodes[np.lexsort((nodes, roots))])
 
 
-def _verified_edges(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """Edges from `node` to `root` that connect just what the links within the sets do."""
+def _verified_edges(
+    candidates: DataFrame, items: DataFrame, threshold: float, window: int
+) -> DataFrame:
+    """The links within the sets, each as an edge from its greater `node` to its lesser, `root`.
+
+    A link is `crowded` if more than a window of vectors lie within two links' angle of either end.
+    For those a set gives at most one edge per node, which connect just what the links do.
+    """
+    two_links = cos(2 * acos(threshold))
 
     def verify_set(rows: pa.Table) -> pa.Table:
         nodes, directions = rows["node"].to_numpy(), _directions(rows["vector"].combine_chunks())
-        left, right = np.nonzero(np.triu(_cosines(directions, directions) >= threshold, 1))
-        roots = nodes[duplicates.local_roots(len(nodes), left, right)]
-        return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+        cosines = _cosines(directions, directions)
+        left, right = np.nonzero(np.triu(cosines >= threshold, 1))
+        dense = (cosines >= two_links).sum(axis=1) > window
+        crowded = dense[left] | dense[right]
+        roots = nodes[duplicates.local_roots(len(nodes), left[crowded], right[crowded])]
+        spanning = np.column_stack([nodes, roots])[nodes != roots]
+        listed = np.column_stack([nodes[left], nodes[right]])[~crowded]
+        lesser, greater = np.sort(np.concatenate([spanning, listed])).T
+        spans = np.arange(len(lesser)) < len(spanning)
+        return pa.table({"node": greater, "root": lesser, "crowded": spans})
 
     fetched = candidates.join(items.select("node", "group", "vector"), "node")
     sets = fetched.groupBy("candidate_set", "group")
-    return sets.applyInArrow(verify_set, "node long, root long")
+    return sets.applyInArrow(verify_set, "node long, root long, crowded boolean")
+
+
+def _linked_nodes(edges: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Each linked `node` with its `component` and its number of `links`, over all passes."""
+    crowds = materialize(
+        duplicates.connected_components(edges.where("crowded")).toDF("node", "crowd")
+    )
+    pairs = materialize(_pairs_beyond(crowds, edges.where("NOT crowded")))
+
+    both_ways = pairs.union(pairs.select("root", "node"))
+    copies = items.select(F.col("node").alias("root"), F.col("copies").alias("links"))
+    listed = both_ways.join(copies, "root").select("node", "links")
+    counts = listed.union(_links_in_crowds(crowds, items, threshold))
+    members = duplicates.connected_components(pairs.union(crowds))
+    return counts.groupBy("node").agg(F.sum("links").alias("links")).join(members, "node")
+
+
+def _pairs_beyond(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct links that don't lie within a crowd. A node has at most a window's per pass."""
+    return (
+        links.select("node", "root")
+        .distinct()
+        .join(crowds, "node", "left")
+        .join(crowds.toDF("root", "root_crowd"), "root", "left")
+        .where("(crowd = root_crowd) IS NOT TRUE")
+        .select("node", "root")
+    )
 
 
-def _count_links(members: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """Each member's exact number of `links` within its component. Only counts leave a task."""
+def _links_in_crowds(crowds: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Each `node`'s exact number of `links` to each block of its crowd. No pair leaves a task."""
 
     def count_tile(tile: pa.Table) -> pa.Table:
         directions = _directions(tile["vector"].combine_chunks())
@@ -230,17 +274,15 @@ def _count_links(members: DataFrame, items: DataFrame, threshold: float) -> Data
         linked = (_cosines(directions[low], directions[high]) >= threshold) & (low[:, None] != high)
         links = np.zeros(len(tile), np.int64)
         links[low], links[high] = linked @ copies[high], copies[low] @ linked
-        return tile.select(["node", "component"]).append_column("links", pa.array(links))
+        return tile.select(["node"]).append_column("links", pa.array(links))
 
-    parts = members.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts"))
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts"))
     return (
-        lookup(members, parts, ["component"], "inner")
+        lookup(crowds, parts, ["crowd"], "inner")
         .join(items.select("node", "copies", "vector"), "node")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .groupBy("component", "low", "high")
-        .applyInArrow(count_tile, "node long, component long, links long")
-        .groupBy("node", "component")
-        .agg(F.sum("links").alias("links"))
+        .groupBy("crowd", "low", "high")
+        .applyInArrow(count_tile, "node long, links long")
     )
