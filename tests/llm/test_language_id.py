@@ -65,6 +65,26 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
     assert np.mean([score for _, score in predicted]) == pytest.approx(accuracy, abs=0.05)
 
 
+@pytest.mark.parametrize("per_language, set_aside", [(1, 0), (2, 1), (12, 3)])
+def test_languages_with_few_texts_are_calibrated_too(spark, monkeypatch, per_language, set_aside):
+    labels, temperature = [], language_id._temperature
+
+    def watched(examples, model):
+        labels.extend(row.label for row in examples.collect())
+        return temperature(examples, model)
+
+    monkeypatch.setattr(language_id, "_temperature", watched)
+    docs = table(spark, examples(3 * per_language) * 2, LABELLED)
+    model = train_language_model(docs, Training(epochs=1))
+    assert sorted(labels) == sorted([0, 1, 2] * set_aside)
+    assert (model.temperature != 1) == bool(set_aside)
+
+
+def test_not_every_text_can_be_set_aside():
+    with pytest.raises(ValueError, match="calibration_every"):
+        Training(calibration_every=1)
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([("ka", "aa")], ("aa", 1.0))])
 def test_with_no_language_or_one(spark, rows, expected):
     assert train_language_model(table(spark, rows, LABELLED)).predict(["lo"]) == [expected]

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.executors import prepare, share
@@ -35,9 +35,6 @@ MAX_LANGUAGES = 256
 _SHARD_TEXTS = 4_000
 _SHARD_CHARS = 12_000_000
 
-# One in so many examples is set aside for the temperature, in languages that have enough.
-_CALIBRATION_EVERY = 5
-_CALIBRATION_MIN_TEXTS = 20
 _TEMPERATURES = np.geomspace(1 / 16, 16, 161)
 
 _LETTER = regex.compile(r"\p{L}")
@@ -50,6 +47,10 @@ class Training:
     Document frequencies are counted over all labelled texts. The weights are fitted on a sample,
     drawn by hash, of about `texts_per_language` distinct texts at most. `alpha` and `beta` set
     FTRL's learning rate, and `l1` and `l2` are its penalties.
+
+    Of each language's sample, one text in `calibration_every` is set aside for the temperature,
+    starting with the second. So every language is learned, and every one with two distinct texts
+    takes part in the calibration. Only if none has two does the temperature stay 1.
     """
 
     texts_per_language: int = 5_000
@@ -58,6 +59,11 @@ class Training:
     beta: float = 0.05
     l1: float = 0.01
     l2: float = 0.01
+    calibration_every: int = 5
+
+    def __post_init__(self) -> None:
+        if self.calibration_every < 2:
+            raise ValueError("calibration_every must be at least 2, to leave texts to learn from")
 
 
 class _Vectors(NamedTuple):
@@ -132,7 +138,7 @@ def train_language_model(
     model = LanguageModel(sorted(sizes), idf, np.zeros((_SLOTS, len(sizes)), np.float32))
     if len(sizes) < 2:
         return model
-    sample = _sample(labelled, sizes, training.texts_per_language)
+    sample = _sample(labelled, sizes, training)
     model = replace(model, weights=_fit(sample.where("NOT set_aside"), model, training))
     return replace(model, temperature=_temperature(sample.where("set_aside"), model))
 
@@ -175,20 +181,21 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+def _sample(labelled: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
     """The examples, with the number of their language as `label` and a random `rank`."""
     languages = sorted(sizes)
     label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     size = F.get(F.lit([float(sizes[language]) for language in languages]), label)
     draw = F.pmod(F.xxhash64("text", F.lit("draw")), 1 << 40) / (1 << 40)
-    fold = F.pmod(F.xxhash64("text", F.lit("fold")), _CALIBRATION_EVERY)
-    examples = labelled.where(draw * size < per_language).distinct()
+    examples = labelled.where(draw * size < training.texts_per_language).distinct()
+    shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit("fold")))
+    fold = (F.row_number().over(shuffled) - 1) % training.calibration_every
     return materialize(
         examples.select(
             "text",
             label.alias("label"),
             F.xxhash64("text", "lang").alias("rank"),
-            ((fold == 0) & (size >= _CALIBRATION_MIN_TEXTS)).alias("set_aside"),
+            (fold == 1).alias("set_aside"),
         )
     )
 
