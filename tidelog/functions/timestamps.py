@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import json_values
 from tidelog.functions.expressions import bind, or_zero
+from tidelog.functions.free_times import ORDERS, free_micros
 
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MONTH = "|".join(_MONTHS)
@@ -48,6 +49,11 @@ def spelled_instant(json_type: Column, text: Column, formats: Sequence[str] = ()
     if formats:
         declared = declared_instant(F.when(json_type == "string", text), formats)
         micros = F.coalesce(micros, F.unix_micros(declared))
+    return instant_in_range(micros)
+
+
+def instant_in_range(micros: Column) -> Column:
+    """The instant so many microseconds after the epoch, null outside the years 1 to 9999."""
     in_range = F.filter(F.array(micros), lambda at: at.between(_FIRST_MICRO, _LAST_MICRO))
     return F.timestamp_micros(F.get(in_range, 0))
 
@@ -55,14 +61,22 @@ def spelled_instant(json_type: Column, text: Column, formats: Sequence[str] = ()
 def declared_instant(text: Column, formats: Sequence[str]) -> Column:
     """The instant that a text names in the first of Spark's datetime patterns to fit, else null.
 
-    No zone means UTC. Spark's JSON reader does the work, because it can be told so.
+    No zone means UTC. Spark's JSON reader does the work, because it can be told so. In place of a
+    pattern, `day_first` or `month_first` accepts any free-form date, preferring that order.
     """
     wrapped = F.to_json(F.struct(text.alias("at")))
-    return F.coalesce(*[F.from_json(wrapped, "at timestamp", _in_utc(f))["at"] for f in formats])
+
+    def read(pattern: str) -> Column:
+        if pattern in ORDERS:
+            return instant_in_range(free_micros(text, pattern))
+        return F.from_json(wrapped, "at timestamp", _in_utc(pattern))["at"]
+
+    return F.coalesce(*map(read, formats))
 
 
 def declared_text(instant: Column, pattern: str) -> Column:
-    """An instant as a UTC clock shows it, in one of Spark's datetime patterns."""
+    """An instant as a UTC clock shows it, in a datetime pattern; for a free form, in ISO 8601."""
+    pattern = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX" if pattern in ORDERS else pattern
     return F.get_json_object(F.to_json(F.struct(instant.alias("at")), _in_utc(pattern)), "$.at")
 
 

@@ -24,6 +24,11 @@ def parse_polls(polled: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     `is_object` tells whether the record is a JSON object at all, and `kind` how its update time
     was given: as a 'number', as 'text', or 'none'. `formats` are further patterns for such texts.
     """
+    return spelled_polls(polled, formats).drop("time_text")
+
+
+def spelled_polls(polled: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
+    """`parse_polls`, with each update time also as it was written, in `time_text`."""
     members, time, time_type = F.col("members"), F.col("time"), F.col("time_type")
     parsed = compute_once(polled, members=json_values.parse_object("record", exact_numbers=False))
     spelled = compute_once(
@@ -40,6 +45,7 @@ def parse_polls(polled: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
         "last_update",
         members.isNotNull().alias("is_object"),
         kind.otherwise("none").alias("kind"),
+        "time_text",
     )
 
 

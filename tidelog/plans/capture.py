@@ -10,10 +10,11 @@ from tidelog import defaults
 from tidelog.functions import revisions
 from tidelog.functions.expressions import is_true
 from tidelog.operators import capture, checkpoints, documents
-from tidelog.operators.joins import stack, top_rows
+from tidelog.operators.joins import REMOVED, stack, top_rows
 from tidelog.operators.log import feed_heads, history_of, log_entries, with_head, with_last_seq
 from tidelog.operators.ordering import over_groups, row_number
 from tidelog.operators.tenants import only_registered
+from tidelog.operators.time_recovery import RECOVERED, recover_times
 from tidelog.schemas import DOCUMENT, TENANT
 from tidelog.session import in_parallel
 from tidelog.sources.gateway import HANDLED_POLLS, Gateway, whole_log
@@ -38,9 +39,16 @@ def checkpoints_after(
     return Append(checkpoints.unrecorded(reported, gateway.checkpoints))
 
 
-def rejected_polls(screened: DataFrame) -> Change:
-    """The change that quarantines the rejected rows of `screen_polls`, each of them once."""
-    return Upsert(screened.where("reason IS NOT NULL").drop("id", "last_update"), ["arrival_no"])
+def rejected_polls(screened: DataFrame, recovered: DataFrame | None = None) -> Change:
+    """The change that quarantines the rejected rows of `screen_polls`, each of them once.
+
+    Those `recovered` rows that are now accepted leave the quarantine, if they were in it.
+    """
+    rows = screened.where("reason IS NOT NULL")
+    if recovered is not None:
+        released = screened.where("reason IS NULL").join(recovered, "arrival_no", "left_semi")
+        rows = stack([rows, released]).withColumn(REMOVED, F.isnull("reason"))
+    return Upsert(rows.drop("id", "last_update"), ["arrival_no"])
 
 
 def scan_from_marks(
@@ -79,16 +87,23 @@ def capture_changes(
     store_dir: str | None = None,
     clock: datetime = defaults.CLOCK,
     formats: Sequence[str] = (),
+    lenient: bool = False,
 ) -> DataFrame:
     """Turn polled records into new revisions in each tenant's log and feed.
 
     Per document the last usable row to arrive is compared with the current revision, unless the
     store has handled that row or a later one: an old poll mustn't undo what was pushed since. The
     new revisions, a checkpoint for each polled tenant and the rejected rows are committed together.
-    `formats` are as for `normalize_timestamps`. Returns one row per new revision.
+    `formats` are as for `normalize_timestamps`. A `lenient` capture also takes the times that
+    `recover_update_times` finds, and releases their rows from the quarantine. Returns one row per
+    new revision.
     """
     gateway = Gateway(spark, input_dir, store_dir)
-    polls = capture.parse_polls(gateway.polls, formats)
+    polls, recovered = capture.spelled_polls(gateway.polls, formats), None
+    if lenient:
+        polls = recover_times(polls)
+        recovered = polls.where(F.col("reading").isin(*RECOVERED))
+    polls = polls.drop("time_text", "reading")
     screened, heads = in_parallel(
         spark,
         lambda: materialize(capture.screen_polls(polls, gateway.registry)),
@@ -106,7 +121,7 @@ def capture_changes(
         {
             "revstore": Append(captured_entries(captured)),
             "feed_checkpoints": checkpoints_after(gateway, polled_tenants, captured, clock),
-            "rejected_polls": rejected_polls(screened),
+            "rejected_polls": rejected_polls(screened, recovered),
             HANDLED_POLLS: Upsert(latest, DOCUMENT),
         }
     )
@@ -227,12 +242,26 @@ def normalize_timestamps(
 
     Epoch seconds, ISO 8601, HTTP dates and dates like `Mar 4 2025` are always read. Other texts are
     tried in the `formats` given, which are Spark's datetime patterns, such as `dd.MM.yyyy HH:mm`.
+    The format `day_first` or `month_first` takes any free-form date, preferring that order.
     """
     polls = capture.parse_polls(Gateway(spark, input_dir).polls, formats)
     readable = F.isnotnull("last_update").alias("readable")
     return polls.select("arrival_no", "kind", readable, "last_update")
 
 
+def recover_update_times(
+    spark: SparkSession, input_dir: str, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read polled update times however they are spelled, learning each tenant's order of dates.
+
+    Beyond `normalize_timestamps`, this reads epochs that are quoted or finer than seconds, and
+    dates like `March 4th, 2025 at 9 pm` or `04.03.25`. Returns for each polled row its
+    `last_update`, null if that is still unknown, and as `reading` how it was read or why it wasn't.
+    """
+    polls = capture.spelled_polls(Gateway(spark, input_dir).polls, formats).drop("record")
+    return recover_times(polls).select("arrival_no", *TENANT, "id", "reading", "last_update")
+
+
 def dedup_source_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep each document's last polled row, and show where an older version arrived last."""
     polls = capture.usable_polls(Gateway(spark, input_dir).polls)
