@@ -121,6 +121,26 @@ def test_a_stop_around_the_save_delivers_once_and_reverts_nothing(
     assert values(log.where("seq = 3"), "rev", "last_update") == [("2-b", saved_at)]
 
 
+def test_a_quarantined_record_is_captured_once_its_time_can_be_read(
+    spark, tables, tmp_path, store_dir
+):
+    times = {"a": "2025-03-04 00:01", "b": "March 4th, 2025 at 12:02 am", "c": "soon"}
+    application_with_text_times(tmp_path / "main", "main", ["yyyy-MM-dd HH:mm"], **times)
+    application_with_text_times(tmp_path / "away", "away", ["yyyy-MM-dd HH:mm"], d="soon")
+    registry = [{"dbname": name, "endpoint": str(tmp_path / name)} for name in ("main", "away")]
+    input_dir = tables(app_dbs=registry)
+    sync_tenant_endpoints(spark, input_dir, store_dir, at(60))
+
+    # The checkpoint has passed the record by the time that its spelling is declared.
+    (tmp_path / "main/endpoint.json").write_text(json.dumps({"time_formats": ["month_first"]}))
+    (tmp_path / "away/records.parquet").unlink()
+    sync_tenant_endpoints(spark, input_dir, store_dir, at(120))
+    logged = values(stored(spark, store_dir, "revstore"), "seq", "id", "last_update")
+    assert logged == [(1, "a", at(1)), (2, "b", at(2))]
+    quarantined = values(stored(spark, store_dir, "rejected_records"), "dbname", "id")
+    assert quarantined == [("away", "d"), ("main", "c")]
+
+
 def test_a_fetch_tells_absent_records_from_unusable_endpoints(spark, tables, tmp_path, store_dir):
     application(tmp_path / "main", [{"id": "a", "body": "own"}])
     unusable = {"undeclared": [], "no list": "dd.MM.yyyy", "no pattern": ["dd.MM.yyyy ['"]}

@@ -19,7 +19,7 @@ from tidelog.session import in_parallel
 from tidelog.sources.endpoints import Endpoints
 from tidelog.sources.gateway import Gateway
 from tidelog.sources.scratch import materialize
-from tidelog.sources.store import Append, Replace, Upsert
+from tidelog.sources.store import Append, Replace
 
 # The edits that aren't logged yet, with their bodies.
 WAITING = "waiting_edits"
@@ -27,6 +27,9 @@ WAITING = "waiting_edits"
 # The log entries of saves that may or may not have arrived.
 IN_DOUBT = "entries_in_doubt"
 
+# The records whose update time couldn't be read when their tenant was last reached.
+REJECTED = "rejected_records"
+
 # Edits count in order of the run that first saw them, since each export numbers its own.
 _ARRIVAL = ["queued_at", "pos"]
 
@@ -40,6 +43,9 @@ def sync_tenant_endpoints(
     is read, logged or checkpointed; its edits wait in the store for a later run, and
     `endpoint_problems` says what went wrong. `clock` has to be taken before the job starts.
 
+    A record whose time can't be read waits in `rejected_records`. It is captured as soon as the
+    time can be, even if the checkpoint has passed it meanwhile.
+
     Returns per registered tenant whether it was `reachable`, how many revisions were `captured` and
     how many edits `delivered`, and afterwards its `waiting` edits, `records` and `last_seq`.
     """
@@ -83,9 +89,10 @@ def sync_endpoints(gateway: Gateway, endpoints: Endpoints, clock: datetime) -> D
     gateway.check_inputs("app_dbs", "revstore", "pushed_docs", "feed_checkpoints")
     logged = [_settle(gateway, endpoints)] if gateway.store.holds(IN_DOUBT) else []
     marks = checkpoints.scan_marks(gateway.checkpoints, gateway.heads)
+    rejected = gateway.store.read_or_empty(REJECTED, like=gateway.pushes.select(DOCUMENT))
     scanned, screened = in_parallel(
         gateway.spark,
-        lambda: endpoints.read(lambda records: _scan(records, marks, endpoints.tenants())),
+        lambda: endpoints.read(lambda rows: _scan(rows, marks, endpoints.tenants(), rejected)),
         lambda: materialize(writes.screen_pushes(gateway.pushes, gateway.registry)),
     )
     captured, waiting = in_parallel(
@@ -100,13 +107,14 @@ def sync_endpoints(gateway: Gateway, endpoints: Endpoints, clock: datetime) -> D
     resolved = materialize(writes.resolve_edits(edits, known, heads, _ARRIVAL))
     in_doubt = log_entries(resolved, last_update=clock).withColumn("save_id", F.lit(save_id))
     unreadable = scanned.where("unreadable_time IS NOT NULL").drop("last_update")
+    unreached = lookup(rejected, endpoints.tenants(), TENANT, "left_anti")
     gateway.commit(
         {
             "revstore": Append(captured),
             WAITING: Replace(waiting),
             IN_DOUBT: Append(in_doubt),
             "rejected_pushes": rejected_pushes(screened),
-            "rejected_records": Upsert(unreadable, DOCUMENT),
+            REJECTED: Replace(stack([unreadable, unreached])),
         }
     )
 
@@ -116,12 +124,15 @@ def sync_endpoints(gateway: Gateway, endpoints: Endpoints, clock: datetime) -> D
     return _report(gateway, endpoints, captured, stack(logged))
 
 
-def _scan(records: DataFrame, marks: DataFrame, tenants: DataFrame) -> DataFrame:
-    """One row per document that changed after its tenant's mark or has an unreadable time."""
+def _scan(
+    records: DataFrame, marks: DataFrame, tenants: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """One row per document that changed after its tenant's mark, or has or had a bad time."""
     changed = checkpoints.scan_changed_since(records, marks, tenants)
-    both = stack([changed, records.where("unreadable_time IS NOT NULL")]).where("id IS NOT NULL")
+    retried = records.where("last_update IS NOT NULL").join(rejected, DOCUMENT, "left_semi")
+    found = stack([changed, retried, records.where("unreadable_time IS NOT NULL")])
     times = [F.max(name).alias(name) for name in ("last_update", "unreadable_time")]
-    return both.groupBy(DOCUMENT).agg(*times)
+    return found.where("id IS NOT NULL").groupBy(DOCUMENT).agg(*times)
 
 
 def _capture(gateway: Gateway, scanned: DataFrame) -> DataFrame:
