@@ -1,17 +1,21 @@
-"""Scans of records that come in folders by tenant and period."""
+"""Scans and lookups of records that come in folders by tenant and period."""
 
+from functools import partial
 from pathlib import Path
 from shutil import copytree, ignore_patterns
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, at, dicts, query, scanned, settings, values
-from tidelog.catalog import specifications
+from tidelog.catalog import all_jobs, specifications
 from tidelog.functions.timestamps import utc_date
 from tidelog.plans.capture import capture_since_checkpoint, scan_changed_since
 from tidelog.plans.maintenance import partition_records
+from tidelog.plans.reads import fetch_by_keys
 from tidelog.plans.writes import ingest_writes
+from tidelog.session import in_parallel
 
 DAY, DAYS = 24 * 60, 6
 NAMES = ["idle", "2025", "007", ""]
@@ -69,10 +73,54 @@ def test_large_tenants_get_folders_of_their_own_and_small_ones_share(spark, tabl
 
 def test_pruning_loses_no_odd_row(spark, odd_dir, tmp_path):
     copy = without_records(odd_dir, tmp_path)
+
+    def check(name):
+        expected = query(odd_dir, specifications()[name].sql).to_pylist()
+        assert_same_rows(dicts(all_jobs()[name](spark, copy)), expected)
+
+    names = ["scan_changed_since", "fetch_by_keys", "all_docs", "bulk_get", "unserved_requests"]
     with settings(spark, AS_IF_LARGE):
         partition_records(spark, odd_dir, copy, period_days=3, group_rows=20)
-        found = dicts(scan_changed_since(spark, copy))
-    assert_same_rows(found, query(odd_dir, specifications()["scan_changed_since"].sql).to_pylist())
+        in_parallel(spark, *[partial(check, name) for name in names])
+
+
+def test_a_lookup_reads_only_the_row_groups_that_hold_its_ids(spark, tables, tmp_path):
+    # Every day's ids span the whole range, so only a Bloom filter can rule a file out.
+    records = [
+        {"dbname": name, "id": f"{n:03}", "last_update": at(n % DAYS * DAY) if n else None}
+        for name in ("main", "other")
+        for n in range(300)
+    ]
+    request = {"route": "_all_docs", "payload": '["000", "151", "151a"]'}
+    input_dir = tables(app_records=records, sync_requests=[request])
+    copy = without_records(input_dir, tmp_path)
+    partition_records(spark, input_dir, copy, period_days=1, group_rows=300)
+    chunks = f"parquet_metadata('{copy}/app_records.parquet/*/*/*.parquet')"
+    filtered = f"SELECT DISTINCT path_in_schema FROM {chunks} WHERE bloom_filter_offset IS NOT NULL"
+    assert duckdb.sql(filtered).fetchall() == [("id",)]
+
+    found = fetch_by_keys(spark, copy)
+    assert values(found, "dbname", "id") == [("main", "000"), ("main", "151")]
+    assert scanned(found, "app_records", "numFiles") == DAYS + 1
+    assert scanned(found, "app_records") == 1 + 300 // DAYS
+
+
+def test_write_backs_open_no_file_of_another_tenant(spark, tables, tmp_path, store_dir):
+    def export(folder, rev):
+        edit = {"dbname": "007", "id": "5", "rev": rev, "body": rev}
+        request = {"dbname": "007", "route": "_all_docs", "payload": '["4", "5"]'}
+        given = tables(**ONE_IDLE, pushed_docs=[edit], sync_requests=[request])
+        input_dir = partitioned_by(spark, given, folder, "appid", "dbname")
+        for file in Path(input_dir).glob("app_records.parquet/*/dbname=2025/*/*.parquet"):
+            # Corrupted for the test, so that opening the file fails the job.
+            file.write_bytes(bytes(file.stat().st_size))
+        return input_dir
+
+    first, second = export(tmp_path / "first", "1-a"), export(tmp_path / "second", "2-b")
+    for input_dir in (first, first, second):
+        ingest_writes(spark, input_dir, store_dir)
+    found = fetch_by_keys(spark, second, store_dir)
+    assert values(found, "id", "body") == [("4", None), ("5", "2-b")]
 
 
 def test_a_pruned_capture_still_honours_write_backs(spark, tables, tmp_path, store_dir):

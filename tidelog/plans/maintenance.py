@@ -35,6 +35,7 @@ from tidelog.sources.gateway import (
     origin,
     whole_log,
 )
+from tidelog.sources.layouts import bloom_filtered
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Replace, Store
@@ -132,11 +133,14 @@ def partition_records(
 
     With the result in the place of `app_records`, a tenant whose checkpoint is old makes a scan
     read its own group's folders, not everyone's. A tenant with `group_rows` records is a group by
-    itself. Returns the records as read back, with their `tenant_group` and `updated_until`.
+    itself. Lookups and write-backs open only their tenants' folders, and in them only the row
+    groups whose Bloom filter knows one of their ids.
+
+    Returns the records as read back, with their `tenant_group` and `updated_until`.
     """
     placed = periods.with_folders(Gateway(spark, input_dir).records, period_days, group_rows)
-    levels = [periods.GROUP, periods.PERIOD_END]
-    return Output(spark, output_dir).table("app_records.parquet", placed, partition_by=levels)
+    output, levels = Output(spark, output_dir), [periods.GROUP, periods.PERIOD_END]
+    return output.table("app_records.parquet", placed, levels, **bloom_filtered("id"))
 
 
 def compact_revision_log(

@@ -18,13 +18,13 @@ from tidelog.sources.scratch import materialize
 
 
 def _look_up_keys(gateway: Gateway, requests: DataFrame) -> DataFrame:
-    history = gateway.history_around(reads.listed_keys(requests))
-    return reads.all_docs(requests, gateway.records, history)
+    keys = reads.listed_keys(requests)
+    return reads.all_docs(requests, gateway.records_around(keys), gateway.history_around(keys))
 
 
 def _look_up_pairs(gateway: Gateway, requests: DataFrame) -> DataFrame:
     pairs = reads.distinct_pairs(requests)
-    return reads.bulk_get(pairs, gateway.records, gateway.history_around(pairs))
+    return reads.bulk_get(pairs, gateway.records_around(pairs), gateway.history_around(pairs))
 
 
 def revs_diff(
@@ -155,7 +155,7 @@ def fetch_by_keys(spark: SparkSession, input_dir: str, store_dir: str | None = N
     """Fetch once the record of every document that any read request names."""
     gateway = Gateway(spark, input_dir, store_dir)
     items = explode_requests(gateway.requests, "_all_docs", "_bulk_get")
-    return reads.fetch_by_keys(items, gateway.records)
+    return reads.fetch_by_keys(items, gateway.records_around(items))
 
 
 def fetch_linked_records(
@@ -189,4 +189,5 @@ def unserved_requests(
     """List the requested revisions that can't be served, and why."""
     gateway = Gateway(spark, input_dir, store_dir)
     pairs = materialize(reads.distinct_pairs(well_formed(gateway.requests, "_bulk_get")))
-    return reads.unserved_requests(pairs, gateway.records, gateway.history_around(pairs))
+    records, history = gateway.records_around(pairs), gateway.history_around(pairs)
+    return reads.unserved_requests(pairs, records, history)

@@ -60,6 +60,12 @@ class Gateway:
         rows = self._overlaid(name, self.inputs.read(name))
         return scope_tenant(rows, *tenant) if tenant else rows
 
+    def table_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """At least a table's rows of the documents in `rows`, from as few files as possible."""
+        if self._is_stored(name):
+            return self.store.read_around(name, rows)
+        return self._overlaid(name, self.inputs.read_around(name, rows))
+
     def table_or_empty(self, name: str) -> DataFrame:
         """A table that a new installation may not have yet."""
         if self.store.holds(name) or self.inputs.location(name).exists():
@@ -115,6 +121,9 @@ class Gateway:
     def records(self) -> DataFrame:
         return self.table("app_records")
 
+    def records_around(self, rows: DataFrame) -> DataFrame:
+        return self.table_around("app_records", rows)
+
     def records_since(self, starts: DataFrame) -> DataFrame:
         """At least the given tenants' records updated after their `start`, or all if it is null."""
         export = self.inputs.by_period("app_records")
@@ -213,7 +222,7 @@ class Gateway:
         noted = self.store.read(replaced(name)) if self.store.holds(replaced(name)) else None
         standing, notes = [], []
         if noted is not None and not is_stored:
-            standing = [self._pending(name)]
+            standing = [self.pending(name)]
             notes = [noted := noted.join(standing[0], key, "left_semi")]
         if change:
             rows = Upsert(change.rows, key).flagged_rows
@@ -221,7 +230,7 @@ class Gateway:
             before = self.table(name).limit(0)
             if isinstance(change, Upsert):
                 rows = materialize(rows)
-                before = self.table(name).join(rows, key, "left_semi")
+                before = self.table_around(name, rows).join(rows, key, "left_semi")
             notes.append(exports.replaced_versions(rows, before, noted, key))
             standing = [*[earlier.join(rows, key, "left_anti") for earlier in standing], rows]
         if is_stored:
@@ -237,13 +246,14 @@ class Gateway:
             return exported
         if not self._is_stored(name):
             self._reconciled.add(name)
-        return merge_changes(exported, self._pending(name), _key(name))
+        return merge_changes(exported, self.pending(name), _key(name))
 
-    def _pending(self, name: str) -> DataFrame:
+    def pending(self, name: str) -> DataFrame:
         """The changes that an export still awaits, worked out once per export and commit."""
         state, key = (self.store.version, self.inputs.fingerprint(name)), _key(name)
         if self._awaited.get(name, (None,))[0] != state:
-            export, noted = self.inputs.read(name), self.store.read(replaced(name))
+            noted = self.store.read(replaced(name))
+            export = self.inputs.read_around(name, noted)
             awaited = exports.awaited_keys(noted, narrow_to(export, noted, key), key)
             written = conformed(self.store.read_own(name), export.schema, name)
             self._awaited[name] = state, materialize(exports.pending_changes(written, awaited, key))

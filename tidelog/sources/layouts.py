@@ -40,15 +40,40 @@ _GROUP_BUCKET = "tenant_bucket"
 _KEY = "document_key"
 _HASH_BITS = 44
 
-_LOOKUP_OPTIONS = {
-    f"parquet.bloom.filter.enabled#{_KEY}": True,
-    "parquet.bloom.filter.adaptive.enabled": True,
-    "parquet.bloom.filter.candidates.number": 11,
-    f"parquet.enable.dictionary#{_KEY}": False,
-    "parquet.page.row.count.limit": PAGE_ROWS,
-    # A row group has no more keys than a Bloom filter of the greatest size can tell apart.
-    "parquet.block.size": 32 << 20,
-}
+# Ids go into a scan's filter only if none is longer than this.
+_MAX_PUSHED_ID_BYTES = 1_000
+
+
+def bloom_filtered(column: str) -> dict[str, object]:
+    """The writer's options that give each row group a Bloom filter on a column."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.candidates.number": 11,
+        f"parquet.enable.dictionary#{column}": False,
+        # A row group has no more keys than a Bloom filter of the greatest size can tell apart.
+        "parquet.block.size": 32 << 20,
+    }
+
+
+_LOOKUP_OPTIONS = bloom_filtered(_KEY) | {"parquet.page.row.count.limit": PAGE_ROWS}
+
+
+def with_ids_of(table: DataFrame, documents: DataFrame) -> DataFrame:
+    """At least a table's rows of these documents.
+
+    If the ids are few and short they go into the scan, which then skips the row groups that their
+    statistics, dictionaries or Bloom filters rule out.
+    """
+    most = _max_pushed_keys(table.sparkSession)
+    short = F.when(F.octet_length("id") <= _MAX_PUSHED_ID_BYTES, F.col("id"))
+    found = documents.where("id IS NOT NULL").select(short).distinct().take(most + 1)
+    ids = [name for (name,) in found]
+    return table if len(ids) > most or None in ids else table.where(F.col("id").isin(ids))
+
+
+def _max_pushed_keys(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_PUSHED_KEYS_SETTING, str(_DEFAULT_MAX_PUSHED_KEYS)))
 
 
 @dataclass(frozen=True)
@@ -162,9 +187,8 @@ class ByDocument(Layout):
 
     def _few_keys(self, rows: DataFrame, folders: list[Location]) -> list[int] | None:
         """The rows' keys in order, unless they are too many or would touch most pages anyway."""
-        allowed = rows.sparkSession.conf.get(MAX_PUSHED_KEYS_SETTING, str(_DEFAULT_MAX_PUSHED_KEYS))
         pages = sum(folder.size() for folder in folders) // _PAGE_BYTES
-        most = min(int(allowed), max(pages, KEYS_PER_LIST))
+        most = min(_max_pushed_keys(rows.sparkSession), max(pages, KEYS_PER_LIST))
         keys = rows.select(self._key()).distinct().take(most + 1)
         return sorted(key for (key,) in keys) if len(keys) <= most else None
 

@@ -40,9 +40,11 @@ class Output:
     def path(self, name: str) -> str:
         return (self.folder / name).path
 
-    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write rows as Parquet and return them as read back."""
-        self._write(name, rows.write.partitionBy(*partition_by).parquet)
+    def table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
+    ) -> DataFrame:
+        """Write rows as Parquet, with the writer's `options`, and return them as read back."""
+        self._write(name, rows.write.options(**options).partitionBy(*partition_by).parquet)
         written = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return written.select(rows.columns) if partition_by else written
 

@@ -20,32 +20,44 @@ from tidelog.functions.timestamps import period_start, utc_date
 from tidelog.operators.joins import lookup
 from tidelog.schemas import TENANT
 from tidelog.sources.files import Location
+from tidelog.sources.layouts import with_ids_of
 from tidelog.sources.scratch import materialize
 
 PERIOD_END = "updated_until"
 GROUP = "tenant_group"
 
-_HASH_DIGITS = 12
+HASH_DIGITS = 12
 
 
 def tenant_hash() -> Column:
     """The first twelve hexadecimal digits of the MD5 of `<appid>/<dbname>`."""
-    return F.substring(F.md5(F.concat_ws("/", *TENANT)), 1, _HASH_DIGITS)
+    return F.substring(F.md5(F.concat_ws("/", *TENANT)), 1, HASH_DIGITS)
 
 
-def with_folders(records: DataFrame, period_days: int, group_rows: int) -> DataFrame:
-    """Add `tenant_group` and `updated_until`, and bring each folder's rows together for writing.
+def tenant_sizes(records: DataFrame, group_rows: int) -> DataFrame:
+    """Each tenant's `rows`, and how many `digits` of its hash name its group.
 
     A tenant with `group_rows` records is a group of its own. The others are pooled, in groups that
-    have on average at most as many. A very large folder is written by several tasks.
+    have on average at most as many.
     """
-    if period_days < 1 or group_rows < 1:
-        raise ValueError("a period has at least one day, and a group at least one row")
+    if group_rows < 1:
+        raise ValueError("a group has at least one row")
     sizes = materialize(records.groupBy(TENANT).agg(F.count("*").alias("rows")))
     [pooled] = sizes.where(F.col("rows") < group_rows).agg(F.sum("rows")).first()
     pool_digits = max(ceil(log((pooled or 1) / group_rows, 16)), 1)
-    digits = F.when(F.col("rows") < group_rows, pool_digits).otherwise(_HASH_DIGITS)
-    groups = sizes.select(*TENANT, F.left(tenant_hash(), digits).alias(GROUP))
+    digits = F.when(F.col("rows") < group_rows, pool_digits).otherwise(HASH_DIGITS)
+    return sizes.withColumn("digits", digits)
+
+
+def with_folders(records: DataFrame, period_days: int, group_rows: int) -> DataFrame:
+    """Add `tenant_group` and `updated_until`, and bring each folder's rows together for writing.
+
+    The groups are those of `tenant_sizes`. A very large folder is written by several tasks.
+    """
+    if period_days < 1:
+        raise ValueError("a period has at least one day")
+    group = F.left(tenant_hash(), F.col("digits")).alias(GROUP)
+    groups = tenant_sizes(records, group_rows).select(*TENANT, group)
     first_day = utc_date(period_start("last_update", timedelta(days=period_days)))
     placed = lookup(records, groups, TENANT).withColumn(PERIOD_END, first_day + (period_days - 1))
     gathered = placed.hint("rebalance", GROUP, PERIOD_END)
@@ -82,18 +94,33 @@ class ByPeriod:
         A null start stands for all time. The folders are found by a join, whose result Spark uses
         to prune the scan while the query runs. What it broadcasts is one number per folder.
         """
-        owner = [name for name in (*TENANT, GROUP) if name in self._levels]
         first_day = F.coalesce(F.unix_date(utc_date("start")), F.lit(-(2**31)))
+        dated = self._folders_of(starts, F.min(first_day).alias("first_day"))
+        return self._within(dated.where(F.unix_date(PERIOD_END) >= F.col("first_day")))
+
+    def around(self, documents: DataFrame) -> DataFrame:
+        """At least the rows of these documents.
+
+        Other tenants' folders are pruned as by `since`, and the rest is read `with_ids_of` them.
+        """
+        asked = self._folders_of(documents, F.count("id").alias("ids"))
+        return with_ids_of(self._within(asked.where("ids > 0")), documents)
+
+    def _folders_of(self, rows: DataFrame, summary: Column) -> DataFrame:
+        """Each `folder` that may hold a tenant of the rows, with a summary of its tenants' rows."""
+        owner = [name for name in (*TENANT, GROUP) if name in self._levels]
         if GROUP in owner:
-            beginnings = [F.substring(tenant_hash(), 1, n + 1) for n in range(_HASH_DIGITS)]
-            starts = starts.withColumn(GROUP, F.explode(F.array(beginnings)))
+            beginnings = [F.substring(tenant_hash(), 1, n + 1) for n in range(HASH_DIGITS)]
+            rows = rows.withColumn(GROUP, F.explode(F.array(beginnings)))
         owned_by = F.xxhash64(F.lit(0), *owner).alias("owner")
-        earliest = starts.groupBy(owned_by).agg(F.min(first_day).alias("first_day"))
-        folder = F.xxhash64(*self._levels)
-        folders = self._folders.select(folder.alias("folder"), owned_by, PERIOD_END)
-        dated = materialize(folders.join(earliest, "owner"))
-        wanted = dated.where(F.unix_date(PERIOD_END) >= F.col("first_day")).select("folder")
-        return self._declared(self._rows.join(F.broadcast(wanted), folder == wanted.folder, "semi"))
+        folder = F.xxhash64(*self._levels).alias("folder")
+        folders = self._folders.select(folder, owned_by, PERIOD_END)
+        return materialize(folders.join(rows.groupBy(owned_by).agg(summary), "owner"))
+
+    def _within(self, folders: DataFrame) -> DataFrame:
+        wanted = F.broadcast(folders.select("folder"))
+        is_wanted = F.xxhash64(*self._levels) == wanted.folder
+        return self._declared(self._rows.join(wanted, is_wanted, "semi"))
 
     @cached_property
     def _folders(self) -> DataFrame:

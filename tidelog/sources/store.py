@@ -194,7 +194,7 @@ class Store:
         if not table.key:
             return self._scan(table, table.schema, base + table.tail, around)
         if table.export:
-            exported = InputTables(self.spark, table.export).read(table.name)
+            exported = InputTables(self.spark, table.export).read_around(table.name, around)
             rows = conformed(exported, table.schema, table.name)
         else:
             rows = self._scan(table, table.schema, base, around)

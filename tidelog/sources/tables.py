@@ -48,6 +48,11 @@ class InputTables:
             self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
+    def read_around(self, name: str, documents: DataFrame | None) -> DataFrame:
+        """At least a table's rows of these documents, or all of them if none are given."""
+        export = None if documents is None else self.by_period(name)
+        return export.around(documents) if export else self.read(name)
+
     def _open(self, name: str) -> DataFrame:
         load = partial(self.spark.read.load, self.location(name).path, self.format(name))
         if name in TABLES:
