@@ -25,6 +25,9 @@ MAX_TYPED_COLUMNS = 5_000
 PERIOD_DAYS = 14
 GROUP_ROWS = 5_000_000
 
+# An edit to a published table rewrites about so many records, or fewer.
+PART_ROWS = 1_000_000
+
 APPID = "brivano-league"
 DBNAME = "season"
 

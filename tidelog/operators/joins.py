@@ -118,6 +118,26 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataF
     return untouched.unionByName(changes.where(~F.col(REMOVED)).select(columns))
 
 
+def effective_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The keyed changes that neither repeat a row of the table nor remove an absent one."""
+    values = F.struct(*[f"`{name}`" for name in table.columns if name not in key])
+    held = narrow_to(table, changes, key).select(*key, values.alias("_held"))
+    is_idle = F.when(~F.col(REMOVED), values).eqNullSafe(F.col("_held"))
+    return changes.join(held, key, "left").where(~is_idle).drop("_held")
+
+
+def differing_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of the groups whose rows differ between two tables with the same columns.
+
+    Each row adds its 64-bit hash to its group's balance or takes it away, so no row is shuffled.
+    """
+    columns = [f"`{name}`" for name in left.columns]
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+    both = left.select(*keys, digest.alias("_digest")).union(right.select(*keys, -digest))
+    balances = both.groupBy(keys).agg(F.sum("_digest").alias("_balance"))
+    return balances.where("_balance != 0").select(keys)
+
+
 def add_totals(totals: DataFrame, growth: DataFrame, key: list[str]) -> DataFrame:
     """The new totals of the keys that have grown. Both sides have one row of numbers per key."""
     both = totals.join(growth, key, "left_semi").unionByName(growth)

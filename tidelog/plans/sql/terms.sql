@@ -190,6 +190,17 @@ request_documents AS (
            (generate_subscripts(body -> '$.docs[*]', 1) - 1)::INT AS doc_index
     FROM requests WHERE route = '_bulk_docs' AND well_formed
 ),
+tenant_sizes AS (SELECT appid, dbname, count(*) / 1000000 AS parts FROM app_records GROUP BY ALL),
+pool_digits AS (
+    SELECT greatest(ceil(log(16, sum(parts))), 1)::INT AS digits FROM tenant_sizes WHERE parts < 1
+),
+document_parts AS (
+    SELECT appid, dbname, id,
+           left(left(md5(appid || '/' || dbname), 12) || md5(id),
+                if(parts >= 1, 12 + ceil(log2(parts) / 4)::INT, (FROM pool_digits))) AS part
+    FROM (SELECT appid, dbname, id FROM app_records UNION SELECT appid, dbname, id FROM pushed_docs)
+    LEFT JOIN tenant_sizes USING (appid, dbname)
+),
 servable_revs AS (
     SELECT appid, dbname, id, rev, body, true AS served
     FROM current_revs JOIN app_records USING (appid, dbname, id)
