@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -24,9 +25,10 @@ from tidelog.plans.reads import revs_diff
 from tidelog.plans.writes import ingest_writes
 from tidelog.schemas import DOCUMENT
 from tidelog.session import KEYS_PER_LIST, in_parallel
+from tidelog.sources import layouts
 from tidelog.sources import store as store_module
 from tidelog.sources.gateway import BY_DOCUMENT, INDEX, Gateway
-from tidelog.sources.layouts import MAX_PUSHED_KEYS_SETTING, PAGE_ROWS
+from tidelog.sources.layouts import MAX_PUSHED_KEYS_SETTING, PAGE_ROWS, ByDocument
 from tidelog.sources.store import Append, Replace, Store
 from tidelog.streaming.delivery import Follow
 from tidelog.streaming.intake import stream_ingest_writes
@@ -94,6 +96,35 @@ def test_many_keys_find_the_same_rows_pushed_or_not(spark, grown_stores, allowed
     assert (scanned(around, INDEX) > 100_000) == reads_all
 
 
+def test_a_lookup_opens_only_the_files_of_its_buckets(spark, store_dir, monkeypatch):
+    store = Store(spark, store_dir)
+    store.commit({INDEX: Replace(long_log(spark, 0, 4_000), ByDocument("seq", buckets=32))})
+    files = len(store.read(INDEX).inputFiles())
+    one = store.read_around(INDEX, long_log(spark, 400, 401))
+    assert one.count() == 4 and scanned(one, INDEX, "numFiles") <= 2 and files >= 32
+
+    monkeypatch.setattr(layouts, "KEYS_PER_SCAN", 30)
+    many = store.read_around(INDEX, long_log(spark, 400, 800))
+    assert_same_rows(dicts(many), dicts(long_log(spark, 400, 800)))
+    assert len(scans_of(many, INDEX)) == 4 and scanned(many, INDEX, "numFiles") <= files + 6
+    assert store.read_around(INDEX, long_log(spark, 0, 0)).isEmpty()
+
+
+def test_a_document_with_a_third_of_the_log_is_not_left_to_one_task(spark, tables, store_dir):
+    log = long_log(spark, 0, 30_000).withColumn("id", F.expr("if(seq % 3 = 0, 'hot', id)"))
+    Store(spark, store_dir).commit({"revstore": Replace(log), INDEX: Replace(log, BY_DOCUMENT)})
+    in_place = current_revisions(spark, tables(), store_dir)
+    with settings(spark, {layouts.HEAVY_BUCKET_BYTES_SETTING: "1"}):
+        spread = current_revisions(spark, tables(), store_dir)
+    assert scans_of(in_place, INDEX) and not scans_of(spread, INDEX)
+    assert_same_rows(dicts(spread), dicts(in_place))
+
+
+def test_even_buckets_are_read_in_place_however_large(spark, grown_stores):
+    with settings(spark, {layouts.HEAVY_BUCKET_BYTES_SETTING: "1"}):
+        assert Store(spark, grown_stores[0]).is_balanced(INDEX)
+
+
 def test_bloom_filters_rule_out_later_folders_that_span_the_key(spark, store_dir, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_TAIL_FOLDERS", 3)
     store = Store(spark, store_dir)

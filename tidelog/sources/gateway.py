@@ -86,8 +86,13 @@ class Gateway:
 
     @property
     def log_by_document(self) -> DataFrame:
-        """The log for grouping by document, which takes no shuffle if there is an index."""
-        return self.store.read(INDEX) if self.store.holds(INDEX) else self.log
+        """The log for grouping by document, which takes no shuffle if there is an index.
+
+        But one task reads a whole bucket. If a much edited document makes its bucket too heavy for
+        that, the log itself serves: many tasks then reduce that document's rows before a shuffle.
+        """
+        is_usable = self.store.holds(INDEX) and self.store.is_balanced(INDEX)
+        return self.store.read(INDEX) if is_usable else self.log
 
     @property
     def history(self) -> DataFrame:

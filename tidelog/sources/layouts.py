@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,13 @@ DOCUMENT_BUCKETS_SETTING = "spark.tidelog.documentBuckets"
 MAX_PUSHED_KEYS_SETTING = "spark.tidelog.maxPushedKeys"
 _DEFAULT_MAX_PUSHED_KEYS = 10_000
 
+# Parquet holds every row group against a scan's whole filter, so more keys make several scans.
+KEYS_PER_SCAN = 2_048
+
+# A bucket is too much for one task if it has this many bytes, and twice as many as the average.
+HEAVY_BUCKET_BYTES_SETTING = "spark.tidelog.heavyBucketBytes"
+_DEFAULT_HEAVY_BUCKET_BYTES = 256 << 20
+
 # A large group is written by many tasks, in runs of 2^16 consecutive numbers.
 _RUN_BITS = 16
 
@@ -93,6 +101,10 @@ class Layout:
         reader = folders[0].spark.read.schema(schema)
         return reader.parquet(*map(str, folders), recursiveFileLookup=True)
 
+    def is_balanced(self, folders: list[Location]) -> bool:
+        """Whether reading the whole table gives no task far more than its share."""
+        return True
+
     def described(self) -> dict:
         return {"kind": type(self).__name__} | asdict(self)
 
@@ -150,8 +162,8 @@ class ByDocument(Layout):
 
     The files are those of a table that is bucketed by document, so Spark groups and joins them as
     they lie. They are sorted by a key that starts with the bucket's number and goes on with a hash.
-    The keys of a small batch are pushed into the scan, where Parquet's statistics rule out files,
-    its Bloom filters row groups, and its column index all but a page per key. `order` tells a
+    A small batch opens only its buckets' files. Its keys are pushed into the scan, where Parquet's
+    Bloom filters rule out row groups, and its column index all but a page per key. `order` tells a
     document's rows apart, so that a very long history can be written by several tasks.
     """
 
@@ -183,7 +195,30 @@ class ByDocument(Layout):
             )
             rows = spark.table(table)
         keys = None if around is None else self._few_keys(around, folders)
-        return (rows if keys is None else rows.where(_is_among(keys))).drop(_KEY)
+        if keys is None:
+            return rows.drop(_KEY)
+        starts = range(0, len(keys) or 1, KEYS_PER_SCAN)
+        scans = (self._scan_for(rows, keys[start : start + KEYS_PER_SCAN]) for start in starts)
+        return reduce(DataFrame.union, scans)
+
+    def is_balanced(self, folders: list[Location]) -> bool:
+        spark = folders[0].spark
+        files = spark.read.load([folder.path for folder in folders], "binaryFile")
+        sizes = files.groupBy(_bucket_of_file("path")).agg(F.sum("length").alias("bytes"))
+        largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).first()
+        heavy = spark.conf.get(HEAVY_BUCKET_BYTES_SETTING, str(_DEFAULT_HEAVY_BUCKET_BYTES))
+        return not total or largest < max(int(heavy), 2 * total / self.buckets)
+
+    def _scan_for(self, rows: DataFrame, keys: list[int]) -> DataFrame:
+        """The rows of some ascending keys.
+
+        Spark prunes buckets only if they go by a single column, but it prunes files by their names.
+        """
+        buckets = sorted({key >> _HASH_BITS for key in keys})
+        found = rows.where(_is_among(keys))
+        if len(buckets) < self.buckets:
+            found = found.where(_bucket_of_file("_metadata.file_name").isin(buckets))
+        return found.drop(_KEY)
 
     def _few_keys(self, rows: DataFrame, folders: list[Location]) -> list[int] | None:
         """The rows' keys in order, unless they are too many or would touch most pages anyway."""
@@ -198,6 +233,11 @@ class ByDocument(Layout):
         return F.shiftleft(bucket, _HASH_BITS) + hashed
 
 
+def _bucket_of_file(name: str) -> Column:
+    """The bucket's number, which Spark puts before the extensions of a file's name."""
+    return F.regexp_extract(name, r"_(\d+)\.[^_/]*$", 1).try_cast("int")
+
+
 def _is_among(keys: list[int]) -> str:
     """A filter for ascending keys, as a search tree of short lists.
 

@@ -131,6 +131,9 @@ class Store:
     def layout(self, name: str) -> Layout:
         return self._tables[name].layout if self.holds(name) else Layout()
 
+    def is_balanced(self, name: str) -> bool:
+        return self.layout(name).is_balanced([self.folder / own for own in self.folders(name)])
+
     def read(self, name: str, tenant: tuple[str, str] | None = None) -> DataFrame:
         """A table, or only the rows of one (appid, dbname)."""
         table = self._tables[name]
