@@ -4,6 +4,8 @@ from collections import Counter
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -24,7 +26,8 @@ from tidelog import defaults
 from tidelog.catalog import specifications
 from tidelog.plans.maintenance import purge_departed_tenants
 from tidelog.plans.publishing import merge_into_partitions, publish_records
-from tidelog.plans.writes import ingest_writes
+from tidelog.plans.writes import ingest_writes, write_back_typed_table
+from tidelog.sources.evolution import TypeClash
 from tidelog.sources.published import PublishedRecords
 
 # One tenant holds most records, and forty small ones the rest.
@@ -115,6 +118,39 @@ def test_a_purged_tenants_write_backs_leave_the_table(spark, tables, store_dir,
     assert values(publish_records(spark, input_dir, store_dir, table=name), "id") == [("a",)]
 
 
+def test_a_typed_table_gains_columns_without_rewriting_older_partitions(
+    spark, tables, store_dir, name
+):
+    def publish(*later):
+        input_dir = tables(app_teams=teams, pushed_docs=[edit])
+        for number, row in enumerate(later, 1):
+            file = f"{input_dir}/app_teams.parquet/{number}.parquet"
+            pq.write_table(pa.Table.from_pylist([{"appid": "club", "dbname": "main"} | row]), file)
+        return input_dir, publish_teams(input_dir)
+
+    def publish_teams(input_dir):
+        return publish_records(spark, input_dir, store_dir, None, name, 4, collection="teams")
+
+    teams = [{"id": f"teams/{n}", "colours": ["red", None], "ground": {}} for n in range(30)]
+    edit = {"id": "teams/1", "rev": "2-a", "body": '{"name": "Rovers"}'}
+    input_dir, _ = publish()
+    write_back_typed_table(spark, input_dir, store_dir, collection="teams")
+    assert len(rewritten_parts(publish_teams(input_dir))) == 1
+
+    teams[2] = teams[2] | {"colours": [None, "red"]}
+    _, grown = publish({"id": "teams/new", "head.coach": "Ada", "ground": {"roof": True}})
+    assert grown.count() == 31 and len(rewritten_parts(grown)) == 2
+    telling = grown.where("name IS NOT NULL OR colours[0] IS NULL")
+    assert values(telling, "id", "name", "`head.coach`", "ground.roof") == [
+        ("teams/1", "Rovers", None, None),
+        ("teams/2", None, None, None),
+        ("teams/new", None, "Ada", True),
+    ]
+    with pytest.raises(TypeClash, match="head.coach"):
+        publish({"id": "teams/new", "head.coach": 7})
+    assert spark.table(name).where("`head.coach` = 'Ada'").count() == 1
+
+
 def test_cut_and_pooled_tenants_lose_no_odd_row(spark, odd_dir):
     sizes = Counter((row["appid"], row["dbname"]) for row in read_table(odd_dir, "app_records"))
     part_rows = max(sizes.values()) - 1

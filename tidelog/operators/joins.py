@@ -120,7 +120,7 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataF
 
 def effective_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """The keyed changes that neither repeat a row of the table nor remove an absent one."""
-    values = F.struct(*[f"`{name}`" for name in table.columns if name not in key])
+    values = F.struct(*_comparable(table.drop(*key)))
     held = narrow_to(table, changes, key).select(*key, values.alias("_held"))
     is_idle = F.when(~F.col(REMOVED), values).eqNullSafe(F.col("_held"))
     return changes.join(held, key, "left").where(~is_idle).drop("_held")
@@ -131,13 +131,24 @@ def differing_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
 
     Each row adds its 64-bit hash to its group's balance or takes it away, so no row is shuffled.
     """
-    columns = [f"`{name}`" for name in left.columns]
+    columns = _comparable(left)
     digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
     both = left.select(*keys, digest.alias("_digest")).union(right.select(*keys, -digest))
     balances = both.groupBy(keys).agg(F.sum("_digest").alias("_balance"))
     return balances.where("_balance != 0").select(keys)
 
 
+def _comparable(table: DataFrame) -> list[Column]:
+    """A table's columns, the nested ones as JSON: Spark can't compare maps, and hashes no null."""
+    exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": f"{exact}XXXXX", "timestampNTZFormat": exact}
+
+    def flat(name: str, kind: str) -> Column:
+        return F.to_json(f"`{name}`", formats).alias(name) if "<" in kind else F.col(f"`{name}`")
+
+    return [flat(name, kind) for name, kind in table.dtypes]
+
+
 def add_totals(totals: DataFrame, growth: DataFrame, key: list[str]) -> DataFrame:
     """The new totals of the keys that have grown. Both sides have one row of numbers per key."""
     both = totals.join(growth, key, "left_semi").unionByName(growth)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidelog import defaults
 from tidelog.operators import writes
 from tidelog.plans.writes import accepted_edits
-from tidelog.schemas import DOCUMENT
+from tidelog.schemas import DOCUMENT, TABLES
 from tidelog.sources.gateway import Gateway, replaced
 from tidelog.sources.output import Output
 from tidelog.sources.published import WRITER, PublishedRecords
@@ -25,18 +25,21 @@ def publish_records(
     output_dir: str | None = None,
     table: str | None = None,
     part_rows: int = defaults.PART_ROWS,
+    collection: str | None = None,
 ) -> DataFrame:
     """Bring a catalog table of the records up to date, rewriting only the partitions that differ.
 
     The `table` shows the export with the store's write-backs, and needs neither to be read. The
     first run writes it to `output_dir`, in parts of about `part_rows` records or fewer. Later runs
     on the same export read only the parts that write-backs touch; a new export is compared with the
-    table part by part. Without a name, a new table is made.
+    table part by part. Without a name, a new table is made. Given a `collection`, it is that typed
+    table which is published, and the catalog table gains columns as its exports do.
 
     Returns the table's records with their `part`, and whether this run has `rewritten` it.
     """
     gateway, published = Gateway(spark, input_dir, store_dir), _named(spark, table)
-    return _publish(gateway, published, Output(spark, output_dir), part_rows)
+    name = f"app_{collection}" if collection else _RECORDS
+    return _publish(gateway, name, published, Output(spark, output_dir), part_rows)
 
 
 def merge_into_partitions(
@@ -59,10 +62,10 @@ def merge_into_partitions(
     gateway, published = Gateway(spark, input_dir, store_dir), _named(spark, table)
     output = Output(spark, output_dir)
     if not published.exists():
-        _publish(gateway, published, output, part_rows)
+        _publish(gateway, _RECORDS, published, output, part_rows)
     changes = writes.record_changes(accepted_edits(gateway), clock)
     gateway.commit({_RECORDS: Upsert(changes, DOCUMENT)})
-    return _publish(gateway, published, output, part_rows)
+    return _publish(gateway, _RECORDS, published, output, part_rows)
 
 
 def _named(spark: SparkSession, table: str | None) -> PublishedRecords:
@@ -70,22 +73,22 @@ def _named(spark: SparkSession, table: str | None) -> PublishedRecords:
 
 
 def _publish(
-    gateway: Gateway, published: PublishedRecords, output: Output, part_rows: int
+    gateway: Gateway, name: str, published: PublishedRecords, output: Output, part_rows: int
 ) -> DataFrame:
     """Make the table equal to the gateway's records by the cheapest way that is sure to.
 
     The origin names the export and, if there are any, the series of write-backs on top of it. A
     series only grows; a new export, a purge or a restore begins another.
     """
-    gateway.check_inputs(_RECORDS)
-    store, noted = gateway.store, replaced(_RECORDS)
+    gateway.check_inputs(*TABLES.keys() & {name})
+    store, noted = gateway.store, replaced(name)
     series = store.folders(noted)[0] if store.holds(noted) else ""
-    origin = f"{gateway.inputs.fingerprint(_RECORDS)}/{series}"
+    origin = f"{gateway.inputs.fingerprint(name)}/{series}"
     if not published.exists():
-        writer = published.load(gateway.records, output.folder / "records", part_rows, origin)
+        writer = published.load(gateway.table(name), output.folder / "records", part_rows, origin)
     elif not origin.startswith(published.origin()):
-        writer = published.become(gateway.records, origin)
+        writer = published.become(gateway.table(name), origin)
     else:
-        writer = published.merge(gateway.pending(_RECORDS), origin) if series else None
+        writer = published.merge(gateway.pending(name), origin) if series else None
     rewritten = F.col(WRITER).eqNullSafe(writer)
     return published.read().withColumn("rewritten", rewritten).drop(WRITER)

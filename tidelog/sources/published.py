@@ -9,6 +9,9 @@ change writes its partitions under a new id, gives the idle table the right list
 then turns the view to that table. So readers see the old records or the new, never a mix, and a
 stop before the last step changes nothing. No file is changed or removed. There is one writer at a
 time, and like Spark itself it holds the partitions' names on the driver.
+
+Records may gain columns, at any depth. These are null in the partitions written earlier, which
+needn't be rewritten for that. No column is dropped, and one of another type raises `TypeClash`.
 """
 
 import json
@@ -19,9 +22,18 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tidelog.operators.joins import differing_groups, effective_changes, lookup, merge_changes
+from pyspark.sql.types import StructType
+
+from tidelog.functions.typed_json import column_named
+from tidelog.operators.joins import (
+    REMOVED,
+    differing_groups,
+    effective_changes,
+    lookup,
+    merge_changes,
+)
 from tidelog.schemas import DOCUMENT, TENANT
+from tidelog.sources.evolution import conformed, widened
 from tidelog.sources.files import Location
 from tidelog.sources.layouts import bloom_filtered, with_ids_of
 from tidelog.sources.periods import HASH_DIGITS, tenant_hash, tenant_sizes
@@ -30,7 +42,7 @@ from tidelog.sources.scratch import materialize
 PART = "part"
 WRITER = "written_by"
 
-_ORIGIN = "origin"
+_ORIGIN = "tidelog_origin"
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -61,25 +73,16 @@ class PublishedRecords:
     def read_around(self, documents: DataFrame) -> DataFrame:
         """At least these documents' records, from the parts and row groups that may hold them."""
         parts = _parts_of(self._placed(documents.select(DOCUMENT)))
-        return with_ids_of(self._within(parts), documents).drop(PART)
+        return with_ids_of(self.read().where(_is_among(parts)), documents).drop(WRITER, PART)
 
     def load(self, records: DataFrame, folder: Location, part_rows: int, origin: str) -> str:
         """Make the first version, in parts of about `part_rows` or fewer; returns its id."""
+        self._check_names(records)
         sixteenths = F.greatest(F.ceil(F.log2(F.col("rows") / part_rows) / 4), F.lit(0))
         sizes = tenant_sizes(records, part_rows)
-        lengths = sizes.select(*TENANT, (F.col("digits") + sixteenths).alias("digits"))
-        placed = lookup(records, lengths, TENANT).select(*records.columns, _part(F.col("digits")))
-        literal = folder.qualified().path.replace("\\", "\\\\").replace("'", "\\'")
-        for table in self._tables:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table}"
-                f" ({records.schema.toNullable().toDDL()}, {WRITER} STRING, {PART} STRING)"
-                f" USING parquet PARTITIONED BY ({WRITER}, {PART}) LOCATION '{literal}'"
-                f" TBLPROPERTIES ({_ORIGIN} = 'none')"
-            )
-            if _ORIGIN not in self._described(table).get("table_properties", {}):
-                raise ValueError(f"the name {table} is taken by another table")
-        writer = self._write(self._tables[0], placed, set(), origin)
+        lengths = sizes.select(*TENANT, (F.col("digits") + sixteenths).alias("_digits"))
+        placed = _with_part(lookup(records, lengths, TENANT), records, F.col("_digits"))
+        writer = self._write(self._tables[0], folder.qualified(), placed, set(), origin)
         self.spark.sql(f"CREATE VIEW {self.name} AS SELECT * FROM {self._tables[0]}")
         return writer
 
@@ -88,11 +91,13 @@ class PublishedRecords:
 
         Only the changes' partitions are read, and only those that come out different are written.
         """
-        placed = materialize(self._placed(changes))
-        held = with_ids_of(self._within(_parts_of(placed)), placed)
-        effective = materialize(effective_changes(held, placed, DOCUMENT).dropDuplicates(DOCUMENT))
+        held = self._held_as(changes.drop(REMOVED))
+        flagged = held.drop(PART).withColumn(REMOVED, F.lit(False)).schema
+        placed = materialize(self._placed(conformed(changes, flagged, self.name)))
+        near = with_ids_of(held.where(_is_among(_parts_of(placed))), placed)
+        effective = materialize(effective_changes(near, placed, DOCUMENT).dropDuplicates(DOCUMENT))
         touched = _parts_of(effective)
-        merged = merge_changes(self._within(touched), effective, DOCUMENT)
+        merged = merge_changes(held.where(_is_among(touched)), effective, DOCUMENT)
         return self._replace(touched, merged, origin)
 
     def become(self, records: DataFrame, origin: str) -> str:
@@ -100,46 +105,74 @@ class PublishedRecords:
 
         Both sides are read whole, but only the partitions that differ are shuffled and written.
         """
-        placed = self._placed(records)
-        touched = _parts_of(differing_groups(placed, self.read().drop(WRITER), [PART]))
+        held = self._held_as(records)
+        placed = self._placed(conformed(records, held.drop(PART).schema, self.name))
+        touched = _parts_of(differing_groups(placed, held, [PART]))
         return self._replace(touched, placed.where(_is_among(touched)), origin)
 
+    def _held_as(self, records: DataFrame) -> DataFrame:
+        """The table's rows and their `part`, with null for what columns the records add."""
+        self._check_names(records)
+        held = self.read().drop(WRITER)
+        schema = widened(held.drop(PART).schema, records.schema, self.name)
+        return conformed(held, schema.add(PART, "string"), self.name)
+
+    def _check_names(self, records: DataFrame) -> None:
+        if reserved := {PART, WRITER} & {name.lower() for name in records.columns}:
+            raise ValueError(f"the column name {min(reserved)} is taken by the partitioning")
+        for table in filter(self.spark.catalog.tableExists, self._tables):
+            if _ORIGIN not in self._described(table).get("table_properties", {}):
+                raise ValueError(f"the name {table} is taken by another table")
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Add `part`. The partitions' names tell which tenants are large, and how finely cut."""
-        listed = self._listed(self._live()).withColumn("digits", F.length(PART))
-        pooled = listed.where(F.col("digits") < HASH_DIGITS).first()
-        owner = F.substring(PART, 1, HASH_DIGITS).alias("owner")
-        large = listed.where(F.col("digits") >= HASH_DIGITS).select(owner, "digits").distinct()
-        sized = lookup(rows.withColumn("owner", tenant_hash()), large, ["owner"])
-        digits = F.coalesce("digits", F.lit(pooled.digits if pooled else 1))
-        return sized.select(*rows.columns, _part(digits))
-
-    def _within(self, parts: Collection[str]) -> DataFrame:
-        return self.read().where(_is_among(parts)).drop(WRITER)
+        listed = self._listed(self._live()).withColumn("_digits", F.length(PART))
+        pooled = listed.where(F.col("_digits") < HASH_DIGITS).first()
+        owner = F.substring(PART, 1, HASH_DIGITS).alias("_owner")
+        large = listed.where(F.col("_digits") >= HASH_DIGITS).select(owner, "_digits").distinct()
+        sized = lookup(rows.withColumn("_owner", tenant_hash()), large, ["_owner"])
+        pool_digits = F.lit(pooled["_digits"] if pooled else 1)
+        return _with_part(sized, rows, F.coalesce("_digits", pool_digits))
 
     def _replace(self, parts: Collection[str], rows: DataFrame, origin: str) -> str:
         live = self._live()
         [idle] = {*self._tables} - {live}
         kept = {partition for partition in self._partitions(live) if partition.part not in parts}
-        writer = self._write(idle, rows, kept, origin)
+        root = Location(self.spark, self._described(live)["location"])
+        writer = self._write(idle, root, rows, kept, origin)
         self.spark.sql(f"ALTER VIEW {self.name} AS SELECT * FROM {idle}")
         return writer
 
-    def _write(self, table: str, rows: DataFrame, kept: set[_Partition], origin: str) -> str:
+    def _declare(self, table: str, root: Location, schema: StructType) -> None:
+        """See that a table has this place and these columns. Dropping it leaves its files alone."""
+        if self.spark.catalog.tableExists(table):
+            columns = self.spark.table(table).drop(WRITER, PART).schema
+            if (columns, self._described(table)["location"]) == (schema, root.path):
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toDDL()}, {WRITER} STRING, {PART} STRING)"
+            f" USING parquet PARTITIONED BY ({WRITER}, {PART}) LOCATION {_literal(root.path)}"
+            f" TBLPROPERTIES ({_ORIGIN} = 'none')"
+        )
+
+    def _write(
+        self, table: str, root: Location, rows: DataFrame, kept: set[_Partition], origin: str
+    ) -> str:
         """Make a table, whatever it held, consist of the `kept` partitions and these new rows."""
         writer = uuid4().hex
-        folder = Location(self.spark, self._described(table)["location"]) / f"{WRITER}={writer}"
+        folder = root / f"{WRITER}={writer}"
         gathered = rows.hint("rebalance", PART).sortWithinPartitions(PART, *DOCUMENT)
         gathered.write.options(**bloom_filtered("id")).partitionBy(PART).parquet(folder.path)
         written = (found.name.partition("=")[2] for found in (folder / f"{PART}=*").matches())
         wanted = kept | {_Partition(writer, part) for part in written}
+        self._declare(table, root, rows.drop(PART).schema.toNullable())
         held = self._partitions(table)
         for clauses in _clauses(held - wanted):
             self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(clauses)}")
         for clauses in _clauses(wanted - held):
             self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
-        note = origin.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_ORIGIN} = '{note}')")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_ORIGIN} = {_literal(origin)})")
         return writer
 
     def _live(self) -> str:
@@ -161,9 +194,14 @@ class PublishedRecords:
         return json.loads(text)
 
 
-def _part(digits: Column) -> Column:
-    """So many digits of the tenant's hash followed by the id's."""
-    return F.left(F.concat(tenant_hash(), F.md5("id")), digits.cast("int")).alias(PART)
+def _with_part(sized: DataFrame, like: DataFrame, digits: Column) -> DataFrame:
+    """The columns of `like`, and as `part` so many digits of the tenant's hash and the id's."""
+    part = F.left(F.concat(tenant_hash(), F.md5("id")), digits.cast("int"))
+    return sized.select(*map(column_named, like.columns), part.alias(PART))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _parts_of(rows: DataFrame) -> set[str]:
