@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -155,3 +156,16 @@ def test_a_fetch_tells_absent_records_from_unusable_endpoints(spark, tables, tmp
     answers = values(fetched.where("status != 'unreachable'"), "dbname", "id", "status", "body")
     assert answers == [("main", "a", "found", "own"), ("main", "b", "absent", None)]
     assert fetched.count() == 2 * len(registry)
+
+
+def test_a_fetch_scans_only_the_endpoints_that_are_asked(spark, tables, tmp_path, store_dir):
+    registry = [{"dbname": name, "endpoint": str(tmp_path / name)} for name in ("main", "idle")]
+    for tenant in registry:
+        application(Path(tenant["endpoint"]), [{"dbname": tenant["dbname"], "id": "a"}])
+    request = {"route": "_all_docs", "payload": '["a", "b"]'}
+    input_dir = tables(app_dbs=registry, sync_requests=[request])
+    with patch.object(Endpoints, "_scan", autospec=True, side_effect=Endpoints._scan) as scan:
+        fetched = fetch_from_endpoints(spark, input_dir, store_dir)
+    assert values(fetched, "id", "status") == [("a", "found"), ("b", "absent")]
+    opened = [str(path) for call in scan.call_args_list for path in call.args[1]]
+    assert opened == [str(tmp_path / "main/records.parquet")]

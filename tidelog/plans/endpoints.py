@@ -71,8 +71,7 @@ def fetch_requested(gateway: Gateway, endpoints: Endpoints) -> DataFrame:
     """`fetch_from_endpoints`, for a caller that knows where the endpoints' folders are."""
     items = explode_requests(gateway.registered("sync_requests"), "_all_docs", "_bulk_get")
     named = materialize(reads.named_documents(items))
-    found = endpoints.read(lambda records: records.join(named, DOCUMENT, "left_semi"))
-    held = named.join(found.withColumn("held", F.lit(True)), DOCUMENT, "left")
+    held = named.join(endpoints.fetch(named).withColumn("held", F.lit(True)), DOCUMENT, "left")
     status = F.when(F.isnull("site"), "unreachable").when(F.col("held"), "found")
     return lookup(held, endpoints.tenants(), TENANT).select(
         *DOCUMENT, "requests", status.otherwise("absent").alias("status"), "last_update", "body"

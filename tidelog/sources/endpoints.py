@@ -28,6 +28,7 @@ from tidelog.operators.joins import REMOVED, lookup, merge_changes, stack, top_r
 from tidelog.schemas import DOCUMENT, TENANT
 from tidelog.session import in_parallel
 from tidelog.sources.files import Location
+from tidelog.sources.layouts import with_ids_of
 from tidelog.sources.scratch import materialize
 from tidelog.sources.tables import InvalidInput
 
@@ -135,15 +136,25 @@ class Endpoints:
         ]
         return self._joined(taken, "save_id").select(*TENANT, "save_id")
 
-    def read(self, take: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """What `take` makes of all reached tenants' records, computed now.
+    def fetch(self, documents: DataFrame) -> DataFrame:
+        """`read` the records of these documents, from only the endpoints that may hold them."""
+        asked = self.tenants().join(documents.select(TENANT).distinct(), TENANT, "left_semi")
+        sites = {site for (site,) in asked.select("site").distinct().collect()}
+        return self.read(
+            lambda held: with_ids_of(held, documents).join(documents, DOCUMENT, "left_semi"), sites
+        )
+
+    def read(
+        self, take: Callable[[DataFrame], DataFrame], sites: set[str] | None = None
+    ) -> DataFrame:
+        """What `take` makes of all reached tenants' records, or those at `sites`, computed now.
 
         `unreadable_time` is the text of a `last_update` that fits no declared format. If a file
         proves unreadable, its endpoint is no longer reached, and the others are read again.
         """
         while True:
             try:
-                return materialize(take(self._records()))
+                return materialize(take(self._records(sites)))
             except _FAILURES as error:
                 file = re.search(r"\[FAILED_READ_FILE\S*] .*? file (\S+)\. ", str(error))
                 folder = file and re.search(_FOLDER_OF_FILE, _site(file[1]))
@@ -188,10 +199,11 @@ class Endpoints:
             return False
         return True
 
-    def _records(self) -> DataFrame:
+    def _records(self, sites: set[str] | None) -> DataFrame:
         by_spelling = defaultdict(list)
         for folder in self._folders.values():
-            by_spelling[folder.time_formats].append(folder)
+            if sites is None or folder.site in sites:
+                by_spelling[folder.time_formats].append(folder)
         columns = "appid string, dbname string, id string, last_update timestamp, body string"
         nothing = self._listed([], f"{columns}, unreadable_time string").limit(0)
         return stack([nothing, *map(self._served, by_spelling.values())])
