@@ -16,6 +16,7 @@ from tidelog.llm.edit_fingerprints import (
     bounded_distance,
     compare_texts,
     digits_of,
+    find_known_texts,
     group_close_texts,
     likeness,
 )
@@ -148,7 +149,30 @@ def test_classes_are_those_of_all_pairs_also_when_a_crowd_is_tiled(spark, monkey
     assert found[45] == (40, False) and 1 < len({found[key] for key in range(40)}) < 20
 
 
+def test_a_batch_finds_its_closest_known_texts_as_all_pairs_do(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(fingerprints, "_BLOCK_TEXTS", 8)
+    limits, crowd, long = Closeness(max_edits=2, edit_rate=0.05), prose(1, 40), prose(5, 30_000)
+    known = [edited(crowd, 1 + seed % 3, seed) for seed in range(30)]
+    known = [*enumerate([*known, prose(3), prose(3), "", None, long]), (None, prose(4))]
+    batch = [edited(crowd, seed % 4, seed) for seed in range(20, 40)]
+    batch += [prose(3), prose(4), prose(6), prose(6), "", None, edited(long, 1, 1)]
+
+    def closest(text):
+        others = [(key, other) for key, other in known if None not in (text, other)]
+        measured = [(limits.edits_between(text, other), key is None, key) for key, other in others]
+        edits, _, key = min((m for m in measured if m[0] is not None), default=[None] * 3)
+        return key, edits
+
+    add_fingerprints(with_extras(table(spark, known))).write.parquet(str(tmp_path / "corpus"))
+    corpus = spark.read.parquet(str(tmp_path / "corpus"))
+    docs = with_extras(table(spark, [*enumerate(batch), (0, batch[0])]), "digits", "edits")
+    expected = [(key, *closest(batch[key])) for key in [0, *range(len(batch))]]
+    assert sorted(map(tuple, find_known_texts(docs, corpus, limits).collect())) == expected
+    assert {edits for _, _, edits in expected} == {None, 0, 1, 2}
+
+
 def test_empty_tables_give_empty_ones(spark):
     nothing = table(spark, [])
     assert add_fingerprints(nothing).count() == compare_texts(nothing, ["text"]).count() == 0
     assert group_close_texts(nothing).count() == 0
+    assert find_known_texts(nothing, add_fingerprints(nothing)).count() == 0

@@ -12,20 +12,20 @@ that agree on a whole *band* of digits are candidates, whose edit distance is th
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidelog.llm import duplicates
 from tidelog.llm.executors import prepare
 from tidelog.llm.rows import packed, quoted, unpacked
 from tidelog.llm.text import fingerprint, in_portions, mix, offsets, owners, strings
-from tidelog.operators.joins import lookup, narrow_to
+from tidelog.operators.joins import lookup, narrow_to, stack
 from tidelog.sources.scratch import materialize
 
 WALKS = 8
@@ -330,20 +330,10 @@ def group_close_texts(
     null key names no class. Other columns are ignored, and an empty table gives an empty one.
     """
     prepare(docs.sparkSession)
-    texts = docs.select(F.col(quoted(key)).alias("id"), F.col(quoted(text)).alias("text"))
-    texts = texts.withColumn("fingerprint", fingerprint("text"))
-    load = F.greatest(F.length("text") / _BLOCK_CHARS, F.lit(1 / _BLOCK_TEXTS))
-    sketched = texts.withColumns({"digits": _fingerprints(F.col("text")), "load": load})
-    rows = materialize(sketched.drop("text"))
+    texts = _keyed_texts(docs, key, text).withColumn("fingerprint", fingerprint("text"))
+    rows = _sketches(texts.withColumn("digits", _fingerprints(F.col("text"))))
     items = duplicates.distinct_items(rows)
-
-    starts = range(1, DIGITS, BAND_DIGITS)
-    bands = F.array([F.xxhash64(F.lit(n), F.substring("digits", n, BAND_DIGITS)) for n in starts])
-    visits = duplicates.tile_visits(items.select("node", F.explode(bands).alias("bucket")), items)
-    banded = items.select("node", "fingerprint", bands.alias("bands"))
-    visits = materialize(lookup(visits, banded, ["node"], "inner"))
-    wanted = narrow_to(texts.drop("id"), visits, ["fingerprint"]).dropDuplicates(["fingerprint"])
-    tiles = lookup(visits, wanted, ["fingerprint"], "inner").groupBy(duplicates.TILE)
+    tiles = _tiles(items, texts)
     edges = tiles.applyInArrow(lambda tile: _link_tile(tile, closeness), "node long, root long")
 
     linked = duplicates.connected_components(materialize(edges)).withColumn("links", F.lit(0))
@@ -351,16 +341,125 @@ def group_close_texts(
     return classes.drop("n_links").withColumnRenamed("id", key)
 
 
-def _link_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
+def find_known_texts(
+    docs: DataFrame,
+    known: DataFrame,
+    closeness: Closeness = Closeness(),
+    key: str = "doc_id",
+    text: str = "text",
+    stored: str = "fingerprint",
+) -> DataFrame:
+    """One row per document: its key, the `known_id` of the closest known text, and the `edits`.
+
+    This holds a new batch against a corpus that was `stored` with `add_fingerprints`. The corpus
+    isn't walked again, and only those of its texts that share a band with the batch are measured.
+    Both columns are null if none of them is close. Of equally close ones the least key is given,
+    a null key last.
+
+    Whole texts are compared, and copies on either side only once. Equal texts, even empty ones,
+    always match, and null texts never do. Repeated rows are each returned, other columns are
+    ignored, an empty batch gives an empty table, and an empty corpus matches nothing.
+    """
+    prepare(docs.sparkSession)
+
+    def on_side(texts: DataFrame, is_known: bool) -> DataFrame:
+        own = F.concat(fingerprint("text"), F.lit(bytes([is_known])))
+        return texts.withColumns({"is_known": F.lit(is_known), "fingerprint": own})
+
+    new = on_side(_keyed_texts(docs, key, text), False)
+    rows = _sketches(new.withColumn("digits", _fingerprints(F.col("text"))))
+    corpus = _keyed_texts(known, key, text, F.col(quoted(stored)).alias("digits"))
+    old = materialize(on_side(_sharing_a_band(corpus, rows), True))
+    items = duplicates.distinct_items(rows.unionByName(_sketches(old)))
+    tiles = _tiles(items, stack([new, old]), "is_known", "first_id")
+
+    schema = f"node long, known_id {dict(items.dtypes)['first_id']}, edits int"
+    found = tiles.applyInArrow(lambda tile: _match_tile(tile, closeness), schema)
+    best = F.min(F.struct("edits", F.isnull("known_id"), "known_id")).alias("best")
+    closest = found.groupBy("node").agg(best).join(items.select("node", "fingerprint"), "node")
+    matched = lookup(rows, closest, ["fingerprint"])
+    return matched.select(F.col("id").alias(key), "best.known_id", "best.edits")
+
+
+def _keyed_texts(docs: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
+    return docs.select(F.col(quoted(key)).alias("id"), F.col(quoted(text)).alias("text"), *more)
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """The rows written down with, in place of each text, the `load` that it puts on a block."""
+    load = F.greatest(F.length("text") / _BLOCK_CHARS, F.lit(1 / _BLOCK_TEXTS))
+    return materialize(texts.withColumn("load", load).drop("text"))
+
+
+def _bands() -> Column:
+    starts = range(1, DIGITS, BAND_DIGITS)
+    return F.array([F.xxhash64(F.lit(n), F.substring("digits", n, BAND_DIGITS)) for n in starts])
+
+
+def _sharing_a_band(corpus: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows whose `digits` share a band with the batch's. A small batch shuffles no corpus."""
+
+    def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        wanted = materialize(wanted.distinct())
+        return lookup(narrow_to(rows, wanted, wanted.columns), wanted, wanted.columns, "left_semi")
+
+    bucket = F.explode(_bands()).alias("bucket")
+    met = among(corpus.select("digits", bucket), batch.select(bucket))
+    return among(corpus, met.select("digits"))
+
+
+def _tiles(items: DataFrame, texts: DataFrame, *kept: str) -> GroupedData:
+    """The items that share a band, with their `bands` and `text`, in tiles of bounded size."""
+    entries = items.select("node", F.explode(_bands()).alias("bucket"))
+    banded = items.select("node", "fingerprint", *kept, _bands().alias("bands"))
+    visits = materialize(lookup(duplicates.tile_visits(entries, items), banded, ["node"], "inner"))
+    wanted = narrow_to(texts.select("fingerprint", "text"), visits, ["fingerprint"])
+    with_texts = lookup(visits, wanted.dropDuplicates(["fingerprint"]), ["fingerprint"], "inner")
+    return with_texts.groupBy(duplicates.TILE)
+
+
+class _Tile:
+    """The `texts` and `nodes` of one block, or of two that are to be held against each other."""
+
+    def __init__(self, rows: pa.Table):
+        self.texts, self.nodes = strings(rows["text"]), rows["node"].to_numpy()
+        self._bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        self._blocks = rows["block"].to_numpy()
+        self._is_one_block = self._blocks.min() == self._blocks.max()
+
+    def meets(self, one: int, others: slice) -> np.ndarray:
+        """Which of some texts share a band with one, and are this tile's to compare with it."""
+        across = self._is_one_block | (self._blocks[others] != self._blocks[one])
+        return (self._bands[others] == self._bands[one]).any(axis=1) & across
+
+
+def _link_tile(rows: pa.Table, closeness: Closeness) -> pa.Table:
     """An edge from each linked `node` to a `root`. Pairs already connected aren't measured."""
-    texts, nodes, block = strings(tile["text"]), tile["node"].to_numpy(), tile["block"].to_numpy()
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    roots, one_block = np.arange(len(tile)), block.min() == block.max()
-    for one in range(len(tile)):
-        meets = (bands[:one] == bands[one]).any(axis=1) & (one_block | (block[:one] != block[one]))
+    tile, roots = _Tile(rows), np.arange(len(rows))
+    for one in range(len(rows)):
+        meets = tile.meets(one, slice(one))
         while (apart := np.flatnonzero(meets & (roots[:one] != roots[one]))).size:
             other = apart[0]
             meets[other] = False
-            if closeness.edits_between(texts[one], texts[other]) is not None:
+            if closeness.edits_between(tile.texts[one], tile.texts[other]) is not None:
                 roots[roots == roots[one]] = roots[other]
+    nodes = tile.nodes
     return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _match_tile(rows: pa.Table, closeness: Closeness) -> pa.Table:
+    """Each new `node`'s closest known text. A match lowers the limit for those that follow."""
+    rows = rows.sort_by([("is_known", "descending"), ("first_id", "ascending")])
+    tile, known = _Tile(rows), np.count_nonzero(rows["is_known"])
+    closest = {}
+    for one in range(known, len(rows)):
+        limit = closeness
+        for other in np.flatnonzero(tile.meets(one, slice(known))):
+            if (edits := limit.edits_between(tile.texts[one], tile.texts[other])) is not None:
+                closest[one] = other, edits
+                if not edits:
+                    break
+                limit = replace(limit, max_edits=edits - 1)
+    others, edits = np.array([*closest.values()], np.int32).reshape(-1, 2).T
+    known_ids = rows["first_id"].take(others)
+    return pa.table({"node": tile.nodes[[*closest]], "known_id": known_ids, "edits": edits})
