@@ -16,6 +16,7 @@ from tidelog.plans.maintenance import partition_records
 from tidelog.plans.reads import fetch_by_keys
 from tidelog.plans.writes import ingest_writes
 from tidelog.session import in_parallel
+from tidelog.sources.layouts import bloom_filtered, with_ids_of
 
 DAY, DAYS = 24 * 60, 6
 NAMES = ["idle", "2025", "007", ""]
@@ -129,3 +130,17 @@ def test_a_pruned_capture_still_honours_write_backs(spark, tables, tmp_path, sto
     ingest_writes(spark, input_dir, store_dir)
     captured = values(capture_since_checkpoint(spark, input_dir, store_dir), "dbname", "id")
     assert captured == [row for row in CHANGED if row != ("007", "5")]
+
+
+def test_many_absent_ids_open_few_row_groups_and_odd_ids_are_found(spark, tmp_path):
+    odd = ["", "it's ${x}\\", "é\n"]
+    ids = spark.range(0, 200_000, numPartitions=8).select(F.md5(F.expr("string(id)")).alias("id"))
+    ids.write.options(**bloom_filtered("id")).parquet(str(tmp_path / "ids"))
+    spark.range(1, numPartitions=1).select(F.explode(F.lit(odd)).alias("id")).write.parquet(
+        str(tmp_path / "ids"), "append"
+    )
+    table = spark.read.parquet(str(tmp_path / "ids"))
+    absent = spark.range(-1_000, 0).select(F.md5(F.expr("string(id)")).alias("id"))
+    found = with_ids_of(table, absent.union(table.where("length(id) < 32")))
+    assert values(found, "id") == [(name,) for name in odd] and scanned(found, "ids") < 60_000
+    assert with_ids_of(table, spark.sql("SELECT repeat('x', 5000) AS id")) is table

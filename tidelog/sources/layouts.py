@@ -56,6 +56,8 @@ def bloom_filtered(column: str) -> dict[str, object]:
     """The writer's options that give each row group a Bloom filter on a column."""
     return {
         f"parquet.bloom.filter.enabled#{column}": True,
+        # One false positive among a batch's keys opens a row group, so the usual 1% is too much.
+        f"parquet.bloom.filter.fpp#{column}": 0.0001,
         "parquet.bloom.filter.adaptive.enabled": True,
         "parquet.bloom.filter.candidates.number": 11,
         f"parquet.enable.dictionary#{column}": False,
@@ -73,11 +75,13 @@ def with_ids_of(table: DataFrame, documents: DataFrame) -> DataFrame:
     If the ids are few and short they go into the scan, which then skips the row groups that their
     statistics, dictionaries or Bloom filters rule out.
     """
-    most = _max_pushed_keys(table.sparkSession)
-    short = F.when(F.octet_length("id") <= _MAX_PUSHED_ID_BYTES, F.col("id"))
-    found = documents.where("id IS NOT NULL").select(short).distinct().take(most + 1)
-    ids = [name for (name,) in found]
-    return table if len(ids) > most or None in ids else table.where(F.col("id").isin(ids))
+    most = min(_max_pushed_keys(table.sparkSession), KEYS_PER_SCAN)
+    in_hex = F.when(F.octet_length("id") <= _MAX_PUSHED_ID_BYTES, F.hex("id"))
+    ids = documents.where("id IS NOT NULL").select(in_hex).distinct().take(most + 1)
+    if len(ids) > most or (None,) in ids:
+        return table
+    literals = ", ".join(f"CAST(X'{digits}' AS STRING)" for (digits,) in ids)
+    return table.where(f"id IN ({literals})" if ids else "false")
 
 
 def _max_pushed_keys(spark: SparkSession) -> int:
