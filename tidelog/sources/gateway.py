@@ -1,6 +1,6 @@
 """The tables that a job sees: an input folder, overlaid by what earlier jobs stored."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from tidelog.operators.joins import REMOVED, merge_changes, narrow_to, stack
 from tidelog.operators.log import feed_heads, heads_after, history_of, with_positions
 from tidelog.operators.tenants import only_registered, scope_tenant
 from tidelog.schemas import DOCUMENT, TABLES
-from tidelog.session import configure
+from tidelog.session import configure, in_parallel
 from tidelog.sources.evolution import conformed
 from tidelog.sources.layouts import ByDocument, Grouped
 from tidelog.sources.scratch import materialize, shared_folder
@@ -186,14 +186,19 @@ class Gateway:
         changes, notes = dict(changes), dict(notes or {})
         if isinstance(entries := changes.get("revstore"), Append):
             changes["feed_heads"] = Replace(heads_after(self.heads, entries.rows))
+        steps = []
         for name in sorted(changes.keys() | self._reconciled):
             is_exported = self.inputs.location(name).exists()
             if name in OWN_TABLES:
                 if is_exported and not self.store.holds(name):
-                    changes[name] = self._copied_in(name, changes[name], bucket_log)
+                    steps.append(partial(self._copied_in, name, changes[name], bucket_log))
             elif is_exported or self.store.holds(replaced(name)):
-                changes |= self._written_back(name, changes.get(name))
+                steps.append(partial(self._written_back, name, changes.get(name)))
                 notes |= {origin(name): self.inputs.fingerprint(name)} if is_exported else {}
+        if steps:
+            # Most tables are checked meanwhile; those that the steps open are checked below.
+            for completed in in_parallel(self.spark, self.inputs.check_read, *steps)[1:]:
+                changes |= completed
         if "revstore" in changes and (self._builds_index or self.store.holds(INDEX)):
             changes |= self._with_index(changes["revstore"])
         self.inputs.check_read()
@@ -210,13 +215,13 @@ class Gateway:
             return {INDEX: change}
         return {INDEX: Replace(stack([self.log, change.rows]), BY_DOCUMENT)}
 
-    def _copied_in(self, name: str, change: Change, bucket_log: bool) -> Replace:
+    def _copied_in(self, name: str, change: Change, bucket_log: bool) -> dict[str, Change]:
         if isinstance(change, Replace):
-            return change
+            return {name: change}
         if name != "revstore":
-            return Replace(stack([self.table(name), change.rows]))
+            return {name: Replace(stack([self.table(name), change.rows]))}
         grown = stack([with_positions(self.log), change.rows])
-        return whole_log(grown) if bucket_log else Replace(grown)
+        return {name: whole_log(grown) if bucket_log else Replace(grown)}
 
     def _written_back(self, name: str, change: Append | Upsert | None) -> dict[str, Change]:
         """A change to another system's table, with a note of the versions that it replaces.

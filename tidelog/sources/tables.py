@@ -102,7 +102,7 @@ class InputTables:
 
     def check_read(self) -> None:
         """`check` the declared tables that have been read, unless their files were checked."""
-        files = {name: rows.inputFiles() for name, rows in self._opened.items() if name in TABLES}
+        files = {name: self.read(name).inputFiles() for name in [*self._opened] if name in TABLES}
         self.check(*[name for name in files if files[name] not in ([], self._checked.get(name))])
 
     def _problems(self, name: str) -> list[str]:
