@@ -18,6 +18,7 @@ from tidelog.operators.time_recovery import RECOVERED, recover_times
 from tidelog.schemas import DOCUMENT, TENANT
 from tidelog.session import in_parallel
 from tidelog.sources.gateway import HANDLED_POLLS, Gateway, whole_log
+from tidelog.sources.layouts import Hashed
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Replace, Upsert
@@ -112,7 +113,8 @@ def capture_changes(
     usable = screened.where("reason IS NULL").select(*DOCUMENT, *capture.POLL)
     latest = top_rows(usable, DOCUMENT, "arrival_no")
     if gateway.store.holds(HANDLED_POLLS):
-        latest = capture.unhandled(latest, history_of(gateway.store.read(HANDLED_POLLS), usable))
+        handled = gateway.store.read_around(HANDLED_POLLS, usable)
+        latest = capture.unhandled(latest, history_of(handled, usable))
     history = gateway.history_of(usable)
     captured = capture.capture(latest, history, heads, drawn_from=usable)
     captured = materialize(captured.drop("previous_rev"))
@@ -122,7 +124,7 @@ def capture_changes(
             "revstore": Append(captured_entries(captured)),
             "feed_checkpoints": checkpoints_after(gateway, polled_tenants, captured, clock),
             "rejected_polls": rejected_polls(screened, recovered),
-            HANDLED_POLLS: Upsert(latest, DOCUMENT),
+            HANDLED_POLLS: Upsert(latest, DOCUMENT, Hashed()),
         }
     )
     ended = with_head(captured, gateway.heads).withColumnRenamed("head", "last_seq")

@@ -35,7 +35,7 @@ from tidelog.sources.gateway import (
     origin,
     whole_log,
 )
-from tidelog.sources.layouts import bloom_filtered
+from tidelog.sources.layouts import Hashed, bloom_filtered
 from tidelog.sources.output import Output
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Replace, Store
@@ -279,7 +279,10 @@ def _new_store(folder: Location, tables: dict[str, DataFrame]) -> Store:
     if store.version:
         raise FileExistsError(f"{folder} is already a store")
     positioned = tables | {"revstore": with_positions(tables["revstore"])}
-    store.commit({name: Replace(rows) for name, rows in positioned.items()})
+    changes = {name: Replace(rows) for name, rows in positioned.items()}
+    if HANDLED_POLLS in tables:
+        changes[HANDLED_POLLS] = Replace(tables[HANDLED_POLLS], Hashed())
+    store.commit(changes)
     return store
 
 

@@ -11,7 +11,7 @@ from tidelog.operators.tenants import only_registered, scope_tenant
 from tidelog.schemas import DOCUMENT, TABLES
 from tidelog.session import configure, in_parallel
 from tidelog.sources.evolution import conformed
-from tidelog.sources.layouts import ByDocument, Grouped
+from tidelog.sources.layouts import ByDocument, Grouped, Hashed
 from tidelog.sources.scratch import materialize, shared_folder
 from tidelog.sources.store import Append, Change, Replace, Store, Upsert
 from tidelog.sources.tables import InputTables, over_all_cores
@@ -227,28 +227,32 @@ class Gateway:
         """A change to another system's table, with a note of the versions that it replaces.
 
         A new export becomes the table's base, and changes that it has moved on from are dropped.
+        Otherwise only the change's own documents are looked up among the earlier changes.
         """
         key, is_stored = _key(name), self._is_stored(name)
-        noted = self.store.read(replaced(name)) if self.store.holds(replaced(name)) else None
-        standing, notes = [], []
-        if noted is not None and not is_stored:
+        has_notes = self.store.holds(replaced(name))
+        standing, notes, noted = [], [], None
+        if has_notes and not is_stored:
             standing = [self.pending(name)]
-            notes = [noted := noted.join(standing[0], key, "left_semi")]
+            notes = [noted := self.store.read(replaced(name)).join(standing[0], key, "left_semi")]
         if change:
             rows = Upsert(change.rows, key).flagged_rows
-            # Appended rows have new keys, so there is nothing to look up.
-            before = self.table(name).limit(0)
             if isinstance(change, Upsert):
                 rows = materialize(rows)
                 before = self.table_around(name, rows).join(rows, key, "left_semi")
+            else:
+                # Appended rows have new keys, so there is nothing to look up.
+                before = self.table(name).limit(0)
+            if has_notes and is_stored:
+                noted = self.store.read_around(replaced(name), rows)
             notes.append(exports.replaced_versions(rows, before, noted, key))
             standing = [*[earlier.join(rows, key, "left_anti") for earlier in standing], rows]
         if is_stored:
             return {name: Upsert(stack(standing), key), replaced(name): Append(stack(notes))}
         schema = self.inputs.read(name).selectExpr("*", f"true AS {REMOVED}").schema
         upserts = stack(conformed(rows, schema, name) for rows in standing)
-        onto_export = Upsert(upserts, key, onto=self.inputs.folder)
-        return {name: onto_export, replaced(name): Replace(stack(notes))}
+        onto_export = Upsert(upserts, key, Hashed(), onto=self.inputs.folder)
+        return {name: onto_export, replaced(name): Replace(stack(notes), Hashed())}
 
     def _overlaid(self, name: str, exported: DataFrame) -> DataFrame:
         """Some or all of an export's rows, with the gateway's changes that it doesn't show yet."""

@@ -6,10 +6,10 @@ to read `around`, it returns at least the table's rows that belong with them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,10 @@ DOCUMENT_BUCKETS_SETTING = "spark.tidelog.documentBuckets"
 MAX_PUSHED_KEYS_SETTING = "spark.tidelog.maxPushedKeys"
 _DEFAULT_MAX_PUSHED_KEYS = 10_000
 
+# Scanning a smaller table takes less time than fetching a batch's keys does.
+MIN_LOOKUP_BYTES_SETTING = "spark.tidelog.minLookupBytes"
+_DEFAULT_MIN_LOOKUP_BYTES = 16 << 20
+
 # Parquet holds every row group against a scan's whole filter, so more keys make several scans.
 KEYS_PER_SCAN = 2_048
 
@@ -46,6 +50,7 @@ _PAGE_BYTES = 8_000
 
 _GROUP_BUCKET = "tenant_bucket"
 _KEY = "document_key"
+_HASH = "_document_hash"
 _HASH_BITS = 44
 
 # Ids go into a scan's filter only if none is longer than this.
@@ -66,7 +71,14 @@ def bloom_filtered(column: str) -> dict[str, object]:
     }
 
 
-_LOOKUP_OPTIONS = bloom_filtered(_KEY) | {"parquet.page.row.count.limit": PAGE_ROWS}
+def _lookup_options(column: str) -> dict[str, object]:
+    return bloom_filtered(column) | {"parquet.page.row.count.limit": PAGE_ROWS}
+
+
+def is_worth_a_lookup(folders: list[Location]) -> bool:
+    """Whether these files are too large to be scanned for the sake of a few documents."""
+    least = folders[0].spark.conf.get(MIN_LOOKUP_BYTES_SETTING, str(_DEFAULT_MIN_LOOKUP_BYTES))
+    return sum(folder.size() for folder in folders) >= int(least)
 
 
 def with_ids_of(table: DataFrame, documents: DataFrame) -> DataFrame:
@@ -114,7 +126,8 @@ class Layout:
 
     @staticmethod
     def from_description(kind: str = "Layout", **fields: object) -> Layout:
-        return {known.__name__: known for known in (Layout, Grouped, ByDocument)}[kind](**fields)
+        layouts = (Layout, Grouped, Hashed, ByDocument)
+        return {known.__name__: known for known in layouts}[kind](**fields)
 
 
 @dataclass(frozen=True)
@@ -160,6 +173,33 @@ class Grouped(Layout):
         return F.pmod(F.xxhash64(*self.by), F.lit(self.buckets))
 
 
+@dataclass(frozen=True)
+class Hashed(Layout):
+    """For looking up a few documents in a table that grows batch by batch.
+
+    A folder is sorted by a hash of the document, and a small one is a single file. A small batch's
+    hashes are pushed into the scan, where Bloom filters rule out the row groups that lack them, and
+    the column index all but a page per document. If a document can have many rows, `order` tells
+    them apart, so that several tasks write them.
+    """
+
+    order: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, folder: Location) -> None:
+        hashed = rows.select("*", F.xxhash64(*DOCUMENT).alias(_HASH)).orderBy(_HASH, *self.order)
+        hashed.write.options(**_lookup_options(_HASH)).parquet(folder.path)
+
+    def read(
+        self, schema: StructType, folders: list[Location], around: DataFrame | None = None
+    ) -> DataFrame:
+        looks_up = around is not None and is_worth_a_lookup(folders)
+        hashes = _few_keys(around.select(F.xxhash64(*DOCUMENT)), folders) if looks_up else None
+        if hashes is None:
+            return super().read(schema, folders)
+        rows = super().read(_with_long(schema, _HASH), folders)
+        return _in_scans(lambda some: rows.where(_is_among(_HASH, some)), hashes).drop(_HASH)
+
+
 @dataclass(frozen=True)
 class ByDocument(Layout):
     """For work by document: on all of them without a shuffle, and on a few without a scan.
@@ -181,9 +221,9 @@ class ByDocument(Layout):
 
     def write(self, rows: DataFrame, folder: Location) -> None:
         ranged = rows.withColumn(_KEY, self._key()).repartitionByRange(_KEY, self.order)
-        writer = ranged.write.bucketBy(self.buckets, DOCUMENT).sortBy(_KEY)
+        writer = ranged.write.options(**_lookup_options(_KEY)).bucketBy(self.buckets, DOCUMENT)
         with _catalog_entry(rows.sparkSession) as table:
-            writer.saveAsTable(table, "parquet", path=folder.qualified().path, **_LOOKUP_OPTIONS)
+            writer.sortBy(_KEY).saveAsTable(table, "parquet", path=folder.qualified().path)
 
     def read(
         self, schema: StructType, folders: list[Location], around: DataFrame | None = None
@@ -198,12 +238,8 @@ class ByDocument(Layout):
                 f" INTO {self.buckets} BUCKETS LOCATION '{literal}'"
             )
             rows = spark.table(table)
-        keys = None if around is None else self._few_keys(around, folders)
-        if keys is None:
-            return rows.drop(_KEY)
-        starts = range(0, len(keys) or 1, KEYS_PER_SCAN)
-        scans = (self._scan_for(rows, keys[start : start + KEYS_PER_SCAN]) for start in starts)
-        return reduce(DataFrame.union, scans)
+        keys = None if around is None else _few_keys(around.select(self._key()), folders)
+        return rows.drop(_KEY) if keys is None else _in_scans(partial(self._scan_for, rows), keys)
 
     def is_balanced(self, folders: list[Location]) -> bool:
         spark = folders[0].spark
@@ -219,18 +255,11 @@ class ByDocument(Layout):
         Spark prunes buckets only if they go by a single column, but it prunes files by their names.
         """
         buckets = sorted({key >> _HASH_BITS for key in keys})
-        found = rows.where(_is_among(keys))
+        found = rows.where(_is_among(_KEY, keys))
         if len(buckets) < self.buckets:
             found = found.where(_bucket_of_file("_metadata.file_name").isin(buckets))
         return found.drop(_KEY)
 
-    def _few_keys(self, rows: DataFrame, folders: list[Location]) -> list[int] | None:
-        """The rows' keys in order, unless they are too many or would touch most pages anyway."""
-        pages = sum(folder.size() for folder in folders) // _PAGE_BYTES
-        most = min(_max_pushed_keys(rows.sparkSession), max(pages, KEYS_PER_LIST))
-        keys = rows.select(self._key()).distinct().take(most + 1)
-        return sorted(key for (key,) in keys) if len(keys) <= most else None
-
     def _key(self) -> Column:
         bucket = F.pmod(F.hash(*DOCUMENT), F.lit(self.buckets)).cast("long")
         hashed = F.shiftrightunsigned(F.xxhash64(*DOCUMENT), 64 - _HASH_BITS)
@@ -242,17 +271,30 @@ def _bucket_of_file(name: str) -> Column:
     return F.regexp_extract(name, r"_(\d+)\.[^_/]*$", 1).try_cast("int")
 
 
-def _is_among(keys: list[int]) -> str:
+def _few_keys(wanted: DataFrame, folders: list[Location]) -> list[int] | None:
+    """The wanted keys in order, unless they are too many or would touch most pages anyway."""
+    pages = sum(folder.size() for folder in folders) // _PAGE_BYTES
+    most = min(_max_pushed_keys(wanted.sparkSession), max(pages, KEYS_PER_LIST))
+    keys = wanted.distinct().take(most + 1)
+    return sorted(key for (key,) in keys) if len(keys) <= most else None
+
+
+def _in_scans(scan: Callable[[list[int]], DataFrame], keys: list[int]) -> DataFrame:
+    starts = range(0, len(keys) or 1, KEYS_PER_SCAN)
+    return reduce(DataFrame.union, (scan(keys[start : start + KEYS_PER_SCAN]) for start in starts))
+
+
+def _is_among(column: str, keys: list[int]) -> str:
     """A filter for ascending keys, as a search tree of short lists.
 
     Parquet would skip pages by only the least and the greatest key of one long list.
     """
     if len(keys) <= KEYS_PER_LIST:
-        return f"{_KEY} IN ({', '.join(f'{key}L' for key in keys)})" if keys else "false"
+        return f"{column} IN ({', '.join(f'{key}L' for key in keys)})" if keys else "false"
     lower, upper = keys[: len(keys) // 2], keys[len(keys) // 2 :]
     return (
-        f"({_KEY} < {upper[0]}L AND {_is_among(lower)}"
-        f" OR {_KEY} >= {upper[0]}L AND {_is_among(upper)})"
+        f"({column} < {upper[0]}L AND {_is_among(column, lower)}"
+        f" OR {column} >= {upper[0]}L AND {_is_among(column, upper)})"
     )
 
 

@@ -144,7 +144,10 @@ class Store:
         return scope_tenant(self._read(table, named if by_tenant else None), *tenant)
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
-        """At least a table's rows that its layout puts with these: of their group or document."""
+        """At least a table's rows that its layout puts with these: of their group or document.
+
+        Any other rows that come with them needn't be up to date.
+        """
         return self._read(self._tables[name], rows)
 
     def read_own(self, name: str) -> DataFrame:
@@ -163,9 +166,11 @@ class Store:
         base = None if table.base in seen else table.base
         return self._read(replace(table, base=base, tail=tail))
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """A table, or before its first commit no rows, with the columns of `like`."""
-        return self.read(name) if self.holds(name) else like.limit(0)
+    def read_or_empty(
+        self, name: str, like: DataFrame, around: DataFrame | None = None
+    ) -> DataFrame:
+        """A table, whole or `around` some rows; before its first commit `like` without its rows."""
+        return self._read(self._tables[name], around) if self.holds(name) else like.limit(0)
 
     def commit(self, changes: dict[str, Change], notes: dict[str, object] | None = None) -> None:
         """Change several tables, all or none of them.

@@ -12,6 +12,7 @@ from tidelog.schemas import TABLES
 from tidelog.session import in_parallel
 from tidelog.sources.evolution import TypeClash
 from tidelog.sources.files import Location
+from tidelog.sources.layouts import is_worth_a_lookup, with_ids_of
 from tidelog.sources.periods import PERIOD_END, ByPeriod, folder_levels
 
 
@@ -49,9 +50,16 @@ class InputTables:
         return self._opened[name]
 
     def read_around(self, name: str, documents: DataFrame | None) -> DataFrame:
-        """At least a table's rows of these documents, or all of them if none are given."""
-        export = None if documents is None else self.by_period(name)
-        return export.around(documents) if export else self.read(name)
+        """At least a table's rows of these documents, or all of them if none are given.
+
+        Any large table is read `with_ids_of` them, which spares as much as its files allow.
+        """
+        if documents is None:
+            return self.read(name)
+        if export := self.by_period(name):
+            return export.around(documents)
+        rows = self.read(name)
+        return with_ids_of(rows, documents) if is_worth_a_lookup([self.location(name)]) else rows
 
     def _open(self, name: str) -> DataFrame:
         load = partial(self.spark.read.load, self.location(name).path, self.format(name))

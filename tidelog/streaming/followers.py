@@ -9,6 +9,7 @@ from tidelog.operators.local_docs import slowest_cursors
 from tidelog.operators.log import assign_seq, feed_heads, last_applied, with_head
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 from tidelog.sources.gateway import Gateway, derived
+from tidelog.sources.layouts import Hashed
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
@@ -89,7 +90,7 @@ def stream_live_replica(
         return {"live_documents": Upsert(copies, DOCUMENT)}
 
     def changes_for(newest: DataFrame) -> dict[str, Change]:
-        return copied(newest, gateway.inputs.read("app_records"))
+        return copied(newest, gateway.inputs.read_around("app_records", newest))
 
     run_stream(gateway, "live_replica", delivery, _LOG, newest_rows, changes_for)
     if gateway.store.holds("revstore"):
@@ -115,7 +116,7 @@ def stream_db_info(
     def changes_for(log: DataFrame) -> dict[str, Change]:
         tip = F.struct(*[last_applied(log, name).alias(name) for name in ("global_seq", "deleted")])
         seen = log.groupBy(DOCUMENT).agg(tip.alias("tip"), F.count("*").alias("rows"))
-        tips = gateway.store.read_or_empty("document_tips", like=seen.drop("rows"))
+        tips = gateway.store.read_or_empty("document_tips", like=seen.drop("rows"), around=log)
         before = narrow_to(tips, log, DOCUMENT).withColumnRenamed("tip", "old_tip")
         moved = materialize(
             seen.join(before, DOCUMENT, "left").withColumn("tip", F.greatest("tip", "old_tip"))
@@ -127,7 +128,7 @@ def stream_db_info(
         )
         summary = add_totals(gateway.store.read_or_empty("db_info", like=growth), growth, TENANT)
         return {
-            "document_tips": Upsert(moved.select(*DOCUMENT, "tip"), DOCUMENT),
+            "document_tips": Upsert(moved.select(*DOCUMENT, "tip"), DOCUMENT, Hashed()),
             "db_info": Upsert(summary, TENANT),
         }
 
