@@ -27,8 +27,12 @@ from tidelog.catalog import specifications
 from tidelog.plans.maintenance import purge_departed_tenants
 from tidelog.plans.publishing import merge_into_partitions, publish_records
 from tidelog.plans.writes import ingest_writes, write_back_typed_table
+from tidelog.sources import published as published_module
 from tidelog.sources.evolution import TypeClash
+from tidelog.sources.files import Location
 from tidelog.sources.published import PublishedRecords
+from tidelog.streaming.delivery import Follow
+from tidelog.streaming.intake import stream_published_records
 
 # One tenant holds most records, and forty small ones the rest.
 LARGE = [{"id": str(n), "body": "old"} for n in range(1_600)]
@@ -168,3 +172,63 @@ def test_other_tables_are_left_alone(spark, tables, tmp_path, name, suffix):
     with pytest.raises(ValueError, match="is taken"):
         publish_records(spark, tables(), table=name)
     assert spark.table(name + suffix).count() == 3
+
+
+def test_a_tenant_that_outgrows_its_pool_is_cut_and_other_pools_stay(
+    spark, tables, store_dir, name
+):
+    def publish(records, edits=()):
+        input_dir = tables(app_records=records, pushed_docs=edits)
+        job = merge_into_partitions if edits else publish_records
+        return dicts(job(spark, input_dir, store_dir, table=name, part_rows=PART_ROWS))
+
+    [pool] = {row["part"] for row in publish(LARGE[:5] + SMALL) if row["dbname"] == "main"}
+    grown = publish(LARGE + SMALL)
+    assert len({(row["dbname"], row["id"]) for row in grown}) == len(grown) == len(LARGE + SMALL)
+    assert max(Counter(row["part"] for row in grown).values()) < 1.5 * PART_ROWS
+    for row in grown:
+        assert row["rewritten"] == (row["dbname"] == "main" or row["part"] == pool)
+
+    edited = publish(LARGE + SMALL, EDITS[:1])
+    assert len(edited) == len(grown) and bodies(spark, name, "7") == [("7", "new")]
+    assert 0 < sum(row["rewritten"] for row in edited) < 1.5 * PART_ROWS
+
+
+def test_a_part_that_no_cut_makes_smaller_is_tried_only_once(spark, tmp_path, name, monkeypatch):
+    tenants = spark.range(200).selectExpr("'club' appid", "string(id) dbname", "'a' id")
+    one_pool = tenants.where("md5(appid || '/' || dbname) LIKE '0%'")
+    table = PublishedRecords(spark, name)
+    loaded = table.load(one_pool, Location(spark, tmp_path), 2, "made up")
+    assert table.read().count() > 4 and table.recut(loaded, 2) is None
+    changed = table.become(one_pool.selectExpr("*", "1 AS added"), "made up")
+    monkeypatch.delattr(published_module, "_cut")
+    assert table.recut(changed, 2) is None
+
+
+def test_a_stream_merges_each_batch_alone_and_catches_up_after_a_stop(
+    spark, tables, store_dir, name, monkeypatch
+):
+    input_dir, merged, merge = tables(app_records=LARGE[:20]), [], PublishedRecords.merge
+
+    def noted(table, changes, origin):
+        merged.append([key for (key,) in values(changes, "id")])
+        return merge(table, changes, origin)
+
+    def run():
+        return stream_published_records(spark, input_dir, store_dir, Follow(), table=name)
+
+    def push(batch, edits):
+        rows = [edit | {"batch_id": batch, "pos": 10 * batch + n} for n, edit in enumerate(edits)]
+        write_table(Path(input_dir, f"pushed_docs.parquet/{batch}.parquet"), "pushed_docs", rows)
+
+    push(1, EDITS[:2])
+    with crash_in(PublishedRecords, "merge"):
+        run()
+    assert bodies(spark, name, "7", "8", "fresh") == [("7", "old"), ("8", "old")]
+
+    monkeypatch.setattr(PublishedRecords, "merge", noted)
+    monkeypatch.delattr(PublishedRecords, "become")
+    push(2, EDITS[2:3])
+    assert run().count() == 20 and merged == [["7", "fresh"], ["8"]]
+    assert bodies(spark, name, "7", "8", "fresh") == [("7", "new"), ("fresh", None)]
+    assert run().count() == 20 and len(merged) == 2

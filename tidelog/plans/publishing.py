@@ -31,15 +31,16 @@ def publish_records(
 
     The `table` shows the export with the store's write-backs, and needs neither to be read. The
     first run writes it to `output_dir`, in parts of about `part_rows` records or fewer. Later runs
-    on the same export read only the parts that write-backs touch; a new export is compared with the
-    table part by part. Without a name, a new table is made. Given a `collection`, it is that typed
-    table which is published, and the catalog table gains columns as its exports do.
+    on the same export read only the parts that write-backs have touched since; a new export is
+    compared with the table part by part. Parts that have grown to twice that size are cut anew.
+    Without a name, a new table is made. Given a `collection`, it is that typed table which is
+    published, and the catalog table gains columns as its exports do.
 
     Returns the table's records with their `part`, and whether this run has `rewritten` it.
     """
-    gateway, published = Gateway(spark, input_dir, store_dir), _named(spark, table)
+    gateway, published = Gateway(spark, input_dir, store_dir), named_table(spark, table)
     name = f"app_{collection}" if collection else _RECORDS
-    return _publish(gateway, name, published, Output(spark, output_dir), part_rows)
+    return publish(gateway, name, published, Output(spark, output_dir), part_rows)
 
 
 def merge_into_partitions(
@@ -59,36 +60,41 @@ def merge_into_partitions(
 
     Returns the table's records with their `part`, and whether the merge has `rewritten` it.
     """
-    gateway, published = Gateway(spark, input_dir, store_dir), _named(spark, table)
+    gateway, published = Gateway(spark, input_dir, store_dir), named_table(spark, table)
     output = Output(spark, output_dir)
     if not published.exists():
-        _publish(gateway, _RECORDS, published, output, part_rows)
+        publish(gateway, _RECORDS, published, output, part_rows)
     changes = writes.record_changes(accepted_edits(gateway), clock)
     gateway.commit({_RECORDS: Upsert(changes, DOCUMENT)})
-    return _publish(gateway, _RECORDS, published, output, part_rows)
+    return publish(gateway, _RECORDS, published, output, part_rows)
 
 
-def _named(spark: SparkSession, table: str | None) -> PublishedRecords:
+def named_table(spark: SparkSession, table: str | None) -> PublishedRecords:
+    """The table of this name, or else a new one."""
     return PublishedRecords(spark, table or f"records_{uuid4().hex}")
 
 
-def _publish(
+def publish(
     gateway: Gateway, name: str, published: PublishedRecords, output: Output, part_rows: int
 ) -> DataFrame:
     """Make the table equal to the gateway's records by the cheapest way that is sure to.
 
-    The origin names the export and, if there are any, the series of write-backs on top of it. A
-    series only grows; a new export, a purge or a restore begins another.
+    The origin names the export and, if there are any, the series of write-backs on top of it and
+    the store's version. A series only grows; a new export, a purge or a restore begins another.
     """
     gateway.check_inputs(*TABLES.keys() & {name})
     store, noted = gateway.store, replaced(name)
-    series = store.folders(noted)[0] if store.holds(noted) else ""
-    origin = f"{gateway.inputs.fingerprint(name)}/{series}"
+    series, version = (store.folders(noted)[0], store.version) if store.holds(noted) else ("", 0)
+    source = f"{gateway.inputs.fingerprint(name)}/{series}"
+    origin, writers = f"{source}@{version}", []
     if not published.exists():
-        writer = published.load(gateway.table(name), output.folder / "records", part_rows, origin)
-    elif not origin.startswith(published.origin()):
-        writer = published.become(gateway.table(name), origin)
-    else:
-        writer = published.merge(gateway.pending(name), origin) if series else None
-    rewritten = F.col(WRITER).eqNullSafe(writer)
-    return published.read().withColumn("rewritten", rewritten).drop(WRITER)
+        folder = output.folder / "records"
+        writers = [published.load(gateway.table(name), folder, part_rows, origin)]
+    elif (shown := published.origin()) != origin:
+        earlier, _, reached = shown.partition("@")
+        if source.startswith(earlier) and reached and int(reached) < version:
+            change = published.merge(gateway.written_since(name, int(reached)), origin)
+        else:
+            change = published.become(gateway.table(name), origin)
+        writers = [*filter(None, [change, published.recut(change, part_rows)])]
+    return published.read().withColumn("rewritten", F.col(WRITER).isin(writers)).drop(WRITER)

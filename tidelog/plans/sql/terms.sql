@@ -201,6 +201,17 @@ document_parts AS (
     FROM (SELECT appid, dbname, id FROM app_records UNION SELECT appid, dbname, id FROM pushed_docs)
     LEFT JOIN tenant_sizes USING (appid, dbname)
 ),
+streamed_winners AS (
+    FROM (
+        SELECT * FROM edits
+        SEMI JOIN app_dbs USING (appid, dbname) ANTI JOIN revstore USING (appid, dbname, id, rev)
+        QUALIFY row_number() OVER (PARTITION BY appid, dbname, id, rev ORDER BY batch_id, pos) = 1
+    )
+    LEFT JOIN stored_generations USING (appid, dbname, id)
+    WHERE generation >= coalesce(stored_generation, 0)
+    QUALIFY row_number() OVER (
+        PARTITION BY appid, dbname, id ORDER BY generation DESC, batch_id DESC, rev DESC) = 1
+),
 servable_revs AS (
     SELECT appid, dbname, id, rev, body, true AS served
     FROM current_revs JOIN app_records USING (appid, dbname, id)

@@ -273,6 +273,12 @@ class Gateway:
             self._awaited[name] = state, materialize(exports.pending_changes(written, awaited, key))
         return self._awaited[name][1]
 
+    def written_since(self, name: str, version: int) -> DataFrame:
+        """At least those changes on top of an export that came after a version of the store."""
+        if self._is_stored(name):
+            return self.store.read_changes(name, version)
+        return self.pending(name)
+
     def _is_stored(self, name: str) -> bool:
         """Whether the stored table is whole and up to date as it is.
 

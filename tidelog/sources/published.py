@@ -8,7 +8,8 @@ large tenant. Readers query a view. Behind it two external tables on the same fo
 change writes its partitions under a new id, gives the idle table the right list of partitions, and
 then turns the view to that table. So readers see the old records or the new, never a mix, and a
 stop before the last step changes nothing. No file is changed or removed. There is one writer at a
-time, and like Spark itself it holds the partitions' names on the driver.
+time, and like Spark itself it holds the partitions' names on the driver. Parts that outgrow their
+size are cut anew, so that this holds however the table and its tenants grow.
 
 Records may gain columns, at any depth. These are null in the partitions written earlier, which
 needn't be rewritten for that. No column is dropped, and one of another type raises `TypeClash`.
@@ -43,6 +44,7 @@ PART = "part"
 WRITER = "written_by"
 
 _ORIGIN = "tidelog_origin"
+_LARGEST_CUT = "tidelog_largest_cut"
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -78,10 +80,7 @@ class PublishedRecords:
     def load(self, records: DataFrame, folder: Location, part_rows: int, origin: str) -> str:
         """Make the first version, in parts of about `part_rows` or fewer; returns its id."""
         self._check_names(records)
-        sixteenths = F.greatest(F.ceil(F.log2(F.col("rows") / part_rows) / 4), F.lit(0))
-        sizes = tenant_sizes(records, part_rows)
-        lengths = sizes.select(*TENANT, (F.col("digits") + sixteenths).alias("_digits"))
-        placed = _with_part(lookup(records, lengths, TENANT), records, F.col("_digits"))
+        placed = _cut(records, part_rows)
         writer = self._write(self._tables[0], folder.qualified(), placed, set(), origin)
         self.spark.sql(f"CREATE VIEW {self.name} AS SELECT * FROM {self._tables[0]}")
         return writer
@@ -110,6 +109,26 @@ class PublishedRecords:
         touched = _parts_of(differing_groups(placed, held, [PART]))
         return self._replace(touched, placed.where(_is_among(touched)), origin)
 
+    def recut(self, change: str, part_rows: int) -> str | None:
+        """Cut the table anew if a change has left a part overgrown; returns any new version's id.
+
+        That is a part with more than twice `part_rows` records, and twice those of the largest that
+        the last cut left. Deciding reads the change's footers, and cutting reads all keys. Only the
+        parts that lose or gain records are written.
+        """
+        properties = self._described(self.name).get("table_properties", {})
+        usual = max(part_rows, int(properties.get(_LARGEST_CUT, 0)))
+        if _largest_part(self.read().where(F.col(WRITER) == change)) <= 2 * usual:
+            return None
+        placed = _cut(self.read().drop(WRITER).withColumnRenamed(PART, "_former"), part_rows)
+        moves = placed.where(F.col("_former") != F.col(PART))
+        touched = _parts_of(moves.select(F.explode(F.array("_former", PART)).alias(PART)))
+        rows = placed.where(_is_among(touched, "_former")).drop("_former")
+        writer = self._replace(touched, rows, self.origin()) if touched else None
+        largest = _largest_part(self.read())
+        self.spark.sql(f"ALTER VIEW {self.name} SET TBLPROPERTIES ({_LARGEST_CUT} = {largest})")
+        return writer
+
     def _held_as(self, records: DataFrame) -> DataFrame:
         """The table's rows and their `part`, with null for what columns the records add."""
         self._check_names(records)
@@ -194,6 +213,19 @@ class PublishedRecords:
         return json.loads(text)
 
 
+def _cut(records: DataFrame, part_rows: int) -> DataFrame:
+    """Add `part`, going by the tenants' present sizes."""
+    sixteenths = F.greatest(F.ceil(F.log2(F.col("rows") / part_rows) / 4), F.lit(0))
+    sizes = tenant_sizes(records, part_rows)
+    lengths = sizes.select(*TENANT, (F.col("digits") + sixteenths).alias("_digits"))
+    return _with_part(lookup(records, lengths, TENANT), records, F.col("_digits"))
+
+
+def _largest_part(rows: DataFrame) -> int:
+    [most] = rows.groupBy(PART).count().agg(F.max("count")).first()
+    return most or 0
+
+
 def _with_part(sized: DataFrame, like: DataFrame, digits: Column) -> DataFrame:
     """The columns of `like`, and as `part` so many digits of the tenant's hash and the id's."""
     part = F.left(F.concat(tenant_hash(), F.md5("id")), digits.cast("int"))
@@ -208,8 +240,8 @@ def _parts_of(rows: DataFrame) -> set[str]:
     return {part for (part,) in rows.select(PART).dropna().distinct().collect()}
 
 
-def _is_among(parts: Collection[str]) -> str:
-    return f"{PART} IN ({', '.join(map(repr, sorted(parts)))})" if parts else "false"
+def _is_among(parts: Collection[str], column: str = PART) -> str:
+    return f"{column} IN ({', '.join(map(repr, sorted(parts)))})" if parts else "false"
 
 
 def _clauses(partitions: set[_Partition]) -> Iterator[list[str]]:

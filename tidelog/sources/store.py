@@ -166,6 +166,10 @@ class Store:
         base = None if table.base in seen else table.base
         return self._read(replace(table, base=base, tail=tail))
 
+    def read_changes(self, name: str, after: int) -> DataFrame:
+        """The latest upsert or removal of each key that a version `after` this one has changed."""
+        return self._read_tail(self._tables[name], after=after).drop(_VERSION)
+
     def read_or_empty(
         self, name: str, like: DataFrame, around: DataFrame | None = None
     ) -> DataFrame:
@@ -208,12 +212,15 @@ class Store:
             rows = self._scan(table, table.schema, base, around)
         return merge_changes(rows, self._read_tail(table, around), table.key)
 
-    def _read_tail(self, table: _Table, around: DataFrame | None = None) -> DataFrame:
+    def _read_tail(
+        self, table: _Table, around: DataFrame | None = None, after: int = 0
+    ) -> DataFrame:
         """All appended rows, or the latest upsert of each key."""
         schema = StructType([*table.schema])
         if table.key:
             schema = schema.add(REMOVED, "boolean").add(_VERSION, "integer")
         rows = self._scan(table, schema, table.tail, around)
+        rows = rows.where(F.col(_VERSION) > after) if after else rows
         return top_rows(rows, table.key, _VERSION) if table.key and len(table.tail) > 1 else rows
 
     def _prepared(self, name: str, change: Change) -> _Table:

@@ -1,7 +1,8 @@
 """Streams into the gateway: polled records and pushed edits."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from tidelog.operators import capture, writes
 from tidelog.operators.joins import lookup, stack
 from tidelog.operators.log import log_entries
 from tidelog.plans.capture import captured_entries, rejected_polls
+from tidelog.plans.publishing import named_table, publish
 from tidelog.plans.writes import rejected_pushes, screened_edits
 from tidelog.schemas import DOCUMENT
 from tidelog.sources.gateway import Gateway
+from tidelog.sources.output import Output
+from tidelog.sources.published import WRITER
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
@@ -149,6 +153,38 @@ def stream_ingest_writes(
     the records that it changes. Returns the last edit applied to each document.
     """
     gateway = Gateway(spark, input_dir, store_dir, builds_index=True)
+    _ingest(gateway, delivery)
+    return gateway.store.read("streamed_edits")
+
+
+def stream_published_records(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    delivery: Delivery = Replay(),
+    output_dir: str | None = None,
+    table: str | None = None,
+    part_rows: int = defaults.PART_ROWS,
+) -> DataFrame:
+    """Resolve pushed batches as they arrive, and show each in a catalog table of the records.
+
+    This is `stream_ingest_writes`, whose progress it shares, with the table of `publish_records`
+    brought up to date after every micro-batch. That reads and rewrites only the batch's own parts.
+    Readers see whole micro-batches, and after a stop the table catches up with the store first.
+
+    Returns the table's records with their `part`.
+    """
+    gateway = Gateway(spark, input_dir, store_dir, builds_index=True)
+    published, output = named_table(spark, table), Output(spark, output_dir)
+    catch_up = partial(publish, gateway, "app_records", published, output, part_rows)
+    catch_up()
+    _ingest(gateway, delivery, catch_up)
+    return published.read().drop(WRITER)
+
+
+def _ingest(
+    gateway: Gateway, delivery: Delivery, then: Callable[[], object] = lambda: None
+) -> None:
     arrival, received_at = ["batch_id", "pos", "received_at"], F.col("received_at")
 
     def changes_for(pushed: DataFrame) -> dict[str, Change]:
@@ -165,6 +201,5 @@ def stream_ingest_writes(
             "rejected_pushes": rejected_pushes(screened),
         }
 
-    order = {"pushed_docs": "batch_id"}
-    run_stream(gateway, "ingest", delivery, order, writes.replicated, changes_for)
-    return gateway.store.read("streamed_edits")
+    order, pushes = {"pushed_docs": "batch_id"}, writes.replicated
+    run_stream(gateway, "ingest", delivery, order, pushes, changes_for, after_commit=then)

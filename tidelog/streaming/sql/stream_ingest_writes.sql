@@ -1,10 +1 @@
-WITH remaining AS (
-    SELECT * FROM edits
-    SEMI JOIN app_dbs USING (appid, dbname) ANTI JOIN revstore USING (appid, dbname, id, rev)
-    QUALIFY row_number() OVER (PARTITION BY appid, dbname, id, rev ORDER BY batch_id, pos) = 1
-)
-SELECT appid, dbname, id, pos, rev, deleted, body
-FROM remaining LEFT JOIN stored_generations USING (appid, dbname, id)
-WHERE generation >= coalesce(stored_generation, 0)
-QUALIFY row_number() OVER (
-    PARTITION BY appid, dbname, id ORDER BY generation DESC, batch_id DESC, rev DESC) = 1
+SELECT appid, dbname, id, pos, rev, deleted, body FROM streamed_winners
