@@ -1,16 +1,18 @@
 """What streams keep in Spark's state store: recent versions, and the log's current revisions."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from tests.support import assert_gap_free, at, crash_in, stored, values, write_table
+from tests.support import assert_gap_free, at, crash_in, settings, stored, values, write_table
 from tidelog.plans.maintenance import import_revision_store, purge_departed_tenants
 from tidelog.plans.writes import append_revisions
+from tidelog.sources.layouts import MIN_LOOKUP_BYTES_SETTING
 from tidelog.sources.store import Store
 from tidelog.streaming import log_state
 from tidelog.streaming.delivery import Follow, Replay
-from tidelog.streaming.intake import stream_capture, stream_dedup_recent
+from tidelog.streaming.intake import stream_capture, stream_dedup_changes, stream_dedup_recent
 from tidelog.streaming.log_state import LogState
 
 
@@ -43,6 +45,37 @@ def test_old_versions_are_evicted_and_no_untimely_row_vanishes(spark, tables, st
     assert max(sizes) <= 81 / 4 + 10
 
 
+def test_a_delay_bounds_the_state_and_changes_no_result(spark, tables, store_dir):
+    # Every ten minutes a poll returns a new version, and any one of a document's past or future.
+    random, rows = Random(1), []
+    for minute in range(10, 810, 10):
+        stray = random.choice("ab"), random.randrange(0, 810, 10)
+        rows += [("a", minute, minute), (*stray, minute)]
+    # These polls were made early and arrive last.
+    rows += [("a", 20, 20), ("c", 20, 20), ("c", 20, 20)]
+    first = {}
+    for number, (key, updated, _) in enumerate(rows, 1):
+        first.setdefault((key, at(updated)), number)
+    polls = [poll(key, updated, polled_at=at(polled)) for key, updated, polled in rows]
+    polls[-2]["record"] = '{"id":"c","last_update":"04.03.2025 00:20"}'
+    input_dir = tables(polled_rows=polls)
+
+    def run():
+        delay, formats = at(30) - at(0), ["dd.MM.yyyy HH:mm"]
+        return stream_dedup_changes(spark, input_dir, store_dir, Replay(4), delay, formats)
+
+    with settings(spark, {MIN_LOOKUP_BYTES_SETTING: "0"}):
+        with crash_in(Store, "commit", call=2, after=True):
+            run()
+        found = values(run(), "id", "last_update", "arrival_no")
+    assert found == sorted((*version, number) for version, number in first.items())
+    outcomes = values(stored(spark, store_dir, "late_polls"), "outcome")
+    assert {*outcomes} == {("too_old",), ("too_new",), ("behind_watermark",)}
+    checkpoint = f"{store_dir}/_streams/dedup_settled/checkpoint"
+    sizes = [spark.read.load(checkpoint, "statestore", batchId=n).count() for n in (1, 2, 3, 4)]
+    assert max(sizes) <= 81 / 4 + 10 and len(found) > 100
+
+
 @pytest.fixture
 def log_folders_read(monkeypatch):
     """Per micro-batch, the kinds of the store's folders that a capture's history came from."""

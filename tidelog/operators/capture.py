@@ -56,9 +56,9 @@ def polled_documents(polled: DataFrame) -> DataFrame:
     return named.where("id IS NOT NULL").select(DOCUMENT)
 
 
-def usable_polls(polled: DataFrame) -> DataFrame:
+def usable_polls(polled: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """The polled rows that have a string id and a readable update time, with both."""
-    usable = parse_polls(polled).where("id IS NOT NULL AND last_update IS NOT NULL")
+    usable = parse_polls(polled, formats).where("id IS NOT NULL AND last_update IS NOT NULL")
     return usable.drop("is_object", "kind")
 
 

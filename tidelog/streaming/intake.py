@@ -8,27 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog import defaults
-from tidelog.functions.timestamps import to_micros
 from tidelog.operators import capture, writes
-from tidelog.operators.joins import lookup, stack
+from tidelog.operators.joins import stack
 from tidelog.operators.log import log_entries
 from tidelog.plans.capture import captured_entries, rejected_polls
 from tidelog.plans.publishing import named_table, publish
 from tidelog.plans.writes import rejected_pushes, screened_edits
 from tidelog.schemas import DOCUMENT
 from tidelog.sources.gateway import Gateway
+from tidelog.sources.layouts import Hashed
 from tidelog.sources.output import Output
 from tidelog.sources.published import WRITER
 from tidelog.sources.scratch import materialize
 from tidelog.sources.store import Append, Change, Upsert
 from tidelog.streaming.delivery import Delivery, Replay
 from tidelog.streaming.log_state import LogState
+from tidelog.streaming.recent_versions import (
+    DELIVERY,
+    VERSION,
+    RecentVersions,
+    absent_from,
+    earliest,
+)
 from tidelog.streaming.runner import run_stream, stream_folder
 from tidelog.streaming.state import first_deliveries, keys_seen
 
 _POLLS = {"polled_rows": "arrival_no"}
-_VERSION = [*DOCUMENT, "last_update"]
-_DELIVERY = [*_VERSION, "arrival_no", "polled_at"]
+_TIMELY, _UNTIMELY = "timely_deliveries", "untimely_deliveries"
 
 
 def stream_capture(
@@ -78,18 +84,27 @@ def stream_capture(
 
 
 def stream_dedup_changes(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, delivery: Delivery = Replay()
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    delivery: Delivery = Replay(),
+    delay: timedelta = timedelta(0),
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Pass on the first delivery of each version of a polled record, however late a repeat comes.
 
     A version is a document and an update time, compared as an instant. The first deliveries are
-    appended to the table `first_deliveries`. Every version is remembered for good; for state that
-    stays bounded see `stream_dedup_recent`.
+    appended to the table `first_deliveries`, and every version stays in the state for good. Given a
+    `delay`, `stream_dedup_settled` finds the same rows in bounded state, with tables and progress
+    of its own. `formats` are as for `normalize_timestamps`.
     """
+    if delay:
+        settled = stream_dedup_settled(spark, input_dir, store_dir, delivery, delay, formats)
+        return settled.drop("timely")
     gateway = Gateway(spark, input_dir, store_dir)
 
     def new_versions(polled: DataFrame) -> DataFrame:
-        return first_deliveries(capture.usable_polls(polled).select(_DELIVERY), _VERSION)
+        return first_deliveries(capture.usable_polls(polled, formats).select(DELIVERY), VERSION)
 
     def changes_for(first: DataFrame) -> dict[str, Change]:
         return {"first_deliveries": Append(first)}
@@ -104,6 +119,7 @@ def stream_dedup_recent(
     store_dir: str | None = None,
     delivery: Delivery = Replay(),
     delay: timedelta = defaults.DEDUP_DELAY,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Pass on the first delivery of each version polled within `delay`, and forget older versions.
 
@@ -115,34 +131,56 @@ def stream_dedup_recent(
 
     Returns those rows and the 'first' ones, which are in `recent_deliveries`, with that `outcome`.
     """
-    if delay <= timedelta(0):
-        raise ValueError("the delay must be positive")
-    gateway = Gateway(spark, input_dir, store_dir)
-    age, limit = F.unix_micros("polled_at") - F.unix_micros("last_update"), to_micros(delay)
-    untimely = F.when(age >= limit, "too_old").when(age < -limit, "too_new")
-
-    def with_versions(polled: DataFrame) -> DataFrame:
-        usable = capture.usable_polls(polled)
-        timely = usable.where(untimely.isNull()).select(_DELIVERY)
-        watched = timely.withWatermark("last_update", f"{2 * limit} microseconds")
-        return stack([usable, keys_seen(watched, _VERSION)])
+    gateway, recent = Gateway(spark, input_dir, store_dir), RecentVersions(delay, formats)
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        polls, seen = batch.where("is_new IS NULL"), batch.where("is_new IS NOT NULL")
-        # Spark drops late rows without a word, but their versions are then missing from `seen`.
-        judged = lookup(polls.drop("is_new"), seen.select(*_VERSION, "is_new"), _VERSION)
-        outcome = F.coalesce(untimely, F.when(F.isnull("is_new"), "behind_watermark"))
-        rejected = judged.withColumn("outcome", outcome).where("outcome IS NOT NULL")
         return {
-            "recent_deliveries": Append(seen.where("is_new").select(_DELIVERY)),
-            "untimely_polls": Append(rejected.drop("is_new")),
+            "recent_deliveries": Append(recent.new(batch)),
+            "untimely_polls": Append(recent.unjudged(batch)),
         }
 
-    run_stream(gateway, "dedup_recent", delivery, _POLLS, with_versions, changes_for)
+    run_stream(gateway, "dedup_recent", delivery, _POLLS, recent.follow, changes_for)
     first = gateway.store.read("recent_deliveries").withColumn("outcome", F.lit("first"))
     return first.unionByName(gateway.store.read("untimely_polls").select(first.columns))
 
 
+def stream_dedup_settled(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    delivery: Delivery = Replay(),
+    delay: timedelta = defaults.DEDUP_DELAY,
+    formats: Sequence[str] = (),
+) -> DataFrame:
+    """Pass on each version's first delivery, however late, with only recent versions in the state.
+
+    The state is that of `stream_dedup_recent`, and the rows that it can't judge are likewise set
+    aside with their `outcome`, in `late_polls`. They are then settled by looking their versions up
+    in all that has been passed on. The many timely rows are held only against the few versions that
+    were passed on that way, so the long table `timely_deliveries` is read for late rows alone.
+
+    Returns the first deliveries, and whether each was `timely` or is in `untimely_deliveries`.
+    """
+    gateway, recent = Gateway(spark, input_dir, store_dir), RecentVersions(delay, formats)
+    store, layout = gateway.store, Hashed(["last_update"])
+
+    def flagged(timely: DataFrame, untimely: DataFrame) -> DataFrame:
+        return stack([timely.withColumn("timely", F.lit(True)), untimely]).fillna({"timely": False})
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        late = materialize(recent.unjudged(batch))
+        candidates = flagged(recent.new(batch), absent_from(store, _TIMELY, late.select(DELIVERY)))
+        first = absent_from(store, _UNTIMELY, materialize(earliest(candidates)))
+        return {
+            _TIMELY: Append(first.where("timely").select(DELIVERY), layout),
+            _UNTIMELY: Append(first.where("NOT timely").select(DELIVERY), layout),
+            "late_polls": Append(late),
+        }
+
+    run_stream(gateway, "dedup_settled", delivery, _POLLS, recent.follow, changes_for)
+    return flagged(store.read(_TIMELY), store.read(_UNTIMELY))
+
+
 def stream_ingest_writes(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, delivery: Delivery = Replay()
 ) -> DataFrame:
