@@ -1,5 +1,8 @@
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import extras_survive, final_plan, prose, specified_rows, table, with_extras
 from tidelog.llm import jobs
-from tidelog.llm.fill_in_middle import Infilling, fill_in_middle, find_cuts, restore
+from tidelog.llm.fill_in_middle import (
+    Infilling,
+    fill_in_contexts,
+    fill_in_middle,
+    find_contexts,
+    find_cuts,
+    restore,
+)
 
 UNITS = {"token": r"[A-Za-z]+|[^A-Za-z]", "character": r"[\s\S]", "line": r"[^\n]*\n|[^\n]+"}
 
@@ -70,6 +80,42 @@ def test_odd_rows_are_rearranged_as_by_hand_and_restored(spark, infilling):
         assert row.restored == (row.text or "") and extras_survive(row) and row.cut == "cut"
 
 
+def contexts_by_hand(text, unit, most):
+    units = re.findall(UNITS[unit], text or "")
+    count = max(ceil(len(units) / most), 1)
+    limits = [number * len(units) // count for number in range(count + 1)]
+    return ["".join(units[start:end]) for start, end in pairwise(limits)]
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.none() | TRICKY_TEXT, min_size=1), st.sampled_from(sorted(UNITS)), st.integers(1, 9)
+)
+def test_contexts_fit_and_add_up_to_their_text(texts, unit, most):
+    found = find_contexts(pa.array(["sliced off", *texts], pa.string())[1:], unit, most)
+    for text, runs in zip(texts, found.cast(pa.list_(pa.string())).to_pylist(), strict=True):
+        assert runs == contexts_by_hand(text, unit, most) and "".join(runs) == (text or "")
+        assert all(len(re.findall(UNITS[unit], run)) <= most for run in runs)
+
+
+def test_each_context_of_odd_rows_is_rearranged_by_itself(spark):
+    rows = [(1, None), (2, ""), (3, "short é"), (3, "short é"), (None, prose(1, 45))]
+    rows += [(4, "<M>" + prose(2, 200)), (5, prose(3, 100_000))]
+    expected = Counter()
+    for key, text in rows:
+        for number, run in enumerate(contexts_by_hand(text, "token", 30)):
+            name = "/".join(str(part) for part in (key, number or None) if part is not None)
+            expected[key, number, run, *by_hand(name, run, Infilling())] += 1
+
+    docs = with_extras(table(spark, rows), "context", "pos", "col", "runs")
+    result = fill_in_contexts(docs, 30)
+    found, made = result.collect(), ["units", "form", "prefix_chars", "middle_chars", "output"]
+    columns = ["doc_id", "context", "text", *made]
+    assert Counter(tuple(row[name] for name in columns) for row in found) == expected
+    assert all(extras_survive(row) and row.pos == "pos" for row in found)
+    assert "Exchange" not in final_plan(result) and fill_in_contexts(docs.limit(0), 30).isEmpty()
+
+
 def test_bytes_that_are_no_text_survive(spark):
     # Deliberately corrupted UTF-8, made up for the test.
     corrupt = F.unhex(F.lit("80bf61c3ff62e282")).cast("string")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidelog.llm.draws import draws_for
 from tidelog.llm.executors import prepare
 from tidelog.llm.rows import packed, quoted, unpacked
-from tidelog.llm.text import utf8_bytes
+from tidelog.llm.text import as_lists, offsets, owners, utf8_bytes
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _TOP_BITS = 0x80 * _EACH_BYTE
@@ -114,6 +114,13 @@ class _Marks:
         return 8 * word + 9 - np.bitwise_count(reached)
 
 
+def _marked(content: np.ndarray, bounds: np.ndarray, *units: str) -> list[_Marks]:
+    """For each kind of unit, the bytes that end one. A text's last byte always does."""
+    words = np.zeros(len(content) // 8 + 1, "<u8")
+    words.view(np.uint8)[: len(content)] = content
+    return [_Marks(_UNIT_ENDS[unit](words), bounds[bounds > 0] - 1) for unit in units]
+
+
 def find_cuts(texts: pa.Array, draws: np.ndarray, unit: str) -> pa.StructArray:
     """Per text, its number of `units` and the lengths of its prefix and middle.
 
@@ -121,12 +128,7 @@ def find_cuts(texts: pa.Array, draws: np.ndarray, unit: str) -> pa.StructArray:
     units it is cut.
     """
     content, bounds = utf8_bytes(texts)
-    words = np.zeros(len(content) // 8 + 1, "<u8")
-    words.view(np.uint8)[: len(content)] = content
-    last_bytes = bounds[bounds > 0] - 1
-    unit_ends = _Marks(_UNIT_ENDS[unit](words), last_bytes)
-    character_ends = _Marks(_character_ends(words), last_bytes)
-
+    unit_ends, character_ends = _marked(content, bounds, unit, "character")
     units_before = unit_ends.rank(bounds)
     units = np.diff(units_before)
     taken = np.vstack([np.zeros_like(units), np.sort(draws % (units + 1), axis=0)])
@@ -136,6 +138,22 @@ def find_cuts(texts: pa.Array, draws: np.ndarray, unit: str) -> pa.StructArray:
     return pa.StructArray.from_arrays([units, *lengths], _CUT_FIELDS)
 
 
+def find_contexts(texts: pa.Array, unit: str, most: int) -> pa.ListArray:
+    """Each text as the fewest runs of at most so many units, which differ by at most one unit."""
+    content, bounds = utf8_bytes(texts)
+    [unit_ends] = _marked(content, bounds, unit)
+    units_before = unit_ends.rank(bounds)
+    units = np.diff(units_before)
+    counts = np.maximum(-(-units // most), 1)
+    text = owners(counts)
+    taken = (np.arange(len(text)) - offsets(counts)[text]) * units[text] // counts[text]
+    starts = bounds[text]
+    starts[taken > 0] = unit_ends.select((units_before[text] + taken)[taken > 0])
+    buffers = [None, pa.py_buffer(np.append(starts, len(content))), pa.py_buffer(content)]
+    contexts = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return as_lists(counts, contexts.cast(pa.binary()))
+
+
 def fill_in_middle(
     docs: DataFrame, infilling: Infilling = Infilling(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -151,17 +169,57 @@ def fill_in_middle(
     Every row is returned, and an empty table gives an empty one.
     """
     prepare(docs.sparkSession)
+    draws = draws_for(F.col(quoted(key)), infilling.seed, 4)
+    rows = packed(docs, whole=F.coalesce(quoted(text), F.lit("")), draws=draws)
+    return _rearranged(rows, infilling)
+
+
+def fill_in_contexts(
+    docs: DataFrame,
+    context_units: int,
+    infilling: Infilling = Infilling(),
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """`fill_in_middle` for each run of at most `context_units` units, with one row per run.
+
+    Of a long text that is rearranged whole, a model never sees prefix, suffix and middle together.
+    Here a text is first cut evenly into as few runs as fit a context. Each row has the document's
+    other columns, the run as its text, and its number from 0 as `context`, which replaces any
+    column of that name. In that order the runs add up to the text.
+
+    A run's cuts and form follow from the key and its number, and a text that fits comes out as from
+    `fill_in_middle`. A sentinel leaves only its own run plain. A null or empty text is one empty
+    run; null keys, repeated rows and empty tables are treated as there. Nothing is shuffled.
+    """
+    if context_units < 1:
+        raise ValueError("a context has room for at least one unit")
+    prepare(docs.sparkSession)
+
+    @F.arrow_udf("array<binary>")
+    def contexts(texts: pa.Array) -> pa.Array:
+        return find_contexts(texts, infilling.unit, context_units)
+
+    # Left in its row, the whole text would be copied for each of its runs.
+    without_text = F.col("row").withField(quoted(text), F.lit("")).alias("row")
+    rows = packed(docs, id=quoted(key), runs=contexts(F.col(quoted(text)).cast("binary")))
+    runs = rows.select(without_text, "id", "runs").select("row", "id", F.posexplode("runs"))
+    name = F.concat_ws("/", F.col("id").cast("string"), F.nullif("pos", F.lit(0)))
+    drawn = {"whole": F.col("col").cast("string"), "draws": draws_for(name, infilling.seed, 4)}
+    added = {text: F.col("whole"), "context": F.col("pos")}
+    return _rearranged(runs.withColumns(drawn), infilling, added)
+
+
+def _rearranged(
+    rows: DataFrame, infilling: Infilling, added: dict[str, Column] | None = None
+) -> DataFrame:
+    """Packed rows, unpacked with what their `draws` make of their `whole` text."""
 
     @F.arrow_udf(", ".join(f"{name} long" for name in _CUT_FIELDS))
     def cuts(texts: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
         return find_cuts(texts, np.stack([first.to_numpy(), second.to_numpy()]), infilling.unit)
 
     whole, draws = F.col("whole"), F.col("draws")
-    rows = packed(
-        docs,
-        whole=F.coalesce(quoted(text), F.lit("")),
-        draws=draws_for(F.col(quoted(key)), infilling.seed, 4),
-    )
     unfit = reduce(or_, map(whole.contains, infilling.sentinels), whole == "")
     form = (
         F.when(unfit | (draws[2] % 100 >= infilling.percent), "plain")
@@ -172,6 +230,7 @@ def fill_in_middle(
     is_cut = F.col("form") != "plain"
     return unpacked(
         cut,
+        **added or {},
         units=F.col("cut.units"),
         form=F.col("form"),
         prefix_chars=F.when(is_cut, F.col("cut.prefix_chars")),
