@@ -21,6 +21,7 @@ from tests.support import (
     values,
 )
 from tidelog.catalog import with_terms
+from tidelog.operators import log as log_module
 from tidelog.plans.backlog import process_gateway_backlog
 
 EVENTS = """
@@ -294,3 +295,20 @@ def test_polls_of_write_backs_are_no_changes_however_the_backlog_is_cut(
         *[("stale", 2, 6), ("captured", 4, 7), ("stale", 3, 8), ("unchanged", 0, None)],
     ]
     assert lines[7][-1] == '{"polled":6}'
+
+
+def test_an_exported_log_is_numbered_once_and_committed_with_the_answers(
+    spark, tables, tmp_path, monkeypatch
+):
+    orders, over_groups = [], log_module.over_groups
+
+    def noted(rows, keys, order, *arguments, **measures):
+        orders.append(order)
+        return over_groups(rows, keys, order, *arguments, **measures)
+
+    monkeypatch.setattr(log_module, "over_groups", noted)
+    input_dir = tables(revstore=[{"id": "a", "rev": "1-a"}], sync_requests=[{"route": "_changes"}])
+    answers = process_gateway_backlog(spark, input_dir, str(tmp_path))
+    assert values(answers, "item", "outcome", "seq") == [(0, "ok", 1), (1, "changed", 1)]
+    assert orders.count(["global_seq"]) == 1
+    assert len(list(tmp_path.glob("_versions/*.json"))) == 1

@@ -12,19 +12,11 @@ from tidelog.functions import ids
 from tidelog.functions.expressions import is_true, or_zero
 from tidelog.operators import requests as request_log
 from tidelog.operators.backlog_writes import ITEM, MOMENT
-from tidelog.operators.feed import entries_between, page_ranges
-from tidelog.operators.joins import lookup, narrow_to, stack
+from tidelog.operators.feed import entries_between, entries_near, page_ranges
+from tidelog.operators.joins import lookup, sift, stack
 from tidelog.operators.local_docs import latest_versions, version_key
-from tidelog.operators.log import (
-    current_revisions,
-    document_counts,
-    document_states,
-    history_of,
-    with_head,
-    with_positions,
-)
-from tidelog.operators.ordering import as_of, over_groups, previous_row, running_sum
-from tidelog.operators.tenants import of_tenants
+from tidelog.operators.log import with_positions
+from tidelog.operators.ordering import as_of, over_groups, running_max, running_sum
 from tidelog.schemas import DOCUMENT, POSITION, REVISION, TENANT
 from tidelog.sources.scratch import materialize
 
@@ -33,10 +25,9 @@ _REQUEST = [*MOMENT, *TENANT, "route", "head"]
 
 def with_head_then(requests: DataFrame, entries: DataFrame, heads: DataFrame) -> DataFrame:
     """Add the `head` of each request's feed after the backlog's entries that came before it."""
-    history = entries.select(*TENANT, *ITEM, "seq")
-    reached = as_of(requests.select(*TENANT, *ITEM), history, TENANT, ITEM)
-    timed = with_head(reached, heads).select("event_id", F.coalesce("seq", "head").alias("head"))
-    return requests.join(timed, "event_id")
+    logged = entries.select(*TENANT, *ITEM, F.col("seq").alias("head"))
+    reached = as_of(requests, stack([logged, heads]), TENANT, ITEM, written=True)
+    return reached.withColumn("head", or_zero("head"))
 
 
 def _parsed(requests: DataFrame, route: str) -> DataFrame:
@@ -50,10 +41,9 @@ def _answers(rows: DataFrame, item: Column, outcome: Column, *columns: Column |
 def feed_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
     """The 'changed' and 'deleted' entries on the page of each `_changes` request."""
     columns = [*POSITION, "id", "rev", "deleted"]
-    logged = with_positions(of_tenants(log, requests.where("route = '_changes'")))
-    feed = stack([logged.select(columns), entries.select(columns)])
-    reads = request_log.feed_reads(_parsed(requests, "_changes"))
-    pages = entries_between(page_ranges(reads), feed)
+    feed = stack([with_positions(log).select(columns), entries.select(columns)])
+    ranges = page_ranges(request_log.feed_reads(_parsed(requests, "_changes")))
+    pages = entries_between(ranges, entries_near(ranges, feed))
     outcome = F.when(F.col("deleted"), "deleted").otherwise("changed")
     return _answers(pages, F.col("seq") - F.col("since"), outcome, "id", "rev", "seq")
 
@@ -61,8 +51,8 @@ def feed_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> Dat
 def diff_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each rev of a `_revs_diff` request was 'known' or 'missing'."""
     offers = materialize(request_log.offered_revs(_parsed(requests, "_revs_diff")))
-    before = narrow_to(log, offers, REVISION).select(*REVISION, F.lit(0).alias("seq"))
-    logged = stack([before, entries.select(*REVISION, "seq")])
+    before = log.select(*REVISION, F.lit(0).alias("seq"))
+    logged = sift(stack([before, entries.select(*REVISION, "seq")]), offers, REVISION)
     first_logged = logged.groupBy(REVISION).agg(F.min("seq").alias("known_from"))
     outcome = F.when(F.col("known_from") <= F.col("head"), "known").otherwise("missing")
     judged = lookup(offers, first_logged, REVISION)
@@ -70,27 +60,40 @@ def diff_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> Dat
 
 
 def document_answers(
-    requests: DataFrame, log: DataFrame, records: DataFrame, versions: DataFrame
+    requests: DataFrame, states: DataFrame, records: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """Each replicated id of an `_all_docs` or `_bulk_get` request, 'found' or 'not_found'.
 
-    `versions` are the backlog's applied entries with their bodies.
+    `versions` are the backlog's applied events with their bodies. Until a document's first, its
+    record counts, with the current rev that the log's `states` give it.
     """
     listed = request_log.listed_ids(_parsed(requests, "_all_docs"))
     pairs = request_log.requested_pairs(_parsed(requests, "_bulk_get"))
     items = materialize(stack([listed.where(ids.local_id("id").isNull()), pairs]))
-    history = versions.select(*DOCUMENT, F.col("seq").alias("head"), "seq")
-    dated = as_of(items, history, DOCUMENT, ["head"]).withColumn("seq", or_zero("seq"))
-
-    current = current_revisions(history_of(log, items)).select(REVISION)
-    before = current.join(narrow_to(records, items, DOCUMENT), DOCUMENT)
-    held = stack([before.withColumn("seq", F.lit(0)), versions.where("NOT deleted")]).select(
-        *DOCUMENT, "seq", F.col("rev").alias("held_rev"), "body"
+    live_rev = F.when(~F.col("deleted"), F.col("rev")).alias("rev")
+    sources = [
+        states.select(*DOCUMENT, "current_rev"),
+        records.select(*DOCUMENT, F.struct("body").alias("record")),
+        versions.select(*DOCUMENT, *MOMENT, F.struct(*MOMENT, live_rev, "body").alias("version")),
+    ]
+    dated = over_groups(
+        stack([items, *[sift(source, items, DOCUMENT) for source in sources]]),
+        DOCUMENT,
+        [*MOMENT, "item_index"],
+        drawn_from=stack([items.select(DOCUMENT), versions.select(DOCUMENT)]),
+        first_rev=running_max("current_rev"),
+        first_record=running_max("record"),
+        latest=running_max("version"),
+    )
+    held = dated.where("item_index IS NOT NULL").selectExpr(
+        "*",
+        "IF(latest IS NULL, IF(first_record IS NULL, NULL, first_rev), latest.rev) AS held_rev",
+        "IF(latest IS NULL, first_record.body, latest.body) AS body",
     )
     rev = F.coalesce("rev", "held_rev")
     found = is_true(rev == F.col("held_rev"))
     return _answers(
-        lookup(dated, held, [*DOCUMENT, "seq"]),
+        held,
         F.col("item_index") + 1,
         F.when(found, "found").otherwise("not_found"),
         "id",
@@ -121,35 +124,29 @@ def local_answers(requests: DataFrame, local_docs: DataFrame, stored: DataFrame)
     return _answers(latest, F.col("item_index") + 1, outcome, "id", "version.rev", body)
 
 
-def info_answers(requests: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The 'summary' for each `info` request: its database's head and document counts, as JSON."""
-    asked = requests.where("route = 'info'")
-    asked = lookup(asked, document_counts(of_tenants(log, asked)), TENANT)
-    counted = lookup(asked, _count_changes(log, entries), [*TENANT, "head"])
-    summary = F.struct(
-        F.col("head").alias("update_seq"),
-        (or_zero("doc_count") + or_zero("more_live")).alias("doc_count"),
-        (or_zero("doc_del_count") + or_zero("more_deleted")).alias("doc_del_count"),
+def info_answers(requests: DataFrame, states: DataFrame, versions: DataFrame) -> DataFrame:
+    """The 'summary' for each `info` request: its database's head and document counts, as JSON.
+
+    The counts start from the log's `states` and follow the backlog's `versions`.
+    """
+    asked = requests.where("route = 'info'").select(_REQUEST)
+    at_first = states.groupBy(TENANT).agg(
+        F.count_if(~F.col("current_deleted")).alias("live"),
+        F.count_if("current_deleted").alias("gone"),
     )
+    counts = {"doc_count": running_sum("live"), "doc_del_count": running_sum("gone")}
+    steps = materialize(stack([asked, at_first, _count_changes(versions)]))
+    counted = over_groups(steps, TENANT, MOMENT, **counts).where("route IS NOT NULL")
+    summary = F.struct(F.col("head").alias("update_seq"), *counts)
     return _answers(counted, F.lit(1), F.lit("summary"), F.to_json(summary).alias("body"))
 
 
-def _count_changes(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """At each new `head`, how many more live and deleted documents there are than in `log`."""
-    ordered = over_groups(entries, [*DOCUMENT, "applied"], ["seq"], before=previous_row("deleted"))
-    steps = lookup(ordered, document_states(history_of(log, entries)), DOCUMENT)
-    was_deleted = F.coalesce("before.deleted", "current_deleted")
+def _count_changes(versions: DataFrame) -> DataFrame:
+    """How many `live` and `gone` documents a tenant gains at each moment that changes either."""
 
     def gain(deleted: bool) -> Column:
-        now, before = F.col("deleted") == deleted, is_true(was_deleted == deleted)
-        return F.when(F.col("applied"), now.cast("int") - before.cast("int"))
-
-    summed = over_groups(
-        steps,
-        TENANT,
-        ["seq"],
-        drawn_from=entries,
-        more_live=running_sum(gain(deleted=False)),
-        more_deleted=running_sum(gain(deleted=True)),
-    )
-    return summed.select(*TENANT, F.col("seq").alias("head"), "more_live", "more_deleted")
+        now, before = F.col("deleted") == deleted, F.col("was_deleted") == deleted
+        return F.count_if(now) - F.count_if(before)
+
+    moments = versions.where("NOT deleted <=> was_deleted").groupBy(*TENANT, *MOMENT)
+    return moments.agg(gain(deleted=False).alias("live"), gain(deleted=True).alias("gone"))

@@ -2,25 +2,40 @@
 
 Every event has a moment: its time, then its source (poll, push or request), then its number. The
 documents of one pushed batch share a moment and differ in `item`.
+
+All that is decided of an event follows from its own document's other events. So they are shuffled
+by document once, bodies included, and every decision is a window over those same partitions.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import json_values
 from tidelog.functions.expressions import is_true, or_zero
 from tidelog.operators import capture, writes
-from tidelog.operators.joins import lookup, stack, top_rows
-from tidelog.operators.log import assign_seq, document_states, history_of
-from tidelog.operators.ordering import over_groups, running_max, running_sum
+from tidelog.operators.joins import lookup, shortlist, sift, stack
+from tidelog.operators.log import assign_seq
+from tidelog.operators.ordering import (
+    next_row,
+    over_groups,
+    previous_row,
+    running_max,
+    running_sum,
+    split_by_size,
+)
 from tidelog.operators.requests import pushed_documents, with_arguments
-from tidelog.operators.tenants import resolve_tenants
+from tidelog.operators.tenants import Registry, mark_registered
 from tidelog.schemas import DOCUMENT, REVISION
+from tidelog.session import in_parallel
 from tidelog.sources.scratch import materialize
 
 MOMENT = ["event_time", "source", "event_id"]
 ITEM = [*MOMENT, "item"]
 
+_ENTRY = [*ITEM, *REVISION, "last_update", "deleted", "outcome", "applied"]
+
 
 def as_poll_events(polled: DataFrame) -> DataFrame:
     """Polled rows with the columns of `ITEM`."""
@@ -49,7 +64,7 @@ def _as_events(rows: DataFrame, source: str, time: str, number: str, item: Colum
 
 
 def screen_writes(
-    pushed: DataFrame, replies: DataFrame, requests: DataFrame, registry: DataFrame
+    pushed: DataFrame, replies: DataFrame, requests: DataFrame, registry: Registry
 ) -> DataFrame:
     """The documents of pushes and of servable `_bulk_docs` requests, with `route` and `reason`.
 
@@ -71,38 +86,85 @@ def screen_writes(
         .when(~writes.is_valid(), "invalid")
         .otherwise(F.col("error"))
     )
-    routed = writes.route_writes(resolve_tenants(documents, registry))
+    routed = writes.route_writes(mark_registered(documents, registry))
     return routed.select(*document, "route", reason.alias("reason"))
 
 
-def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, heads: DataFrame) -> DataFrame:
-    """The numbered log entries that usable polls and edits make, with `ITEM` and `outcome`.
+def settle(polls: DataFrame, edits: DataFrame, log: DataFrame, states: DataFrame) -> DataFrame:
+    """Each usable poll and edit with its `outcome`, and whether it is `logged` and `applied`.
 
     A poll shows a change if its time differs from that of the revision that is current by then,
-    be it a capture or a push. So the poll of a write-back is no change.
+    be it a capture or a push. So the poll of a write-back is no change. `states` are the log's
+    `document_states`. An applied event also tells whether its document `was_deleted` until then,
+    null if it had no revision, and whether it `is_latest` of those applied to that document.
     """
     events = stack([polls.select(DOCUMENT), edits.select(DOCUMENT)])
-    history = history_of(log, events)
-    seen = top_rows(
-        polls.select(*DOCUMENT, *ITEM, "last_update"), [*DOCUMENT, "event_time"], "event_id"
+    arrivals = stack(
+        [
+            polls.select(*DOCUMENT, *ITEM, "last_update", F.col("record").alias("body")),
+            edits.select(*REVISION, *ITEM, "generation", "deleted", "body"),
+            materialize(sift(log.select(REVISION).dropna(), edits, REVISION)),
+        ]
+    )
+    states = sift(states.drop("current_rev"), events, DOCUMENT)
+
+    def timeline_of(part: Column) -> DataFrame:
+        own = arrivals.where(part)
+        steps = _with_roles(own.join(states.where(part), DOCUMENT, "left"), own)
+        return _timeline(_with_context(steps, own), own)
+
+    parts = [partial(timeline_of, part) for part in split_by_size(arrivals, DOCUMENT)]
+    timeline = stack(in_parallel(log.sparkSession, *parts))
+    outcome = (
+        F.when(F.col("is_change"), "captured")
+        .when(F.col("is_seen"), "unchanged")
+        .when(F.col("source") == "poll", "superseded")
+        .when(F.col("is_new"), writes.outcome_of("passed"))
+        .otherwise("replay")
     )
-    new_revs = materialize(writes.first_arrivals(edits, history, ITEM))
-    steps = stack([seen, writes.batch_leaders(new_revs, MOMENT)])
-    states = document_states(history).drop("current_rev")
-    timeline = _timeline(_with_context(lookup(steps, states, DOCUMENT), events), events)
+    judged = timeline.withColumns(
+        {
+            "outcome": outcome,
+            "logged": F.col("is_change") | F.col("is_new"),
+            "last_update": F.coalesce("last_update", "event_time"),
+        }
+    )
+    captured = capture.with_new_rev(judged.where("is_change"), F.col("current") + 1)
+    settled = stack([captured, judged.where("NOT is_change")])
+    return settled.select(*_ENTRY, "logged", "was_deleted", "is_latest", "body")
+
+
+def numbered_entries(settled: DataFrame, heads: DataFrame) -> DataFrame:
+    """The log entries that the events of `settle` make, with `ITEM` and `outcome`."""
+    return assign_seq(settled.where("logged").select(_ENTRY), ITEM, heads)
+
 
-    captured = capture.with_new_rev(timeline.where("is_change"), F.col("current") + 1).withColumns(
-        {"deleted": F.lit(False), "outcome": F.lit("captured")}
+def _with_roles(arrivals: DataFrame, events: DataFrame) -> DataFrame:
+    """Flag the events that can change their document. The others only come along for a receipt.
+
+    A polled row `is_seen` if it is its poll's last of the document. An edit `is_new` if it brings
+    its rev first, and `leads` if that is the greatest new one of its batch. Logged revs are among
+    the `arrivals` without a moment, so they come before any edit that repeats them.
+    """
+    by_rev = over_groups(
+        arrivals,
+        DOCUMENT,
+        ["rev", *ITEM, "deleted"],
+        events,
+        before=previous_row("rev"),
+        after=next_row("source", "event_time"),
     )
-    passed = is_true(F.col("offer") >= F.col("current")).alias("passed")
-    leaders = timeline.where("source != 'poll'").select(*REVISION, passed)
-    pushed = new_revs.join(leaders, REVISION, "left").withColumns(
-        {"last_update": F.col("event_time"), "outcome": writes.outcome_of("passed")}
+    is_poll = F.col("source") == "poll"
+    flagged = by_rev.where("source IS NOT NULL").select(
+        *arrivals.columns,
+        (is_poll & ~F.struct("source", "event_time").eqNullSafe(F.col("after"))).alias("is_seen"),
+        (~is_poll & ~F.col("rev").eqNullSafe(F.col("before.rev"))).alias("is_new"),
     )
-    entry = [*ITEM, *REVISION, "last_update", "deleted", "outcome"]
-    entries = stack([captured.select(entry), pushed.select(entry)])
-    applied = F.col("outcome").isin("captured", "applied")
-    return assign_seq(entries.withColumn("applied", applied), ITEM, heads, drawn_from=events)
+    order = ["is_new", *MOMENT, "generation", "rev", "item"]
+    by_batch = over_groups(flagged, DOCUMENT, order, events, after=next_row(*MOMENT))
+    leads = F.col("is_new") & ~F.struct(*MOMENT).eqNullSafe(F.col("after"))
+    body = F.when(leads | F.col("is_seen"), F.col("body"))
+    return by_batch.withColumns({"leads": leads, "body": body}).drop("after")
 
 
 def _with_context(steps: DataFrame, events: DataFrame) -> DataFrame:
@@ -112,17 +174,18 @@ def _with_context(steps: DataFrame, events: DataFrame) -> DataFrame:
     if its time isn't that of the poll before. Its `rival` is the best offer since that poll, and
     it `differs` if its time isn't that push's.
     """
-    is_poll, time = F.col("source") == "poll", F.col("last_update")
+    is_poll, time = F.col("is_seen"), F.col("last_update")
+    offer = F.when(F.col("leads") & writes.is_recent_enough(), F.col("generation"))
     polled = over_groups(
-        steps.withColumn("offer", F.when(writes.is_recent_enough(), F.col("generation"))),
+        steps.withColumn("offer", offer),
         DOCUMENT,
-        MOMENT,
+        ITEM,
         events,
         polls=running_sum(is_poll.cast("int")),
         last_poll=running_max(F.when(is_poll, F.struct(*MOMENT, time)), inclusive=False),
     )
     offered = F.when(F.isnotnull("offer"), F.struct("polls", "offer", "event_time"))
-    best = over_groups(polled, DOCUMENT, MOMENT, events, best=running_max(offered))
+    best = over_groups(polled, DOCUMENT, ITEM, events, best=running_max(offered))
     has_rival = is_poll & (F.col("best.polls") == F.col("polls") - 1)
     known = F.coalesce("last_poll.last_update", "logged_update")
     return best.select(
@@ -135,54 +198,87 @@ def _with_context(steps: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _timeline(steps: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the generation that is `current` before each step, and whether a poll `is_change`.
+    """Add the generation that is `current` before each step, and what the step comes to.
+
+    That is whether a poll `is_change`, whether a leading edit has `passed`, and its `_succession`.
 
     A poll that has moved adds 1 to the generation. A push lifts it to its offer, and a poll that
     differs from its rival to one more than that. Less the additions so far, the generation is thus
     a running maximum, and no loop over the steps is needed.
 
     A poll that has moved to its rival's time adds 1 only if that push was stale, which takes a
-    coincidence. It is assumed not to, and the sums are taken again until all such polls are right.
+    coincidence. It is assumed not to, and the sums are taken again for the documents where that was
+    wrong, until all such polls are right.
     """
     adds, added, offer = F.col("adds").cast("int"), F.col("added"), F.col("offer")
     lift = F.coalesce(offer, F.col("rival") + F.col("differs").cast("int")) - added
     current = F.greatest(or_zero("current_generation"), "lifted") + added - adds
-    is_change = F.expr("IF(rival >= current, differs, moved)")
+    is_change = is_true(F.expr("IF(rival >= current, differs, moved)"))
     is_echo = is_true(~F.col("differs"))
+    passed = F.when(F.col("leads"), is_true(offer >= F.col("current")))
+    is_wrong = is_echo & (F.col("is_change") != F.col("adds"))
 
-    assumed = steps.withColumn("adds", F.col("moved") & ~is_echo)
+    assumed, finished = steps.withColumn("adds", F.col("moved") & ~is_echo), []
     while True:
-        summed = over_groups(assumed, DOCUMENT, MOMENT, events, added=running_sum(adds))
+        summed = over_groups(assumed, DOCUMENT, ITEM, events, added=running_sum(adds))
         highest = running_max(lift, inclusive=False)
-        lifted = over_groups(summed, DOCUMENT, MOMENT, events, lifted=highest)
-        judged = lifted.withColumn("current", current).withColumn("is_change", is_change)
-        timeline = materialize(judged.drop("added", "lifted"))
-        if timeline.where(is_echo & (F.col("is_change") != F.col("adds"))).isEmpty():
-            return timeline
+        lifted = over_groups(summed, DOCUMENT, ITEM, events, lifted=highest)
+        dated = lifted.withColumn("current", current).drop("added", "lifted")
+        judged = dated.withColumns({"is_change": is_change, "passed": passed})
+        timeline = materialize(_succession(judged, events))
+        if timeline.where(is_wrong).isEmpty():
+            return stack([*finished, timeline])
+        unsettled = shortlist(timeline.where(is_wrong).select(DOCUMENT).distinct())
+        finished.append(lookup(timeline, unsettled, DOCUMENT, "left_anti"))
+        events = lookup(timeline, unsettled, DOCUMENT, "left_semi")
         corrected = F.when(is_echo, F.col("is_change")).otherwise(F.col("adds"))
-        assumed = timeline.select(*steps.columns, corrected.alias("adds"))
+        assumed = events.select(*steps.columns, corrected.alias("adds"))
 
 
-def record_versions(entries: DataFrame, polls: DataFrame, edits: DataFrame) -> DataFrame:
-    """The applied entries of `settle`, each with the `body` that its poll or edit brought."""
-    members = json_values.without_members(json_values.parse_object("record"), "id", "last_update")
-    brought = stack([polls.select(*ITEM, "record"), edits.select(*ITEM, "body")])
-    body = F.coalesce("body", json_values.to_text(members))
-    return entries.where("applied").join(brought, ITEM).withColumn("body", body).drop("record")
+def _succession(judged: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `applied`, and for such a step whether its document `was_deleted` and it `is_latest`."""
+    ordered = over_groups(
+        judged.withColumn("applied", F.col("is_change") | is_true("passed")),
+        DOCUMENT,
+        ["applied", *ITEM],
+        events,
+        before=previous_row("applied", "deleted"),
+        after=next_row("applied"),
+    )
+    was_deleted = F.when(F.col("before.applied"), is_true("before.deleted"))
+    return ordered.withColumns(
+        {
+            "deleted": is_true("deleted"),
+            "was_deleted": was_deleted.otherwise(F.col("current_deleted")),
+            "is_latest": F.isnull("after"),
+        }
+    ).drop("before", "after")
+
 
+def record_versions(settled: DataFrame) -> DataFrame:
+    """The applied events of `settle`, each with the record's `body` that it brought."""
+    members = json_values.without_members(json_values.parse_object("body"), "id", "last_update")
+    body = F.when(F.col("source") == "poll", json_values.to_text(members)).otherwise(F.col("body"))
+    return settled.where("applied").withColumn("body", body)
 
-def poll_receipts(polls: DataFrame, entries: DataFrame) -> DataFrame:
+
+def poll_receipts(polls: DataFrame, settled: DataFrame, entries: DataFrame) -> DataFrame:
     """Each screened poll event with its `outcome`, and the `rev` and `seq` that it was given."""
-    counted = polls.where("reason IS NULL").groupBy(*DOCUMENT, "polled_at")
-    last_rows = counted.agg(F.max("event_id").alias("event_id"), F.lit("unchanged").alias("seen"))
-    judged = polls.join(last_rows.select("event_id", "seen"), "event_id", "left")
-    outcome = F.coalesce("reason", "outcome", "seen", F.lit("superseded")).alias("outcome")
-    made = entries.select(*ITEM, "outcome", "rev", "seq")
-    return judged.join(made, ITEM, "left").select(*ITEM, *REVISION, outcome, "seq")
-
-
-def write_receipts(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each screened document with its `outcome`, and its `seq` if it was logged."""
-    outcome = F.coalesce("reason", "outcome", F.lit("replay")).alias("outcome")
-    made = entries.select(*ITEM, "outcome", "seq")
-    return documents.join(made, ITEM, "left").select(*ITEM, *REVISION, "route", outcome, "seq")
+    return stack([_accepted(settled, entries).where("source = 'poll'"), _rejected(polls)])
+
+
+def write_receipts(documents: DataFrame, settled: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each rejected or replicated document with its `outcome`, and its `seq` if it was logged."""
+    edits = _accepted(settled, entries).where("source != 'poll'")
+    rejected = _rejected(documents, "rev", "route")
+    return stack([edits.withColumn("route", F.lit("replicated")), rejected])
+
+
+def _accepted(settled: DataFrame, entries: DataFrame) -> DataFrame:
+    receipt = [*ITEM, *REVISION, "outcome"]
+    return stack([entries.select(*receipt, "seq"), settled.where("NOT logged").select(receipt)])
+
+
+def _rejected(screened: DataFrame, *kept: str) -> DataFrame:
+    outcome = F.col("reason").alias("outcome")
+    return screened.where("reason IS NOT NULL").select(*ITEM, *DOCUMENT, *kept, outcome)

@@ -11,7 +11,7 @@ from tidelog.functions.timestamps import spelled_instant
 from tidelog.operators.joins import lookup, top_rows
 from tidelog.operators.log import assign_seq, document_states
 from tidelog.operators.ordering import over_groups, previous_row, row_number, running_max
-from tidelog.operators.tenants import resolve_tenants
+from tidelog.operators.tenants import Registry, mark_registered
 from tidelog.schemas import DOCUMENT, TENANT
 
 # What tells a document's usable polled rows apart.
@@ -71,10 +71,10 @@ def flaw() -> Column:
     )
 
 
-def screen_polls(polls: DataFrame, registry: DataFrame) -> DataFrame:
+def screen_polls(polls: DataFrame, registry: Registry) -> DataFrame:
     """Parsed polls with the `reason` to reject them, null for a usable row of a known tenant."""
     reason = F.when(~F.col("registered"), "unknown_tenant").otherwise(flaw())
-    screened = resolve_tenants(polls, registry).select(*polls.columns, reason.alias("reason"))
+    screened = mark_registered(polls, registry).select(*polls.columns, reason.alias("reason"))
     return screened.drop("is_object", "kind")
 
 

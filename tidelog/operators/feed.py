@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.joins import fan_out, lookup, stack
+from tidelog.operators.joins import fan_out, lookup, sift, stack
 from tidelog.operators.log import order_column, with_head, with_positions
 from tidelog.operators.ordering import over_groups, running_max, running_min, running_sum
 from tidelog.schemas import DOCUMENT, REPLICA, TENANT
@@ -12,6 +12,7 @@ from tidelog.sources.scratch import materialize
 # Ranges meet entries in blocks of 2^7 positions; 2^13 blocks make a stretch.
 _BLOCK_BITS = 7
 _STRETCH_BITS = 13
+_BLOCK = [*TENANT, "block"]
 
 
 def entries_between(ranges: DataFrame, entries: DataFrame) -> DataFrame:
@@ -21,19 +22,32 @@ def entries_between(ranges: DataFrame, entries: DataFrame) -> DataFrame:
     follows the size of the answer, and a large tenant is spread over as many keys as it has
     blocks. A long range is first cut into stretches, which are then expanded by different tasks.
     """
+    matched = fan_out(_blocks_of(ranges), _with_block(entries), _BLOCK)
+    return matched.where("since < seq AND seq <= until").drop("stretch", "block")
+
+
+def entries_near(ranges: DataFrame, entries: DataFrame) -> DataFrame:
+    """At least the entries that `entries_between` finds, picked without shuffling them."""
+    wanted = materialize(_blocks_of(ranges).select(_BLOCK).distinct())
+    return sift(_with_block(entries), wanted, _BLOCK).drop("block")
+
+
+def _with_block(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("block", F.shiftright("seq", _BLOCK_BITS))
+
+
+def _blocks_of(ranges: DataFrame) -> DataFrame:
+    """Each range once per `block` that it touches."""
     first, last = F.shiftright(F.col("since") + 1, _BLOCK_BITS), F.shiftright("until", _BLOCK_BITS)
     stretches = F.sequence(F.shiftright(first, _STRETCH_BITS), F.shiftright(last, _STRETCH_BITS))
     start = F.shiftleft("stretch", _STRETCH_BITS)
     blocks = F.sequence(F.greatest(first, start), F.least(last, start + (1 << _STRETCH_BITS) - 1))
-    wanted = (
+    return (
         ranges.where("since < until")
         .withColumn("stretch", F.explode(stretches))
         .repartition(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .withColumn("block", F.explode(blocks))
     )
-    offered = entries.withColumn("block", F.shiftright("seq", _BLOCK_BITS))
-    matched = fan_out(wanted, offered, [*TENANT, "block"])
-    return matched.where("since < seq AND seq <= until").drop("stretch", "block")
 
 
 def page_ranges(reads: DataFrame) -> DataFrame:
