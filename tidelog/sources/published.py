@@ -30,6 +30,7 @@ from tidelog.operators.joins import (
     REMOVED,
     differing_groups,
     effective_changes,
+    flag_candidates,
     lookup,
     merge_changes,
 )
@@ -96,7 +97,10 @@ class PublishedRecords:
         near = with_ids_of(held.where(_is_among(_parts_of(placed))), placed)
         effective = materialize(effective_changes(near, placed, DOCUMENT).dropDuplicates(DOCUMENT))
         touched = _parts_of(effective)
-        merged = merge_changes(held.where(_is_among(touched)), effective, DOCUMENT)
+        # Most records of a part stay as they are, and needn't pass through the join's shuffle.
+        rows = flag_candidates(held.where(_is_among(touched)), effective, DOCUMENT, "_may_change")
+        changed = merge_changes(rows.where("_may_change").drop("_may_change"), effective, DOCUMENT)
+        merged = rows.where("NOT _may_change").drop("_may_change").unionByName(changed)
         return self._replace(touched, merged, origin)
 
     def become(self, records: DataFrame, origin: str) -> str:
@@ -217,8 +221,13 @@ def _cut(records: DataFrame, part_rows: int) -> DataFrame:
     """Add `part`, going by the tenants' present sizes."""
     sixteenths = F.greatest(F.ceil(F.log2(F.col("rows") / part_rows) / 4), F.lit(0))
     sizes = tenant_sizes(records, part_rows)
-    lengths = sizes.select(*TENANT, (F.col("digits") + sixteenths).alias("_digits"))
-    return _with_part(lookup(records, lengths, TENANT), records, F.col("_digits"))
+    is_large = F.col("rows") >= part_rows
+    # Large tenants are no more than partitions, so they are broadcast and the records stay put.
+    large = sizes.where(is_large).select(*TENANT, (F.col("digits") + sixteenths).alias("_digits"))
+    pooled = sizes.where(~is_large).first()
+    is_named = F.isnotnull("appid") & F.isnotnull("dbname")
+    digits = F.coalesce("_digits", F.when(is_named, pooled["digits"] if pooled else 1))
+    return _with_part(lookup(records, F.broadcast(large), TENANT), records, digits)
 
 
 def _largest_part(rows: DataFrame) -> int:

@@ -230,7 +230,8 @@ def _ingest(
         edits = screened_edits(screened)
         history, heads = gateway.history_around(edits), gateway.heads
         entries = materialize(writes.resolve_edits(edits, history, heads, arrival, by_batch=True))
-        winners = writes.applied_edits(entries, edits, arrival)
+        sent = edits.select(*DOCUMENT, *arrival, "rev", "deleted", "body")
+        winners = materialize(writes.applied_edits(entries, sent, arrival))
         last_edits = winners.select(*DOCUMENT, "pos", "rev", "deleted", "body")
         return {
             "app_records": Upsert(writes.record_changes(winners, received_at), DOCUMENT),
