@@ -25,7 +25,9 @@ from tidelog.llm.fill_in_middle import (
 UNITS = {"token": r"[A-Za-z]+|[^A-Za-z]", "character": r"[\s\S]", "line": r"[^\n]*\n|[^\n]+"}
 
 # The neighbours of the letters, and characters whose later bytes differ from them by the top bit.
-TRICKY_TEXT = st.text(st.sampled_from("aAzZ@[`{ \n\t\x0b\x00\x7fÁáÚú\u008aࠀ漢😀") | st.characters())
+TRICKY_TEXT = st.text(
+    st.sampled_from("aAzZ@[`{ \n\t\x0b\x00\x7fÁáÚú\u008aࠀ漢😀") | st.characters(codec="utf-8")
+)
 
 
 def pieces(text, draws, unit):
