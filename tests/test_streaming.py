@@ -21,9 +21,11 @@ from tidelog.catalog import all_jobs, specifications
 from tidelog.plans.writes import ingest_writes_by_batch
 from tidelog.schemas import DOCUMENT
 from tidelog.sources import store as store_module
+from tidelog.sources.files import Location
 from tidelog.sources.store import Store
+from tidelog.sources.tables import InputTables
 from tidelog.streaming import delivery
-from tidelog.streaming.delivery import Follow, Replay
+from tidelog.streaming.delivery import Follow, Replay, Sources
 from tidelog.streaming.followers import stream_changes_feed, stream_db_info
 from tidelog.streaming.intake import stream_capture, stream_ingest_writes
 from tidelog.streaming.live_feed import stream_gateway_feed
@@ -167,3 +169,15 @@ def test_the_live_feed_resumes_after_stops_folds_and_more_input(
         (6, "poll", 4, "a", 4, False),
     ]
     assert values(stored(spark, store_dir, "revstore").where("NOT applied"), "rev") == [("2-late",)]
+
+
+def test_a_replayed_part_of_an_ordered_table_has_a_file_per_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    polls = spark.range(15_000 * cores, numPartitions=cores).toDF("arrival_no")
+    polls.write.parquet(str(tmp_path / "polled_rows.parquet"))
+    order, folder = {"polled_rows": "arrival_no"}, Location(spark, tmp_path / "stream")
+    sources = Sources(InputTables(spark, str(tmp_path)), order, folder)
+    staged = Replay()._staged_parts(sources, "polled_rows")
+    parts = [spark.read.parquet(part.path) for _, part in staged]
+    assert len(parts) == 3 and sum(part.count() for part in parts) == 15_000 * cores
+    assert all(len(part.inputFiles()) >= cores for part in parts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidelog.functions import json_values, revisions
 from tidelog.functions.expressions import bind, compute_once, is_true, or_zero
 from tidelog.functions.timestamps import spelled_instant
-from tidelog.operators.joins import lookup, top_rows
+from tidelog.operators.joins import lookup, stack, top_rows
 from tidelog.operators.log import assign_seq, document_states
 from tidelog.operators.ordering import over_groups, previous_row, row_number, running_max
 from tidelog.operators.tenants import Registry, mark_registered
@@ -202,12 +202,18 @@ def mint_revisions(polls: DataFrame, log: DataFrame) -> DataFrame:
 def capture_each_newer(polls: DataFrame, log: DataFrame, heads: DataFrame) -> DataFrame:
     """A numbered revision for every usable row that is newer than all before it, by arrival.
 
-    How the rows are cut into batches makes no difference to generations or positions.
+    How the rows are cut into batches makes no difference to generations or positions. Each
+    document's state is sorted in before its rows, so comparing and counting take a single shuffle.
     """
+    state = F.struct("current_generation", "last_logged", "logged_update").alias("state")
+    states = document_states(log).dropna(subset=DOCUMENT).select(*DOCUMENT, state)
+    both = stack([polls.withColumn("is_poll", F.lit(True)), states])
     order, newest = ["arrival_no"], running_max("last_update", inclusive=False)
-    ordered = over_groups(polls, DOCUMENT, order, newest=newest)
+    ordered = over_groups(
+        both, DOCUMENT, ["is_poll", *order], polls, newest=newest, logged=running_max("state")
+    )
     known = F.greatest("newest", "logged_update")
-    compared = lookup(ordered, document_states(log), DOCUMENT)
+    compared = ordered.where("is_poll").select(*polls.columns, "newest", "logged.*")
     newer = compared.where(known.isNull() | (F.col("last_update") > known))
     stepped = over_groups(newer, DOCUMENT, order, drawn_from=polls, step=row_number())
     minted = with_new_rev(stepped, or_zero("current_generation") + F.col("step"))

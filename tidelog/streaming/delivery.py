@@ -18,6 +18,9 @@ from tidelog.sources.tables import InputTables, over_all_cores
 
 Sink = Callable[[DataFrame, int], None]
 
+# A replayed part is cut into a file per core, unless those would have fewer rows than this.
+MIN_FILE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -116,13 +119,18 @@ class Replay:
         batches = max(self.batches, ceil(inputs.location(table).size() / self.batch_bytes))
         place = F.col(sources.order[table]).cast("long")
         shares = [(number + 1) / batches for number in range(batches)]
-        bounds = rows.select(F.percentile_approx(place, shares, 100 * batches)).first()[0]
+        quantiles = F.percentile_approx(place, shares, 100 * batches)
+        bounds, count = rows.select(quantiles, F.count("*")).first()
         if bounds:
             earlier = F.size(F.filter(F.lit(bounds), lambda bound: bound < place))
             part = F.format_string("%06d", F.least(earlier, F.lit(batches - 1)))
             draft = sources.folder.fresh("draft")
             parted = (rows if stages else over_all_cores(rows)).withColumn("part", part)
-            parted.write.partitionBy("part").parquet(draft.path)
+            # If a table lies in order, few tasks write each part, and as few would work through it.
+            files = batches * inputs.spark.sparkContext.defaultParallelism
+            file_rows = max(ceil(count / files), MIN_FILE_ROWS)
+            writer = parted.write.option("maxRecordsPerFile", file_rows)
+            writer.partitionBy("part").parquet(draft.path)
             draft.move_to(taken / f"stage-{len(stages):09d}")
         return [(table, part) for part in (taken / "stage-*/part=*").matches()]
 
